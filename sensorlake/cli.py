@@ -1,0 +1,303 @@
+"""Run the jobs on air and noise sensor telemetry from the command line."""
+
+from __future__ import annotations
+
+import argparse
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from datetime import UTC, date, datetime
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorlake import schemas
+from sensorlake.cluster import get_session
+from sensorlake.jobs.dashboard import Dashboard
+from sensorlake.jobs.inspection import Inspection
+from sensorlake.jobs.layers import backfill, dated_silver_table
+from sensorlake.jobs.quarantine import Quarantine
+from sensorlake.operators.encode import encode_flat
+from sensorlake.operators.silver import to_silver
+from sensorlake.plans import catalogue
+from sensorlake.rules import DEFAULT_RULES, Rules
+from sensorlake.sources import messages
+from sensorlake.sources.lake import LAYERS, Lake, layer_table
+from sensorlake.sources.tables import DELTA, TARGET_FILE_BYTES, Table
+from sensorlake.sources.versioned import VersionedTable
+from sensorlake.streaming import alerts, domains, stages, upserts, windows
+from sensorlake.streaming.runner import CONTINUOUSLY, Run, finish
+
+# The jobs that follow a stream of fleet readings: how to open the table of each, and how to start it.
+_FLEET_JOBS = {
+    "zone-windows": (partial(Table, schema=windows.ZONE_WINDOWS), windows.start_zone_windows),
+    "zone-alerts": (partial(Table, schema=windows.ZONE_ALERTS), windows.start_zone_alerts),
+    "deduplicate": (partial(Table, schema=schemas.FLEET_READINGS), windows.start_deduplication),
+    "latest-state": (upserts.sensor_states_table, upserts.start_state_merge),
+    "frozen-alerts": (partial(VersionedTable, schema=alerts.FROZEN_ALERTS), alerts.start_frozen_alerts),
+    "outages": (alerts.outages_table, alerts.start_outage_tracking),
+}
+
+
+class UsageError(Exception):
+    """Options that are valid one by one but do not go together."""
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Decode messages and append them to Bronze."""
+    keep = schemas.SOURCE_COLUMNS if args.keep_source else ()
+    finish(stages.start_ingest(_source(args), _table(spark, args, "bronze"), _run_of(spark, args, "bronze"), keep))
+
+
+def _enrich(spark: SparkSession, args: Namespace) -> None:
+    """Clean and label Bronze and append it to Silver."""
+    bronze, silver = _table(spark, args, "bronze"), _table(spark, args, "silver")
+    finish(stages.start_enrichment(bronze, silver, _run_of(spark, args, "silver"), args.rules))
+
+
+def _summarise(spark: SparkSession, args: Namespace) -> None:
+    """Keep Gold equal to the summary of Silver."""
+    silver, gold = _table(spark, args, "silver"), _table(spark, args, "gold")
+    finish(stages.start_summary(silver, gold, _run_of(spark, args, "gold")))
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run ingest, enrichment and summary together."""
+    chain = stages.Chain(_source(args), Lake(spark, args.root, args.format), args.rules)
+    if args.interval is None:
+        chain.catch_up()
+    else:
+        chain.run_until_stopped(args.interval)
+
+
+def _reset(spark: SparkSession, args: Namespace) -> None:
+    """Start layers afresh, with those downstream of them. Nothing is deleted."""
+    print("Reset:", ", ".join(Lake(spark, args.root, args.format).reset(*args.layers)))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Build a date-partitioned Silver table in batch, or rewrite a range of its dates."""
+    bronze, silver = _table(spark, args, "bronze").read(), dated_silver_table(spark, args.output)
+    silver.create()
+    if args.dates:
+        backfill(bronze, silver, *args.dates, args.rules)
+    else:
+        silver.replace(to_silver(bronze, args.rules))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a layer's small files into large ones."""
+    table = _table(spark, args, args.layer)
+    before = len(table.data_files())
+    table.compact(args.target_bytes)
+    print(f"Files: {before} before, {len(table.data_files())} after")
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Preview the three layers and set their counts side by side."""
+    inspection = Inspection.of(*(_table(spark, args, layer) for layer in LAYERS))
+    _show({**inspection.previews(), "Counts side by side": inspection.side_by_side().orderBy("zone", "hour")})
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show the dashboard's panels, or export them for a front end."""
+    with closing(Dashboard(_table(spark, args, "gold"), _table(spark, args, "silver"))) as dashboard:
+        if args.output:
+            dashboard.snapshot().export(args.output, args.zones)
+        else:
+            _show(dashboard.snapshot().all_panels(args.zones))
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish Bronze again as flat messages."""
+    sink = messages.LogSink(args.log) if args.log else messages.KafkaSink(args.servers)
+    sink.publish(encode_flat(_table(spark, args, "bronze").read(), args.topic))
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Sort messages into a valid and a quarantine table."""
+    run = Run(f"{args.output}/checkpoint", args.interval)
+    finish(Quarantine(spark, args.output, args.rules).start(_source(args).stream(spark, run.checkpoint), run))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Release the quarantined messages that can be repaired. Stop the quarantine job first."""
+    print("Released:", Quarantine(spark, args.output, args.rules).release_repairable())
+
+
+def _route(spark: SparkSession, args: Namespace) -> None:
+    """Store the messages, or hourly aggregates, of each sensor domain in a table of its own."""
+    routes = domains.Routes.from_table(Table(spark, args.routes, schemas.TOPIC_ROUTES).read())
+    if args.hourly:
+        schema, start, known = domains.DOMAIN_WINDOWS, domains.start_domain_windows, list(routes.topics)
+    else:
+        schema, start, known = schemas.MESSAGES, domains.start_routing, routes.destinations
+    if not set(args.domains or ()) <= set(known):
+        raise UsageError(f"choose domains from {known}")
+    tables = domains.DomainTables(spark, args.output, schema)
+    finish(*(start(_source(args), routes, domain, tables, args.interval) for domain in args.domains or known))
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Run a live job on a folder to which fleet readings are appended in arrival order."""
+    open_table, start = _FLEET_JOBS[args.job]
+    readings = Table(spark, args.readings, schemas.FLEET_READINGS).stream()
+    finish(start(readings, open_table(spark, f"{args.output}/table"), Run(f"{args.output}/checkpoint", args.interval)))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of captured tables."""
+    result = catalogue()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show({args.name: result})
+
+
+def _show(listings: dict[str, DataFrame]) -> None:
+    for title, rows in listings.items():
+        print(title)
+        rows.show(100, truncate=60)
+
+
+def _table(spark: SparkSession, args: Namespace, layer: str) -> Table | VersionedTable:
+    if getattr(args, layer):
+        return layer_table(spark, layer, getattr(args, layer), args.format)
+    if not args.root:
+        raise UsageError(f"give --root or --{layer}")
+    return Lake(spark, args.root, args.format).layer(layer).table
+
+
+def _run_of(spark: SparkSession, args: Namespace, layer: str) -> Run:
+    if bool(args.checkpoint) != bool(getattr(args, layer)):
+        raise UsageError(f"a table and its checkpoint belong together: give both --{layer} and --checkpoint")
+    return Run(args.checkpoint or Lake(spark, args.root, args.format).layer(layer).checkpoint, args.interval)
+
+
+def _source(args: Namespace) -> messages.MessageSource:
+    names = ("topics", "starting", "messages_per_batch", "fail_on_data_loss")
+    subscription = {name: getattr(args, name) for name in names}
+    if args.log:
+        return messages.LogSource(args.log, args.messages_per_file, **subscription)
+    return messages.KafkaSource(args.servers, args.consumer_group, **subscription)
+
+
+def _starting_point(text: str) -> str | datetime:
+    if text in (messages.EARLIEST, messages.LATEST) or text.startswith("{"):
+        return messages.Subscription(starting=text).starting
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _rules_file(path: str) -> Rules:
+    try:
+        return Rules.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _add_lake(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--root", required=required, help="folder that holds the layers and their checkpoints")
+    parser.add_argument("--format", default="parquet", help="table format, such as parquet (default), orc or delta")
+
+
+def _add_paths(parser: ArgumentParser) -> None:
+    _add_lake(parser, required=False)
+    for layer in LAYERS:
+        parser.add_argument(f"--{layer}", help=f"path of the {layer.title()} table, instead of the one under --root")
+
+
+def _add_checkpoint(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", help="checkpoint that goes with a table path of your own")
+
+
+def _add_trigger(parser: ArgumentParser) -> None:
+    group = parser.add_mutually_exclusive_group()
+    group.add_argument("--interval", default=CONTINUOUSLY, help="time between micro-batches, like '30 seconds'")
+    group.add_argument("--once", dest="interval", action="store_const", const=None, help="catch up, then stop")
+
+
+def _add_broker(parser: ArgumentParser) -> None:
+    group = parser.add_mutually_exclusive_group()
+    group.add_argument("--servers", default=messages.LOCAL_BROKER, help="Kafka brokers (default %(default)s)")
+    group.add_argument("--log", help="folder of Parquet message files to use instead of Kafka")
+
+
+def _add_source(parser: ArgumentParser) -> None:
+    _add_broker(parser)
+    add = parser.add_argument
+    add("--topics", default=messages.MAIN_TOPIC, help="topics, separated by commas (default %(default)s)")
+    add("--starting", type=_starting_point, default=messages.EARLIEST, help="earliest, latest, a time or JSON offsets")
+    add("--messages-per-batch", type=int, default=messages.MESSAGES_PER_BATCH, help="limit (default %(default)s)")
+    add("--messages-per-file", type=int, default=messages.MESSAGES_PER_FILE, help="the most that a --log file holds")
+    add("--fail-on-data-loss", action="store_true", help="stop when unread messages have expired")
+    add("--consumer-group", help="Kafka consumer group (default: one per query)")
+
+
+def _add_rules(parser: ArgumentParser) -> None:
+    parser.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of limits, bands and zones")
+
+
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder that holds the job's tables")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="sensorlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, handler: Callable, *option_groups: Callable[[ArgumentParser], None]) -> Callable:
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser.add_argument
+
+    add = command("ingest", _ingest, _add_source, _add_paths, _add_checkpoint, _add_trigger)
+    add("--keep-source", action="store_true", help="also store each message's topic, partition, offset and time")
+    command("enrich", _enrich, _add_paths, _add_checkpoint, _add_trigger, _add_rules)
+    command("summarise", _summarise, _add_paths, _add_checkpoint, _add_trigger)
+    command("run", _run, _add_source, _add_lake, _add_trigger, _add_rules)
+
+    add = command("reset", _reset, _add_lake)
+    add("layers", nargs="+", choices=LAYERS)
+    add = command("backfill", _backfill, _add_paths, _add_output, _add_rules)
+    add("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC dates, both included")
+    add = command("compact", _compact, _add_paths)
+    add("layer", choices=("bronze", "silver"))
+    add("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size to aim for (default %(default)s)")
+
+    command("inspect", _inspect, _add_paths)
+    add = command("dashboard", _dashboard, _add_paths)
+    add("--zones", nargs="*", help="zones to select (default: all)")
+    add("--output", help="new folder to write the panels to, as Parquet")
+
+    add = command("replay", _replay, _add_paths, _add_broker)
+    add("--topic", default=messages.MAIN_TOPIC, help="topic to publish on (default %(default)s)")
+    command("quarantine", _quarantine, _add_source, _add_output, _add_trigger, _add_rules)
+    command("repair", _repair, _add_output, _add_rules)
+    add = command("route", _route, _add_source, _add_output, _add_trigger)
+    add("--routes", required=True, help="Parquet table of topic and domain; it takes the place of --topics")
+    add("--domains", nargs="+", help="run only these domains")
+    add("--hourly", action="store_true", help="store hourly aggregates instead of the messages")
+    add = command("watch", _watch, _add_output, _add_trigger)
+    add("job", choices=_FLEET_JOBS)
+    add("--readings", required=True, help="folder of Parquet files with fleet readings")
+
+    add = command("query", _query)
+    add("name", choices=catalogue(), metavar="name", help="one of: %(choices)s")
+    add("--data", required=True, help="folder of captured tables")
+    add("--output", help="new folder to write the result to, as Parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.handler(get_session(delta=getattr(args, "format", None) == DELTA), args)
+    except UsageError as error:
+        parser.error(str(error))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = "spark.sensorlake.broadcastRows"
 HOT_KEY_ROWS = "spark.sensorlake.hotKeyRows"
 BATCH_ROWS_PER_CORE = "spark.sensorlake.batchRowsPerCore"
-_DEFAULTS = {BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 50_000, BATCH_ROWS_PER_CORE: 500_000}
+_DEFAULTS = {BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 50_000, BATCH_ROWS_PER_CORE: 400_000}
 
 _DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",

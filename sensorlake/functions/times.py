@@ -13,9 +13,10 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_TO_THE_SECOND = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_ANY_ISO_FORM = rf"\A\s*({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET})?)?\s*\z"
+_USUAL_FORM = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?Z?\z"
+_ANY_ISO_FORM = rf"\A\s*({_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\s*\z"
+# What to add after a date without a time, a time without seconds and a time without an offset.
+_COMPLETIONS = ((r"\A.{10}\z", "T00:00"), (r"\A.{16}(?!:)", ":00"), (r"\A.{19}[.\d]*\z", "Z"))
 
 
 def micros(length: timedelta) -> int:
@@ -27,19 +28,14 @@ def parse_time(text: Column) -> Column:
     """ISO-8601 text as an instant, or null. A missing time is midnight and a missing offset is UTC.
 
     A bare cast would read zoneless text in the session's zone and would accept junk such as ``2025`` or ``12:30``.
-    The two forms that devices normally send are recognised first; only the rest is taken apart and completed.
+    Most devices send full UTC times. Those are recognised first, which spares them a costly time zone lookup.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _ANY_ISO_FORM, group), r"\A\z", default)
-
-    completed = F.concat(part(1, "no date"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    with_offset = (
-        F.when(text.rlike(rf"{_TO_THE_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_TO_THE_SECOND}(?:{_OFFSET})\z"), text)
-        .otherwise(completed)
-    )
-    return with_offset.try_cast("timestamp")
+    wall_clock = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
+    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), wall_clock))
+    completed = F.regexp_extract(text, _ANY_ISO_FORM, 1)
+    for stub, addition in _COMPLETIONS:
+        completed = F.regexp_replace(completed, stub, f"$0{addition}")
+    return F.when(text.rlike(_USUAL_FORM), as_utc).otherwise(completed.try_cast("timestamp"))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -95,11 +91,14 @@ def is_weekend(instant: Column | str) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """Zoneless text to the second, like ``2025-04-03 08:05:00``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), _zoneless_epoch()).cast("string")
 
 
 def iso_text(instant: Column | str) -> Column:
     """ISO-8601 text to the microsecond, like ``2025-04-03T08:00:05.250000Z``."""
     fraction = F.lpad(F.pmod(F.unix_micros(instant), micros(SECOND)).cast("string"), 6, "0")
     return F.concat(F.replace(utc_text(instant), F.lit(" "), F.lit("T")), F.lit("."), fraction, F.lit("Z"))
+
+
+def _zoneless_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

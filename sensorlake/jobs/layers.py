@@ -11,7 +11,7 @@ from sensorlake import schemas
 from sensorlake.functions.times import DAY, utc_date
 from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.gold import to_gold
-from sensorlake.operators.silver import to_silver
+from sensorlake.operators.silver import dated, to_silver
 from sensorlake.rules import DEFAULT_RULES, Rules
 from sensorlake.sources.versioned import VersionedTable
 
@@ -35,7 +35,7 @@ def backfill(bronze: DataFrame, silver: VersionedTable, first: date, last: date,
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     dates = [(first + day * DAY).isoformat() for day in range((last - first).days + 1)]
-    silver.replace_partitions(to_silver(bronze, rules), dates)
+    silver.replace_partitions(dated(to_silver(bronze, rules)), dates)
 
 
 class DatedGold:

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.cluster import materialize
 from sensorlake.functions.grid import cell_axes
-from sensorlake.functions.labels import time_of_day
-from sensorlake.functions.times import utc_hour
 from sensorlake.operators.silver import dated
 from sensorlake.rules import DEFAULT_RULES, NIGHT, Rules
 
@@ -18,9 +16,8 @@ from sensorlake.rules import DEFAULT_RULES, NIGHT, Rules
 def day_profiles(silver: DataFrame, cells_per_degree: int = 1000, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mean CO2 in each day band, as ``<band>_co2``, for the cells that were measured in all bands."""
     bands = dict.fromkeys([*(band.name for band in rules.day_bands), NIGHT])
-    means = (F.avg(F.when(F.col("band") == band, F.col("co2_ppm"))).alias(f"{band}_co2") for band in bands)
-    banded = dated(silver).withColumn("band", time_of_day(utc_hour("timestamp_parsed"), rules))
-    return banded.groupBy(*cell_axes(cells_per_degree)).agg(*means).dropna()
+    means = (F.avg(F.when(F.col("time_of_day") == band, F.col("co2_ppm"))).alias(f"{band}_co2") for band in bands)
+    return dated(silver).groupBy(*cell_axes(cells_per_degree)).agg(*means).dropna()
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:

@@ -55,8 +55,9 @@ def to_silver(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def dated(silver: DataFrame) -> DataFrame:
-    """The Silver rows that have a time."""
-    return computed_once(silver, timestamp_parsed=F.col("timestamp_parsed")).where(F.isnotnull("timestamp_parsed"))
+    """The Silver rows that have a time. Filters and joins on it further on will not parse the time text again."""
+    times = {name: F.col(name) for name in ("timestamp_parsed", "hour")}
+    return computed_once(silver, **times).where(F.isnotnull("timestamp_parsed")).select(*silver.columns)
 
 
 def is_high_impact() -> Column:

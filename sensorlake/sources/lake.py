@@ -12,7 +12,8 @@ from sensorlake.sources import files
 from sensorlake.sources.tables import DELTA, Table
 from sensorlake.sources.versioned import VersionedTable
 
-LAYERS = ("bronze", "silver", "gold")
+_SCHEMAS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
+LAYERS = tuple(_SCHEMAS)
 
 
 class Layer(NamedTuple):
@@ -22,6 +23,13 @@ class Layer(NamedTuple):
     checkpoint: str
 
 
+def layer_table(spark: SparkSession, layer: str, path: str, table_format: str = "parquet") -> Table | VersionedTable:
+    """A layer's table at any path. Gold gets replaced, which only Delta can do in place; else it is versioned Parquet."""
+    if layer == "gold" and table_format != DELTA:
+        return VersionedTable(spark, path, schemas.GOLD)
+    return Table(spark, path, _SCHEMAS[layer], table_format)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Bronze, Silver and Gold, each in ``<root>/<layer>/generation-<n>`` with a ``table`` and a ``checkpoint``."""
@@ -32,18 +40,20 @@ class Lake:
 
     def bronze(self) -> Layer:
         """One typed, unvalidated row per message."""
-        return self._append_only("bronze", schemas.BRONZE)
+        return self.layer("bronze")
 
     def silver(self) -> Layer:
         """The valid readings with their labels."""
-        return self._append_only("silver", schemas.SILVER)
+        return self.layer("silver")
 
     def gold(self) -> Layer:
         """Means and counts per zone and hour of day."""
-        if self.format == DELTA:
-            return self._append_only("gold", schemas.GOLD)
-        folder = self._folder("gold")
-        return Layer(VersionedTable(self.spark, f"{folder}/table", schemas.GOLD), f"{folder}/checkpoint")
+        return self.layer("gold")
+
+    def layer(self, name: str) -> Layer:
+        """The current generation of a layer."""
+        folder = self._folder(name)
+        return Layer(layer_table(self.spark, name, f"{folder}/table", self.format), f"{folder}/checkpoint")
 
     def reset(self, *layers: str) -> tuple[str, ...]:
         """Start the chosen layers afresh, tables and checkpoints together. Stop their streams first.
@@ -59,10 +69,6 @@ class Lake:
             files.make_folder(self.spark, self._folder(layer, ahead=1))
         return affected
 
-    def _append_only(self, layer: str, schema: str) -> Layer:
-        folder = self._folder(layer)
-        return Layer(Table(self.spark, f"{folder}/table", schema, self.format), f"{folder}/checkpoint")
-
     def _folder(self, layer: str, ahead: int = 0) -> str:
         existing = files.find(self.spark, f"{self.root}/{layer}", "generation-*")
         current = max((int(name.rpartition("-")[2]) for name in existing), default=1)

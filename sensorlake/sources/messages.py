@@ -32,6 +32,7 @@ _CONSUMER_OPTIONS = {
     "kafka.fetch.max.bytes": "52428800",
 }
 
+_END_OF_PARTITION = -1
 _FIRST_OFFSETS = "topic string, partition_id int, first_offset bigint"
 
 
@@ -42,7 +43,8 @@ class Subscription:
     Attributes:
         topics: names, as a sequence or separated by commas; ``None`` for all topics.
         starting: ``"earliest"``, ``"latest"``, an instant with a time zone, or offsets as JSON like
-            ``{"topic": {"0": 23}}``. It applies to the first run only; later runs follow their checkpoint.
+            ``{"topic": {"0": 23, "1": -1}}``, where -1 is a partition's end and -2 its beginning. It applies to the
+            first run only; later runs follow their checkpoint.
         messages_per_batch: the most messages in one micro-batch; ``None`` for no limit.
         fail_on_data_loss: stop, instead of carrying on, when unread messages have expired.
     """
@@ -55,6 +57,11 @@ class Subscription:
     def __post_init__(self) -> None:
         if isinstance(self.starting, datetime) and self.starting.tzinfo is None:
             raise ValueError("a starting instant needs a time zone")
+        if isinstance(self.starting, str) and self.starting not in (EARLIEST, LATEST):
+            if not isinstance(json.loads(self.starting), dict):
+                raise ValueError(f"starting offsets must be a JSON object, not {self.starting}")
+        if self.messages_per_batch is not None and self.messages_per_batch < 1:
+            raise ValueError("a micro-batch must be allowed at least one message")
 
     @property
     def topic_names(self) -> list[str] | None:
@@ -153,9 +160,9 @@ class LogSource(Subscription):
         elif isinstance(self.starting, datetime):
             first = F.coalesce(F.min(F.when(F.col("broker_time") >= self.starting, F.col("msg_offset"))), end)
         else:
-            topics = json.loads(self.starting).items()
-            listed = [(topic, int(part), offset) for topic, parts in topics for part, offset in parts.items()]
-            return spark.createDataFrame(listed, _FIRST_OFFSETS)
+            listed = F.from_json(F.lit(self.starting), "map<string, map<string, bigint>>")
+            offset = F.try_element_at(F.try_element_at(listed, "topic"), F.col("partition_id").cast("string"))
+            first = F.when(offset == _END_OF_PARTITION, end).otherwise(offset)
         return self.read(spark).groupBy("topic", "partition_id").agg(first.alias("first_offset"))
 
 

@@ -20,7 +20,7 @@ from sensorlake.functions.times import MINUTE, micros, micros_between, period_nu
 from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.fleet import ARRIVAL_ORDER, SENSED_VALUES, has_all_values, is_timed
 from sensorlake.operators.series import KeySizes
-from sensorlake.operators.silver import to_silver
+from sensorlake.operators.silver import dated, to_silver
 from sensorlake.rules import DEFAULT_RULES, Rules
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
@@ -63,7 +63,7 @@ def start_baseline_alerts(
     )
     high_co2, loud = F.col("co2_ppm") > F.col("co2_limit"), F.col("noise_db") > F.col("noise_limit")
     alerts = (
-        to_silver(decode_flat(messages, ["partition_id", "msg_offset"]), rules)
+        dated(to_silver(decode_flat(messages, ["partition_id", "msg_offset"]), rules))
         .join(F.broadcast(limits), ["zone", "hour"])
         .where(high_co2 | loud)
         .select(

@@ -19,7 +19,8 @@ CONTINUOUSLY = "0 seconds"
 _KEEP_VERSION_SECONDS = 600
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_ON_DISK = {
+# A cluster's traffic can outgrow the executors' heaps. On one machine Spark's default store is three times as fast.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -42,7 +43,7 @@ class Run:
 
 
 def append_to(table: Table, rows: DataFrame, run: Run, large_state: bool = False) -> StreamingQuery:
-    """Append a stream to a table. ``large_state`` marks state that grows with traffic and belongs off the heap."""
+    """Append a stream to a table. ``large_state`` marks a query whose state grows with the traffic."""
     writer = rows.writeStream.outputMode("append").format(table.format).option("path", table.path)
     return _start(rows, writer, run, large_state)
 
@@ -98,8 +99,8 @@ def _start(rows: DataFrame, writer: DataStreamWriter, run: Run, large_state: boo
     spark = rows.sparkSession
     # Stateful shuffles are never coalesced, and every partition commits files of its own in every micro-batch.
     defaults = {"spark.sql.shuffle.partitions": cores(spark)}
-    if large_state:
-        defaults |= _STATE_ON_DISK
+    if large_state and not is_single_machine(spark):
+        defaults |= STATE_ON_DISK
     if is_single_machine(spark) and urlparse(run.checkpoint).scheme in ("", "file"):
         defaults |= _LOCAL_DISK_COMMITS
     trigger = {"availableNow": True} if run.interval is None else {"processingTime": run.interval}
