@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake import schemas
 from sensorlake.cluster import get_session
 from sensorlake.jobs.dashboard import Dashboard
+from sensorlake.jobs.exports import export
 from sensorlake.jobs.inspection import Inspection
 from sensorlake.jobs.layers import backfill, dated_silver_table
 from sensorlake.jobs.quarantine import Quarantine
@@ -97,16 +98,17 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Preview the three layers and set their counts side by side."""
     inspection = Inspection.of(*(_table(spark, args, layer) for layer in LAYERS))
-    _show({**inspection.previews(), "Counts side by side": inspection.side_by_side().orderBy("zone", "hour")})
+    _show({**inspection.previews(), "counts_side_by_side": inspection.side_by_side().orderBy("zone", "hour")})
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard's panels, or export them for a front end."""
     with closing(Dashboard(_table(spark, args, "gold"), _table(spark, args, "silver"))) as dashboard:
+        panels = dashboard.snapshot().all_panels(args.zones)
         if args.output:
-            dashboard.snapshot().export(args.output, args.zones)
+            export(panels, args.output)
         else:
-            _show(dashboard.snapshot().all_panels(args.zones))
+            _show(panels)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:

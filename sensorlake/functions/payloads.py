@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false"}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "'"
+# A quote after a letter can only close a string, so with a colon behind it, it marks the end of a key.
+_PLAIN_MEMBER_VALUE = r'":(?<=\w":) ?(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|(?<quote>")[\w :.+-]*+")(?=[,}])'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -42,6 +44,11 @@ def is_json(text: Column) -> Column:
     return _in_envelope(text, "end_of_payload boolean")["end_of_payload"].isNotNull()
 
 
+def blank_values(text: Column) -> Column:
+    """Replace the plain numbers and words under keys by ``0`` and ``"0"``. Keys, types and any damage stay."""
+    return F.regexp_replace(text, _PLAIN_MEMBER_VALUE, '":${quote}0${quote}')
+
+
 def tag_strings(text: Column) -> Column:
     """Put a tag at the start of every JSON string, keys included.
 

@@ -12,9 +12,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_USUAL_FORM = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?Z?\z"
-_ANY_ISO_FORM = rf"\A\s*({_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\s*\z"
+# The forms that devices use. Only the separators are checked here, because the cast checks the digits.
+_USUAL_FORM = r"(?s)\A....-..-..[T ]..:..:\d\d(?:(?:\.\d++)?+(?:Z|[+-]..:..))?\z"
+_ZONELESS_LENGTH = len("yyyy-mm-dd hh:mm:ss")
+_ANY_ISO_FORM = r"\A\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\s*\z"
 # What to add after a date without a time, a time without seconds and a time without an offset.
 _COMPLETIONS = ((r"\A.{10}\z", "T00:00"), (r"\A.{16}(?!:)", ":00"), (r"\A.{19}[.\d]*\z", "Z"))
 
@@ -28,14 +29,13 @@ def parse_time(text: Column) -> Column:
     """ISO-8601 text as an instant, or null. A missing time is midnight and a missing offset is UTC.
 
     A bare cast would read zoneless text in the session's zone and would accept junk such as ``2025`` or ``12:30``.
-    Most devices send full UTC times. Those are recognised first, which spares them a costly time zone lookup.
+    So the text is checked and spelled out in full first. Usual forms take a short cut past the rewriting.
     """
-    wall_clock = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
-    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), wall_clock))
     completed = F.regexp_extract(text, _ANY_ISO_FORM, 1)
     for stub, addition in _COMPLETIONS:
         completed = F.regexp_replace(completed, stub, f"$0{addition}")
-    return F.when(text.rlike(_USUAL_FORM), as_utc).otherwise(completed.try_cast("timestamp"))
+    usual = F.when(F.octet_length(text) == _ZONELESS_LENGTH, F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(text.rlike(_USUAL_FORM), usual).otherwise(completed).try_cast("timestamp")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

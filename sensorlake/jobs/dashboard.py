@@ -58,11 +58,6 @@ class Snapshot:
             "map_points": self.map_points(zones),
         }
 
-    def export(self, folder: str, zones: Sequence[str] | None = None) -> None:
-        """Write each panel as Parquet to a new subfolder of ``folder``, for a front end to pick up."""
-        for name, panel in self.all_panels(zones).items():
-            panel.write.parquet(f"{folder}/{name}")
-
 
 class Dashboard:
     """Hands out a snapshot of the stored layers and renews it when it gets too old, while streams keep writing."""

@@ -1,4 +1,4 @@
-"""Look into the stored layers and check that they agree. Nothing is written."""
+"""Look into the stored layers and check that they agree. The layers are only read."""
 
 from __future__ import annotations
 
@@ -26,15 +26,15 @@ class Inspection:
         return cls(gold=gold.read(), silver=silver.read(), bronze=bronze.read())
 
     def previews(self) -> dict[str, DataFrame]:
-        """Short listings for a person to read, by title."""
+        """Listings of up to 20 rows for a person to read, by name."""
         return {
-            "Bronze": preview(self.bronze),
-            "Bronze positions": preview(positions(self.bronze)),
-            "Silver": preview(self.silver),
-            "Silver counts by zone": preview(counts(self.silver, "zone"), ["zone"]),
-            "Silver counts by zone and hour": preview(counts(self.silver, *ZONE_HOUR), ZONE_HOUR),
-            "Silver CO2 by zone and hour": co2_preview(self.silver),
-            "Gold": preview(self.gold, ZONE_HOUR),
+            "bronze": preview(self.bronze),
+            "bronze_positions": preview(positions(self.bronze)),
+            "silver": preview(self.silver),
+            "silver_counts_by_zone": preview(counts(self.silver, "zone"), ["zone"]),
+            "silver_counts_by_zone_and_hour": preview(counts(self.silver, *ZONE_HOUR), ZONE_HOUR),
+            "silver_co2_by_zone_and_hour": co2_preview(self.silver),
+            "gold": preview(self.gold, ZONE_HOUR),
         }
 
     def side_by_side(self) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.cluster import materialize
 from sensorlake.functions.times import DAY, utc_date
 from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.gold import to_gold
@@ -56,15 +57,21 @@ class DatedGold:
         self.table = VersionedTable(spark, path, self._SCHEMA, partition=F.trunc("event_date", "month"))
         self._rules = rules
 
-    def merge(self, messages: DataFrame, load: str) -> None:
-        """Add a load of flat messages. A load whose name has been merged before changes nothing."""
-        totals = (
-            to_silver(decode_flat(messages), self._rules)
-            .groupBy("zone", utc_date("timestamp_parsed").alias("event_date"), "hour")
+    def merge(self, messages: DataFrame, load: str | Column) -> None:
+        """Add a named load of flat messages. A load whose name has been merged before changes nothing.
+
+        For a backlog of several loads, ``load`` is an expression that names each message's. All are then summarised
+        in one pass over the messages, and merged in the order of their names.
+        """
+        named = messages.withColumn("load", F.lit(load))
+        totals = materialize(
+            to_silver(decode_flat(named, ["load"]), self._rules)
+            .groupBy("load", "zone", utc_date("timestamp_parsed"), "hour")
             .agg(F.sum("co2_ppm"), F.sum("noise_db"), F.count("*"), F.lit(1))
-            .toDF(*self._KEYS, *self._SUMS)
+            .toDF("load", *self._KEYS, *self._SUMS)
         )
-        self.table.merge(totals, self._added_up, load)
+        for (name,) in sorted(totals.select("load").distinct().collect()):
+            self.table.merge(totals.where(F.col("load") == name).drop("load"), self._added_up, name)
 
     def read(self) -> DataFrame:
         """The means and counts over all loads, and how many loads contributed to each group."""

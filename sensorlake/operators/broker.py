@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions.payloads import is_json, json_type, tag_strings, untagged, utf8_text
+from sensorlake.functions.payloads import blank_values, is_json, json_type, tag_strings, untagged, utf8_text
 from sensorlake.operators.frames import computed_once
-from sensorlake.operators.series import KeySizes
+from sensorlake.operators.series import Series
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The ranges of offsets absent between the messages of each partition, which ingest passes over silently."""
     log = messages.select(*schemas.SOURCE_COLUMNS)
-    pairs = (
-        KeySizes.measure(log, "topic", "partition_id")
-        .ordered_by("msg_offset")
-        .with_neighbours(
-            log,
-            reach=1,
-            columns=lambda window: {
-                "offset_before": F.lag("msg_offset").over(window),
-                "time_before": F.lag("broker_time").over(window),
-            },
-        )
-    )
     lower, higher = F.col("offset_before"), F.col("msg_offset")
-    return pairs.where(higher - lower > 1).select(
+
+    def message_before(window: WindowSpec) -> dict[str, Column]:
+        return {"offset_before": F.lag("msg_offset").over(window), "time_before": F.lag("broker_time").over(window)}
+
+    partitions = Series.of(log, keys=["topic", "partition_id"], order=["msg_offset"])
+    return partitions.with_neighbours(log, 1, message_before, keep=higher - lower > 1).select(
         "topic",
         "partition_id",
         (lower + 1).alias("first_missing"),
@@ -39,21 +32,28 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Per topic, each top-level key and JSON type that objects carry: how often, since when, and if it is expected."""
-    text = utf8_text(F.col("value"))
-    members = F.from_json(F.when(is_json(text), tag_strings(text)), "map<string, string>")
-    objects = computed_once(messages.select("topic", "broker_time", "value"), members=members)
-    field, kind = F.col("field"), F.col("json_type")
-    expected = ((field == "timestamp") & (kind == "string")) | (field.isin(*schemas.MEASURED_COLUMNS) & (kind == "number"))
+    """Per topic, each top-level key and JSON type that objects carry: how often, since when, and if it is expected.
+
+    Messages that differ only in their plain values are counted together first, so each layout is parsed just once.
+    """
+    layouts = messages.groupBy("topic", blank_values(utf8_text(F.col("value"))).alias("layout")).agg(
+        F.count("*").alias("message_count"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
+    )
+    layout, field, kind = F.col("layout"), F.col("field"), F.col("json_type")
+    members = F.from_json(F.when(is_json(layout), tag_strings(layout)), "map<string, string>")
+    expected_kind = F.when(field == "timestamp", "string").when(field.isin(*schemas.MEASURED_COLUMNS), "number")
     return (
-        objects.select("topic", "broker_time", F.inline(_last_of_each_key(F.col("members"))))
+        computed_once(layouts, members=members)
+        .select("*", F.inline(_last_of_each_key(F.col("members"))))
         .groupBy("topic", untagged(F.col("key")).alias("field"), json_type(F.col("value")).alias("json_type"))
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
-        .withColumn("expected", expected)
+        .withColumn("expected", kind.eqNullSafe(expected_kind))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake.cluster import lookup_side
 from sensorlake.functions.times import MINUTE, SECOND, micros, micros_between, seconds_between
 from sensorlake.operators.fleet import ARRIVAL_ORDER, Fleet, has_working_clock
-from sensorlake.operators.series import KeySizes, highest, total
+from sensorlake.operators.series import Series, highest, total
 
 
 def _median_offsets(fleet: Fleet) -> DataFrame:
@@ -20,8 +20,8 @@ def _median_offsets(fleet: Fleet) -> DataFrame:
     Spark's own exact median holds all of a sensor's values in the memory of one task. Ranking them does not.
     """
     one = total(F.lit(1))
-    ranked = fleet.sensors.ordered_by("clock_offset", "seq").with_totals(
-        fleet.sensors.rows, before={"smaller": one}, overall={"reading_count": one}
+    ranked = fleet.ordered_by("clock_offset", "seq").with_totals(
+        fleet.timed, before={"smaller": one}, overall={"reading_count": one}
     )
     return (
         ranked.where(F.abs(2 * F.zeroifnull("smaller") + 1 - F.col("reading_count")) <= 1)
@@ -71,11 +71,8 @@ def losses_by_delay(
     more after their arrival are left out, as a stream must do to protect its watermark.
     """
     used = readings.where(micros_between("arrival_time", "event_time") < micros(most_ahead))
-    walked = (
-        KeySizes.measure(used)
-        .ordered_by(*ARRIVAL_ORDER)
-        .with_totals(used, before={"newest_seen": highest(F.col("event_time"))})
-    )
+    feed = Series.of(used, keys=(), order=ARRIVAL_ORDER)
+    walked = feed.with_totals(used, before={"newest_seen": highest(F.col("event_time"))})
     lateness = micros_between("event_time", "newest_seen")
     candidates = (
         F.struct(F.lit(delay).alias("delay_minutes"), F.count_if(lateness > micros(delay * MINUTE)).alias("late_count"))

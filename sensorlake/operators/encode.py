@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.cluster import materialize
 from sensorlake.functions.times import MINUTE, floor_time, iso_text, utc_text
-from sensorlake.operators.series import KeySizes, total
+from sensorlake.operators.fleet import is_timed
+from sensorlake.operators.series import Series, total
 
 DEVICE_TOPIC_PREFIX = "town/sensors/air/"
 BATCH_TOPIC = "sensor-batches"
@@ -41,16 +43,11 @@ def encode_batch(
     fleet_readings: DataFrame, tick: timedelta = 5 * MINUTE, size: int = 65, topic: str = BATCH_TOPIC
 ) -> DataFrame:
     """Gateway uploads: per tick, each reporting sensor's last reading, by sensor id, in arrays of ``size``."""
-    ticked = fleet_readings.where(F.isnotnull("sensor_id") & F.isnotnull("event_time")).withColumn(
-        "tick", floor_time("event_time", tick)
-    )
+    ticked = fleet_readings.where(is_timed()).withColumn("tick", floor_time("event_time", tick))
     newest = F.max_by(F.struct("temperature", "humidity"), F.struct("event_time", "seq"))
-    snapshots = ticked.groupBy("tick", "sensor_id").agg(newest.alias("newest"))
-    numbered = (
-        KeySizes.measure(ticked, "tick")
-        .ordered_by("sensor_id")
-        .with_totals(snapshots, before={"earlier": total(F.lit(1))})
-    )
+    snapshots = materialize(ticked.groupBy("tick", "sensor_id").agg(newest.alias("newest")))
+    ticks = Series.of(snapshots, keys=["tick"], order=["sensor_id"])
+    numbered = ticks.with_totals(snapshots, before={"earlier": total(F.lit(1))})
     element = F.struct(
         "sensor_id",
         utc_text("tick").alias("timestamp"),

@@ -47,25 +47,32 @@ def without_frozen_runs(fleet: Fleet, min_length: int = SHORTEST_FROZEN_RUN) ->
     A reading is in such a run exactly if it lies among ``min_length`` equal neighbours, which needs no range join.
     """
     reach = min_length - 1
+    steps = [step for step in range(-reach, reach + 1) if step]
 
     def frozen(window: WindowSpec) -> dict[str, Column]:
-        same = {step: F.lead("sensed", step).over(window).eqNullSafe(F.col("sensed")) for step in range(-reach, reach + 1)}
+        same = {step: F.lead("sensed", step).over(window).eqNullSafe(F.col("sensed")) for step in steps}
         stretches = (range(start, start + min_length) for start in range(-reach, 1))
         return {"frozen": any_of(all_of(same[step] for step in stretch if step) for stretch in stretches)}
 
     rows = fleet.first_copies.withColumns({"complete": has_all_values(), "sensed": F.struct(*SENSED_VALUES)})
-    flagged = fleet.by_event_time.within("complete").with_neighbours(rows, reach, frozen)
-    return flagged.where(~(F.col("complete") & F.col("frozen"))).select(*fleet.timed.columns)
+    moving = fleet.by_event_time.within("complete").with_neighbours(
+        rows, reach, frozen, keep=~(F.col("complete") & F.col("frozen"))
+    )
+    return moving.select(*fleet.timed.columns)
 
 
-def _pauses(fleet: Fleet, interval: timedelta, longest_normal: timedelta) -> DataFrame:
-    """One row per distinct event time, with the time before it and the readings ``missed`` between the two."""
-    pairs = fleet.by_event_time.with_neighbours(
-        fleet.first_copies, reach=1, columns=lambda window: {"gap_start": F.lag("event_time").over(window)}
-    )
+def _irregular_pauses(fleet: Fleet, interval: timedelta, longest_normal: timedelta) -> DataFrame:
+    """The rows that follow a gap, with the readings ``missed`` in it, and those that repeat the time before them."""
     pause = micros_between("gap_start", "event_time")
+    is_gap = pause > micros(longest_normal)
+    irregular = fleet.ordered_by("event_time", "seq").with_neighbours(
+        fleet.timed,
+        reach=1,
+        columns=lambda window: {"gap_start": F.lag("event_time").over(window)},
+        keep=is_gap | (pause == 0),
+    )
     intervals = F.floor((2 * pause + micros(interval)) / (2 * micros(interval)))
-    return pairs.withColumn("missed", F.when(pause > micros(longest_normal), F.greatest(intervals - 1, F.lit(1))))
+    return irregular.withColumns({"missed": F.when(is_gap, F.greatest(intervals - 1, F.lit(1))), "repeats": ~is_gap})
 
 
 def find_gaps(
@@ -73,8 +80,8 @@ def find_gaps(
 ) -> DataFrame:
     """Holes in each sensor's series, with an estimate of the readings that are missing."""
     return (
-        _pauses(fleet, interval, longest_normal)
-        .where(F.isnotnull("missed"))
+        _irregular_pauses(fleet, interval, longest_normal)
+        .where(~F.col("repeats"))
         .select(
             "sensor_id",
             "gap_start",
@@ -105,16 +112,23 @@ def find_bursts(fleet: Fleet, max_pause: timedelta = 2 * SECOND, min_size: int =
 
 def find_spikes(fleet: Fleet, reach: int = 5, min_jump: float = 300, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """In-range CO2 values further than ``min_jump`` from the median of the ``reach`` readings on either side."""
-    surrounded = fleet.by_event_time.with_neighbours(
+
+    def neighbourhood(window: WindowSpec) -> dict[str, Column]:
+        neighbours = (F.lead("co2_ppm", step).over(window) for step in range(-reach, reach + 1) if step)
+        return {"nearby": F.array("co2_ppm", *neighbours)}
+
+    co2, nearby = F.col("co2_ppm"), F.col("nearby")
+    # The median lies between the extremes, so only a reading that is far from one of those is worth sorting for.
+    suspects = fleet.by_event_time.with_neighbours(
         fleet.first_copies.where(within("co2_ppm", rules.co2_range)),
         reach,
-        lambda window: {"nearby": F.sort_array(F.collect_list("co2_ppm").over(window.rowsBetween(-reach, reach)))},
-    )
-    size = F.size("nearby")
-    median = (F.get("nearby", F.shiftright(size - 1, 1)) + F.get("nearby", F.shiftright(size, 1))) / 2
-    return surrounded.select("sensor_id", "event_time", "co2_ppm", median.alias("local_median")).where(
-        F.abs(F.col("co2_ppm") - F.col("local_median")) > min_jump
-    )
+        neighbourhood,
+        keep=F.greatest(co2 - F.array_min(nearby), F.array_max(nearby) - co2) > min_jump,
+    ).withColumn("nearby", F.sort_array(F.array_compact(nearby)))
+    size = F.size(nearby)
+    median = (F.get(nearby, F.shiftright(size - 1, 1)) + F.get(nearby, F.shiftright(size, 1))) / 2
+    judged = suspects.select("sensor_id", "event_time", "co2_ppm", median.alias("local_median"))
+    return judged.where(F.abs(co2 - F.col("local_median")) > min_jump)
 
 
 def gold_without_faults(fleet: Fleet, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -132,7 +146,7 @@ def health_report(fleet: Fleet) -> DataFrame:
     one = F.lit(1)
     findings = union_all(
         fleet.readings.where(F.isnotnull("sensor_id")).select("sensor_id", "arrival_time", "event_time"),
-        _pauses(fleet, REPORTING_INTERVAL, LONGEST_NORMAL_PAUSE).select("sensor_id", "missed", one.alias("first_copy")),
+        _irregular_pauses(fleet, REPORTING_INTERVAL, LONGEST_NORMAL_PAUSE).select("sensor_id", "missed", "repeats"),
         find_frozen_runs(fleet).select("sensor_id", "run_length"),
         find_late_arrivals(fleet).select("sensor_id", one.alias("late")),
         find_bursts(fleet).select("sensor_id", one.alias("burst")),
@@ -142,7 +156,7 @@ def health_report(fleet: Fleet) -> DataFrame:
         F.count("arrival_time").alias("message_count"),
         F.max("arrival_time").alias("last_seen"),
         (F.count("arrival_time") - F.count("event_time")).alias("untimed_count"),
-        (F.count("event_time") - F.count("first_copy")).alias("duplicate_count"),
+        F.count_if("repeats").alias("duplicate_count"),
         F.zeroifnull(F.sum("missed")).alias("missed_count"),
         F.zeroifnull(F.sum("run_length")).alias("stuck_count"),
         F.count("late").alias("late_count"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import all_of, is_number
 from sensorlake.functions.times import DAY, micros, micros_between
-from sensorlake.operators.series import KeySizes, Series
+from sensorlake.operators.series import Series
+from sensorlake.operators.slicing import KeySample
 
 ARRIVAL_ORDER = ("arrival_time", "seq")
 SENSED_VALUES = ("temperature", "humidity", "co2_ppm", "noise_dba")
@@ -59,28 +60,32 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 class Fleet:
     """A table of fleet readings, with the orders in which detectors walk each sensor.
 
-    The sensors are measured for hot ids on first use, once for all detectors that share the object.
+    ``timed`` holds the readings that name their sensor and time, each with its ``clock_offset``: event minus arrival
+    time in microseconds. They are sampled for hot ids on first use, once for all detectors that share the object.
     """
 
     def __init__(self, readings: DataFrame):
         self.readings = readings
-        self.timed = with_position(readings.where(is_timed()))
+        offset = micros_between("arrival_time", "event_time")
+        self.timed = with_position(readings.where(is_timed())).withColumn("clock_offset", offset)
 
     @cached_property
-    def sensors(self) -> KeySizes:
-        """The timed readings by sensor, each with ``clock_offset``: event minus arrival time in microseconds."""
-        offsets = self.timed.withColumn("clock_offset", micros_between("arrival_time", "event_time"))
-        return KeySizes.measure(offsets, "sensor_id")
+    def _sample(self) -> KeySample:
+        return KeySample(self.timed, ["sensor_id"], ["event_time", "clock_offset", *ARRIVAL_ORDER])
+
+    def ordered_by(self, *order: str) -> Series:
+        """Each sensor in an order of its times, its clock offsets and its delivery numbers."""
+        return Series.from_sample(self._sample, *order)
 
     @cached_property
     def by_event_time(self) -> Series:
         """Each sensor along its own clock."""
-        return self.sensors.ordered_by("event_time")
+        return self.ordered_by("event_time")
 
     @cached_property
     def by_arrival(self) -> Series:
         """Each sensor in the order of delivery."""
-        return self.sensors.ordered_by(*ARRIVAL_ORDER)
+        return self.ordered_by(*ARRIVAL_ORDER)
 
     @cached_property
     def first_copies(self) -> DataFrame:

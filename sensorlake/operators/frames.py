@@ -21,13 +21,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def with_interval_number(rows: DataFrame, name: str, value: str, cuts: str, most_cuts: int) -> DataFrame:
     """Add how many elements of the sorted array column ``cuts`` are at or below the column ``value``.
 
-    This is a binary search written out step by step, so that it runs in generated code. A null array gives 0.
+    This is a binary search written out step by step, so that it runs in generated code. A null array gives null.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    rows = rows.withColumn(name, F.when(F.isnotnull(cuts), 0))
     for power in reversed(range(most_cuts.bit_length())):
         further = f"{name} + {1 << power}"
         rows = rows.withColumn(name, F.expr(f"if(try_element_at({cuts}, {further}) <= {value}, {further}, {name})"))
-    return rows
+    # Each step names the one before three times, so a filter pushed through all of them would grow exponentially.
+    return computed_once(rows, **{name: F.col(name)})
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -80,8 +80,13 @@ def counts(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def preview(rows: DataFrame, order: Sequence[str] = (), limit: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows. With an order they are found by a top-k per task, nulls first, and get a ``position``."""
-    return _numbered(rows.orderBy(*order).limit(limit), order) if order else rows.limit(limit)
+    """The first rows. With an order they are found by a top-k per task, nulls first, and get a ``position``.
+
+    Without one they are fetched at once: a fetch stops as soon as it has enough, while a write would open every file.
+    """
+    if order:
+        return _numbered(rows.orderBy(*order).limit(limit), order)
+    return rows.sparkSession.createDataFrame(rows.take(limit), rows.schema).coalesce(1)
 
 
 def co2_preview(silver: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:

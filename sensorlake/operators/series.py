@@ -1,10 +1,9 @@
 """Window calculations along the rows of each key that stay parallel when one key is hot.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and a factory id shared by many devices can hold a
-third of a table. :class:`Series` first measures the keys. If one exceeds a task's fair share, long keys are cut at
-sampled places into slices of similar size. Windows then run per slice, and a second step on a few rows per slice
-repairs what the cuts disturbed. Results are exact wherever the cuts fall; without a hot key the plan is one plain
-window.
+third of a table. A :class:`Series` cuts such keys into slices of similar size and runs its windows per slice. A
+second step, in which only a few rows per slice meet, repairs what the cuts disturbed. Results are exact wherever the
+cuts fall, and without a hot key the plan is one plain window.
 """
 
 from __future__ import annotations
@@ -16,18 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorlake.cluster import HOT_KEY_ROWS, setting, shuffle_width
 from sensorlake.functions.labels import all_of
-from sensorlake.operators.frames import with_interval_number
-
-# Together with the shuffle width these bound the sample, the cuts and everything broadcast here. None of those
-# grows with the data.
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
-_MOST_TASKS = 50_000
-
-_SAMPLE_SEED = 7
-_IS_CUT, _SLICE = "_is_cut", "_slice"
+from sensorlake.operators.slicing import KEY_HASH, SLICE, Cuts, KeySample, key_hash
 
 
 class Fold(NamedTuple):
@@ -53,106 +42,65 @@ def lowest(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-class _Cuts(NamedTuple):
-    table: DataFrame
-    keys: tuple[str, ...]
-    most: int
-    crowded: bool
-
-
-@dataclass(frozen=True)
-class KeySizes:
-    """The finding whether ``rows`` has a hot key. One count serves all orders in which the keys are then walked."""
-
-    rows: DataFrame
-    keys: tuple[str, ...]
-    slice_rows: int | None
-
-    @classmethod
-    def measure(cls, rows: DataFrame, *keys: str) -> KeySizes:
-        """Count the rows per key. Without keys the whole table is one series."""
-        spark = rows.sparkSession
-        row_count, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        fair_share = (row_count or 0) // min(shuffle_width(spark), _MOST_TASKS)
-        limit = max(fair_share, setting(spark, HOT_KEY_ROWS))
-        return cls(rows, keys, max(1, limit // _SLICES_PER_TASK) if (longest or 0) > limit else None)
-
-    def ordered_by(self, *order: str) -> Series:
-        """The series that walks each key in this order."""
-        return Series(self.keys, order, None if self.slice_rows is None else self._sample_cuts(order))
-
-    def _sample_cuts(self, order: Sequence[str]) -> _Cuts | None:
-        per_slice = min(_SAMPLES_PER_SLICE, self.slice_rows)
-        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("place"))
-        cuts = (
-            self.rows.select(*self.keys, F.struct(*order).alias("place"))
-            .sample(per_slice / self.slice_rows, _SAMPLE_SEED)
-            .withColumn("slice", F.floor(rank / per_slice))
-            .where(F.col("slice") > 0)
-            .groupBy(*self.keys, "slice")
-            .agg(F.min("place").alias("place"))
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_set("place")).alias("_cuts"), F.count("*").alias("slices"))
-            .withColumn("places", F.size("_cuts"))
-        )
-        # Fetching the cuts fixes them, so that every later stage and every retried task slices alike.
-        fixed = cuts.toArrow()
-        slices, places = fixed["slices"].to_pylist(), fixed["places"].to_pylist()
-        if not any(places):
-            return None
-        table = self.rows.sparkSession.createDataFrame(fixed, cuts.schema).select(*self.keys, "_cuts")
-        return _Cuts(table, self.keys, max(places), crowded=slices != places)
-
-
 @dataclass(frozen=True)
 class Series:
-    """The rows of each key in one order. Its methods take the measured rows or any part of them.
+    """The rows of each key in one order. Its methods take the sampled rows or any part of them.
 
-    Except for :meth:`first_at_each_place`, the order columns must be non-null and unique within a key. Results may
+    The order columns must be non-null and, except for :meth:`first_at_each_place`, unique within a key. Results may
     carry helper columns that start with an underscore; keeping them lets the next call reuse the shuffle and sort.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
+    subkeys: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Sample ``rows`` for hot keys, which runs two light jobs, and walk each key in ``order``."""
+        return cls.from_sample(KeySample(rows, keys, order), *order)
 
-    def within(self, *more_keys: str) -> Series:
+    @classmethod
+    def from_sample(cls, sample: KeySample, *order: str) -> Series:
+        """One of several orders that share a sample."""
+        return cls(sample.keys, order, sample.cuts(order))
+
+    def within(self, *subkeys: str) -> Series:
         """The same order, walked separately for each value of further columns."""
-        return replace(self, keys=(*self.keys, *more_keys))
+        return replace(self, subkeys=subkeys)
 
     def first_at_each_place(self, rows: DataFrame, *tie_break: str) -> DataFrame:
         """Of the rows that share key and order columns, keep the least by ``tie_break``."""
         if self.cuts is not None and self.cuts.crowded:
-            # Copies of one row fill a slice. Spark thins a rank filter's input before the shuffle.
-            copies = Window.partitionBy(*self.keys, *self.order).orderBy(*tie_break)
+            # No cut can part the copies of one row, but Spark thins a rank filter's input before the shuffle.
+            copies = Window.partitionBy(*self._series_keys, *self.order).orderBy(*tie_break)
             return rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
         window = Window.partitionBy(*self._slice_keys).orderBy(*self.order, *tie_break)
         repeats = all_of(F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order)
         return self._sliced(rows).withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
 
     def with_neighbours(
-        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]], keep: Column
     ) -> DataFrame:
-        """Add new columns, built by ``columns(window)``, that look at most ``reach`` rows back or ahead."""
-        inside = self._inside_slice()
+        """Add new columns that look at most ``reach`` rows back or ahead, and return the rows that satisfy ``keep``.
+
+        ``columns(window)`` builds the columns. Filtering here spares all other rows the shuffle of the repair step.
+        """
+        in_slice = self._slice_window()
         if self.cuts is None:
-            return rows.withColumns(dict(columns(inside)))
+            return self._sliced(rows).withColumns(dict(columns(in_slice))).where(keep)
 
-        def near_a_cut(distance: int) -> Column:
-            ends = F.lag(_SLICE, distance).over(inside).isNull() | F.lead(_SLICE, distance).over(inside).isNull()
-            return F.col(_IS_CUT) & ends
+        place, slice_size = F.row_number().over(in_slice), F.count("*").over(_whole(in_slice))
+        rows_to_cut = F.when(F.isnull(SLICE), 2 * reach).otherwise(F.least(place - 1, slice_size - place))
+        provisional = self._sliced(rows).withColumns({**columns(in_slice), "_rows_to_cut": rows_to_cut})
 
-        sliced = self._sliced(rows)
-        settled = sliced.withColumns({**columns(inside), "_disturbed": near_a_cut(reach)}).where("not _disturbed")
-        # All neighbours of a row within reach of a cut lie within twice the reach of one.
-        repaired = (
-            sliced.where(_IS_CUT)
-            .withColumns({"_disturbed": near_a_cut(reach), "_needed": near_a_cut(2 * reach)})
-            .where("_needed")
-            .withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(*self.order))))
-            .where("_disturbed")
-        )
-        return settled.unionByName(repaired.drop("_needed")).drop("_disturbed")
+        # All neighbours of a row within reach of a cut lie within twice the reach of one. Only those rows meet.
+        is_disturbed, is_needed = F.col("_rows_to_cut") < reach, F.col("_rows_to_cut") < 2 * reach
+        repaired = {
+            name: F.when(is_disturbed, column).otherwise(F.col(name))
+            for name, column in columns(self._window([*self._series_keys, self._own_group_unless(is_needed)])).items()
+        }
+        return provisional.where(keep | is_needed).withColumns(repaired).where(keep).drop("_rows_to_cut")
 
     def with_totals(
         self,
@@ -166,29 +114,29 @@ class Series:
         folds = {**before, **after, **overall}
 
         def frames(keys: Sequence[str], order: Sequence[str]) -> dict[str, WindowSpec]:
-            whole = Window.partitionBy(*keys)
             # A frame that grows from the start costs one pass, so "after" walks the rows backwards.
-            so_far = whole.rowsBetween(Window.unboundedPreceding, -1)
+            so_far = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
             return {
                 **dict.fromkeys(before, so_far.orderBy(*order)),
                 **dict.fromkeys(after, so_far.orderBy(*map(F.desc, order))),
-                **dict.fromkeys(overall, whole),
+                **dict.fromkeys(overall, _whole(so_far.orderBy(*order))),
             }
 
-        inside = frames(self._slice_keys, self.order)
+        in_slice = frames(self._slice_keys, self.order)
         sliced = self._sliced(rows)
-        local = sliced.withColumns({name: f.aggregate(f.value).over(inside[name]) for name, f in folds.items()})
+        local = sliced.withColumns({name: f.aggregate(f.value).over(in_slice[name]) for name, f in folds.items()})
         if self.cuts is None:
             return local
 
-        across = frames(self.keys, [_SLICE])
-        per_slice = (
-            sliced.where(_IS_CUT)
-            .groupBy(*self.keys, _SLICE)
+        # One row per slice of a hot key, so no more of them than there are cuts. In a struct, null keys match too.
+        slice_id = F.when(F.isnotnull(SLICE), F.struct(SLICE, *self._series_keys))
+        across = frames(self._series_keys, [SLICE])
+        other_slices = (
+            sliced.where(F.isnotnull(SLICE))
+            .groupBy(SLICE, *self._series_keys)
             .agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
             .select(
-                *self.keys,
-                _SLICE,
+                slice_id.alias("_slice_id"),
                 *(f.aggregate(name).over(across[name]).alias(f"_across_{name}") for name, f in folds.items()),
             )
         )
@@ -197,11 +145,8 @@ class Series:
             name: (F.coalesce if name in overall else f.combine)(F.col(f"_across_{name}"), F.col(name))
             for name, f in folds.items()
         }
-        return (
-            local.join(F.broadcast(per_slice), [*self.keys, _SLICE], "left")
-            .withColumns(combined)
-            .drop(*(f"_across_{name}" for name in folds))
-        )
+        joined = local.withColumn("_slice_id", slice_id).join(F.broadcast(other_slices), "_slice_id", "left")
+        return joined.withColumns(combined).select(*local.columns)
 
     def runs(
         self,
@@ -217,70 +162,104 @@ class Series:
         ``size``, the ``measures``, and four such structs: the run's ``first`` and ``last`` row, and the rows
         ``before`` and ``after`` it, which are null at the ends of the series.
         """
-        folds = {"size": total(F.lit(1)), **(measures or {})}
-        row = F.struct(*self.order, *carried)
-        nothing = F.when(F.lit(False), row)
-        pieces = self._sliced(rows).withColumns(
-            {"first": row, "last": row, "before": nothing, "after": nothing, **{n: f.value for n, f in folds.items()}}
-        )
-        runs = self._join_pieces(pieces, self._slice_keys, continues, folds, min_size)
+        measures = measures or {}
+        runs = self._joined(self._rows_as_pieces(rows, carried, continues, measures), self._slice_keys, measures, min_size)
         if self.cuts is not None:
-            # The first and last piece of each slice meet in one group per key; every other run stays on its own.
-            alone = F.when(~(F.col(_IS_CUT) & _is_open_ended()), F.struct(*self.order))
-            pieces = runs.withColumns({name: F.col(f"first.{name}") for name in self.order}).withColumn("_alone", alone)
-            runs = self._join_pieces(pieces, [*self.keys, "_alone"], continues, folds, min_size)
-        return runs.where(F.col("size") >= min_size).select(*self.keys, "first", "last", "before", "after", *folds)
+            # The first and last run of each slice meet in one group per key; every other run stays on its own.
+            group = [*self._series_keys, "_own_group"]
+            window = self._window(group)
+            pieces = (
+                runs.withColumns({name: F.col(f"first.{name}") for name in self.order})
+                .withColumn("_own_group", self._own_group_unless(F.isnotnull(SLICE) & _is_open_ended()))
+                .withColumns(
+                    {
+                        "before": F.coalesce("before", F.lag("last").over(window)),
+                        "after": F.coalesce("after", F.lead("first").over(window)),
+                    }
+                )
+            )
+            runs = self._joined(_with_run_edges(pieces, continues), group, measures, min_size)
+        ends = ("first", "last", "before", "after")
+        return runs.where(F.col("size") >= min_size).select(*self._series_keys, *ends, "size", *measures)
 
-    def _join_pieces(
+    def _rows_as_pieces(
         self,
-        pieces: DataFrame,
-        group: Sequence[str],
+        rows: DataFrame,
+        carried: Sequence[str],
         continues: Callable[[Column, Column], Column],
-        folds: Mapping[str, Fold],
-        min_size: int,
+        measures: Mapping[str, Fold],
     ) -> DataFrame:
-        """Join the neighbouring pieces of each group that continue each other. A single row is a piece too."""
-        window = Window.partitionBy(*group).orderBy(*self.order)
-        opens = ~F.coalesce(F.isnotnull("before") & continues(F.col("before"), F.col("first")), F.lit(False))
-        closes = ~F.coalesce(F.isnotnull("after") & continues(F.col("last"), F.col("after")), F.lit(False))
+        """Describe each row as a piece of a run, with its neighbours inside its slice."""
+        in_slice, described = self._slice_window(), (*self.order, *carried)
+
+        def neighbour(step: int) -> Column:
+            fields = {name: F.lead(name, step).over(in_slice) for name in described}
+            exists = fields[self.order[0]].isNotNull()
+            return F.when(exists, F.struct(*(field.alias(name) for name, field in fields.items())))
+
+        surroundings = {"before": neighbour(-1), "after": neighbour(1), "_number": F.row_number().over(in_slice)}
+        own = dict.fromkeys(("first", "last"), F.struct(*described)) | {n: fold.value for n, fold in measures.items()}
+        pieces = _with_run_edges(self._sliced(rows).withColumns(surroundings).withColumns(own), continues)
+
+        # A run's size is its last row number less the number before its first. Inner rows matter to measures only.
+        number, opens, closes = F.col("_number"), F.col("_opens"), F.col("_closes")
+        sized = pieces.withColumn("size", F.when(closes, number).otherwise(0) - F.when(opens, number - 1).otherwise(0))
+        return sized if measures else sized.where(opens | closes)
+
+    def _joined(self, pieces: DataFrame, group: Sequence[str], measures: Mapping[str, Fold], min_size: int) -> DataFrame:
+        """Join each group's pieces from one that opens a run to one that closes it. Hopeless runs are dropped early."""
+        opens, closes = F.col("_opens"), F.col("_closes")
+        ends = {"first": opens, "before": opens, "last": closes, "after": closes}
         may_count = (F.col("size") >= min_size) | _is_open_ended()
         return (
-            pieces.withColumns(
-                {
-                    "before": F.coalesce("before", F.lag("last").over(window)),
-                    "after": F.coalesce("after", F.lead("first").over(window)),
-                }
-            )
-            .withColumns({"_opens": opens, "_closes": closes})
-            .where(may_count | ~F.col("_opens") | ~F.col("_closes"))
-            .withColumn("_run", F.count_if("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+            pieces.where(~opens | ~closes | may_count)
+            .withColumns({name: F.when(supplies, F.col(name)) for name, supplies in ends.items()})
+            .withColumn("_run", F.count_if(opens).over(self._window(group).rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*group, "_run")
             .agg(
-                *(F.any_value(F.when(F.col("_opens"), F.col(name)), True).alias(name) for name in ("first", "before")),
-                *(F.any_value(F.when(F.col("_closes"), F.col(name)), True).alias(name) for name in ("last", "after")),
-                *(fold.aggregate(name).alias(name) for name, fold in folds.items()),
+                F.sum("size").alias("size"),
+                *(F.any_value(name, True).alias(name) for name in ends),
+                *(fold.aggregate(name).alias(name) for name, fold in measures.items()),
             )
             .where(may_count)
         )
 
+    @property
+    def _series_keys(self) -> tuple[str, ...]:
+        return (*self.keys, *self.subkeys)
+
     @property
     def _slice_keys(self) -> tuple[str, ...]:
-        return self.keys if self.cuts is None else (*self.keys, _IS_CUT, _SLICE)
+        # Spark sorts fastest by the first eight bytes of the first column, in which sensor ids do not differ.
+        return (KEY_HASH, *(() if self.cuts is None else (SLICE,)), *self._series_keys)
+
+    def _window(self, group: Sequence[Column | str]) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(*self.order)
 
-    def _inside_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+    def _slice_window(self) -> WindowSpec:
+        return self._window(self._slice_keys)
+
+    def _own_group_unless(self, must_meet: Column) -> Column:
+        return F.when(~must_meet, F.struct(*self.order))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        cuts = self.cuts
-        if cuts is None or _SLICE in rows.columns:
+        if KEY_HASH in rows.columns:
             return rows
-        if cuts.keys:
-            rows = rows.join(F.broadcast(cuts.table), list(cuts.keys), "left")
-        else:
-            rows = rows.withColumn("_cuts", cuts.table.scalar())
-        rows = rows.withColumns({_IS_CUT: F.isnotnull("_cuts"), "_place": F.struct(*self.order)})
-        return with_interval_number(rows, _SLICE, "_place", "_cuts", cuts.most).drop("_cuts", "_place")
+        hashed = rows.withColumn(KEY_HASH, key_hash(self.keys))
+        return hashed if self.cuts is None else self.cuts.with_slice(hashed)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _is_open_ended() -> Column:
     return F.isnull("before") | F.isnull("after")
+
+
+def _with_run_edges(pieces: DataFrame, continues: Callable[[Column, Column], Column]) -> DataFrame:
+    def breaks(earlier: str, later: str) -> Column:
+        linked = F.isnotnull(earlier) & F.isnotnull(later) & continues(F.col(earlier), F.col(later))
+        return ~F.coalesce(linked, F.lit(False))
+
+    return pieces.withColumns({"_opens": breaks("before", "first"), "_closes": breaks("last", "after")})

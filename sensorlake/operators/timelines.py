@@ -18,7 +18,7 @@ from sensorlake.functions.times import (
     period_start,
 )
 from sensorlake.operators.fleet import ARRIVAL_ORDER, Fleet
-from sensorlake.operators.series import KeySizes, highest, total
+from sensorlake.operators.series import Fold, Series, highest, total
 from sensorlake.operators.silver import with_zone
 from sensorlake.rules import DEFAULT_RULES, HIGH_IMPACT, Rules
 
@@ -127,7 +127,7 @@ def trailing_exposure(fleet: Fleet, length: timedelta = 15 * MINUTE, rules: Rule
             .withColumn("block", period_number("heard_at", length))
         )
 
-    def folds(prefix: str, counted: Column) -> dict:
+    def folds(prefix: str, counted: Column) -> dict[str, Fold]:
         return {
             f"{prefix}_count": total(F.when(counted, 1)),
             f"{prefix}_co2": total(F.when(counted, F.col("co2_ppm"))),
@@ -135,7 +135,7 @@ def trailing_exposure(fleet: Fleet, length: timedelta = 15 * MINUTE, rules: Rule
         }
 
     heard = with_echoes(fleet.timed)
-    blocks = KeySizes.measure(heard, "sensor_id", "block").ordered_by("heard_at", "is_own")
+    blocks = Series.of(heard, keys=["sensor_id", "block"], order=["heard_at", "is_own"])
     kept = blocks.first_at_each_place(heard, *ARRIVAL_ORDER).where(_in_range(rules))
     summed = blocks.with_totals(kept, before=folds("own", F.col("is_own")), after=folds("echo", ~F.col("is_own")))
     count = F.zeroifnull("own_count") + F.zeroifnull("echo_count") + 1
@@ -152,22 +152,22 @@ def resample_co2(
     fleet: Fleet, step: timedelta = MINUTE, max_span: timedelta = 5 * MINUTE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each sensor's CO2 on a regular grid, interpolated between readings at most ``max_span`` apart."""
-    pairs = fleet.by_event_time.with_neighbours(
-        fleet.first_copies.where(within("co2_ppm", rules.co2_range)),
-        reach=1,
-        columns=lambda w: {"time_before": F.lag("event_time").over(w), "co2_before": F.lag("co2_ppm").over(w)},
-    )
     span = micros_between("time_before", "event_time")
     # A reading supplies the grid points since the one before it, or, after a longer gap, only one that it hits.
     just_before = F.timestamp_micros(F.unix_micros("event_time") - 1)
     since = F.when(span <= micros(max_span), F.col("time_before")).otherwise(just_before)
     first, last = period_number(since, step) + 1, period_number("event_time", step)
+    pairs = fleet.by_event_time.with_neighbours(
+        fleet.first_copies.where(within("co2_ppm", rules.co2_range)),
+        reach=1,
+        columns=lambda w: {"time_before": F.lag("event_time").over(w), "co2_before": F.lag("co2_ppm").over(w)},
+        keep=first <= last,
+    )
     on_grid = F.col("grid_time") == F.col("event_time")
     progress = micros_between("time_before", "grid_time") / span
     interpolated = F.col("co2_before") + (F.col("co2_ppm") - F.col("co2_before")) * progress
     return (
-        pairs.where(first <= last)
-        .withColumn("point", F.explode(F.sequence(first, last)))
+        pairs.withColumn("point", F.explode(F.sequence(first, last)))
         .withColumn("grid_time", period_start(F.col("point"), step))
         .select(
             "sensor_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.cluster import materialize
 from sensorlake.functions.times import DAY, period_number, utc_date, utc_hour
 from sensorlake.operators.panels import hourly_means
-from sensorlake.operators.series import KeySizes, total
+from sensorlake.operators.series import Series, total
 from sensorlake.operators.silver import dated
 
 ALL = "all"
@@ -51,10 +51,8 @@ def daily_noise(silver: DataFrame) -> DataFrame:
         dated(silver).groupBy("zone", utc_date("timestamp_parsed").alias("event_date"), "noise_db").count()
     )
     noise, count = F.col("noise_db"), F.col("count")
-    counted = (
-        KeySizes.measure(levels, *day)
-        .ordered_by("noise_db")
-        .with_totals(levels, before={"quieter": total(count)}, overall={"readings": total(count)})
+    counted = Series.of(levels, keys=day, order=["noise_db"]).with_totals(
+        levels, before={"quieter": total(count)}, overall={"readings": total(count)}
     )
 
     def mean_of(value: Column) -> Column:

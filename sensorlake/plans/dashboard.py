@@ -13,17 +13,18 @@ from sensorlake import schemas
 from sensorlake.cluster import scratch_folder
 from sensorlake.functions.times import utc_date
 from sensorlake.jobs.dashboard import Dashboard
+from sensorlake.jobs.exports import export
 from sensorlake.jobs.inspection import Inspection
 from sensorlake.jobs.layers import rebuild
 from sensorlake.operators import panels
 from sensorlake.operators.gold import to_gold
 from sensorlake.plans import sql
-from sensorlake.plans.inputs import gold_of, silver_of
+from sensorlake.plans.inputs import broker_log, gold_of, silver_of
 from sensorlake.rules import DEFAULT_RULES
 from sensorlake.sources.captures import capture, load
 from sensorlake.sources.history import Inbox
 from sensorlake.sources.lake import Lake
-from sensorlake.sources.messages import MAIN_TOPIC, LogSource
+from sensorlake.sources.messages import LogSource
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.stages import Chain
 
@@ -50,7 +51,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, *, zones: Zones = NAME
     silver, gold = _stored_layers(spark, data_dir)
     folder = scratch_folder(spark, "panels")
     with closing(Dashboard(gold, silver)) as dashboard:
-        dashboard.snapshot().export(folder, zones)
+        export(dashboard.snapshot().all_panels(zones), folder)
     return spark.read.parquet(f"{folder}/table")
 
 
@@ -70,7 +71,7 @@ def dashboard_live_reads(spark: SparkSession, data_dir: str, *, loads: int = 2)
     minute old, while the streams are still writing. Another follows on demand when they have caught up.
     """
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    inbox = Inbox(capture(spark, data_dir, "broker_messages"), ["broker_time"], loads, F.col("topic") == MAIN_TOPIC)
+    inbox = Inbox(broker_log(spark, data_dir).read(spark), ["broker_time", *schemas.MESSAGE_KEY], loads)
     columns = "load_no int, streams string, age_seconds int, total_records bigint, total_zones bigint, total_hours bigint"
     answers = VersionedTable(spark, f"{lake.root}/answers", columns)
     chain = Chain(LogSource(inbox.table.path, messages_per_batch=None), lake)
@@ -92,8 +93,9 @@ def dashboard_live_reads(spark: SparkSession, data_dir: str, *, loads: int = 2)
 
 
 def inspect_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver and Gold, then set the counts of the three layers side by side per zone and hour."""
+    """Store Silver and Gold, export previews of all three layers, and set their counts side by side."""
     inspection = Inspection.of(capture(spark, data_dir, "bronze_readings"), *_stored_layers(spark, data_dir))
+    export(inspection.previews(), scratch_folder(spark, "previews"))
     return inspection.side_by_side()
 
 

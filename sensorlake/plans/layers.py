@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.cluster import scratch_folder
-from sensorlake.functions.times import DAY, utc_date, utc_monday
+from sensorlake.functions.times import utc_date, utc_monday
 from sensorlake.jobs.layers import DatedGold, backfill, dated_silver_table
 from sensorlake.operators.frames import union_all
 from sensorlake.operators.gold import summarise
 from sensorlake.operators.silver import cleaning_outcomes, to_silver
 from sensorlake.plans import sql
 from sensorlake.plans.inputs import broker_log, gold_of, silver_of
-from sensorlake.rules import DEFAULT_RULES
+from sensorlake.rules import DEFAULT_RULES, Rules
 from sensorlake.sources.captures import capture, load
 from sensorlake.sources.history import in_files_of, within_batch_limit
 from sensorlake.sources.lake import Lake
@@ -180,7 +180,7 @@ def reset_and_replay(spark: SparkSession, data_dir: str, *, co2_below: float = 1
     """Reset Silver and Gold and replay Bronze under a lower CO2 limit. Returns the new Gold with the old counts."""
     bronze, lake = capture(spark, data_dir, "bronze_readings"), _new_lake(spark)
 
-    def stream_to_gold(rules) -> DataFrame:
+    def stream_to_gold(rules: Rules) -> DataFrame:
         silver, gold = lake.silver(), lake.gold()
         finish(start_enrichment(bronze, silver.table, Run(silver.checkpoint), rules))
         finish(start_summary(silver.table, gold.table, Run(gold.checkpoint)))
@@ -236,13 +236,9 @@ def silver_compaction(
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the main topic week by week into a dated Gold table, so that late readings correct earlier days."""
-    messages = broker_log(spark, data_dir).read(spark)
     gold = DatedGold(spark, scratch_folder(spark, "dated-gold"))
-    for (monday,) in sorted(messages.select(utc_monday("broker_time")).distinct().collect()):
-        start = datetime.combine(monday, time(), UTC)
-        # Plain bounds reach the Parquet scan, which then skips the parts of the log that hold other weeks.
-        week = messages.where((F.col("broker_time") >= start) & (F.col("broker_time") < start + 7 * DAY))
-        gold.merge(week, load=f"week-{monday}")
+    week = F.concat(F.lit("week-"), utc_monday("broker_time").cast("string"))
+    gold.merge(broker_log(spark, data_dir).read(spark), load=week)
     return gold.read()
 
 

@@ -19,7 +19,7 @@ from sensorlake.functions.labels import all_of, first_match
 from sensorlake.functions.times import MINUTE, micros, micros_between, period_number, utc_date
 from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.fleet import ARRIVAL_ORDER, SENSED_VALUES, has_all_values, is_timed
-from sensorlake.operators.series import KeySizes
+from sensorlake.operators.series import Series
 from sensorlake.operators.silver import dated, to_silver
 from sensorlake.rules import DEFAULT_RULES, Rules
 from sensorlake.sources.tables import Table
@@ -90,8 +90,9 @@ def start_frozen_alerts(fleet_readings: DataFrame, alerts: VersionedTable, run:
         if memory.has_load(load):
             return
         rows = arrived.withColumn("is_new", F.lit(True)).unionByName(memory.read().withColumn("is_new", F.lit(False)))
-        series = KeySizes.measure(rows, "sensor_id").ordered_by(*ARRIVAL_ORDER)
-        with cached(series.with_neighbours(rows, repeats, look_around).where("completes_run or is_recent")) as found:
+        sensors = Series.of(rows, keys=["sensor_id"], order=ARRIVAL_ORDER)
+        matters = F.col("completes_run") | F.col("is_recent")
+        with cached(sensors.with_neighbours(rows, repeats, look_around, keep=matters)) as found:
             raised = found.where("completes_run and is_new").select(
                 F.col("seq").alias("alert_seq"),
                 "sensor_id",

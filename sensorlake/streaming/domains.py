@@ -25,6 +25,7 @@ from sensorlake.streaming.timeliness import DEFAULT_TIMELINESS, Timeliness, dura
 
 UNROUTED = "unrouted"
 DOMAIN_WINDOWS = "window_start timestamp, message_count bigint, avg_co2 double, avg_noise double"
+_MOST_ROUTES = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,11 @@ class Routes:
     @classmethod
     def from_table(cls, topic_routes: DataFrame) -> Routes:
         """Read a routing table, which has one row per topic."""
+        routes = topic_routes.take(_MOST_ROUTES + 1)
+        if len(routes) > _MOST_ROUTES:
+            raise ValueError(f"a routing table names the queries to run and may not exceed {_MOST_ROUTES} rows")
         topics = defaultdict(list)
-        for route in topic_routes.collect():
+        for route in routes:
             topics[route["domain"]].append(route["topic"])
         return cls(dict(sorted(topics.items())))
 
