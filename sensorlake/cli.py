@@ -47,20 +47,20 @@ class UsageError(Exception):
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode messages and append them to Bronze."""
-    keep = schemas.SOURCE_COLUMNS if args.keep_source else ()
-    finish(stages.start_ingest(_source(args), _table(spark, args, "bronze"), _run_of(spark, args, "bronze"), keep))
+    bronze, keep = _table(spark, args, "bronze"), schemas.SOURCE_COLUMNS if args.keep_source else ()
+    finish(stages.start_ingest(_source(args), bronze, _prepare_stage(spark, args, "bronze"), keep))
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Clean and label Bronze and append it to Silver."""
     bronze, silver = _table(spark, args, "bronze"), _table(spark, args, "silver")
-    finish(stages.start_enrichment(bronze, silver, _run_of(spark, args, "silver"), args.rules))
+    finish(stages.start_enrichment(bronze, silver, _prepare_stage(spark, args, "silver"), args.rules))
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Keep Gold equal to the summary of Silver."""
     silver, gold = _table(spark, args, "silver"), _table(spark, args, "gold")
-    finish(stages.start_summary(silver, gold, _run_of(spark, args, "gold")))
+    finish(stages.start_summary(silver, gold, _prepare_stage(spark, args, "gold")))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -171,10 +171,14 @@ def _table(spark: SparkSession, args: Namespace, layer: str) -> Table | Versione
     return Lake(spark, args.root, args.format).layer(layer).table
 
 
-def _run_of(spark: SparkSession, args: Namespace, layer: str) -> Run:
+def _prepare_stage(spark: SparkSession, args: Namespace, layer: str) -> Run:
     if bool(args.checkpoint) != bool(getattr(args, layer)):
         raise UsageError(f"a table and its checkpoint belong together: give both --{layer} and --checkpoint")
-    return Run(args.checkpoint or Lake(spark, args.root, args.format).layer(layer).checkpoint, args.interval)
+    if args.checkpoint:
+        return Run(args.checkpoint, args.interval)
+    lake = Lake(spark, args.root, args.format)
+    lake.create()
+    return Run(lake.layer(layer).checkpoint, args.interval)
 
 
 def _source(args: Namespace) -> messages.MessageSource:

@@ -1,10 +1,12 @@
-"""Square map cells, addressed by row ``cell_y`` and column ``cell_x`` or by one packed number."""
+"""Positions and square map cells, addressed by row ``cell_y`` and column ``cell_x`` or by one packed number."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EARTH_RADIUS_METRES = 6_371_000
+
 # A packed cell holds its row and its column in this many bits each, so packed cells sort by (row, column).
 AXIS_BITS = 31
 _ROW = 1 << AXIS_BITS
@@ -19,6 +21,13 @@ def on_earth() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def metres_between(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """The great-circle distance between two positions, by the haversine formula."""
+    north, east = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
+    half_chord = F.sqrt(north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2)
+    return 2 * _EARTH_RADIUS_METRES * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+
+
 def cell_axes(cells_per_degree: int | Column, prefix: str = "cell") -> tuple[Column, Column]:
     """Row and column of the cell that holds ``latitude`` and ``longitude``."""
     return (

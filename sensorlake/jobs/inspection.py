@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.cluster import materialize
 from sensorlake.operators.panels import ZONE_HOUR, co2_preview, counts, positions, preview
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
@@ -25,21 +27,27 @@ class Inspection:
         """Take the snapshots downstream first, so that with running streams no layer is ahead of its source."""
         return cls(gold=gold.read(), silver=silver.read(), bronze=bronze.read())
 
+    @cached_property
+    def silver_counts(self) -> DataFrame:
+        """Silver's ``count`` per zone and hour, computed once for all listings."""
+        return materialize(counts(self.silver, *ZONE_HOUR))
+
     def previews(self) -> dict[str, DataFrame]:
         """Listings of up to 20 rows for a person to read, by name."""
+        zone_counts = self.silver_counts.groupBy("zone").agg(F.sum("count").alias("count"))
         return {
             "bronze": preview(self.bronze),
             "bronze_positions": preview(positions(self.bronze)),
             "silver": preview(self.silver),
-            "silver_counts_by_zone": preview(counts(self.silver, "zone"), ["zone"]),
-            "silver_counts_by_zone_and_hour": preview(counts(self.silver, *ZONE_HOUR), ZONE_HOUR),
+            "silver_counts_by_zone": preview(zone_counts, ["zone"]),
+            "silver_counts_by_zone_and_hour": preview(self.silver_counts, ZONE_HOUR),
             "silver_co2_by_zone_and_hour": co2_preview(self.silver),
             "gold": preview(self.gold, ZONE_HOUR),
         }
 
     def side_by_side(self) -> DataFrame:
         """Per zone and hour in Silver: its rows, its zone's rows, Gold's count for it, and the size of Bronze."""
-        silver = counts(self.silver, *ZONE_HOUR).alias("silver")
+        silver = self.silver_counts.alias("silver")
         same_group = [F.col(f"silver.{key}").eqNullSafe(F.col(f"gold.{key}")) for key in ZONE_HOUR]
         return silver.join(F.broadcast(self.gold.alias("gold")), same_group, "left").select(
             "silver.zone",

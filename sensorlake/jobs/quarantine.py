@@ -32,10 +32,10 @@ class Quarantine:
         judged = classify(messages.select(*schemas.SOURCE_COLUMNS, "value"), self._rules).withColumns(
             {"byte_count": F.length("value"), "value": F.when(~is_valid, F.col("value"))}
         )
+        unrepaired, reason = F.lit(None).cast("string").alias("repaired_from"), F.col("status").alias("reason")
         with cached(judged):
-            unrepaired = F.lit(None).cast("string").alias("repaired_from")
             self.valid.append(judged.where(is_valid).select(*_ORIGIN, *schemas.BRONZE_COLUMNS, unrepaired), load)
-            self.rejected.append(judged.where(~is_valid).select(*_ORIGIN, "value", F.col("status").alias("reason")), load)
+            self.rejected.append(judged.where(~is_valid).select(*_ORIGIN, "value", reason), load)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Admit a stream of messages, micro-batch by micro-batch."""
@@ -53,7 +53,8 @@ class Quarantine:
             released = recovered.count()
             if released:
                 missing = recovered.join(self.valid.read(), list(schemas.MESSAGE_KEY), "left_anti")
-                self.valid.append(missing.select(*_ORIGIN, *schemas.BRONZE_COLUMNS, F.col("reason").alias("repaired_from")))
+                old_reason = F.col("reason").alias("repaired_from")
+                self.valid.append(missing.select(*_ORIGIN, *schemas.BRONZE_COLUMNS, old_reason))
                 self.rejected.replace(attempts.where("not recovered").select(*rejected.columns))
         return released
 

@@ -39,5 +39,6 @@ class BackoffMeans:
             sums, counts = f"_sum_{depth}", f"_count_{depth}"
             level = self.totals.groupBy(*keys).agg(F.sum("target_sum").alias(sums), F.sum("row_count").alias(counts))
             joined = joined.join(lookup_side(level, at_most=group_count), list(keys), "left")
-            prediction = (F.zeroifnull(sums) + self.prior_weight * prediction) / (F.zeroifnull(counts) + self.prior_weight)
+            padded_sum = F.zeroifnull(sums) + self.prior_weight * prediction
+            prediction = padded_sum / (F.zeroifnull(counts) + self.prior_weight)
         return joined.select(*rows.columns, prediction.alias(name))

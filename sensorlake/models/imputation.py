@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.cluster import materialize
 from sensorlake.functions.labels import all_of, is_number, within
 from sensorlake.functions.times import DAY, SECOND, is_weekend
 from sensorlake.models.outliers import PLAUSIBLE_CELSIUS
@@ -20,43 +21,63 @@ from sensorlake.rules import DEFAULT_RULES, Rules
 _DAILY_HARMONICS = 3
 _RIDGE_PENALTY = 0.001
 
+# The model's numeric inputs, and the width within which training rows are pooled: half an hour, 5 dB and 5 degrees.
+_POOL_WIDTHS = {"day_share": 1 / 48, "loudness": 0.5, "warmth": 0.5}
 
-def _with_features(readings: DataFrame, rules: Rules) -> DataFrame:
+
+def _with_inputs(readings: DataFrame) -> DataFrame:
+    """Noise and temperature are centred on a mild town day, and sensor glitches are kept from pulling the fit."""
+    temperature, day_seconds = F.col("temperature_c"), DAY // SECOND
+    return readings.withColumns(
+        {
+            "weekend": is_weekend("timestamp_parsed"),
+            "day_share": F.pmod(F.unix_seconds("timestamp_parsed"), day_seconds) / day_seconds,
+            "loudness": (F.least(F.greatest("noise_db", F.lit(30)), F.lit(90)) - 55) / 10,
+            "warmth": F.when(temperature.between(*PLAUSIBLE_CELSIUS), (temperature - 15) / 10).otherwise(0.0),
+        }
+    )
+
+
+def _with_features(inputs: DataFrame, rules: Rules) -> DataFrame:
     """Add ``features``: noise, temperature and a smooth daily curve, overall, for weekends and for each zone."""
-    day_angle = F.pmod(F.unix_seconds("timestamp_parsed"), DAY // SECOND) * (2 * math.pi / (DAY // SECOND))
-    temperature = F.col("temperature_c")
-    # Noise and temperature are centred on a mild town day, and sensor glitches are kept from pulling the fit.
-    terms: list[Column] = [
-        F.lit(1.0),
-        (F.least(F.greatest("noise_db", F.lit(30)), F.lit(90)) - 55) / 10,
-        F.when(temperature.between(*PLAUSIBLE_CELSIUS), (temperature - 15) / 10).otherwise(0.0),
-        *(wave(day_angle * k) for k in range(1, _DAILY_HARMONICS + 1) for wave in (F.sin, F.cos)),
-    ]
+    angles = (F.col("day_share") * (2 * math.pi * harmonic) for harmonic in range(1, _DAILY_HARMONICS + 1))
+    terms = [F.lit(1.0), "loudness", "warmth", *(wave(angle) for angle in angles for wave in (F.sin, F.cos))]
     zones = dict.fromkeys(box.name for box in rules.zone_boxes)
-    groups = [is_weekend("timestamp_parsed"), *(F.col("zone") == zone for zone in zones)]
-    per_group = (F.when(member, F.col("terms")).otherwise(F.array_repeat(F.lit(0.0), len(terms))) for member in groups)
-    return readings.withColumn("terms", F.array(*terms)).withColumn(
-        "features", array_to_vector(F.concat("terms", *per_group))
+    groups = [F.col("weekend"), *(F.col("zone") == zone for zone in zones)]
+    zeros = F.array_repeat(F.lit(0.0), len(terms))
+    features = F.concat("terms", *(F.when(member, F.col("terms")).otherwise(zeros) for member in groups))
+    return inputs.withColumn("terms", F.array(*terms)).withColumn("features", array_to_vector(features))
+
+
+def _pooled(training: DataFrame) -> DataFrame:
+    """One weighted row per pool of similar training rows. The number of pools is bounded whatever the data."""
+    pools = (F.floor(F.col(name) / width).alias(f"{name}_pool") for name, width in _POOL_WIDTHS.items())
+    return training.groupBy("zone", "weekend", *pools).agg(
+        *(F.avg(name).alias(name) for name in _POOL_WIDTHS),
+        F.avg(F.log("co2_ppm")).alias("label"),
+        F.count("*").alias("weight"),
+        F.min("co2_ppm").alias("least"),
+        F.max("co2_ppm").alias("greatest"),
     )
 
 
 def with_predicted_co2(bronze: DataFrame, train_before: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The dated readings that are valid apart from their CO2, except the training rows, with ``predicted_co2``.
 
-    The model is a ridge regression on the logarithm of CO2, which spikes barely move, trained on the known values
-    before ``train_before``. Predictions stay within the training values, and are null if there are none.
+    The model is a ridge regression on the logarithm of CO2, which spikes barely move, trained in one pass on the
+    known values before ``train_before``. Predictions stay within the training values, and are null if there are none.
     """
     others = (name for name in schemas.MEASURED_COLUMNS if name != "co2_ppm")
     usable = bronze.where(all_of(map(is_number, others)) & within("noise_db", rules.noise_range))
-    readings = _with_features(dated(label(usable, rules)), rules)
+    readings = _with_inputs(dated(label(usable, rules)))
     is_known = F.isnotnull("co2_ppm") & within("co2_ppm", rules.co2_range) & (F.col("co2_ppm") > 0)
     is_training = is_known & (F.col("timestamp_parsed") < train_before)
-    training, wanted = readings.where(is_training), readings.where(~is_training)
+    pools, wanted = materialize(_pooled(readings.where(is_training))), readings.where(~is_training)
 
-    least, greatest = training.agg(F.min("co2_ppm"), F.max("co2_ppm")).first()
+    least, greatest = pools.agg(F.min("least"), F.max("greatest")).first()
     if least == greatest:
         return wanted.select(*schemas.BRONZE_COLUMNS, F.lit(least).cast("double").alias("predicted_co2"))
-    regression = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal")
-    model = regression.fit(training.select("features", F.log("co2_ppm").alias("label")))
+    regression = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal", weightCol="weight")
+    scored = regression.fit(_with_features(pools, rules)).transform(_with_features(wanted, rules))
     predicted = F.least(F.greatest(F.exp("prediction"), F.lit(least)), F.lit(greatest))
-    return model.transform(wanted).select(*schemas.BRONZE_COLUMNS, predicted.alias("predicted_co2"))
+    return scored.select(*schemas.BRONZE_COLUMNS, predicted.alias("predicted_co2"))

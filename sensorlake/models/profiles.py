@@ -26,5 +26,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     points = materialize(profiles).withColumn("features", array_to_vector(F.array(*means)))
     if points.isEmpty():
         return points.select(*profiles.columns, F.lit(0).alias("cluster_id"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # One far-off profile can use up a whole seeding step, so there are as many steps as clusters.
+    k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).drop("features")

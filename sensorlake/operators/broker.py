@@ -1,12 +1,16 @@
-"""Audits of the broker's log: lost offsets, schema drift and traffic."""
+"""Audits of the broker's log: lost offsets, silences, resends, schema drift and traffic."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.payloads import blank_values, is_json, json_type, tag_strings, untagged, utf8_text
+from sensorlake.functions.times import HOUR, micros, micros_between, period_number, seconds_between, utc_date
+from sensorlake.operators.decode import decode_flat, with_event_time
 from sensorlake.operators.frames import computed_once
 from sensorlake.operators.series import Series
 
@@ -31,6 +35,40 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def silences(messages: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
+    """The periods in which a topic received nothing on any partition, between two of its messages.
+
+    No such period fits inside a time slot of ``longer_than``, so each slot shrinks to its first and last arrival.
+    A topic's rows are then bounded by the time span, however busy it is.
+    """
+    slots = messages.groupBy("topic", period_number("broker_time", longer_than)).agg(
+        F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
+    )
+    resumed_at = F.lead("first_seen").over(Window.partitionBy("topic").orderBy("first_seen"))
+    return (
+        slots.select("topic", "last_seen", resumed_at.alias("resumed_at"))
+        .where(micros_between("last_seen", "resumed_at") > micros(longer_than))
+        .withColumn("silent_seconds", seconds_between("last_seen", "resumed_at"))
+    )
+
+
+def resends(messages: DataFrame) -> DataFrame:
+    """Per topic and date of first arrival, the distinct readings and the surplus messages that repeat one of them.
+
+    A repeat has the same key and the same bytes. Only messages with a readable time count, since unrelated junk often
+    looks alike. Payloads travel as digests, and each task merges its own copies before the shuffle.
+    """
+    timed = with_event_time(decode_flat(messages, messages.columns)).where(F.isnotnull("event_time"))
+    readings = timed.groupBy("topic", "msg_key", F.unhex(F.sha2("value", 256))).agg(
+        F.count("*").alias("copies"), F.min("broker_time").alias("first_time")
+    )
+    return (
+        readings.groupBy("topic", utc_date("first_time").alias("arrival_date"))
+        .agg(F.count("*").alias("reading_count"), F.sum(F.col("copies") - 1).alias("surplus_count"))
+        .withColumn("surplus_share", F.col("surplus_count") / (F.col("reading_count") + F.col("surplus_count")))
+    )
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """Per topic, each top-level key and JSON type that objects carry: how often, since when, and if it is expected.
 

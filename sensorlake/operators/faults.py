@@ -1,4 +1,4 @@
-"""Detectors for device faults: frozen values, lost readings, buffer flushes and spikes."""
+"""Detectors for device faults: frozen values, lost readings, buffer flushes, spikes and position jumps."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from sensorlake.functions.grid import metres_between, on_earth
 from sensorlake.functions.labels import all_of, any_of, within
 from sensorlake.functions.times import SECOND, micros, micros_between, seconds_between, utc_hour
 from sensorlake.operators.clocks import estimate_skew, find_late_arrivals, with_corrected_time
@@ -131,6 +132,26 @@ def find_spikes(fleet: Fleet, reach: int = 5, min_jump: float = 300, rules: Rule
     return judged.where(F.abs(co2 - F.col("local_median")) > min_jump)
 
 
+def find_position_jumps(fleet: Fleet, min_metres: float = 500, top_speed: float = 50) -> DataFrame:
+    """Moves of over ``min_metres`` between a sensor's neighbouring readings at over ``top_speed`` metres a second.
+
+    They come from a bad position fix or from devices that share an id, and either puts readings in the wrong zone.
+    """
+
+    def move(window: WindowSpec) -> dict[str, Column]:
+        origin = F.lag("latitude").over(window), F.lag("longitude").over(window)
+        return {
+            "left_at": F.lag("event_time").over(window),
+            "metres": metres_between(*origin, F.col("latitude"), F.col("longitude")),
+        }
+
+    speed = F.try_divide("metres", seconds_between("left_at", "event_time"))
+    jumps = fleet.by_event_time.with_neighbours(
+        fleet.first_copies.where(on_earth()), 1, move, keep=(F.col("metres") > min_metres) & (speed > top_speed)
+    )
+    return jumps.select("sensor_id", "left_at", "event_time", "latitude", "longitude", "metres", speed.alias("speed"))
+
+
 def gold_without_faults(fleet: Fleet, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Gold without redeliveries and frozen readings, on corrected clocks, with the number of sensors behind it."""
     trusted = with_zone(clean(with_bronze_names(without_frozen_runs(fleet)), rules), rules)

@@ -49,11 +49,9 @@ def hotspots(silver: DataFrame, cells_per_degree: int = 10000, min_high_share: f
     )
     regions = label_components(links)
     sizes = regions.groupBy("component").agg(F.count("*").alias("region_cells"))
-    return (
-        hot.join(regions, "cell")
-        .join(lookup_side(sizes), "component")
-        .select(*unpack(F.col("cell")), "record_count", "high_count", *unpack(F.col("component"), "region"), "region_cells")
-    )
+    labelled = hot.join(regions, "cell").join(lookup_side(sizes), "component")
+    region = unpack(F.col("component"), "region")
+    return labelled.select(*unpack(F.col("cell")), "record_count", "high_count", *region, "region_cells")
 
 
 def density_peaks(silver: DataFrame, cells_per_degree: int = 2000, min_readings: int = 10) -> DataFrame:
@@ -100,7 +98,7 @@ def density_peaks(silver: DataFrame, cells_per_degree: int = 2000, min_readings:
 
 
 def co2_surface(silver: DataFrame, cells_per_degree: int = 1000, steps: int = 5) -> DataFrame:
-    """Mean CO2 per measured cell, spread ``steps`` cells outward: an empty cell takes the mean of its filled neighbours.
+    """Mean CO2 per measured cell, spread ``steps`` cells outward: an empty cell takes its filled neighbours' mean.
 
     Only the cells filled last can border an empty one, so only they offer their value around. Each step is one
     aggregation of the step before, with no join, which keeps the plan a straight line.

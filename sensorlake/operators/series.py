@@ -163,7 +163,8 @@ class Series:
         ``before`` and ``after`` it, which are null at the ends of the series.
         """
         measures = measures or {}
-        runs = self._joined(self._rows_as_pieces(rows, carried, continues, measures), self._slice_keys, measures, min_size)
+        pieces = self._rows_as_pieces(rows, carried, continues, measures)
+        runs = self._joined(pieces, self._slice_keys, measures, min_size)
         if self.cuts is not None:
             # The first and last run of each slice meet in one group per key; every other run stays on its own.
             group = [*self._series_keys, "_own_group"]
@@ -206,7 +207,9 @@ class Series:
         sized = pieces.withColumn("size", F.when(closes, number).otherwise(0) - F.when(opens, number - 1).otherwise(0))
         return sized if measures else sized.where(opens | closes)
 
-    def _joined(self, pieces: DataFrame, group: Sequence[str], measures: Mapping[str, Fold], min_size: int) -> DataFrame:
+    def _joined(
+        self, pieces: DataFrame, group: Sequence[str], measures: Mapping[str, Fold], min_size: int
+    ) -> DataFrame:
         """Join each group's pieces from one that opens a run to one that closes it. Hopeless runs are dropped early."""
         opens, closes = F.col("_opens"), F.col("_closes")
         ends = {"first": opens, "before": opens, "last": closes, "after": closes}

@@ -21,8 +21,8 @@ _REGISTER_BITS = 14
 
 def zone_percentiles(silver: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Median, 95th and 99th percentile of CO2 and of noise per zone and hour. Each is a value that was measured."""
-    metrics = ["co2_ppm", "noise_db"]
-    estimates = (F.percentile_approx(name, [0.5, 0.95, 0.99], math.ceil(1 / rank_error)).alias(name) for name in metrics)
+    metrics, accuracy = ["co2_ppm", "noise_db"], math.ceil(1 / rank_error)
+    estimates = (F.percentile_approx(name, [0.5, 0.95, 0.99], accuracy).alias(name) for name in metrics)
     return (
         silver.groupBy("zone", "hour")
         .agg(F.count("*").alias("record_count"), *estimates)

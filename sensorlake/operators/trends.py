@@ -13,6 +13,9 @@ from sensorlake.operators.silver import dated
 
 ALL = "all"
 
+# The periods of the day-evening-night noise level: first local hour, length in hours and penalty in dB.
+_NOISE_PERIODS = {"day": (7, 12, 0), "evening": (19, 4, 5), "night": (23, 8, 10)}
+
 
 def category_shares(silver: DataFrame) -> DataFrame:
     """Count and share of each pollution category by zone and time of day, with subtotals labelled ``all``."""
@@ -71,6 +74,25 @@ def daily_noise(silver: DataFrame) -> DataFrame:
     )
 
 
+def rated_noise(silver: DataFrame, time_zone: str) -> DataFrame:
+    """Per zone and local date, the energy-equivalent level of day, evening and night, and ``lden_db`` over all three.
+
+    That is the rating on which noise limits are set. It is null unless all three periods were measured.
+    """
+    local_time = F.from_utc_timestamp("timestamp_parsed", time_zone)
+    energy, hour = F.pow(10.0, F.col("noise_db") / 10), utc_hour(local_time)
+    levels, weighted = [], []
+    for name, (first_hour, hours, penalty) in _NOISE_PERIODS.items():
+        mean_energy = F.avg(F.when(F.pmod(hour - first_hour, 24) < hours, energy))
+        levels.append((10 * F.log10(mean_energy)).alias(f"{name}_db"))
+        weighted.append(mean_energy * (hours / 24 * 10 ** (penalty / 10)))
+    return (
+        dated(silver)
+        .groupBy("zone", utc_date(local_time).alias("local_date"))
+        .agg(*levels, (10 * F.log10(sum(weighted))).alias("lden_db"), F.count("*").alias("record_count"))
+    )
+
+
 def unusual_hours(hourly: DataFrame, days_back: int = 14, min_days: int = 7, threshold: float = 2) -> DataFrame:
     """Dated hours whose mean CO2 is more than ``threshold`` deviations from the same hour of the days before.
 

@@ -31,6 +31,7 @@ from sensorlake.streaming.stages import Chain
 Zones = Sequence[str] | None
 NAMED_ZONES = tuple(box.name for box in DEFAULT_RULES.zone_boxes)
 
+_ANSWERS = "load_no int, streams string, age_seconds int, total_records bigint, total_zones bigint, total_hours bigint"
 _IN_NAMED_ZONES = "zone IN ('residential', 'industrial', 'construction')"
 _HEADLINE = """
 SELECT coalesce(sum(record_count), 0)::BIGINT AS total_records, count(DISTINCT zone) AS total_zones,
@@ -72,8 +73,7 @@ def dashboard_live_reads(spark: SparkSession, data_dir: str, *, loads: int = 2)
     """
     lake = Lake(spark, scratch_folder(spark, "lake"))
     inbox = Inbox(broker_log(spark, data_dir).read(spark), ["broker_time", *schemas.MESSAGE_KEY], loads)
-    columns = "load_no int, streams string, age_seconds int, total_records bigint, total_zones bigint, total_hours bigint"
-    answers = VersionedTable(spark, f"{lake.root}/answers", columns)
+    answers = VersionedTable(spark, f"{lake.root}/answers", _ANSWERS)
     chain = Chain(LogSource(inbox.table.path, messages_per_batch=None), lake)
 
     with chain.running() as stages, closing(Dashboard(lake.gold().table, lake.silver().table)) as dashboard:
@@ -115,6 +115,14 @@ def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_KPIS_SQL = f"WITH {sql.LAYERS} {_HEADLINE}"
 
 
+def distinct_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the dashboard offers for selection."""
+    return panels.zone_names(gold_of(spark, data_dir))
+
+
+DISTINCT_ZONES_SQL = f"WITH {sql.LAYERS} SELECT DISTINCT zone FROM gold"
+
+
 def hourly_chart_series(spark: SparkSession, data_dir: str, *, zones: Zones = NAMED_ZONES) -> DataFrame:
     """Line chart points: mean CO2 and mean noise by hour of day for each selected zone."""
     return panels.chart_series(gold_of(spark, data_dir), zones)
@@ -170,3 +178,29 @@ BRONZE_POSITIONS_SQL = 'SELECT latitude, longitude, "timestamp" FROM bronze_read
 def silver_co2_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 CO2 readings of Silver in zone and hour order."""
     return panels.co2_preview(silver_of(spark, data_dir))
+
+
+def count_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's rows per zone, to check the zone boxes without waiting for Gold."""
+    return panels.counts(silver_of(spark, data_dir), "zone")
+
+
+COUNT_BY_ZONE_SQL = f"WITH {sql.LAYERS} SELECT zone, count(*) AS count FROM silver GROUP BY ALL"
+
+
+def count_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's rows per zone and hour, in that order, to spot the hours that lack readings."""
+    return panels.counts(silver_of(spark, data_dir), *panels.ZONE_HOUR).orderBy(*panels.ZONE_HOUR)
+
+
+COUNT_BY_ZONE_HOUR_SQL = f"""
+WITH {sql.LAYERS} SELECT zone, hour, count(*) AS count FROM silver GROUP BY ALL ORDER BY zone, hour NULLS FIRST
+"""
+
+
+def gold_sorted(spark: SparkSession, data_dir: str, *, zones: Zones = None) -> DataFrame:
+    """All Gold rows of the selected zones, by zone and hour, the null hour first."""
+    return panels.in_zones(gold_of(spark, data_dir), zones).orderBy(*panels.ZONE_HOUR)
+
+
+GOLD_SORTED_SQL = f"WITH {sql.LAYERS} SELECT * FROM gold ORDER BY zone, hour NULLS FIRST"

@@ -144,6 +144,24 @@ FROM first_copies WHERE {sql.CO2_OK} {_BY_EVENT_TIME} QUALIFY abs(co2_ppm - loca
 """
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between a sensor's neighbouring readings that are too far and too fast to be real."""
+    return faults.find_position_jumps(fleet_of(spark, data_dir))
+
+
+POSITION_JUMPS_SQL = f"""
+WITH {sql.FLEET},
+moves AS (
+    SELECT *, lag(event_time) OVER w AS left_at, lag(latitude) OVER w AS from_lat, lag(longitude) OVER w AS from_lon
+    FROM first_copies WHERE {sql.ON_EARTH} {_BY_EVENT_TIME})
+SELECT sensor_id, left_at, event_time, latitude, longitude,
+    2 * 6371000 * asin(sqrt(sin(radians(latitude - from_lat) / 2) ** 2
+        + cos(radians(from_lat)) * cos(radians(latitude)) * sin(radians(longitude - from_lon) / 2) ** 2)) AS metres,
+    metres * 1e6 / {sql.micros_between("left_at", "event_time")} AS speed
+FROM moves WHERE metres > 500 AND speed > 50
+"""
+
+
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One maintenance row per sensor, combining all fault detectors."""
     return faults.health_report(fleet_of(spark, data_dir))

@@ -66,7 +66,8 @@ DEVICE_MESSAGES_TO_GOLD_SQL = f"""
 WITH {sql.DEVICE_BRONZE},
 first_deliveries AS (
     SELECT * FROM (SELECT *, {sql.parsed_time('"timestamp"')} AS instant FROM device_bronze)
-    QUALIFY instant IS NULL OR row_number() OVER (PARTITION BY sensor_id, instant ORDER BY received_at, message_id) = 1),
+    QUALIFY instant IS NULL
+        OR row_number() OVER (PARTITION BY sensor_id, instant ORDER BY received_at, message_id) = 1),
 {sql.layers_of("first_deliveries")}
 SELECT * FROM gold
 """
@@ -99,7 +100,9 @@ def _filled_quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
     return quarantine
 
 
-_WRONG_TYPE = " OR ".join(f"json_type(doc, '$.{name}') <> 'NULL' AND {name} IS NULL" for name in schemas.MEASURED_COLUMNS)
+_WRONG_TYPE = " OR ".join(
+    f"json_type(doc, '$.{name}') <> 'NULL' AND {name} IS NULL" for name in schemas.MEASURED_COLUMNS
+)
 _JUDGED = f"""{sql.DECODED},
 judged AS (
     SELECT *, {sql.parsed_time('"timestamp"')} AS instant, CASE
@@ -127,7 +130,8 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = _filled_quarantine(spark, data_dir)
     quarantine.release_repairable()
     released = quarantine.valid.read().where(F.isnotnull("repaired_from"))
-    return released.select("partition_id", "msg_offset", F.col("repaired_from").alias("old_status"), *schemas.BRONZE_COLUMNS)
+    old_status = F.col("repaired_from").alias("old_status")
+    return released.select("partition_id", "msg_offset", old_status, *schemas.BRONZE_COLUMNS)
 
 
 def _mended_sql(name: str, fallback: str) -> str:
@@ -162,6 +166,34 @@ FROM broker_messages WINDOW w AS (PARTITION BY topic, partition_id ORDER BY msg_
 """
 
 
+def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of over an hour in which a topic received nothing, which Gold's pooled hours cannot show."""
+    return broker.silences(load(spark, data_dir, "broker_messages"))
+
+
+TOPIC_SILENCES_SQL = f"""
+SELECT topic, last_seen, lead(last_seen) OVER (PARTITION BY topic ORDER BY last_seen) AS resumed_at,
+    {sql.micros_between("last_seen", "resumed_at")} / 1e6 AS silent_seconds
+FROM (SELECT topic, {sql.utc("broker_time")} AS last_seen FROM broker_messages) QUALIFY silent_seconds > 3600
+"""
+
+
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages per topic and day only repeat an earlier one. The three layers count each of them again."""
+    return broker.resends(load(spark, data_dir, "broker_messages"))
+
+
+RESENT_MESSAGES_SQL = f"""
+WITH {sql.DECODED}
+SELECT topic, arrival_date, count(DISTINCT (msg_key, value)) AS reading_count,
+    count(*) - reading_count AS surplus_count, surplus_count / count(*) AS surplus_share
+FROM (
+    SELECT *, (min(broker_time) OVER (PARTITION BY topic, msg_key, value))::DATE AS arrival_date
+    FROM decoded WHERE {sql.parsed_time('"timestamp"')} IS NOT NULL)
+GROUP BY topic, arrival_date
+"""
+
+
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: which JSON keys and value types each topic carries, how often and since when."""
     return broker.field_census(load(spark, data_dir, "broker_messages"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,13 @@ from sensorlake import schemas
 from sensorlake.cluster import scratch_folder
 from sensorlake.functions.times import utc_date, utc_monday
 from sensorlake.jobs.layers import DatedGold, backfill, dated_silver_table
+from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.frames import union_all
 from sensorlake.operators.gold import summarise
 from sensorlake.operators.silver import cleaning_outcomes, to_silver
 from sensorlake.plans import sql
 from sensorlake.plans.inputs import broker_log, gold_of, silver_of
-from sensorlake.rules import DEFAULT_RULES, Rules
+from sensorlake.rules import DEFAULT_RULES, OpenRange, Rules
 from sensorlake.sources.captures import capture, load
 from sensorlake.sources.history import in_files_of, within_batch_limit
 from sensorlake.sources.lake import Lake
@@ -34,6 +34,22 @@ def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
+def bronze_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze rows of the main topic's messages, decoded in one batch pass."""
+    return decode_flat(broker_log(spark, data_dir).read(spark))
+
+
+BRONZE_DECODE_SQL = f"WITH {sql.DECODED} SELECT {_BRONZE_COLUMNS} FROM main_feed"
+
+
+def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver rows of Bronze, cleaned and labelled in one batch pass."""
+    return silver_of(spark, data_dir)
+
+
+SILVER_ENRICH_SQL = f"WITH {sql.LAYERS} SELECT * FROM silver"
+
+
 def gold_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CO2, mean noise and reading count per zone and hour of day, straight from Bronze in one batch pass."""
     return gold_of(spark, data_dir)
@@ -42,7 +58,9 @@ def gold_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_ZONE_HOUR_SQL = f"WITH {sql.LAYERS} SELECT * FROM gold"
 
 
-def messages_to_bronze(spark: SparkSession, data_dir: str, *, messages_per_batch: int = MESSAGES_PER_BATCH) -> DataFrame:
+def messages_to_bronze(
+    spark: SparkSession, data_dir: str, *, messages_per_batch: int = MESSAGES_PER_BATCH
+) -> DataFrame:
     """Run the ingest stream over the main topic and return the Bronze table: one unvalidated row per message."""
     bronze = _new_lake(spark).bronze()
     source = within_batch_limit(spark, broker_log(spark, data_dir, messages_per_batch=messages_per_batch))
@@ -50,7 +68,7 @@ def messages_to_bronze(spark: SparkSession, data_dir: str, *, messages_per_batch
     return bronze.table.read()
 
 
-MESSAGES_TO_BRONZE_SQL = f"WITH {sql.DECODED} SELECT {_BRONZE_COLUMNS} FROM main_feed"
+MESSAGES_TO_BRONZE_SQL = BRONZE_DECODE_SQL
 
 
 def ingest_topics_from_offsets(
@@ -83,7 +101,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.table.read()
 
 
-BRONZE_TO_SILVER_SQL = f"WITH {sql.LAYERS} SELECT * FROM silver"
+BRONZE_TO_SILVER_SQL = SILVER_ENRICH_SQL
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +206,7 @@ def reset_and_replay(spark: SparkSession, data_dir: str, *, co2_below: float = 1
 
     old = stream_to_gold(DEFAULT_RULES).alias("old")
     lake.reset("silver", "gold")
-    new = stream_to_gold(replace(DEFAULT_RULES, co2_range=DEFAULT_RULES.co2_range._replace(below=co2_below))).alias("new")
+    new = stream_to_gold(Rules(co2_range=OpenRange(DEFAULT_RULES.co2_range.above, co2_below))).alias("new")
     same_group = [new[key].eqNullSafe(old[key]) for key in ("zone", "hour")]
     return new.join(old, same_group, "left").select("new.*", old["record_count"].alias("previous_count"))
 
@@ -228,10 +246,10 @@ def silver_compaction(
     fragments = Table(spark, in_files_of(bronze, rows_per_append // files_per_append), schemas.BRONZE)
     finish(start_enrichment(fragments, silver, Run(checkpoint), files_per_batch=files_per_append))
 
-    files_before = len(silver.data_files())
+    before = F.lit(len(silver.data_files())).cast("bigint")
     silver.compact(target_bytes)
-    file_counts = {"files_before": files_before, "files_after": len(silver.data_files())}
-    return summarise(silver.read(), "zone").withColumns({name: F.lit(n).cast("bigint") for name, n in file_counts.items()})
+    after = F.lit(len(silver.data_files())).cast("bigint")
+    return summarise(silver.read(), "zone").withColumns({"files_before": before, "files_after": after})
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

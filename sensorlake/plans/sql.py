@@ -105,7 +105,8 @@ fleet AS (
     FROM fleet_readings),
 timed AS (SELECT * FROM fleet WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL),
 first_copies AS (
-    SELECT * FROM timed QUALIFY row_number() OVER (PARTITION BY sensor_id, event_time ORDER BY arrival_time, seq) = 1)"""
+    SELECT * FROM timed
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, event_time ORDER BY arrival_time, seq) = 1)"""
 
 ALL_SENSED = "NOT (isnan(temperature) OR isnan(humidity) OR isnan(noise_dba)) AND co2_ppm IS NOT NULL"
 SAME_SENSED = " AND ".join(f"{v} = lag({v}) OVER w" for v in ("temperature", "humidity", "co2_ppm", "noise_dba"))

@@ -11,15 +11,19 @@ from sensorlake.plans.inputs import gold_of, silver_of
 from sensorlake.sources.captures import load
 from sensorlake.sources.tables import Table
 
+TOWN_TIME_ZONE = "Europe/Brussels"
 
-def gold_local_hours(spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/Brussels") -> DataFrame:
+_LOCAL_TIME = f"timezone('{TOWN_TIME_ZONE}', timezone('UTC', timestamp_parsed))"
+
+
+def gold_local_hours(spark: SparkSession, data_dir: str, *, time_zone: str = TOWN_TIME_ZONE) -> DataFrame:
     """Gold by the hour on local clocks, so that rush hours line up across a daylight saving change."""
     return gold.by_local_hour(silver_of(spark, data_dir), time_zone)
 
 
 GOLD_LOCAL_HOURS_SQL = f"""
 WITH {sql.LAYERS}
-SELECT zone, hour(timezone('Europe/Brussels', timezone('UTC', timestamp_parsed)))::INT AS local_hour, {sql.MEASURES}
+SELECT zone, hour({_LOCAL_TIME})::INT AS local_hour, {sql.MEASURES}
 FROM silver GROUP BY ALL
 """
 
@@ -99,6 +103,25 @@ FROM silver WHERE timestamp_parsed IS NOT NULL GROUP BY zone, event_date
 """
 
 
+def day_evening_night_noise(spark: SparkSession, data_dir: str, *, time_zone: str = TOWN_TIME_ZONE) -> DataFrame:
+    """Each zone's daily noise rating, in which evening noise counts 5 dB louder and night noise 10 dB."""
+    return trends.rated_noise(silver_of(spark, data_dir), time_zone)
+
+
+DAY_EVENING_NIGHT_NOISE_SQL = f"""
+WITH {sql.LAYERS}
+SELECT zone, local_time::DATE AS local_date,
+    10 * log10(avg(energy) FILTER (hour(local_time) BETWEEN 7 AND 18)) AS day_db,
+    10 * log10(avg(energy) FILTER (hour(local_time) BETWEEN 19 AND 22)) AS evening_db,
+    10 * log10(avg(energy) FILTER (hour(local_time) NOT BETWEEN 7 AND 22)) AS night_db,
+    10 * log10((12 * 10 ** (day_db / 10) + 4 * 10 ** ((evening_db + 5) / 10) + 8 * 10 ** ((night_db + 10) / 10)) / 24)
+        AS lden_db,
+    count(*) AS record_count
+FROM (SELECT zone, 10 ** (noise_db / 10) AS energy, {_LOCAL_TIME} AS local_time FROM silver)
+WHERE local_time IS NOT NULL GROUP BY zone, local_date
+"""
+
+
 def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail levels of CO2 and noise for every Gold group."""
     return sketches.zone_percentiles(silver_of(spark, data_dir))

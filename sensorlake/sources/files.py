@@ -37,6 +37,12 @@ def as_stream_path(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """A file's length in bytes."""
     system, location = _locate(spark, path)

@@ -24,7 +24,7 @@ class Layer(NamedTuple):
 
 
 def layer_table(spark: SparkSession, layer: str, path: str, table_format: str = "parquet") -> Table | VersionedTable:
-    """A layer's table at any path. Gold gets replaced, which only Delta can do in place; else it is versioned Parquet."""
+    """A layer's table at any path. Only Delta can replace Gold in place; otherwise Gold is versioned Parquet."""
     if layer == "gold" and table_format != DELTA:
         return VersionedTable(spark, path, schemas.GOLD)
     return Table(spark, path, _SCHEMAS[layer], table_format)
@@ -55,6 +55,11 @@ class Lake:
         folder = self._folder(name)
         return Layer(layer_table(self.spark, name, f"{folder}/table", self.format), f"{folder}/checkpoint")
 
+    def create(self) -> None:
+        """Create the tables that do not exist yet, so that the stages can start in any order."""
+        for name in LAYERS:
+            self.layer(name).table.create()
+
     def reset(self, *layers: str) -> tuple[str, ...]:
         """Start the chosen layers afresh, tables and checkpoints together. Stop their streams first.
 

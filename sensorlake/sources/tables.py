@@ -14,6 +14,7 @@ from sensorlake.sources import files
 DELTA = "delta"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _REPLACED_FILES = "_replaces"
+_STREAM_COMMITS = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,13 @@ class Table:
         return files.no_rows(self.spark, self.schema).columns
 
     def create(self) -> None:
-        """Create the table without rows, unless it exists, so that readers can start before the first row arrives."""
-        files.no_rows(self.spark, self.schema).write.format(self.format).mode("ignore").save(self.path)
+        """Create the table without rows for a stream to fill, unless it exists. Its readers may then start first."""
+        if files.exists(self.spark, self.path):
+            return
+        self.append(files.no_rows(self.spark, self.schema))
+        if self.format != DELTA:
+            # A reader that finds files but no commit log would go on to read uncommitted files, too.
+            files.make_folder(self.spark, f"{self.path}/{_STREAM_COMMITS}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in batch. Except with Delta, a table takes either batch appends or a stream's, never both."""

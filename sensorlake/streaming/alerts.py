@@ -74,7 +74,9 @@ def start_baseline_alerts(
     return append_to(table, alerts, run)
 
 
-def start_frozen_alerts(fleet_readings: DataFrame, alerts: VersionedTable, run: Run, repeats: int = 6) -> StreamingQuery:
+def start_frozen_alerts(
+    fleet_readings: DataFrame, alerts: VersionedTable, run: Run, repeats: int = 6
+) -> StreamingQuery:
     """Append an alert as soon as a sensor has sent the same four values ``repeats`` times in a row, once per run."""
     memory = VersionedTable(alerts.spark, f"{run.checkpoint}/last_readings", _LAST_READINGS)
 

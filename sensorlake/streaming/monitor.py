@@ -60,15 +60,15 @@ class ProgressLog:
             input_rows = observed["rows"] if observed else progress["numInputRows"]
             self._last_batch = progress["batchId"]
             self._rows_read += input_rows
-            watermark = progress.get("eventTime", {}).get("watermark")
+            watermark, states = progress.get("eventTime", {}).get("watermark"), progress["stateOperators"]
             entries.append(
                 {
                     "batch_id": progress["batchId"],
                     "input_rows": input_rows,
                     "backlog_rows": offsets_behind(progress) if rows_sent is None else rows_sent - self._rows_read,
                     "watermark": watermark and datetime.fromisoformat(watermark),
-                    "state_rows": sum(state["numRowsTotal"] for state in progress["stateOperators"]),
-                    "late_rows_dropped": sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]),
+                    "state_rows": sum(state["numRowsTotal"] for state in states),
+                    "late_rows_dropped": sum(state["numRowsDroppedByWatermark"] for state in states),
                 }
             )
         if entries:

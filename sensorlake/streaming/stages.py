@@ -72,9 +72,8 @@ class Chain:
                 query.stop()
 
     def _started(self, interval: str | None) -> Iterator[StreamingQuery]:
-        bronze, silver, gold = layers = self.lake.bronze(), self.lake.silver(), self.lake.gold()
-        for layer in layers:
-            layer.table.create()
+        self.lake.create()
+        bronze, silver, gold = self.lake.bronze(), self.lake.silver(), self.lake.gold()
         yield start_ingest(self.source, bronze.table, Run(bronze.checkpoint, interval))
         yield start_enrichment(bronze.table, silver.table, Run(silver.checkpoint, interval), self.rules)
         yield start_summary(silver.table, gold.table, Run(gold.checkpoint, interval))

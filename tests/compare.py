@@ -61,8 +61,9 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str, may_be_empty: bool = False) -> None:
     """Fail unless a frame has the columns and rows of a DuckDB statement."""
     columns, rows = run_sql(data_dir, statement)
+    assert rows or may_be_empty, "the statement gives no rows to compare"
     assert frame.columns == columns
     assert_same_rows(frame, rows)

@@ -18,9 +18,10 @@ def fleet_with(spark, *readings):
 
 
 def test_the_first_copy_received_stays_unchanged(spark):
-    copies = sent(0, 9), sent(0, 3, co2_ppm=None), sent(0, 3), sent(MICRO), sent(0, sensor_id="A"), sent(0, sensor_id="")
+    copies = sent(0, 9), sent(0, 3, co2_ppm=None), sent(0, 3)
+    others = sent(MICRO), sent(0, sensor_id="A"), sent(0, sensor_id="")
     assert_same_rows(
-        deduplicate(fleet(spark, *copies, *IGNORED)).select("sensor_id", "seq", "co2_ppm", "copies"),
+        deduplicate(fleet(spark, *copies, *others, *IGNORED)).select("sensor_id", "seq", "co2_ppm", "copies"),
         [("a", 1, None, 3), ("a", 3, 500, 1), ("A", 4, 500, 1), ("", 5, 500, 1)],
     )
 
@@ -46,14 +47,16 @@ def test_skew_is_an_exact_median_and_correction_floors_it(spark):
     ahead = [sent(offset, 0, sensor_id="b") for offset in (30, 30 + MICRO, 10**7)]
     readings = fleet_with(spark, *behind, *ahead, *[sent(30, 0, sensor_id="c")] * 6)
     assert_same_rows(
-        clocks.estimate_skew(readings), [("a", 4, -1.5 * MICRO, False), ("b", 3, 30 + MICRO, True), ("c", 6, 30.0, False)]
+        clocks.estimate_skew(readings),
+        [("a", 4, -1.5 * MICRO, False), ("b", 3, 30 + MICRO, True), ("c", 6, 30.0, False)],
     )
     corrected = clocks.with_corrected_time(readings.timed, readings).where("seq = 1")
     assert_same_rows(corrected.select("skew_micros", "corrected_time"), [(-2, at(10 + 2 * MICRO))])
 
 
 def test_a_broken_clock_makes_no_later_reading_late(spark):
-    readings = fleet_with(spark, sent(86400 + MICRO, 0), sent(20), sent(20, 21), sent(5, 22), sent(30, 22), sent(29, 22))
+    broken = sent(86400 + MICRO, 0)
+    readings = fleet_with(spark, broken, sent(20), sent(20, 21), sent(5, 22), sent(30, 22), sent(29, 22))
     assert_same_rows(
         clocks.find_late_arrivals(readings).select("seq", "newest_seen", "late_seconds"),
         [(3, at(20), 15.0), (5, at(30), 1.0)],
@@ -64,7 +67,8 @@ def test_delay_study_walks_all_sensors_together(spark):
     on_time = sent(0), sent(1000, sensor_id=None), sent(1300, 1000), sent(None, 1001), sent(940, 1002)
     late = sent(940 - MICRO, 1003, sensor_id="b"), sent(0, 1004, sensor_id="c")
     assert_same_rows(
-        clocks.losses_by_delay(fleet(spark, *on_time, *late), [1, 10, 60]), [(1, 2, 5, 0.4), (10, 1, 5, 0.2), (60, 0, 5, 0.0)]
+        clocks.losses_by_delay(fleet(spark, *on_time, *late), [1, 10, 60]),
+        [(1, 2, 5, 0.4), (10, 1, 5, 0.2), (60, 0, 5, 0.0)],
     )
 
 

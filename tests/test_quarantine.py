@@ -83,7 +83,8 @@ def test_a_repair_interrupted_between_the_tables_is_completed_without_doubling(q
 
 
 def test_census_tells_all_json_types_apart_and_takes_a_repeated_keys_last_value(spark):
-    mixed = b'{"co2_ppm": "412", "noise_db": NaN, "a\\"b": {"x": 1}, "": [], "t": "true", "r": 1, "r": false, "n": null}'
+    mixed = b'{"co2_ppm": "412", "noise_db": NaN, "a\\"b": {"x": 1}, "": [], '
+    mixed += b'"t": "true", "r": 1, "r": false, "n": null}'
     census = field_census(messages(spark, mixed, b'{"noise_db": -1e3, "timestamp": "{"}', b"[1]", b'{"cut": 1', None))
     assert_same_rows(
         census.select("field", "json_type", "message_count", "expected"),

@@ -53,7 +53,8 @@ def test_losses_name_the_first_failed_check(spark):
         {"noise_db": 150.0},
         dict.fromkeys(READING),
     )
-    on_the_day = [(date(2025, 4, 3), outcome, 1, 0.25) for outcome in ("kept", "incomplete", "co2_range", "noise_range")]
+    outcomes = "kept", "incomplete", "co2_range", "noise_range"
+    on_the_day = [(date(2025, 4, 3), outcome, 1, 0.25) for outcome in outcomes]
     assert_same_rows(cleaning_outcomes(rows), [*on_the_day, (None, "incomplete", 1, 1.0)])
 
 

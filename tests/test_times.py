@@ -52,9 +52,10 @@ def test_calendar_fields_are_those_of_utc(spark):
         times.floor_time("t", 5 * times.MINUTE).alias("tick"),
         times.iso_text("t").alias("text"),
     )
+    last_text = "1969-12-31T23:59:59.999999Z"
     assert tuples(fields) == [
         (2, date(2025, 3, 30), date(2025, 3, 24), True, datetime(2025, 3, 30, 2, 30), "2025-03-30T02:30:00.000050Z"),
-        (23, date(1969, 12, 31), date(1969, 12, 29), False, datetime(1969, 12, 31, 23, 55), f"{moments[1].isoformat()}Z"),
+        (23, date(1969, 12, 31), date(1969, 12, 29), False, datetime(1969, 12, 31, 23, 55), last_text),
     ]
 
 

@@ -26,8 +26,8 @@ NOT_OBJECTS = [
 
 
 def device_messages(spark, *payloads, topic="town/sensors/air/from_topic"):
-    rows = ({"message_id": n, "topic": topic, "received_at": at(n), "payload": value} for n, value in enumerate(payloads))
-    return frame(spark, schemas.DEVICE_MESSAGES, rows)
+    rows = ({"message_id": n, "received_at": at(n), "payload": value} for n, value in enumerate(payloads))
+    return frame(spark, schemas.DEVICE_MESSAGES, (row | {"topic": topic} for row in rows))
 
 
 def test_anything_but_one_json_object_gives_a_row_of_nulls(spark):
@@ -41,7 +41,8 @@ def test_a_bad_field_leaves_the_others_intact(spark):
 
 
 def test_special_numbers_count_and_other_times_give_their_json_text(spark):
-    value = payload(timestamp=1743620328, co2_ppm=NAN, noise_db="NaN", temperature_c=-INF, latitude="Infinity", longitude=5)
+    special = {"co2_ppm": NAN, "noise_db": "NaN", "temperature_c": -INF, "latitude": "Infinity"}
+    value = payload(timestamp=1743620328, longitude=5, **special)
     assert_same_rows(decode_flat(messages(spark, b"\n" + value + b"\r\n")), [("1743620328", NAN, NAN, -INF, INF, 5.0)])
 
 
@@ -81,7 +82,8 @@ def test_arrays_give_one_row_per_object_at_its_position(spark):
     good = {"sensor_id": "s", "timestamp": "t", "temperature": 1.5, "humidity": 2}
     odd = {"sensor_id": 7, "temperature": "open circuit", "humidity": NAN}
     arrays = [[good, None, odd], [5, json.dumps(good), [good], good, odd], [], good]
-    log = messages(spark, *(json.dumps(array).encode() for array in arrays), json.dumps([good, good]).encode()[:-9], None)
+    cut_off = json.dumps([good, good]).encode()[:-9]
+    log = messages(spark, *(json.dumps(array).encode() for array in arrays), cut_off, None)
     assert_same_rows(
         decode_batch(log, ["msg_offset"]),
         [
@@ -107,7 +109,8 @@ def test_nested_messages_get_bronze_names_and_a_sensor_from_the_topic(spark):
 
 def test_the_feed_decides_the_wire_format_and_not_the_payload(spark):
     flat = messages(spark, message(b"[{}]", 0, msg_key="é".encode()))
-    wide = unify(flat, messages(spark, b'[{"humidity": 2}]', payload()), device_messages(spark, payload(), topic="bare"))
+    batches = messages(spark, b'[{"humidity": 2}]', payload())
+    wide = unify(flat, batches, device_messages(spark, payload(), topic="bare"))
     assert_same_rows(
         wide.select("wire_format", "sensor_id", "event_time", "co2_ppm", "noise_db", "humidity"),
         [
@@ -119,14 +122,15 @@ def test_the_feed_decides_the_wire_format_and_not_the_payload(spark):
 
 
 def test_odd_rows_survive_flat_encoding_bit_for_bit(spark):
-    odd = {"timestamp": 'two\nlines "quoted" \\ 🌧', "co2_ppm": NAN, "noise_db": -INF, "latitude": 5e-324, "longitude": -0.0}
+    odd = {"timestamp": 'two\nlines "quoted" \\ 🌧', "co2_ppm": NAN, "noise_db": -INF}
+    odd |= {"latitude": 5e-324, "longitude": -0.0}
     rows = bronze(spark, {}, {}, odd, {"timestamp": "", "co2_ppm": 0.1 + 0.2}, dict.fromkeys(READING))
     assert repr(tuples(decode_flat(encode_flat(rows, "any")))) == repr(tuples(rows))
 
 
 def test_replayed_bronze_decodes_to_itself(spark, data):
-    replayed = feeds.replay_flat_messages(spark, data)
-    assert sorted(map(repr, tuples(replayed.drop("value")))) == sorted(map(repr, tuples(load(spark, data, "bronze_readings"))))
+    replayed, original = feeds.replay_flat_messages(spark, data), load(spark, data, "bronze_readings")
+    assert sorted(map(repr, tuples(replayed.drop("value")))) == sorted(map(repr, tuples(original)))
     assert replayed.where(F.col("value").contains("\n")).isEmpty()
 
 
@@ -148,7 +152,8 @@ def assert_nested_messages(published, readings):
 
 def test_device_messages_hold_the_readings_exactly(spark, data):
     assert_nested_messages(feeds.replay_device_messages(spark, data), load(spark, data, "fleet_readings"))
-    odd = fleet(spark, sent(0.25, sensor_id=" A/b"), sent(None, 0, location=None, humidity=NAN), sent(1, sensor_id=None))
+    hollow = sent(None, 0, location=None, humidity=NAN)
+    odd = fleet(spark, sent(0.25, sensor_id=" A/b"), hollow, sent(1, sensor_id=None))
     assert_nested_messages(encode_nested(odd), odd)
 
 
