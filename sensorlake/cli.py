@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-from sensorlake.cluster import get_session
+from sensorlake.cluster import get_session, materialize
 from sensorlake.jobs.dashboard import Dashboard
 from sensorlake.jobs.exports import export
 from sensorlake.jobs.inspection import Inspection
@@ -47,6 +47,8 @@ class UsageError(Exception):
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode messages and append them to Bronze."""
+    if args.keep_source and not args.bronze:
+        raise UsageError("--keep-source adds columns, so it needs a table of its own: give --bronze")
     bronze, keep = _table(spark, args, "bronze"), schemas.SOURCE_COLUMNS if args.keep_source else ()
     finish(stages.start_ingest(_source(args), bronze, _prepare_stage(spark, args, "bronze"), keep))
 
@@ -119,7 +121,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Sort messages into a valid and a quarantine table."""
-    run = Run(f"{args.output}/checkpoint", args.interval)
+    run = _output_run(args)
     finish(Quarantine(spark, args.output, args.rules).start(_source(args).stream(spark, run.checkpoint), run))
 
 
@@ -145,7 +147,33 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a live job on a folder to which fleet readings are appended in arrival order."""
     open_table, start = _FLEET_JOBS[args.job]
     readings = Table(spark, args.readings, schemas.FLEET_READINGS).stream()
-    finish(start(readings, open_table(spark, f"{args.output}/table"), Run(f"{args.output}/checkpoint", args.interval)))
+    choices = {"rules": args.rules} if args.job.startswith("zone-") else {}
+    finish(start(readings, open_table(spark, f"{args.output}/table"), _output_run(args), **choices))
+
+
+def _combine(spark: SparkSession, args: Namespace) -> None:
+    """Join an air and a noise topic, given in that order, by device and time."""
+    source, run = _source(args), _output_run(args)
+    if len(source.topic_names) != 2:
+        raise UsageError("give --topics AIR,NOISE")
+    both = source.stream(spark, run.checkpoint)
+    air, noise = (both.where(both["topic"] == topic) for topic in source.topic_names)
+    table = Table(spark, f"{args.output}/table", windows.COMBINED_READINGS)
+    finish(windows.start_air_noise_join(air, noise, table, run, rules=args.rules))
+
+
+def _alert(spark: SparkSession, args: Namespace) -> None:
+    """Store an alert for each reading far above the mean that Gold has, at the start, for its zone and hour."""
+    gold, run = materialize(_table(spark, args, "gold").read()), _output_run(args)
+    table = Table(spark, f"{args.output}/table", alerts.BASELINE_ALERTS)
+    live = _source(args).stream(spark, run.checkpoint)
+    finish(alerts.start_baseline_alerts(live, gold, table, run, rules=args.rules))
+
+
+def _merge_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Keep one current row per sensor and time of the gateways' overlapping array messages."""
+    table, run = upserts.uploads_table(spark, f"{args.output}/table"), _output_run(args)
+    finish(upserts.start_upload_merge(_source(args).stream(spark, run.checkpoint), table, run))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +209,10 @@ def _prepare_stage(spark: SparkSession, args: Namespace, layer: str) -> Run:
     return Run(lake.layer(layer).checkpoint, args.interval)
 
 
+def _output_run(args: Namespace) -> Run:
+    return Run(f"{args.output}/checkpoint", args.interval)
+
+
 def _source(args: Namespace) -> messages.MessageSource:
     names = ("topics", "starting", "messages_per_batch", "fail_on_data_loss")
     subscription = {name: getattr(args, name) for name in names}
@@ -288,7 +320,10 @@ def build_parser() -> ArgumentParser:
     add("--routes", required=True, help="Parquet table of topic and domain; it takes the place of --topics")
     add("--domains", nargs="+", help="run only these domains")
     add("--hourly", action="store_true", help="store hourly aggregates instead of the messages")
-    add = command("watch", _watch, _add_output, _add_trigger)
+    command("combine", _combine, _add_source, _add_output, _add_trigger, _add_rules)
+    command("alert", _alert, _add_source, _add_paths, _add_output, _add_trigger, _add_rules)
+    command("merge-uploads", _merge_uploads, _add_source, _add_output, _add_trigger)
+    add = command("watch", _watch, _add_output, _add_trigger, _add_rules)
     add("job", choices=_FLEET_JOBS)
     add("--readings", required=True, help="folder of Parquet files with fleet readings")
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Session settings of this library, with their defaults.
 BROADCAST_ROWS = "spark.sensorlake.broadcastRows"
 HOT_KEY_ROWS = "spark.sensorlake.hotKeyRows"
-BATCH_ROWS_PER_CORE = "spark.sensorlake.batchRowsPerCore"
-_DEFAULTS = {BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 50_000, BATCH_ROWS_PER_CORE: 400_000}
+BATCH_ROWS_PER_TASK = "spark.sensorlake.batchRowsPerTask"
+_DEFAULTS = {BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 50_000, BATCH_ROWS_PER_TASK: 400_000}
 
 _DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -53,9 +53,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
 
 
+def state_width(spark: SparkSession) -> int:
+    """Over how many tasks to spread a large streaming state. An elastic cluster may have few cores when it starts."""
+    return cores(spark) if is_single_machine(spark) else shuffle_width(spark)
+
+
 def backlog_batch_rows(spark: SparkSession) -> int:
     """Rows per micro-batch when a stream works off stored history. It grows with the cluster, not with the data."""
-    return setting(spark, BATCH_ROWS_PER_CORE) * cores(spark)
+    return setting(spark, BATCH_ROWS_PER_TASK) * state_width(spark)
 
 
 @contextmanager
@@ -116,14 +121,14 @@ def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= setting(spark, BROADCAST_ROWS)
 
 
-def lookup_side(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+def lookup_side(rows: DataFrame, at_most: int | None = None, store: bool = False) -> DataFrame:
     """Prepare a table with one row per key for joining to a large table whose keys may be hot.
 
     It is broadcast if it is small, going by ``at_most`` or else by a count. A larger one is joined from its stored
     copy: both sides are then plain shuffles, which adaptive execution needs in order to split a hot key's partition.
+    ``store`` cuts the lineage even of a table that is known to be small.
     """
     spark = rows.sparkSession
-    if at_most is not None:
-        return F.broadcast(rows) if fits_broadcast(spark, at_most) else materialize(rows)
-    stored = materialize(rows)
-    return F.broadcast(stored) if fits_broadcast(spark, stored.count()) else stored
+    if store or at_most is None or not fits_broadcast(spark, at_most):
+        rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(spark, rows.count() if at_most is None else at_most) else rows

@@ -10,7 +10,8 @@ _EARTH_RADIUS_METRES = 6_371_000
 # A packed cell holds its row and its column in this many bits each, so packed cells sort by (row, column).
 AXIS_BITS = 31
 _ROW = 1 << AXIS_BITS
-_ORIGIN = _ROW // 2
+# At a third, neither the equator nor the prime meridian is a border between tiles of every size.
+_ORIGIN = _ROW // 3
 
 # What to add to a packed cell to reach itself and its eight neighbours.
 AROUND = tuple(dy * _ROW + dx for dy in (-1, 0, 1) for dx in (-1, 0, 1))

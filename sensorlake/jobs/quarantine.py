@@ -50,13 +50,17 @@ class Quarantine:
         rejected = self.rejected.read()
         with cached(repair(rejected, self._rules)) as attempts:
             recovered = attempts.where("recovered")
-            released = recovered.count()
-            if released:
-                missing = recovered.join(self.valid.read(), list(schemas.MESSAGE_KEY), "left_anti")
+            count = recovered.count()
+            if count:
+                missing = recovered.join(self.released(), list(schemas.MESSAGE_KEY), "left_anti")
                 old_reason = F.col("reason").alias("repaired_from")
                 self.valid.append(missing.select(*_ORIGIN, *schemas.BRONZE_COLUMNS, old_reason))
                 self.rejected.replace(attempts.where("not recovered").select(*rejected.columns))
-        return released
+        return count
+
+    def released(self) -> DataFrame:
+        """The valid table's rows that came out of quarantine, with the reason they were ``repaired_from``."""
+        return self.valid.read().where(F.isnotnull("repaired_from"))
 
     def statuses(self) -> DataFrame:
         """Every stored message with its ``status``: ``valid`` or the reason for which it is held."""

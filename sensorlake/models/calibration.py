@@ -39,5 +39,6 @@ def sensor_offsets(
 
     offsets = refine(means.withColumn("offset_ppm", F.lit(0.0)))
     for _ in range(iterations - 1):
-        offsets = refine(means.join(lookup_side(offsets, at_most=sensor_count), "sensor_id"))
+        # Storing each estimate keeps the plan short, and a lost executor then costs one iteration at most.
+        offsets = refine(means.join(lookup_side(offsets, at_most=sensor_count, store=True), "sensor_id"))
     return offsets

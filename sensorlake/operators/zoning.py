@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def with_planned_zone(readings: DataFrame, boxes: DataFrame, name: str) -> DataF
 
 def _with_bands(rows: DataFrame, lines: list[float], **coordinates: str) -> DataFrame:
     """Add, for each coordinate column, the number of the band between grid lines in which it lies."""
-    rows = rows.withColumn("_lines", F.lit(lines).cast("array<double>"))
+    rows = rows.withColumn("_lines", F.from_json(F.lit(json.dumps(lines)), "array<double>"))
     for band, coordinate in coordinates.items():
         rows = with_interval_number(rows, band, coordinate, "_lines", len(lines))
     return rows.drop("_lines")

@@ -129,9 +129,8 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release quarantined messages that only had quoted numbers or nested field names, and return those released."""
     quarantine = _filled_quarantine(spark, data_dir)
     quarantine.release_repairable()
-    released = quarantine.valid.read().where(F.isnotnull("repaired_from"))
     old_status = F.col("repaired_from").alias("old_status")
-    return released.select("partition_id", "msg_offset", old_status, *schemas.BRONZE_COLUMNS)
+    return quarantine.released().select("partition_id", "msg_offset", old_status, *schemas.BRONZE_COLUMNS)
 
 
 def _mended_sql(name: str, fallback: str) -> str:

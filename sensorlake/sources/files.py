@@ -43,12 +43,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """A file's length in bytes."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)

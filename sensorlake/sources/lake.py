@@ -72,6 +72,7 @@ class Lake:
         # Downstream first, so that an interrupted reset never leaves old totals behind a new source.
         for layer in reversed(affected):
             files.make_folder(self.spark, self._folder(layer, ahead=1))
+        self.create()
         return affected
 
     def _folder(self, layer: str, ahead: int = 0) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from urllib.parse import unquote
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from sensorlake.sources import files
 
 DELTA = "delta"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-_REPLACED_FILES = "_replaces"
+_REPLACED = "_replaces"
 _STREAM_COMMITS = "_spark_metadata"
 
 
@@ -46,7 +46,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """A snapshot of the rows committed so far."""
-        return self._load(self.data_files() if self._compactions() else self.path)
+        return self._load(list(self.data_files()) if self._compactions() else self.path)
 
     def stream(self, files_per_batch: int | None = None, skip_missing: bool = False) -> DataFrame:
         """The table's existing rows and then its appends, as a stream."""
@@ -57,14 +57,13 @@ class Table:
             return reader.load(self.path)
         return reader.schema(self.schema).load(files.as_stream_path(self.spark, self.path))
 
-    def data_files(self) -> list[str]:
-        """The files behind a snapshot, in which compacted files stand in for the small ones whose rows they hold."""
+    def data_files(self) -> dict[str, int]:
+        """Path and size of the files behind a snapshot. Compacted files stand in for those whose rows they hold."""
         compactions = self._compactions()
-        current = self._files_in(self.path)
-        for folder in compactions:
-            current -= set(files.read_lines(self.spark, f"{folder}/{_REPLACED_FILES}"))
-            current |= self._files_in(folder)
-        return sorted(current)
+        replaced = {name for folder in compactions for name in files.read_lines(self.spark, f"{folder}/{_REPLACED}")}
+        listings = (self.spark.read.format("binaryFile").load(folder) for folder in (self.path, *compactions))
+        sizes = (row for listing in listings for row in listing.select("path", "length").collect())
+        return {path: size for path, size in sizes if basename(path) not in replaced}
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the files smaller than ``target_bytes`` into files of about that size, without a shuffle.
@@ -74,13 +73,13 @@ class Table:
         """
         if self.format == DELTA:
             raise ValueError("compact a Delta table with its own OPTIMIZE command")
-        sizes = {path: files.file_size(self.spark, path) for path in self.data_files()}
+        sizes = self.data_files()
         small = [path for path, size in sizes.items() if size < target_bytes]
         wanted = max(1, math.ceil(sum(sizes[path] for path in small) / target_bytes))
         if wanted >= len(small):
             return
         folder = files.NewFolder(self.spark, self._compacted_path, "compacted")
-        files.write_lines(self.spark, f"{folder.path}/{_REPLACED_FILES}", small)
+        files.write_lines(self.spark, f"{folder.path}/{_REPLACED}", [basename(path) for path in small])
         with session_settings(self.spark, {"spark.sql.files.maxPartitionBytes": target_bytes}):
             folder.write(self._load(small).coalesce(wanted).write.format(self.format))
 
@@ -91,9 +90,6 @@ class Table:
     def _compactions(self) -> list[str]:
         return [f"{self._compacted_path}/{name}" for name in files.finished_folders(self.spark, self._compacted_path)]
 
-    def _files_in(self, folder: str) -> set[str]:
-        return {unquote(uri) for uri in self._load(folder).inputFiles()}
-
     def _load(self, paths: str | list[str]) -> DataFrame:
         reader = self.spark.read.format(self.format)
         return (reader if self.format == DELTA else reader.schema(self.schema)).load(paths)

@@ -14,8 +14,8 @@ from sensorlake.functions.times import MINUTE, micros, micros_between
 from sensorlake.operators.fleet import is_timed
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
+from sensorlake.streaming.copies import drop_copies
 from sensorlake.streaming.runner import Run, append_to
-from sensorlake.streaming.timeliness import duration_text
 
 PROGRESS = (
     "batch_id bigint, input_rows bigint, backlog_rows bigint, watermark timestamp, state_rows bigint, "
@@ -30,11 +30,11 @@ def start_watched_deduplication(
     """Deduplicate with a plain watermark, which drops whatever trails the newest reading by more than ``delay``.
 
     Readings dated ``early`` or more after their arrival are skipped, since one of them would make all others late.
+    Copies of a late reading that arrive side by side count as one dropped row.
     """
     observed = fleet_readings.observe(_INPUT, F.count("*").alias("rows"))
     usable = observed.where(is_timed() & (micros_between("arrival_time", "event_time") < micros(early)))
-    kept = usable.withWatermark("event_time", duration_text(delay)).dropDuplicates(["sensor_id", "event_time"])
-    return append_to(table, kept, run, large_state=True)
+    return append_to(table, drop_copies(usable, delay), run, large_state=True)
 
 
 class ProgressLog:

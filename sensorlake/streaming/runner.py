@@ -6,10 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.cluster import cores, is_single_machine, session_settings
+from sensorlake.cluster import is_single_machine, session_settings, state_width
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
 
@@ -17,6 +17,8 @@ CONTINUOUSLY = "0 seconds"
 
 # How long readers may go on using a table version after a running stream has replaced it.
 _KEEP_VERSION_SECONDS = 600
+# Enough for totals per zone and hour or window: each input task sends just one row per group to the state.
+_SMALL_STATE_PARTITIONS = 4
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # A cluster's traffic can outgrow the executors' heaps. On one machine Spark's default store is three times as fast.
@@ -45,15 +47,17 @@ class Run:
 def append_to(table: Table, rows: DataFrame, run: Run, large_state: bool = False) -> StreamingQuery:
     """Append a stream to a table. ``large_state`` marks a query whose state grows with the traffic."""
     writer = rows.writeStream.outputMode("append").format(table.format).option("path", table.path)
-    return _start(rows, writer, run, large_state)
+    return _start(table.spark, writer, run, _state_settings(table.spark, large_state))
 
 
 def keep_current(table: Table | VersionedTable, totals: DataFrame, run: Run) -> StreamingQuery:
     """Replace a table with the whole of a running aggregate after each micro-batch. A plain table must be Delta."""
     writer = totals.writeStream.outputMode("complete")
     if isinstance(table, Table):
-        return _start(totals, writer.format(table.format).option("path", table.path), run)
-    return _start(totals, writer.foreachBatch(_with_load_name(table.replace, [table])), run)
+        writer = writer.format(table.format).option("path", table.path)
+    else:
+        writer = writer.foreachBatch(_with_load_name(table.replace, [table]))
+    return _start(table.spark, writer, run, _state_settings(table.spark, large_state=False))
 
 
 def merge_into(
@@ -67,7 +71,7 @@ def each_load(
     rows: DataFrame, apply: Callable[[DataFrame, str], None], tables: list[VersionedTable], run: Run
 ) -> StreamingQuery:
     """Call ``apply(rows, load)`` per micro-batch. A micro-batch repeated after a crash has the same load name."""
-    return _start(rows, rows.writeStream.foreachBatch(_with_load_name(apply, tables)), run)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(_with_load_name(apply, tables)), run, {})
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -94,15 +98,22 @@ def _with_load_name(
     return handle
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, run: Run, large_state: bool = False) -> StreamingQuery:
-    """Start a query with defaults that suit it. Whatever the session sets explicitly wins."""
-    spark = rows.sparkSession
-    # Stateful shuffles are never coalesced, and every partition commits files of its own in every micro-batch.
-    defaults = {"spark.sql.shuffle.partitions": cores(spark)}
-    if large_state and not is_single_machine(spark):
-        defaults |= STATE_ON_DISK
+def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, object]:
+    """Stateful shuffles are never coalesced, and every partition commits files of its own in every micro-batch."""
+    if not large_state:
+        return {"spark.sql.shuffle.partitions": _SMALL_STATE_PARTITIONS}
+    store = {} if is_single_machine(spark) else _unless_set(spark, STATE_ON_DISK)
+    return {"spark.sql.shuffle.partitions": state_width(spark), **store}
+
+
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, run: Run, settings: dict[str, object]) -> StreamingQuery:
+    """Start a query with settings of its own. It keeps a copy of them, so the session gets its own back at once."""
     if is_single_machine(spark) and urlparse(run.checkpoint).scheme in ("", "file"):
-        defaults |= _LOCAL_DISK_COMMITS
+        settings = settings | _unless_set(spark, _LOCAL_DISK_COMMITS)
     trigger = {"availableNow": True} if run.interval is None else {"processingTime": run.interval}
-    with session_settings(spark, {name: v for name, v in defaults.items() if spark.conf.get(name, None) is None}):
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()

@@ -1,5 +1,7 @@
 """Fault detectors and per-sensor histories on rows whose results can be worked out by hand."""
 
+import math
+
 import pytest
 
 from sensorlake.operators import clocks, faults, timelines
@@ -160,3 +162,16 @@ def test_resampling_bridges_short_gaps_only(spark):
         timelines.resample_co2(readings).drop("sensor_id"),
         [(at(0), 500.0, 120.0), (at(60), 700.0, 120.0), (at(120), 500.0, 0.0), (at(1200), 500.0, 0.0)],
     )
+
+
+def test_a_jump_is_both_far_and_fast(spark):
+    def north(degrees):
+        return {"lat": 51 + degrees, "lon": 5.0}
+
+    wobble, drive = sent(0.001, location=north(0.001)), sent(1000, location=north(0.1))
+    unplaced = sent(1001, location=north(900)), sent(1002, location=north(NAN))
+    readings = fleet_with(spark, sent(0, location=north(0)), wobble, drive, *unplaced, sent(1010, location=north(1.1)))
+    one_degree = 6_371_000 * math.pi / 180
+    assert_same_rows(
+        faults.find_position_jumps(readings), [("a", at(1000), at(1010), 52.1, 5.0, one_degree, one_degree / 10)]
+    )

@@ -4,7 +4,7 @@ import pytest
 
 from sensorlake.jobs.device_feed import DeviceFeed
 from sensorlake.jobs.quarantine import Quarantine
-from sensorlake.operators.broker import field_census, missing_offsets
+from sensorlake.operators.broker import field_census, missing_offsets, resends, silences
 from sensorlake.operators.validation import classify, repair
 from tests.compare import assert_same_rows, records, tuples
 from tests.samples import INF, NAN, READING, at, message, messages, payload
@@ -101,6 +101,28 @@ def test_census_tells_all_json_types_apart_and_takes_a_repeated_keys_last_value(
     )
 
 
+def test_census_keeps_keys_that_look_like_members_and_skips_broken_numbers(spark):
+    lookalikes = rb'{": 12,": 1, "a\": 34}": "b\": 5,", "x9": "\": 6}"}'
+    broken = b'{"a": 01}', b'{"a": 1.}', b'{"a": 1.2.3}', b'{"a": -}', b'{"a": "x""y"}'
+    assert_same_rows(
+        field_census(messages(spark, lookalikes, *broken)).select("field", "json_type"),
+        [(": 12,", "number"), ('a": 34}', "string"), ("x9", "string")],
+    )
+
+
+def test_a_topic_is_silent_only_if_all_its_partitions_are(spark):
+    arrivals = [(0, 0), (1, 3600), (0, 7200), (0, 7200), (1, 10801)]
+    log = [message(None, n, partition_id=part, broker_time=at(second)) for n, (part, second) in enumerate(arrivals)]
+    other = message(None, 0, topic="other", broker_time=at(9000))
+    assert_same_rows(silences(messages(spark, *log, other)), [("sensor-data", at(7200), at(10801), 3601.0)])
+
+
+def test_a_resend_has_the_same_key_and_bytes_and_counts_on_the_first_day(spark):
+    again = message(payload(), 7, broker_time=at(86400)), message(payload(), 8, msg_key=b"another sender")
+    log = messages(spark, payload(), payload(co2_ppm=1), b"null", b"null", *again)
+    assert_same_rows(resends(log), [("sensor-data", at(0).date(), 3, 1, 0.25)])
+
+
 def test_offsets_are_missing_only_between_messages_of_one_partition(spark, at_any_size):
     main = [message(None, offset, broker_time=at(offset)) for offset in (5, 6, 8, 9, 10, 11, 10**6)]
     others = [message(None, 7, partition_id=1), message(None, 7, topic="Sensor-Data")]
