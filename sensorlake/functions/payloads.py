@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "'"
 # A quote after a letter can only close a string, so with a colon behind it, it marks the end of a key.
@@ -28,15 +28,17 @@ def _in_envelope(text: Column, members: str) -> Column:
 
 def read_json(text: Column, data_type: str) -> Column:
     """Read text as ``data_type``. Pass the result, as a column of its own, to :func:`json_body`."""
-    return _in_envelope(text, f"body {data_type}, end_of_payload boolean")
+    return _in_envelope(text, f"body {data_type}, end_of_payload boolean, trouble string")
 
 
-def json_body(read: Column) -> Column:
-    """The value that :func:`read_json` found: null for broken JSON or a root of another type.
+def json_body(read: Column, text: Column) -> Column:
+    """The value that :func:`read_json` found in ``text``: null for broken JSON or a root of another type.
 
-    A member of the wrong type makes only that member null.
+    A member of the wrong type makes only that member null. The reader gets past some syntax errors in the same way,
+    so the few payloads that gave it any trouble have their syntax checked separately.
     """
-    return F.when(read["end_of_payload"], read["body"])
+    is_whole = F.when(read["trouble"].isNull(), read["end_of_payload"]).otherwise(is_json(text))
+    return F.when(is_whole, read["body"])
 
 
 def is_json(text: Column) -> Column:

@@ -24,7 +24,8 @@ WIDE_BRONZE = (
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add a column that holds ``text`` read as ``data_type``, or null if it is broken or has another root."""
-    return computed_once(rows, **{name: read_json(text, data_type)}).withColumn(name, json_body(F.col(name)))
+    read = computed_once(rows, **{name: read_json(text, data_type)})
+    return computed_once(read, **{name: json_body(F.col(name), text)})
 
 
 def decode_flat(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

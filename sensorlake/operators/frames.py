@@ -14,8 +14,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimiser copies a plain projection into every filter that mentions it, which would parse a message a dozen
     times. It does not copy the output of a generator, so the columns come from a generator of exactly one row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    # The generator's inputs must come first: when Spark prunes a struct's fields, it loses track of inputs after it.
+    computed = rows.select(*(column.alias(name) for name, column in columns.items()), *others)
+    return computed.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def with_interval_number(rows: DataFrame, name: str, value: str, cuts: str, most_cuts: int) -> DataFrame:

@@ -78,5 +78,4 @@ def repair(rejected: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     read = with_json(with_json(rejected, "numbers", text, fields("double")), "texts", text, fields("string"))
     values = {name: mended(name) for name in schemas.MEASURED_COLUMNS}
     repaired = with_event_time(computed_once(read, timestamp=F.col("texts.timestamp"), **values))
-    recovered = _is_valid(rules) & is_json(text)
-    return repaired.select(*rejected.columns, *schemas.BRONZE_COLUMNS, recovered.alias("recovered"))
+    return repaired.select(*rejected.columns, *schemas.BRONZE_COLUMNS, _is_valid(rules).alias("recovered"))

@@ -8,7 +8,7 @@ from sensorlake.operators.broker import field_census, missing_offsets, resends,
 from sensorlake.operators.validation import classify, repair
 from tests.compare import assert_same_rows, records, tuples
 from tests.samples import INF, NAN, READING, at, message, messages, payload
-from tests.test_wire_formats import device_messages
+from tests.test_wire_formats import broken_versions, device_messages
 
 NESTED_NAMES = {"noise_dba": "49", "temperature": 20, "location": {"lat": 51.729, "lon": "5.362"}}
 STATUSES = {
@@ -42,6 +42,12 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
     assert dict(tuples(classify(messages(spark, *expected)).select("value", "status"))) == expected
 
 
+def test_a_message_that_is_broken_anywhere_is_malformed_and_stays_out_of_repair_and_census(spark):
+    log = messages(spark, *broken_versions({"location": {"lat": 1}} | READING | NESTED_NAMES))
+    assert tuples(classify(log).select("status").distinct()) == [("malformed",)]
+    assert repair(log).where("recovered").isEmpty() and field_census(log).isEmpty()
+
+
 def test_only_quoted_numbers_and_nested_names_are_repaired(spark):
     recovered = repair(messages(spark, *REPAIRABLE, *BEYOND_REPAIR)).where("recovered").select("value", *READING)
     assert records(recovered) == [{"value": value, **READING} for value in REPAIRABLE]

@@ -78,6 +78,29 @@ def test_numbers_are_decoded_as_by_pythons_json_reader(spark, values):
     assert_same_rows(decoded, [(value, *decoded_by_python(value)) for value in values])
 
 
+def broken_versions(content):
+    """A message cut, shortened by a character or given a stray one, at every place, if that breaks its JSON."""
+    text = json.dumps(content)
+    for place in range(len(text)):
+        head, tail = text[:place], text[place:]
+        for version in (head, tail, head + tail[1:], *(head + stray + tail for stray in '",:{}[]x\\')):
+            try:
+                json.loads(version)
+            except ValueError:
+                yield version.encode()
+
+
+def test_nothing_is_taken_from_a_message_that_is_broken_anywhere(spark):
+    inner = {"location": {"lat": 5.5, "lon": -6}, "extra": [{"a": None}]}
+    nested = {"timestamp": "t", "co2_ppm": 1, "temperature": "warm", **inner, "humidity": 2, "fw": "1.0"}
+    decoded = [
+        decode_flat(messages(spark, *broken_versions(nested))),
+        decode_nested(device_messages(spark, *broken_versions(nested))).drop("message_id", "received_at", "sensor_id"),
+        decode_batch(messages(spark, *broken_versions([nested, None, {"humidity": 3}]))),
+    ]
+    assert [rows.dropna(how="all").count() for rows in decoded] == [0, 0, 0]
+
+
 def test_arrays_give_one_row_per_object_at_its_position(spark):
     good = {"sensor_id": "s", "timestamp": "t", "temperature": 1.5, "humidity": 2}
     odd = {"sensor_id": 7, "temperature": "open circuit", "humidity": NAN}
