@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-from sensorlake.cluster import get_session, materialize
+from sensorlake.cluster import get_session
 from sensorlake.jobs.dashboard import Dashboard
 from sensorlake.jobs.exports import export
 from sensorlake.jobs.inspection import Inspection
@@ -164,7 +164,9 @@ def _combine(spark: SparkSession, args: Namespace) -> None:
 
 def _alert(spark: SparkSession, args: Namespace) -> None:
     """Store an alert for each reading far above the mean that Gold has, at the start, for its zone and hour."""
-    gold, run = materialize(_table(spark, args, "gold").read()), _output_run(args)
+    gold, run = _table(spark, args, "gold").read(), _output_run(args)
+    if gold.isEmpty():
+        raise UsageError("Gold has no rows to compare with, so no alert could ever be raised")
     table = Table(spark, f"{args.output}/table", alerts.BASELINE_ALERTS)
     live = _source(args).stream(spark, run.checkpoint)
     finish(alerts.start_baseline_alerts(live, gold, table, run, rules=args.rules))

@@ -26,6 +26,8 @@ def get_session(name: str = "sensorlake", delta: bool = False, extra: Mapping[st
     """The running session, or a new one. Master, memory and connector jars are left to ``spark-submit``."""
     settings = {
         "spark.sql.session.timeZone": "UTC",
+        # Spark's default encoding has no statistics, so filters on stored times could skip no files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(_DELTA_SETTINGS if delta else {}),
         **(extra or {}),

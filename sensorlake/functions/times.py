@@ -12,8 +12,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# The forms that devices use. Only the separators are checked here, because the cast checks the digits.
-_USUAL_FORM = r"(?s)\A....-..-..[T ]..:..:\d\d(?:(?:\.\d++)?+(?:Z|[+-]..:..))?\z"
+# The forms that devices use. Most digits are left for the cast to check.
+_USUAL_FORM = r"\A....-..-..[T ]..:..:\d\d(?:(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d))?\z"
 _ZONELESS_LENGTH = len("yyyy-mm-dd hh:mm:ss")
 _ANY_ISO_FORM = r"\A\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\s*\z"
 # What to add after a date without a time, a time without seconds and a time without an offset.

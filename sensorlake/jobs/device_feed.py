@@ -16,7 +16,7 @@ def first_deliveries(device_bronze: DataFrame) -> DataFrame:
     """The first message received per sensor and instant. Rows without a time cannot be told apart and all stay."""
     own_group_if_untimed = F.when(F.isnull("event_time"), F.col("message_id"))
     # Spark thins the input of a rank filter within each task, so no group of copies travels whole.
-    copies = Window.partitionBy("sensor_id", "event_time", own_group_if_untimed).orderBy("received_at", "message_id")
+    copies = Window.partitionBy("event_time", "sensor_id", own_group_if_untimed).orderBy("received_at", "message_id")
     numbered = with_event_time(device_bronze).withColumn("copy", F.row_number().over(copies))
     return numbered.where(F.col("copy") == 1).select(*device_bronze.columns)
 

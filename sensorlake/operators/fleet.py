@@ -47,11 +47,12 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     """The first copy received of each sensor and event time, with the number of ``copies``.
 
     Each task reduces its own copies before the shuffle, so a reading that was resent endlessly costs nothing extra.
+    The time leads the key, because Spark sorts by a number much faster than by ids with a common prefix.
     """
     values = F.struct("seq", "arrival_time", *SENSED_VALUES, "latitude", "longitude", "battery", "fw")
     return (
         with_position(readings.where(is_timed()))
-        .groupBy("sensor_id", "event_time")
+        .groupBy("event_time", "sensor_id")
         .agg(F.min_by(values, F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("copies"))
         .select("sensor_id", "event_time", "first.*", "copies")
     )

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.operators.frames import computed_once
+
 PREVIEW_ROWS = 20
 ZONE_HOUR = ("zone", "hour")
 MEANS = ("avg_co2", "avg_noise")
@@ -43,7 +45,8 @@ def headline(gold: DataFrame) -> DataFrame:
 
 def hourly_means(gold: DataFrame) -> DataFrame:
     """Gold's two means as rows of ``metric`` and ``mean_value``. The null hour has no place on an axis."""
-    return gold.where(F.isnotnull("hour")).unpivot(list(ZONE_HOUR), list(MEANS), "metric", "mean_value")
+    with_hour = computed_once(gold, hour=F.col("hour")).where(F.isnotnull("hour"))
+    return with_hour.unpivot(list(ZONE_HOUR), list(MEANS), "metric", "mean_value")
 
 
 def chart_series(gold: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ class Series:
         """Of the rows that share key and order columns, keep the least by ``tie_break``."""
         if self.cuts is not None and self.cuts.crowded:
             # No cut can part the copies of one row, but Spark thins a rank filter's input before the shuffle.
-            copies = Window.partitionBy(*self._series_keys, *self.order).orderBy(*tie_break)
+            copies = Window.partitionBy(*self.order, *self._series_keys).orderBy(*tie_break)
             return rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
         window = Window.partitionBy(*self._slice_keys).orderBy(*self.order, *tie_break)
         repeats = all_of(F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order)
@@ -233,7 +233,6 @@ class Series:
 
     @property
     def _slice_keys(self) -> tuple[str, ...]:
-        # Spark sorts fastest by the first eight bytes of the first column, in which sensor ids do not differ.
         return (KEY_HASH, *(() if self.cuts is None else (SLICE,)), *self._series_keys)
 
     def _window(self, group: Sequence[Column | str]) -> WindowSpec:

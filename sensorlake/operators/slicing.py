@@ -24,7 +24,10 @@ _SAMPLE_SEED = 7
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """A number for each key. Keys that share one are cut alike, which does no harm."""
+    """A number for each key, to put in front of it: Spark sorts numbers much faster than ids with a common prefix.
+
+    Keys that share a number are cut alike, which does no harm.
+    """
     return F.xxhash64(F.lit(0), *keys)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from sensorlake.plans import sql
 from sensorlake.plans.inputs import broker_log, gold_of, silver_of
 from sensorlake.rules import DEFAULT_RULES, OpenRange, Rules
 from sensorlake.sources.captures import capture, load
-from sensorlake.sources.history import in_files_of, within_batch_limit
+from sensorlake.sources.history import in_several_files, within_batch_limit
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.messages import MESSAGES_PER_BATCH, LogSource
 from sensorlake.sources.tables import TARGET_FILE_BYTES, Table
@@ -240,11 +239,10 @@ def silver_compaction(
     spark: SparkSession, data_dir: str, *, appends: int = 8, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Compact the Silver table that at least ``appends`` micro-batches leave, and summarise it by zone."""
-    bronze, (silver, checkpoint) = load(spark, data_dir, "bronze_readings"), _new_lake(spark).silver()
-    rows_per_append = max(1, bronze.count() // appends)
-    files_per_append = math.ceil(rows_per_append / MESSAGES_PER_BATCH)
-    fragments = Table(spark, in_files_of(bronze, rows_per_append // files_per_append), schemas.BRONZE)
-    finish(start_enrichment(fragments, silver, Run(checkpoint), files_per_batch=files_per_append))
+    bronze = in_several_files(capture(spark, data_dir, "bronze_readings"), appends)
+    silver, checkpoint = _new_lake(spark).silver()
+    files_per_append = max(1, len(bronze.read().inputFiles()) // appends)
+    finish(start_enrichment(bronze, silver, Run(checkpoint), files_per_batch=files_per_append))
 
     before = F.lit(len(silver.data_files())).cast("bigint")
     silver.compact(target_bytes)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.cluster import lookup_side
 from sensorlake.sources import files
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
@@ -142,8 +143,9 @@ class LogSource(Subscription):
             if has_run or self.starting == EARLIEST:
                 return messages
             start.replace(self._first_offsets(spark))
+        first_offsets = start.read()
         return (
-            messages.join(start.read(), ["topic", "partition_id"], "left")
+            messages.join(lookup_side(first_offsets, at_most=first_offsets.count()), ["topic", "partition_id"], "left")
             .where(F.isnull("first_offset") | (F.col("msg_offset") >= F.col("first_offset")))
             .drop("first_offset")
         )

@@ -42,6 +42,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in batch. Except with Delta, a table takes either batch appends or a stream's, never both."""
+        if files.exists(self.spark, f"{self.path}/{_STREAM_COMMITS}"):
+            raise ValueError(f"{self.path} is filled by a stream, so its readers would never see rows added in batch")
         rows.write.format(self.format).mode("append").save(self.path)
 
     def read(self) -> DataFrame:

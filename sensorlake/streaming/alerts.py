@@ -53,9 +53,11 @@ def start_baseline_alerts(
 ) -> StreamingQuery:
     """Append an alert for each valid reading far above Gold's mean for its zone and hour.
 
-    Gold has at most 25 rows per zone and is broadcast, so the stream needs neither a shuffle nor state.
+    Gold has at most 25 rows per zone. It is fetched once, so the baseline stays fixed while the stored table moves
+    on, and it is broadcast, so the stream needs neither a shuffle nor state.
     """
-    limits = gold.withColumns(
+    baseline = table.spark.createDataFrame(gold.toArrow(), gold.schema)
+    limits = baseline.withColumns(
         {
             "co2_limit": F.round(F.col("avg_co2") * co2_factor, 6),
             "noise_limit": F.round(F.col("avg_noise") + noise_margin, 6),

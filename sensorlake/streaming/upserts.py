@@ -10,6 +10,7 @@ from sensorlake import schemas
 from sensorlake.functions.times import utc_date
 from sensorlake.operators.decode import decode_batch, with_event_time
 from sensorlake.operators.fleet import has_working_clock, is_timed, with_position
+from sensorlake.operators.slicing import key_hash
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.runner import Run, merge_into
 
@@ -40,7 +41,7 @@ def start_upload_merge(batch_messages: DataFrame, table: VersionedTable, run: Ru
 
     def last_sent(rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("sensor_id", "event_time")
+            rows.groupBy("event_time", "sensor_id")
             .agg(F.max(F.struct(*_SENT_AT, *_UPLOADED)).alias("last"), F.sum("times_sent").alias("times_sent"))
             .select("sensor_id", "event_time", "last.*", "times_sent")
         )
@@ -61,7 +62,7 @@ def start_state_merge(fleet_readings: DataFrame, table: VersionedTable, run: Run
     def newest(rows: DataFrame) -> DataFrame:
         rank = F.struct("event_time", F.bitwise_not(F.unix_micros("arrival_time")), F.bitwise_not("seq"))
         return (
-            rows.groupBy("sensor_id")
+            rows.groupBy(key_hash(["sensor_id"]), "sensor_id")
             .agg(F.max_by(F.struct(*_STATE), rank).alias("newest"), F.sum("message_count").alias("message_count"))
             .select("sensor_id", "newest.*", "message_count")
         )

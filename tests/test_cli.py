@@ -1,4 +1,4 @@
-"""The commands, end to end on folders."""
+"""The commands, end to end on folders. All messages, damaged ones included, are made up for the tests."""
 
 import pytest
 
@@ -89,7 +89,13 @@ def test_a_ready_made_query_is_shown(run, tiny_data):
 
 
 @pytest.mark.parametrize(
-    "line", ["enrich --once", "ingest --log ~/log --bronze ~/bronze --once", "enrich --root ~/lake --rules ~/none.json"]
+    "line",
+    [
+        "enrich --once",
+        "enrich --root ~/lake --rules ~/none.json",
+        "ingest --log ~/log --bronze ~/bronze --once",
+        "alert --log ~/log --gold ~/misspelt --output ~/alerts --once",
+    ],
 )
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):

@@ -52,6 +52,11 @@ def test_filters_on_decoded_fields_do_not_parse_the_message_again(spark, tiny_da
     assert re.findall(r"from_json\(StructField\((\w+)", plan) == [full_read, syntax_check]
 
 
+@pytest.mark.parametrize("query", [dashboard.hourly_chart_series, trends.peak_hours, trends.unusual_zone_hours])
+def test_filters_on_the_time_do_not_parse_its_text_again(spark, tiny_data, plan_of, query):
+    assert plan_of(query(spark, tiny_data)).count("regexp_extract") == 1
+
+
 @pytest.mark.parametrize("query", [devices.stuck_runs, devices.reporting_gaps, devices.co2_spikes])
 def test_a_hot_sensor_is_shuffled_by_slice_without_a_second_read(spark, tiny_data, as_if_huge, plan_of, query):
     plan = plan_of(query(spark, tiny_data))

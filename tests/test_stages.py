@@ -1,4 +1,4 @@
-"""The three chained streams: restarts, crashes, limits, starting points and resets."""
+"""The three chained streams: restarts, crashes, limits, starting points and resets. All messages are made up."""
 
 from datetime import datetime
 from pathlib import Path

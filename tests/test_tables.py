@@ -116,6 +116,13 @@ def test_compacted_silver_holds_the_same_readings_in_fewer_files(spark, tiny_dat
     assert all(row["files_before"] >= 8 and row["files_after"] == 1 for row in records(report))
 
 
+def test_a_streams_table_refuses_batch_rows_that_no_reader_would_see(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "bronze"), schemas.BRONZE)
+    table.create()
+    with pytest.raises(ValueError, match="filled by a stream"):
+        table.append(bronze(spark, {}))
+
+
 def test_partitions_and_appends_do_not_mix(spark, numbers):
     with pytest.raises(ValueError, match="no partitions"):
         numbers.replace_partitions(spark.range(1), ["0"])

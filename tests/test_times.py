@@ -1,4 +1,7 @@
-from datetime import date, datetime
+import re
+from contextlib import suppress
+from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ PARSED = {
     "2024-02-29 00:00:00": datetime(2024, 2, 29),
     "1969-12-31 23:59:59.5": datetime(1969, 12, 31, 23, 59, 59, 500000),
 }
+# Damaged times, made up for the tests.
 JUNK = [
     *(None, "", "soon", "now", "epoch", "2025", "2025-03", "12:30", "T12:30:00", "1743620328", "10/03/2025 08:00"),
     *("2025-02-30 08:00:00", "2025-13-01", "2025-03-10 25:00:00", "2025-03-10 08:61:00", "2025-3-1 8:00:00"),
@@ -42,6 +46,24 @@ def test_iso_text_is_parsed_and_junk_is_null(spark):
     assert dict(tuples(parsed)) == PARSED | dict.fromkeys(JUNK)
 
 
+def test_any_one_wrong_character_is_noticed_unless_the_text_is_still_iso(spark):
+    iso = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-](0\d|1[0-7])(:?[0-5]\d)?)?)?")
+
+    def read_by_python(text):
+        with suppress(ValueError):
+            moment = datetime.fromisoformat(text.strip() if iso.fullmatch(text.strip()) else "junk")
+            return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+    expected = {
+        text: read_by_python(text)
+        for usual in ("2025-03-10 08:00:05", "2025-03-10T08:00:05.25Z", "2025-03-10T08:00:05+01:00")
+        for place, stray, lost in product(range(len(usual) + 1), ["", *"1 -+:.TZx"], (0, 1))
+        for text in [usual[:place] + stray + usual[place + lost :]]
+    }
+    texts = frame(spark, "text string", ({"text": text} for text in expected))
+    assert dict(tuples(texts.select("text", times.parse_time(F.col("text")).alias("instant")))) == expected
+
+
 def test_calendar_fields_are_those_of_utc(spark):
     moments = [datetime(2025, 3, 30, 2, 30, 0, 50), datetime(1969, 12, 31, 23, 59, 59, 999999)]
     fields = frame(spark, "t timestamp", ({"t": moment} for moment in moments)).select(
