@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,16 @@ def _literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """Hadoop's status of each path below ``folder`` that matches a glob pattern, sorted by path."""
+    system, location = _locate(spark, f"{_literal(folder)}/{pattern}")
+    return system.globStatus(location) or ()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
-    system, location = _locate(spark, f"{_literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    paths = (status.getPath().toString() for status in _matches(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
@@ -76,17 +82,17 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
         stream.close()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def finished_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
     """The sorted names of the folders in ``parent`` that :meth:`NewFolder.write` has filled completely."""
-    return [path.partition("/")[0] for path in find(spark, parent, f"*/{_SUCCESS}")]
+    return [path.partition("/")[0] for path in find(spark, parent, f"{pattern}/{_SUCCESS}")]
 
 
 class NewFolder:
-    """A folder with a fresh name that sorts after its finished siblings, for one write by this process."""
+    """A folder with a fresh name that sorts after its siblings, for one write by this process."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        siblings = finished_folders(spark, parent)
-        number = int(siblings[-1].partition("_")[0]) + 1 if siblings else 1
+        siblings = _matches(spark, parent, "[0-9]*_*")
+        number = int(siblings[-1].getPath().getName().partition("_")[0]) + 1 if siblings else 1
         self._spark = spark
         self.name = f"{number:010d}_{uuid.uuid4().hex[:12]}_{label}"
         self.path = f"{parent}/{self.name}"

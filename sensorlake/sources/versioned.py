@@ -26,7 +26,6 @@ class Version(NamedTuple):
     """One finished write. ``load`` names the input behind it, if the writer gave one."""
 
     folder: str
-    number: int
     replaces_all: bool
     load: str
 
@@ -46,21 +45,21 @@ class VersionedTable:
         self._written: list[files.NewFolder] = []
         self._unused_since: dict[str, float] = {}
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
+    def versions(self, pattern: str = "*") -> list[Version]:
+        """The finished writes whose folder matches a glob pattern, oldest first."""
         found = []
-        for folder in files.finished_folders(self.spark, self.path):
-            number, _, kind, load = folder.split("_", 3)
-            found.append(Version(folder, int(number), kind == _FULL, load))
+        for folder in files.finished_folders(self.spark, self.path, pattern):
+            *_, kind, load = folder.split("_", 3)
+            found.append(Version(folder, kind == _FULL, load))
         return found
 
     def has_load(self, load: str) -> bool:
-        """Whether the named load has been written."""
-        return any(version.load == load for version in self.versions())
+        """Whether the named load has been written. The folders of other loads are not opened, however many they are."""
+        return any(version.load == load for version in self.versions(f"*_{load}"))
 
-    def read(self, partitions: Iterable[str] | None = None, as_of: int | None = None) -> DataFrame:
-        """A snapshot of the newest version or of an earlier one, optionally of some partitions only."""
-        folders = self._folders_in_use(as_of)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A snapshot of the newest version, optionally of some partitions only."""
+        folders = self._folders_in_use()
         if partitions is not None:
             wanted = {f"{_PART}={value}" for value in partitions}
             folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
@@ -122,13 +121,12 @@ class VersionedTable:
                 self._written.remove(folder)
                 del self._unused_since[folder.name]
 
-    def _folders_in_use(self, as_of: int | None = None) -> list[str]:
+    def _folders_in_use(self) -> list[str]:
         live: set[str] = set()
         for version in self.versions():
-            if as_of is None or version.number <= as_of:
-                if version.replaces_all:
-                    live.clear()
-                live.add(version.folder)
+            if version.replaces_all:
+                live.clear()
+            live.add(version.folder)
         if self._part is None:
             return sorted(live)
         parts = (path.split("/") for path in files.find(self.spark, self.path, f"*/{_PART}=*"))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from sensorlake.sources.files import NewFolder
 
@@ -33,3 +34,12 @@ def crash_while_writing(path_part: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up power cut"):
         patch.setattr(NewFolder, "write", write_and_die)
         yield
+
+
+def lose_all_executors(spark: SparkSession) -> None:
+    """Discard what lost executors take along: all shuffle output and all cached rows."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

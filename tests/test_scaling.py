@@ -7,6 +7,8 @@ import pytest
 from sensorlake import cluster
 from sensorlake.cluster import BROADCAST_ROWS, lookup_side, session_settings
 from sensorlake.plans import dashboard, devices, feeds, layers, places, trends
+from tests.compare import assert_same_rows, tuples
+from tests.crashes import lose_all_executors
 
 
 @pytest.fixture
@@ -70,6 +72,15 @@ def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, plan_of):
     assert "Broadcast" in small and "Broadcast" not in large
 
 
+@pytest.mark.parametrize("query", [devices.correct_clocks, devices.zone_visits, places.hotspot_regions])
+def test_a_result_is_recomputed_alike_after_all_executors_are_lost(spark, tiny_data, as_if_huge, query):
+    result = query(spark, tiny_data)
+    before = tuples(result)
+    lose_all_executors(spark)
+    assert before
+    assert_same_rows(result, before)
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark, tmp_path, monkeypatch):
     cluster.shared_folder(spark)
     monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default: str(tmp_path))

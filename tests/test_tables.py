@@ -38,6 +38,12 @@ def test_readers_see_the_old_rows_until_a_replacement_is_complete(spark, numbers
     assert_same_rows(snapshot, [(0,)])
 
 
+def test_the_newest_of_many_versions_wins(spark, numbers):
+    for count in range(12):
+        numbers.replace(spark.range(count, count + 1, numPartitions=1))
+    assert_same_rows(numbers.read(), [(11,)])
+
+
 def test_a_named_load_is_appended_once(spark, numbers):
     for load in ("monday", "tuesday", "monday"):
         numbers.append(spark.range(1), load)
