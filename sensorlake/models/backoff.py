@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.cluster import lookup_side, materialize
+from sensorlake.cluster import fits_broadcast, lookup_side, materialize
 
 
 @dataclass(frozen=True)
@@ -32,13 +32,15 @@ class BackoffMeans:
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction for each row; null if there were no training rows."""
-        group_count = self.totals.count()
+        # No level is longer than the finest. If that one is too long to broadcast, each is counted on its own.
+        finest = self.totals.count()
+        at_most = finest if fits_broadcast(rows.sparkSession, finest) else None
         prediction = self.totals.agg(F.try_divide(F.sum("target_sum"), F.sum("row_count"))).scalar()
         joined = rows
         for depth, keys in enumerate(self.levels):
             sums, counts = f"_sum_{depth}", f"_count_{depth}"
             level = self.totals.groupBy(*keys).agg(F.sum("target_sum").alias(sums), F.sum("row_count").alias(counts))
-            joined = joined.join(lookup_side(level, at_most=group_count), list(keys), "left")
+            joined = joined.join(lookup_side(level, at_most), list(keys), "left")
             padded_sum = F.zeroifnull(sums) + self.prior_weight * prediction
             prediction = padded_sum / (F.zeroifnull(counts) + self.prior_weight)
         return joined.select(*rows.columns, prediction.alias(name))

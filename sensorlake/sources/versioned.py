@@ -106,7 +106,9 @@ class VersionedTable:
         with cached(combine(changes)) as reduced:
             touched = [row[0] for row in reduced.select(self._part).distinct().collect()]
             if touched:
-                self.replace_partitions(combine(reduced.unionByName(self.read(touched))), touched, load)
+                stored = self.read(touched)
+                merged = combine(reduced.unionByName(stored)) if stored.inputFiles() else reduced
+                self.replace_partitions(merged, touched, load)
 
     def expire(self, unused_seconds: float) -> None:
         """Delete versions that this object wrote and that new snapshots have not used for some time.

@@ -6,7 +6,7 @@ import pytest
 
 from sensorlake import cluster
 from sensorlake.cluster import BROADCAST_ROWS, lookup_side, session_settings
-from sensorlake.plans import dashboard, devices, feeds, layers, places, trends
+from sensorlake.plans import dashboard, devices, feeds, layers, learned, places, trends
 from tests.compare import assert_same_rows, tuples
 from tests.crashes import lose_all_executors
 
@@ -72,6 +72,13 @@ def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, plan_of):
     assert "Broadcast" in small and "Broadcast" not in large
 
 
+def test_only_the_long_levels_of_a_large_model_cost_a_shuffle(spark, tiny_data, plan_of):
+    hours_by_zone = 24 * 2 * 4
+    with session_settings(spark, {BROADCAST_ROWS: hours_by_zone, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(learned.predict_high_impact(spark, tiny_data))
+    assert (count_of("BroadcastHashJoin", plan), count_of("SortMergeJoin", plan)) == (2, 2)
+
+
 @pytest.mark.parametrize("query", [devices.correct_clocks, devices.zone_visits, places.hotspot_regions])
 def test_a_result_is_recomputed_alike_after_all_executors_are_lost(spark, tiny_data, as_if_huge, query):
     result = query(spark, tiny_data)
