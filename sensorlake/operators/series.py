@@ -4,6 +4,16 @@
 third of a table. A :class:`Series` cuts such keys into slices of similar size and runs its windows per slice. A
 second step, in which only a few rows per slice meet, repairs what the cuts disturbed. Results are exact wherever the
 cuts fall, and without a hot key the plan is one plain window.
+
+To list the readings at which a battery level rises::
+
+    sensors = Series.of(readings, keys=["sensor_id"], order=["event_time", "seq"])
+    rises = sensors.with_neighbours(
+        readings,
+        reach=1,
+        columns=lambda window: {"level_before": F.lag("battery").over(window)},
+        keep=F.col("battery") > F.col("level_before"),
+    )
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import json
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,13 +17,18 @@ from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.copies import drop_copies
 from sensorlake.streaming.runner import Run, append_to
 
-PROGRESS = (
+_PROGRESS = (
     "batch_id bigint, input_rows bigint, backlog_rows bigint, watermark timestamp, state_rows bigint, "
     "late_rows_dropped bigint"
 )
 _INPUT = "input"
 
 
+def progress_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of a :class:`ProgressLog`."""
+    return VersionedTable(spark, path, _PROGRESS)
+
+
 def start_watched_deduplication(
     fleet_readings: DataFrame, table: Table, run: Run, delay: timedelta = 10 * MINUTE, early: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
@@ -38,7 +43,7 @@ def start_watched_deduplication(
 
 
 class ProgressLog:
-    """Keeps one row per micro-batch of a query in a table with the schema :data:`PROGRESS`."""
+    """Keeps one row per micro-batch of a query in a :func:`progress_table`."""
 
     def __init__(self, table: VersionedTable):
         self._table = table
@@ -46,6 +51,15 @@ class ProgressLog:
         self._last_batch = -1 if last_batch is None else last_batch
         self._rows_read = rows_read or 0
 
+    def follow(self, query: StreamingQuery, every_seconds: int = 10) -> None:
+        """Record a query until it ends. If it fails or the wait is interrupted, stop it and record how far it got."""
+        try:
+            while not query.awaitTermination(every_seconds):
+                self.record(query)
+        finally:
+            query.stop()
+            self.record(query)
+
     def record(self, query: StreamingQuery, rows_sent: int | None = None) -> None:
         """Add the micro-batches that are new. Spark remembers the last hundred, so call it at least that often.
 
@@ -72,7 +86,7 @@ class ProgressLog:
                 }
             )
         if entries:
-            self._table.append(self._table.spark.createDataFrame(pa.Table.from_pylist(entries), PROGRESS))
+            self._table.append(self._table.spark.createDataFrame(pa.Table.from_pylist(entries), _PROGRESS))
 
 
 def offsets_behind(progress: dict) -> int | None:

@@ -4,12 +4,15 @@ import pytest
 
 from sensorlake import schemas
 from sensorlake.cli import main
-from sensorlake.jobs.layers import dated_silver_table
+from sensorlake.jobs.device_feed import DeviceFeed
+from sensorlake.jobs.layers import DatedGold, dated_silver_table
+from sensorlake.plans.feeds import DEVICE_MESSAGES_TO_GOLD_SQL
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.alerts import outages_table
+from sensorlake.streaming.monitor import progress_table
 from sensorlake.streaming.upserts import uploads_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import at, fleet, frame, message, messages, payload, sent
 
 
@@ -65,8 +68,9 @@ def test_messages_are_routed_and_readings_watched(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "domains/general/table")).count() == 4
 
     fleet(spark, sent(0), sent(301)).write.parquet(str(tmp_path / "readings"))
-    run("watch outages --readings ~/readings --output ~/outages --once")
+    run("watch outages --readings ~/readings --output ~/outages --progress --once")
     assert_same_rows(outages_table(spark, str(tmp_path / "outages/table")).read(), [("a", at(0), at(301))])
+    assert progress_table(spark, str(tmp_path / "outages/progress")).read().count() == 1
 
 
 def test_other_topics_are_joined_merged_and_compared_with_gold(spark, tmp_path, run):
@@ -84,14 +88,26 @@ def test_other_topics_are_joined_merged_and_compared_with_gold(spark, tmp_path,
     assert_same_rows(spark.read.parquet(str(tmp_path / "alerts/table")).select("co2_ppm", "reason"), [(5000.0, "co2")])
 
 
-def test_a_ready_made_query_is_shown(run, tiny_data):
-    assert "total_records" in run(f"query gold_kpis --data {tiny_data}")
+def test_loads_and_the_device_feed_reach_gold_tables_of_their_own(spark, tmp_path, run, tiny_data):
+    for load in ("monday", "monday", "tuesday"):
+        run(f"merge-gold {load} --log ~/log --output ~/dated")
+    assert_same_rows(DatedGold(spark, str(tmp_path / "dated")).read().select("record_count", "load_count"), [(4, 2)])
+    run(f"device-feed --messages {tiny_data}/device_messages.parquet --output ~/devices")
+    assert_matches_sql(DeviceFeed(spark, str(tmp_path / "devices")).gold.read(), tiny_data, DEVICE_MESSAGES_TO_GOLD_SQL)
+
+
+def test_a_ready_made_query_is_shown_with_the_given_choices(run, tiny_data):
+    shown = run(f"query records_by_zone --data {tiny_data} --set zones=industrial,unknown")
+    assert "industrial" in shown and "unknown" in shown and "residential" not in shown
+    assert "residential" not in run(f"query silver_in_gold_zones --data {tiny_data} --set gold_date=1999-01-01")
 
 
 @pytest.mark.parametrize(
     "line",
     [
         "enrich --once",
+        "query gold_kpis --data ~ --set zones=park",
+        "query map_sample --data ~ --set size=many",
         "enrich --root ~/lake --rules ~/none.json",
         "ingest --log ~/log --bronze ~/bronze --once",
         "alert --log ~/log --gold ~/misspelt --output ~/alerts --once",

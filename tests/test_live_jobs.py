@@ -162,7 +162,7 @@ def test_a_late_partner_is_still_joined_and_old_messages_are_forgotten(spark, tm
 
 def test_the_monitor_counts_input_backlog_and_late_rows(spark, tmp_path, feed):
     table = Table(spark, feed.output, schemas.FLEET_READINGS)
-    progress = VersionedTable(spark, str(tmp_path / "progress"), monitor.PROGRESS)
+    progress = monitor.progress_table(spark, str(tmp_path / "progress"))
     for readings in ([sent(1000), sent(10**7, 1000)], [sent(399, 1001), sent(401, 1001)]):
         query = feed.deliver(monitor.start_watched_deduplication, table, *readings)
         monitor.ProgressLog(progress).record(query, rows_sent=4)
