@@ -91,7 +91,7 @@ class TokenizerFile:
 
     def encoder(self, spark: SparkSession) -> PerWorker[Encoder]:
         """The library's encoder for use in tasks. It adds no special tokens, and neither truncates nor pads."""
-        return PerWorker(spark, _json_encoder if self.library == "tokenizers" else _model_encoder, self.content)
+        return PerWorker(spark, json_encoder if self.library == "tokenizers" else model_encoder, self.content)
 
 
 class PerWorker(Generic[T]):
@@ -162,7 +162,8 @@ def by_words(encode_words: Encoder) -> Encoder:
     def encode(texts: pa.StringArray) -> pa.BinaryArray:
         words = split_words(texts)
         stems = pc.ascii_rtrim(words.distinct, _CLOSING_MARKS)
-        plain = pc.utf8_is_alpha(stems)
+        # Beyond Latin-1, some letters normalise to end in an accent, which the tokenizer joins to the closing marks.
+        plain = pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(pc.utf8_slice_codeunits(stems, -1), "\xff"))
         offsets, data = buffers_of(pc.if_else(plain, pc.ascii_lower(words.distinct), words.distinct))
         cuts = np.repeat(offsets, 2)[:-1]
         cuts[1::2] += pc.binary_length(pc.if_else(plain, stems, words.distinct)).to_numpy()
@@ -172,7 +173,8 @@ def by_words(encode_words: Encoder) -> Encoder:
     return encode
 
 
-def _json_encoder(content: bytes) -> Encoder:
+def json_encoder(content: bytes) -> Encoder:
+    """The encoder for a file of the tokenizers library."""
     tokenizer = load_json_tokenizer(content)
 
     def encode_each(strings: list[str]) -> Iterable[bytes]:
@@ -186,6 +188,7 @@ def _json_encoder(content: bytes) -> Encoder:
     return lambda texts: pa.array(encode_each(to_list(texts)), pa.binary())
 
 
-def _model_encoder(content: bytes) -> Encoder:
+def model_encoder(content: bytes) -> Encoder:
+    """The encoder for a sentencepiece model."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda texts: pa.array([pack_ids(processor.encode(text)) for text in to_list(texts)], pa.binary())

@@ -146,7 +146,7 @@ def encode_words(merges: Merges, words: list[str]) -> list[list[int]]:
     return [encodings[word] for word in marked]
 
 
-class _Codec:
+class Codec:
     """One worker's encoder and decoder. The tokenizers library only normalises words and splits them."""
 
     def __init__(self, content: bytes):
@@ -178,6 +178,7 @@ class _Codec:
         return [pack_ids(ids[piece]) for piece in pieces]
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The known tokens of each list, with spaces between."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         texts = self._texts.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._texts))))
         offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
@@ -199,7 +200,7 @@ class TrieBpe:
         spec = json.loads(tokenizer.content) if tokenizer.library == "tokenizers" else None
         if not (spec and works_word_by_word(spec) and spec["model"].get("end_of_word_suffix") and not spec["decoder"]):
             raise ValueError("only byte-level BPE that folds case, marks word ends and has no decoder is supported")
-        self._codec = PerWorker(spark, _Codec, tokenizer.content)
+        self._codec = PerWorker(spark, Codec, tokenizer.content)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of each whole ``text``. Null and empty texts have none.
