@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import CHUNK_BYTES, document_chunks, join_runs, spans, to_list
+from sensorlake.llm.arrays import CHUNK_BYTES, document_chunks, spans
 from sensorlake.llm.frames import ids_and_texts
 from sensorlake.llm.tokenizing import (
     ID_TYPE,
@@ -36,6 +36,8 @@ from sensorlake.llm.tokenizing import (
 # A word's last character is a symbol of its own. It is written as the character this many code points higher.
 _WORD_END_SHIFT = 0x10000
 _MAX_REMEMBERED_PAIRS = 1 << 18
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded string"
 
 
 class Merges:
@@ -154,28 +156,25 @@ class Codec:
         self._normalize = tokenizer.normalizer.normalize_str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merges = Merges(spec["model"]["vocab"], _merge_pairs(spec), spec["model"]["end_of_word_suffix"])
-        # Split words hold no spaces, so a leading one tells special tokens from them.
-        self._special = {f" {added['content']}": [added["id"]] for added in spec["added_tokens"]}
-        longest_first = sorted((re.escape(text[1:]) for text in self._special), key=len, reverse=True)
+        self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
+        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._split_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._texts = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)), pa.string())
-        self._encode_pieces = Memo(self._walk_trie)
         self.encode = by_words(Memo(self._encode_words))
 
-    def _pieces(self, word: str) -> list[str]:
-        pieces = []
+    def _pieces(self, word: str) -> Iterator[str | int]:
+        """The parts of a word that merges stay within, and the ids of any special tokens between them."""
         for place, part in enumerate(self._split_special(word)):
-            pieces += [f" {part}"] if place % 2 else [piece for piece, _ in self._pre_tokenize(self._normalize(part))]
-        return pieces
+            if place % 2:
+                yield self._special[part]
+            else:
+                yield from (piece for piece, _ in self._pre_tokenize(self._normalize(part)))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        pieces = pa.array(map(self._pieces, words), pa.list_(pa.string()))
-        return to_list(join_runs(self._encode_pieces(pieces.flatten()), pieces.offsets.to_numpy()))
-
-    def _walk_trie(self, pieces: list[str]) -> list[bytes]:
-        ordinary = [piece for piece in pieces if piece not in self._special]
-        ids = dict(zip(ordinary, encode_words(self._merges, ordinary), strict=True)) | self._special
-        return [pack_ids(ids[piece]) for piece in pieces]
+        split = [list(self._pieces(word)) for word in words]
+        ordinary = [piece for pieces in split for piece in pieces if isinstance(piece, str)]
+        ids = dict(zip(ordinary, encode_words(self._merges, ordinary), strict=True))
+        return [pack_ids([token for piece in pieces for token in ids.get(piece) or [piece]]) for pieces in split]
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The known tokens of each list, with spaces between."""
@@ -193,7 +192,7 @@ def _merge_pairs(spec: dict) -> list[list[str]]:
 class TrieBpe:
     """Encoding and decoding for a byte-level vocabulary with word ends, with the tokenizers library's results.
 
-    Neither shuffles. Both give one row per input row, also for null and repeated ids, and ignore other columns.
+    No method shuffles. All give one row per input row, also for null and repeated ids, and ignore other columns.
     """
 
     def __init__(self, spark: SparkSession, tokenizer: TokenizerFile):
@@ -207,27 +206,26 @@ class TrieBpe:
 
         No special token is added, but one that is spelled out in a text gets its id.
         """
-        codec = self._codec
-
-        def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in document_chunks(batches):
-                ids, offsets = flat_ids(codec.get().encode(texts))
-                yield rows.append_column("ids", pa.ListArray.from_arrays(offsets, ids.view(np.int32)))
-
-        return ids_and_texts(docs).mapInArrow(encode_texts, "doc_id long, ids array<int>")
+        return ids_and_texts(docs).mapInArrow(self._encode_batches, _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """``doc_id``, ``ids`` and their ``decoded`` text: the tokens as the vocabulary spells them, with spaces between.
+        """``doc_id``, ``ids`` and their ``decoded`` text: the tokens as the vocabulary spells them, between spaces.
 
         Null and unknown ids are skipped, and a null list counts as empty.
         """
-        codec = self._codec
+        ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+        return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(self._decode_batches, _DECODED)
 
-        def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for span in spans(batch["ids"].value_lengths().to_numpy(), CHUNK_BYTES // ID_TYPE.itemsize):
-                    yield batch[span].append_column("decoded", codec.get().decode(batch["ids"][span]))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(docs))``, with one Python worker per task instead of two."""
+        return ids_and_texts(docs).mapInArrow(lambda rows: self._decode_batches(self._encode_batches(rows)), _DECODED)
 
-        ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-        rows = encoded.select(F.col("doc_id").cast("long"), ids)
-        return rows.mapInArrow(decode_ids, "doc_id long, ids array<int>, decoded string")
+    def _encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in document_chunks(batches):
+            ids, offsets = flat_ids(self._codec.get().encode(texts))
+            yield rows.append_column("ids", pa.ListArray.from_arrays(offsets, ids.view(np.int32)))
+
+    def _decode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in spans(batch["ids"].value_lengths().to_numpy(), CHUNK_BYTES // ID_TYPE.itemsize):
+                yield batch[span].append_column("decoded", self._codec.get().decode(batch["ids"][span]))
