@@ -79,7 +79,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by the trie walk and decode it again, and return digests of both results."""
     codec = TrieBpe(spark, tokenizer(WORD_TOKENIZER, tokenizer_dir))
-    return codec.decode(codec.encode(table(spark, data_dir, "documents"))).select(
+    return codec.round_trip(table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
