@@ -7,12 +7,25 @@ only if the reader gets as far as that marker. ``NaN`` and ``Infinity`` are numb
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorlake.functions.labels import any_of
+
+# The words that Spark's reader takes for numbers, bare or in quotes.
+NON_FINITE_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity")
+SHORT_INFINITIES = ("+INF", "-INF")
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "'"
+_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_BARE_SHORT_INFINITY = r'(?s)\A(?:[^"I]++|I(?!NF)|"(?:[^"\\]++|\\.)*+")*+INF'
+# An object or array whose first closing bracket ends the text, so that nothing can stand behind it.
+_CLOSES_AT_ITS_END = r"\A(?:\{[^}]*+\}|\[[^\]]*+\])\s*+\z"
 # A quote after a letter can only close a string, so with a colon behind it, it marks the end of a key.
 _PLAIN_MEMBER_VALUE = r'":(?<=\w":) ?(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|(?<quote>")[\w :.+-]*+")(?=[,}])'
 
@@ -22,6 +35,32 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def without_short_infinities(text: Column) -> Column:
+    """Null for a text with a bare ``+INF`` or ``-INF``, which is JSON only to Spark's reader."""
+    return F.when(~(text.contains("INF") & text.rlike(_BARE_SHORT_INFINITY)), text)
+
+
+def as_sent(text: Column, text_keys: Sequence[str], number_keys: Sequence[str], no_numbers: Sequence[str]) -> Column:
+    """Rewrite the values that Spark's reader would not take as they were sent. Types and damage elsewhere stay.
+
+    A number under one of ``text_keys`` is put in quotes, or ``1.10`` would be read as ``1.1``. A string of
+    ``no_numbers`` under one of ``number_keys`` is emptied, or it would be read as a number. Quick searches spare
+    nearly all payloads the rewriting.
+    """
+    number = rf'({_any_spelling(text_keys)}"\s*+:\s*+)({_NUMBER_TOKEN})(?=\s*+[,}}])'
+    word = rf'({_any_spelling(number_keys)}"\s*+:\s*+)"{_any_spelling(no_numbers)}"'
+    hints = [r"\\u00", *(rf'"{key}"\s*+:\s*+[-\d]' for key in text_keys)]
+    hints += sorted({f'{spelling.lstrip("+-")}"' for spelling in no_numbers})
+    rewritten = F.regexp_replace(text, f'"(?:{number}|{word})', '"$1$3"$2"')
+    return F.when(any_of(map(text.rlike, hints)), rewritten).otherwise(text)
+
+
+def _any_spelling(words: Sequence[str]) -> str:
+    """A pattern for any of these ASCII words inside a JSON string, where each character may be escaped."""
+    spellings = ("".join(rf"(?:{re.escape(char)}|\\u00(?i:{ord(char):02x}))" for char in word) for word in words)
+    return f"(?:{'|'.join(spellings) or '(?!)'})"
+
+
 def _in_envelope(text: Column, members: str) -> Column:
     return F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"end_of_payload":true}')), members, _STRICT)
 
@@ -35,15 +74,21 @@ def json_body(read: Column, text: Column) -> Column:
     """The value that :func:`read_json` found in ``text``: null for broken JSON or a root of another type.
 
     A member of the wrong type makes only that member null. The reader gets past some syntax errors in the same way,
-    so the few payloads that gave it any trouble have their syntax checked separately.
+    and a text can pass for several members of the envelope. So unless a payload plainly did neither, its syntax is
+    checked separately.
     """
-    is_whole = F.when(read["trouble"].isNull(), read["end_of_payload"]).otherwise(is_json(text))
-    return F.when(is_whole, read["body"])
+    is_plain = read["trouble"].isNull() & text.rlike(_CLOSES_AT_ITS_END)
+    return F.when(F.when(is_plain, read["end_of_payload"]).otherwise(is_json(text)), read["body"])
 
 
 def is_json(text: Column) -> Column:
-    """True if the text is exactly one well-formed JSON value."""
-    return _in_envelope(text, "end_of_payload boolean")["end_of_payload"].isNotNull()
+    """True if the text is exactly one well-formed JSON value.
+
+    It must be the only thing before a marker in an array. The marker is the text's own digest, which it cannot hold.
+    """
+    marker = F.sha2(text, 256)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>", _STRICT)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(marker))
 
 
 def blank_values(text: Column) -> Column:

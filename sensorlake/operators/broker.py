@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions.payloads import blank_values, is_json, json_type, tag_strings, untagged, utf8_text
+from sensorlake.functions.payloads import (
+    blank_values,
+    is_json,
+    json_type,
+    tag_strings,
+    untagged,
+    utf8_text,
+    without_short_infinities,
+)
 from sensorlake.functions.times import HOUR, micros, micros_between, period_number, seconds_between, utc_date
 from sensorlake.operators.decode import decode_flat, with_event_time
 from sensorlake.operators.frames import computed_once
@@ -80,7 +88,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         F.max("broker_time").alias("last_seen"),
     )
     layout, field, kind = F.col("layout"), F.col("field"), F.col("json_type")
-    members = F.from_json(F.when(is_json(layout), tag_strings(layout)), "map<string, string>")
+    well_formed = is_json(without_short_infinities(layout))
+    members = F.from_json(F.when(well_formed, tag_strings(layout)), "map<string, string>")
     expected_kind = F.when(field == "timestamp", "string").when(field.isin(*schemas.MEASURED_COLUMNS), "number")
     return (
         computed_once(layouts, members=members)

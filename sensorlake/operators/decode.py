@@ -8,7 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions.payloads import is_json, json_body, json_type, read_json, tag_strings, utf8_text
+from sensorlake.functions.payloads import (
+    NON_FINITE_WORDS,
+    SHORT_INFINITIES,
+    as_sent,
+    is_json,
+    json_body,
+    json_type,
+    read_json,
+    tag_strings,
+    utf8_text,
+    without_short_infinities,
+)
 from sensorlake.functions.times import parse_time
 from sensorlake.operators.frames import computed_once, union_all
 
@@ -28,19 +39,37 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     return computed_once(read, **{name: json_body(F.col(name), text)})
 
 
-def decode_flat(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def with_exact_text(
+    rows: DataFrame,
+    payload: str,
+    text_keys: Sequence[str],
+    number_keys: Sequence[str],
+    no_numbers: Sequence[str] = (*NON_FINITE_WORDS, *SHORT_INFINITIES),
+) -> DataFrame:
+    """Add ``exact_text``: a payload prepared by :func:`as_sent`, or null if it cannot be JSON."""
+    checked = computed_once(rows, exact_text=without_short_infinities(utf8_text(F.col(payload))))
+    return computed_once(checked, exact_text=as_sent(F.col("exact_text"), text_keys, number_keys, no_numbers))
+
+
+def decode_flat(messages: DataFrame, keep: Sequence[str] = (), fields: str = schemas.FLAT_PAYLOAD) -> DataFrame:
     """One Bronze row per message, after the message columns named in ``keep``.
 
-    A missing or wrongly typed field is null, and a ``value`` that is no JSON object gives six nulls.
+    A missing or wrongly typed field is null, and a ``value`` that is no JSON object gives only nulls. This feed is
+    read generously: every word for a number that is not finite counts, even in quotes, and a fraction under a text
+    field may come back in another spelling of the same number.
     """
-    parsed = with_json(messages, "reading", utf8_text(F.col("value")), f"struct<{schemas.FLAT_PAYLOAD}>")
+    parsed = with_json(messages, "reading", utf8_text(F.col("value")), f"struct<{fields}>")
     return parsed.select(*keep, "reading.*")
 
 
 def decode_batch(messages: DataFrame, keep: Sequence[str] = schemas.MESSAGE_KEY) -> DataFrame:
-    """One row per object in a message's JSON array, with its ``position`` among all elements."""
-    text = utf8_text(F.col("value"))
-    parsed = with_json(messages, "elements", text, f"array<struct<{schemas.BATCH_ELEMENT}>>")
+    """One row per object in a message's JSON array, with its ``position`` among all elements.
+
+    A number under a text field keeps its spelling, and no string counts as a number.
+    """
+    prepared = with_exact_text(messages, "value", ("sensor_id", "timestamp"), ("temperature", "humidity"))
+    text = F.col("exact_text")
+    parsed = with_json(prepared, "elements", text, f"array<struct<{schemas.BATCH_ELEMENT}>>")
     elements = F.coalesce("elements", _objects_of_mixed_array(text))
     return (
         parsed.select(*keep, F.posexplode(elements).alias("position", "element"))
@@ -66,12 +95,17 @@ def _objects_of_mixed_array(text: Column) -> Column:
     return F.when(is_json(text), F.zip_with(plain, tagged, read_object))
 
 
-def decode_nested(device_messages: DataFrame) -> DataFrame:
-    """One row per device message, under Bronze's column names. A missing sensor id is the topic's last segment."""
-    parsed = with_json(device_messages, "sent", utf8_text(F.col("payload")), f"struct<{schemas.NESTED_PAYLOAD}>")
-    return parsed.select(
-        "message_id",
-        "received_at",
+def decode_nested(device_messages: DataFrame, keep: Sequence[str] = ("message_id", "received_at")) -> DataFrame:
+    """One row per device message, under Bronze's column names. A missing sensor id is the topic's last segment.
+
+    A number under a text field keeps its spelling, and no string counts as a number. Beside message columns, ``keep``
+    may name ``is_object``, which tells whether the payload was a JSON object.
+    """
+    numbers = ("temperature", "humidity", "co2_ppm", "noise_dba", "lat", "lon")
+    prepared = with_exact_text(device_messages, "payload", ("sensor_id", "timestamp", "fw"), numbers)
+    parsed = with_json(prepared, "sent", F.col("exact_text"), f"struct<{schemas.NESTED_PAYLOAD}>")
+    return parsed.withColumn("is_object", F.isnotnull("sent")).select(
+        *keep,
         F.coalesce("sent.sensor_id", F.substring_index("topic", "/", -1)).alias("sensor_id"),
         "sent.timestamp",
         "sent.co2_ppm",
@@ -90,6 +124,24 @@ def with_event_time(decoded: DataFrame) -> DataFrame:
     return computed_once(decoded, event_time=parse_time(F.col("timestamp")))
 
 
+def to_fleet_readings(device_messages: DataFrame) -> DataFrame:
+    """One unvalidated fleet reading per device message. CO2 is null unless it is a whole number that fits an int."""
+    co2 = F.col("co2_ppm").try_cast("int")
+    return with_event_time(decode_nested(device_messages)).select(
+        F.col("message_id").alias("seq"),
+        "sensor_id",
+        "event_time",
+        F.col("received_at").alias("arrival_time"),
+        F.col("temperature_c").alias("temperature"),
+        "humidity",
+        F.when(co2 == F.col("co2_ppm"), co2).alias("co2_ppm"),
+        F.col("noise_db").alias("noise_dba"),
+        F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("location"),
+        "battery",
+        "fw",
+    )
+
+
 def unify(flat: DataFrame, batches: DataFrame, device_messages: DataFrame) -> DataFrame:
     """The readings of all three feeds in one schema. What a format does not carry is null."""
     readings = union_all(

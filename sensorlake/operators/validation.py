@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.labels import all_of, any_of, first_match
-from sensorlake.functions.payloads import is_json, json_type, tag_strings, tagged, utf8_text
-from sensorlake.operators.decode import decode_flat, with_event_time, with_json
+from sensorlake.functions.payloads import SHORT_INFINITIES, is_json, json_type, tag_strings, tagged
+from sensorlake.operators.decode import with_event_time, with_exact_text, with_json
 from sensorlake.operators.frames import computed_once
 from sensorlake.operators.silver import cleaning_checks
 from sensorlake.rules import DEFAULT_RULES, Rules
@@ -29,14 +29,22 @@ def _is_valid(rules: Rules) -> Column:
     return F.isnotnull("event_time") & all_of(cleaning_checks(rules).values())
 
 
+def _with_exact_text(messages: DataFrame) -> DataFrame:
+    """Unlike ingest, validation takes only ``NaN`` and ``Infinity`` for numbers, and not ``+INF`` or ``-INF``."""
+    numbers = (*schemas.MEASURED_COLUMNS, *(path.rpartition(".")[2] for path in _NESTED_NAMES.values()))
+    return with_exact_text(messages, "value", (), numbers, SHORT_INFINITIES)
+
+
 def classify(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the six decoded columns and a ``status``: the first reason to reject the message, or ``valid``.
 
     A valid message is parsed once. Only the others are read a second time, as text, to find out what is wrong.
     """
-    text = utf8_text(F.col("value"))
+    text = F.col("exact_text")
     as_text = ", ".join(f"`{tagged(name)}` string" for name in schemas.BRONZE_COLUMNS)
-    decoded = with_event_time(decode_flat(messages, messages.columns)).withColumn("is_valid", _is_valid(rules))
+    parsed = with_json(_with_exact_text(messages), "reading", text, f"struct<{schemas.FLAT_PAYLOAD}>")
+    decoded = with_event_time(parsed.select(*messages.columns, text, "reading.*"))
+    decoded = decoded.withColumn("is_valid", _is_valid(rules))
     examined = with_json(decoded, "sent", F.when(~F.col("is_valid"), tag_strings(text)), f"struct<{as_text}>")
 
     sent = {name: F.col("sent")[tagged(name)] for name in schemas.BRONZE_COLUMNS}
@@ -74,8 +82,9 @@ def repair(rejected: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             return number(name)
         return F.when(F.isnull(f"texts.{name}"), number(_NESTED_NAMES[name])).otherwise(number(name))
 
-    text = utf8_text(F.col("value"))
-    read = with_json(with_json(rejected, "numbers", text, fields("double")), "texts", text, fields("string"))
+    text = F.col("exact_text")
+    read = with_json(_with_exact_text(rejected), "numbers", text, fields("double"))
+    read = with_json(read, "texts", text, fields("string"))
     values = {name: mended(name) for name in schemas.MEASURED_COLUMNS}
     repaired = with_event_time(computed_once(read, timestamp=F.col("texts.timestamp"), **values))
     return repaired.select(*rejected.columns, *schemas.BRONZE_COLUMNS, _is_valid(rules).alias("recovered"))

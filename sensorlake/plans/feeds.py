@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.cluster import materialize, scratch_folder
+from sensorlake.functions.payloads import NON_FINITE_WORDS
 from sensorlake.jobs.device_feed import DeviceFeed
 from sensorlake.jobs.quarantine import Quarantine
 from sensorlake.operators import broker, decode, encode
@@ -101,7 +102,8 @@ def _filled_quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
 
 
 _WRONG_TYPE = " OR ".join(
-    f"json_type(doc, '$.{name}') <> 'NULL' AND {name} IS NULL" for name in schemas.MEASURED_COLUMNS
+    f"json_type(doc, '$.{name}') <> 'NULL' AND {sql.json_number('doc', name, NON_FINITE_WORDS)} IS NULL"
+    for name in schemas.MEASURED_COLUMNS
 )
 _JUDGED = f"""{sql.DECODED},
 judged AS (
@@ -136,7 +138,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mended_sql(name: str, fallback: str) -> str:
     def number(path: str) -> str:
         quoted = rf"regexp_extract(doc ->> '$.{path}', '^-?[0-9]+(\.[0-9]+)?$')"
-        return f"coalesce({sql.json_number('doc', path)}, try_cast({quoted} AS DOUBLE))"
+        return f"coalesce({sql.json_number('doc', path, NON_FINITE_WORDS)}, try_cast({quoted} AS DOUBLE))"
 
     return f"CASE WHEN (doc ->> '$.{name}') IS NULL THEN {number(fallback)} ELSE {number(name)} END AS {name}"
 

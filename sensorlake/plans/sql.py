@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from sensorlake.functions.payloads import NON_FINITE_WORDS, SHORT_INFINITIES
 from sensorlake.schemas import MEASURED_COLUMNS
 
 
@@ -29,11 +32,11 @@ def json_document(payload: str) -> str:
     return f"try_cast(try(decode({payload})) AS JSON)"
 
 
-def json_number(document: str, path: str) -> str:
-    """The number at a path, or NULL for anything else."""
+def json_number(document: str, path: str, quoted: Sequence[str] = ()) -> str:
+    """The number at a path, or NULL for anything else. Of all strings, only those in ``quoted`` count as numbers."""
     text = f"json_extract_string({document}, '$.{path}')"
     return f"""CASE WHEN json_type({document}, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-        OR {text} IN ('NaN', 'Infinity', '-Infinity') THEN try_cast({text} AS DOUBLE) END"""
+        OR list_contains({list(quoted)}::VARCHAR[], {text}) THEN try_cast({text} AS DOUBLE) END"""
 
 
 # Parquet statistics omit NaN, and DuckDB skips a comparison that they seem to settle. So NaN is excluded by name.
@@ -66,11 +69,12 @@ gold AS (SELECT zone, hour, {MEASURES} FROM silver GROUP BY ALL)"""
 
 LAYERS = layers_of("bronze_readings")
 
+_ANY_WORD = (*NON_FINITE_WORDS, *SHORT_INFINITIES)
 # Defines ``decoded``, all broker messages with their JSON ``doc`` and Bronze's columns, and ``main_feed``.
 DECODED = f"""
 decoded AS (
     SELECT * REPLACE ({utc("broker_time")} AS broker_time), doc ->> '$.timestamp' AS "timestamp",
-        {", ".join(f"{json_number('doc', name)} AS {name}" for name in MEASURED_COLUMNS)}
+        {", ".join(f"{json_number('doc', name, _ANY_WORD)} AS {name}" for name in MEASURED_COLUMNS)}
     FROM (SELECT *, {json_document("value")} AS doc FROM broker_messages)),
 main_feed AS (SELECT * FROM decoded WHERE topic = 'sensor-data')"""
 

@@ -8,15 +8,20 @@ from sensorlake.operators.broker import field_census, missing_offsets, resends,
 from sensorlake.operators.validation import classify, repair
 from tests.compare import assert_same_rows, records, tuples
 from tests.samples import INF, NAN, READING, at, message, messages, payload
-from tests.test_wire_formats import broken_versions, device_messages
+from tests.test_wire_formats import SEVERAL_VALUES, broken_versions, device_messages
 
 NESTED_NAMES = {"noise_dba": "49", "temperature": 20, "location": {"lat": 51.729, "lon": "5.362"}}
+BARE_SHORT_INFINITY = payload(temperature_c=INF).replace(b"Infinity", b"+INF")
 STATUSES = {
-    "valid": [payload(), payload(extra=[1]), payload(temperature_c=INF), payload(latitude="-Infinity")],
-    "malformed": [None, b"", b"{oops", b"\xff", payload()[:-1], payload() + b"x", b'{"a":1,}', b"{'a':1}", b"1,2"],
+    "valid": [payload(), payload(extra=["+INF"]), payload(temperature_c=INF), payload(latitude="-Infinity")],
+    "malformed": [
+        *(None, b"", b"{oops", b"\xff", payload()[:-1], payload() + b"x", b'{"a":1,}', b"{'a':1}", b"1,2"),
+        *(*SEVERAL_VALUES, BARE_SHORT_INFINITY),
+    ],
     "not_object": [b"null", b"12", b"NaN", b'"ping"', b"[]", b"[" + payload() + b"]"],
     "type_mismatch": [
         *(payload(co2_ppm=value, timestamp="soon") for value in ("high", "412", "", True, [1], {})),
+        *(payload(temperature_c=value) for value in ("+INF", "-INF")),
         *(payload(timestamp=value) for value in (1743620328, False, [], {})),
     ],
     "bad_timestamp": [payload(timestamp="1743620328"), payload(timestamp=""), b'{"timestamp": "soon"}'],
@@ -33,6 +38,8 @@ BEYOND_REPAIR = [
     payload(noise_db="loud", **NESTED_NAMES),
     payload(co2_ppm="399", timestamp="soon"),
     payload(co2_ppm="399")[:-1],
+    payload(co2_ppm="399") + b',"x":1',
+    payload(co2_ppm="399", temperature_c="+INF"),
     None,
 ]
 
@@ -43,7 +50,8 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
 
 
 def test_a_message_that_is_broken_anywhere_is_malformed_and_stays_out_of_repair_and_census(spark):
-    log = messages(spark, *broken_versions({"location": {"lat": 1}} | READING | NESTED_NAMES))
+    broken = broken_versions({"location": {"lat": 1}} | READING | NESTED_NAMES)
+    log = messages(spark, *broken, *SEVERAL_VALUES, BARE_SHORT_INFINITY)
     assert tuples(classify(log).select("status").distinct()) == [("malformed",)]
     assert repair(log).where("recovered").isEmpty() and field_census(log).isEmpty()
 

@@ -18,7 +18,13 @@ from tests.compare import assert_same_rows, records, tuples
 from tests.samples import INF, NAN, READING, at, bronze, fleet, frame, message, messages, payload, sent
 
 NOTHING = (None,) * 6
+# Texts that would be well-formed as members or elements of something larger.
+SEVERAL_VALUES = [
+    *(payload() + b',"x":1', b'1,"body":' + payload(), payload() + b',"end_of_payload":true} junk', b'12,"x":1'),
+    *(payload() + b',"body":' + payload(), payload() + b"," + payload(), payload() + b',"x"] junk'),
+]
 NOT_OBJECTS = [
+    *SEVERAL_VALUES,
     *(None, b"", b" ", b"{reboot", b"null", b"204", b'"ping"', b"true", b"[]", b"[" + payload() + b"]", b"\xff\x81"),
     *(payload()[:-1], payload()[:40], payload() + b" junk", payload() + b"}", payload() * 2, payload()[:-1] + b",}"),
     *(payload().replace(b'"', b"'"), payload(note="?").replace(b"?", b"\xff"), payload(note="?").replace(b"?", b"\n")),
@@ -46,6 +52,35 @@ def test_special_numbers_count_and_other_times_give_their_json_text(spark):
     assert_same_rows(decode_flat(messages(spark, b"\n" + value + b"\r\n")), [("1743620328", NAN, NAN, -INF, INF, 5.0)])
 
 
+def test_the_main_feed_also_takes_short_infinities_and_fractional_times(spark):
+    value = b'{"timestamp": 1743620328.25, "co2_ppm": +INF, "noise_db": "-INF", "latitude": "+Infinity"}'
+    ((time, *numbers),) = tuples(decode_flat(messages(spark, value)))
+    assert (float(time), numbers) == (1743620328.25, [INF, -INF, None, INF, None])
+
+
+def test_device_messages_keep_the_spelling_of_numbers_and_take_no_string_for_one(spark):
+    expected = {
+        b'{"sensor_id": 1e3, "timestamp": 1743620328.25, "fw": 1.10}': ("1e3", "1743620328.25", "1.10", None, None),
+        b'{"sensor_id":7.10,"fw"\n: -0 ,"co2_ppm":NaN}': ("7.10", None, "-0", NAN, None),
+        rb'{"sensor_id": 7.1, "fw": 2.50, "co2_ppm": "NaN"}': ("7.1", None, "2.50", None, None),
+        b'{"sensor_id": "NaN", "co2_ppm": "NaN", "location": {"lat": "Infinity"}}': ("NaN", None, None, None, None),
+        b'{"sensor_id": "+INF", "co2_ppm": "+INF", "location": {"lat": -Infinity}}': ("+INF", None, None, None, -INF),
+        rb'{"sensor_id": "\"fw\": 1.10,", "co2_ppm": 1.10}': ('"fw": 1.10,', None, None, 1.1, None),
+    }
+    broken = [*SEVERAL_VALUES, b'{"fw": "1", "co2_ppm": +INF}', b'{"fw": 01.5}', b'{"fw": 1.2.3}', b'{"fw": 1.}']
+    decoded = decode_nested(device_messages(spark, *expected, *broken))
+    nothing = [("from_topic", None, None, None, None)] * len(broken)
+    assert_same_rows(decoded.select("sensor_id", "timestamp", "fw", "co2_ppm", "latitude"), [*expected.values(), *nothing])
+
+
+def test_uploads_keep_the_spelling_of_numbers_and_take_no_string_for_one(spark):
+    element = b'{"sensor_id": 7.10, "timestamp": 1E3, "temperature": "NaN", "humidity": NaN}'
+    array = b"[" + element + b"]"
+    broken = array + b',"x":1', b'1,"body":' + array, array + b"," + array, b'[{"humidity": -INF}]'
+    decoded = decode_batch(messages(spark, array, b"[5, " + element + b"]", *broken), ["msg_offset"])
+    assert_same_rows(decoded, [(0, 0, "7.10", "1E3", None, NAN), (1, 1, "7.10", "1E3", None, NAN)])
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**12), 10**12) | st.floats() | st.text('ab1 ",:{}[]\\\né🌧', max_size=6),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from(list(READING)), inner, max_size=2),
