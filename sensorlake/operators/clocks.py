@@ -14,8 +14,8 @@ from sensorlake.operators.fleet import ARRIVAL_ORDER, Fleet, has_working_clock
 from sensorlake.operators.series import Series, highest, total
 
 
-def _median_offsets(fleet: Fleet) -> DataFrame:
-    """Per sensor, ``reading_count`` and ``twice_median``, the sum of its two middle clock offsets.
+def middle_offsets(fleet: Fleet) -> DataFrame:
+    """Each sensor's one or two readings with the middle clock offsets, with its ``reading_count``.
 
     Spark's own exact median holds all of a sensor's values in the memory of one task. Ranking them does not.
     """
@@ -23,11 +23,16 @@ def _median_offsets(fleet: Fleet) -> DataFrame:
     ranked = fleet.ordered_by("clock_offset", "seq").with_totals(
         fleet.timed, before={"smaller": one}, overall={"reading_count": one}
     )
-    return (
-        ranked.where(F.abs(2 * F.zeroifnull("smaller") + 1 - F.col("reading_count")) <= 1)
-        .groupBy("sensor_id", "reading_count")
-        .agg((F.min("clock_offset") + F.max("clock_offset")).alias("twice_median"))
-    )
+    return ranked.where(F.abs(2 * F.zeroifnull("smaller") + 1 - F.col("reading_count")) <= 1)
+
+
+def twice_median() -> Column:
+    """The sum of the two middle clock offsets, as an aggregate over a sensor's :func:`middle_offsets`."""
+    return F.min("clock_offset") + F.max("clock_offset")
+
+
+def _median_offsets(fleet: Fleet) -> DataFrame:
+    return middle_offsets(fleet).groupBy("sensor_id", "reading_count").agg(twice_median().alias("twice_median"))
 
 
 def estimate_skew(fleet: Fleet, tolerance: timedelta = 30 * SECOND) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -10,11 +11,18 @@ from pyspark.sql import functions as F
 from sensorlake.functions.grid import metres_between, on_earth
 from sensorlake.functions.labels import all_of, any_of, within
 from sensorlake.functions.times import SECOND, micros, micros_between, seconds_between, utc_hour
-from sensorlake.operators.clocks import estimate_skew, find_late_arrivals, with_corrected_time
-from sensorlake.operators.fleet import SENSED_VALUES, Fleet, has_all_values, with_bronze_names
+from sensorlake.operators.clocks import middle_offsets, twice_median, with_corrected_time
+from sensorlake.operators.fleet import (
+    ARRIVAL_ORDER,
+    SENSED_VALUES,
+    Fleet,
+    has_all_values,
+    has_working_clock,
+    with_bronze_names,
+)
 from sensorlake.operators.frames import union_all
 from sensorlake.operators.gold import gold_measures
-from sensorlake.operators.series import lowest
+from sensorlake.operators.series import highest, lowest
 from sensorlake.operators.silver import clean, with_zone
 from sensorlake.rules import DEFAULT_RULES, Rules
 
@@ -22,6 +30,8 @@ from sensorlake.rules import DEFAULT_RULES, Rules
 REPORTING_INTERVAL = 10 * SECOND
 LONGEST_NORMAL_PAUSE = 13.5 * SECOND
 SHORTEST_FROZEN_RUN = 3
+LONGEST_BURST_PAUSE = 2 * SECOND
+SMALLEST_BURST = 3
 
 
 def find_frozen_runs(fleet: Fleet, min_length: int = SHORTEST_FROZEN_RUN) -> DataFrame:
@@ -62,38 +72,32 @@ def without_frozen_runs(fleet: Fleet, min_length: int = SHORTEST_FROZEN_RUN) ->
     return moving.select(*fleet.timed.columns)
 
 
-def _irregular_pauses(fleet: Fleet, interval: timedelta, longest_normal: timedelta) -> DataFrame:
-    """The rows that follow a gap, with the readings ``missed`` in it, and those that repeat the time before them."""
-    pause = micros_between("gap_start", "event_time")
-    is_gap = pause > micros(longest_normal)
-    irregular = fleet.ordered_by("event_time", "seq").with_neighbours(
-        fleet.timed,
-        reach=1,
-        columns=lambda window: {"gap_start": F.lag("event_time").over(window)},
-        keep=is_gap | (pause == 0),
-    )
-    intervals = F.floor((2 * pause + micros(interval)) / (2 * micros(interval)))
-    return irregular.withColumns({"missed": F.when(is_gap, F.greatest(intervals - 1, F.lit(1))), "repeats": ~is_gap})
+def _missed(pause: Column, interval: timedelta) -> Column:
+    """The readings lost in a pause that is a gap."""
+    return F.greatest(F.floor((2 * pause + micros(interval)) / (2 * micros(interval))) - 1, F.lit(1))
 
 
 def find_gaps(
     fleet: Fleet, interval: timedelta = REPORTING_INTERVAL, longest_normal: timedelta = LONGEST_NORMAL_PAUSE
 ) -> DataFrame:
     """Holes in each sensor's series, with an estimate of the readings that are missing."""
-    return (
-        _irregular_pauses(fleet, interval, longest_normal)
-        .where(~F.col("repeats"))
-        .select(
-            "sensor_id",
-            "gap_start",
-            F.col("event_time").alias("gap_end"),
-            seconds_between("gap_start", "event_time").alias("gap_seconds"),
-            "missed",
-        )
+    pause = micros_between("gap_start", "event_time")
+    gaps = fleet.ordered_by("event_time", "seq").with_neighbours(
+        fleet.timed,
+        reach=1,
+        columns=lambda window: {"gap_start": F.lag("event_time").over(window)},
+        keep=pause > micros(longest_normal),
+    )
+    return gaps.select(
+        "sensor_id",
+        "gap_start",
+        F.col("event_time").alias("gap_end"),
+        seconds_between("gap_start", "event_time").alias("gap_seconds"),
+        _missed(pause, interval).alias("missed"),
     )
 
 
-def find_bursts(fleet: Fleet, max_pause: timedelta = 2 * SECOND, min_size: int = 3) -> DataFrame:
+def find_bursts(fleet: Fleet, max_pause: timedelta = LONGEST_BURST_PAUSE, min_size: int = SMALLEST_BURST) -> DataFrame:
     """Clusters of near-simultaneous arrivals from one sensor, as a flushed buffer causes. Redeliveries count."""
     clusters = fleet.by_arrival.runs(
         fleet.timed,
@@ -162,25 +166,76 @@ def gold_without_faults(fleet: Fleet, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def _completes_run(links: list[Column]) -> Column:
+    """True at the row with which a run reaches ``len(links)`` rows. Link ``n`` ties the row ``n + 1`` back to it."""
+    return all_of(links[:-1]) & ~links[-1]
+
+
+def _findings_by_event_time(fleet: Fleet) -> DataFrame:
+    """From one sort, the rows that are ``duplicates``, follow ``missed`` readings or add some to the ``stuck`` ones."""
+    series = fleet.ordered_by("event_time", *ARRIVAL_ORDER)
+
+    def is_counted(time_before: Column) -> Column:
+        return has_all_values().eqNullSafe(True) & ~time_before.eqNullSafe(F.col("event_time"))
+
+    def findings(window: WindowSpec) -> dict[str, Column]:
+        time_before = F.coalesce("time_before", F.lag("event_time").over(window))
+        pause = micros_between(time_before, "event_time")
+        sensed = F.when(is_counted(time_before), F.struct(*SENSED_VALUES))
+        steps, ignore_nulls = range(1, SHORTEST_FROZEN_RUN + 1), F.lit(True)
+        lags = (F.call_function("lag", sensed, F.lit(back), F.lit(None), ignore_nulls) for back in steps)
+        same = [(lag.over(window) == sensed).eqNullSafe(True) for lag in lags]
+        return {
+            "duplicates": F.when(pause == 0, 1),
+            "missed": F.when(pause > micros(LONGEST_NORMAL_PAUSE), _missed(pause, REPORTING_INTERVAL)),
+            "stuck": F.when(_completes_run(same), SHORTEST_FROZEN_RUN).when(all_of(same), 1),
+        }
+
+    # The row after a cut may turn out to be a duplicate, so the reach is one more than the lags need.
+    return series.with_neighbours(
+        series.with_previous(fleet.timed, "time_before", "event_time"),
+        SHORTEST_FROZEN_RUN + 1,
+        findings,
+        keep=F.coalesce("duplicates", "missed", "stuck").isNotNull(),
+        among=is_counted(F.col("time_before")),
+    ).select("sensor_id", "duplicates", "missed", "stuck")
+
+
+def _findings_by_arrival(fleet: Fleet) -> DataFrame:
+    """From one sort, the rows that are ``late`` or make a ``burst`` of the arrivals before them."""
+
+    def findings(window: WindowSpec) -> dict[str, Column]:
+        times = [F.lag("arrival_time", back).over(window) for back in range(SMALLEST_BURST + 1)]
+        pauses = (micros_between(earlier, later) for later, earlier in pairwise(times))
+        return {"burst": _completes_run([(pause <= micros(LONGEST_BURST_PAUSE)).eqNullSafe(True) for pause in pauses])}
+
+    trusted_time = F.when(has_working_clock(), F.col("event_time"))
+    walked = fleet.by_arrival.with_totals(fleet.timed, before={"newest_seen": highest(trusted_time)})
+    walked = walked.withColumn("late", trusted_time < F.col("newest_seen"))
+    found = fleet.by_arrival.with_neighbours(walked, SMALLEST_BURST, findings, keep=F.col("late") | F.col("burst"))
+    return found.select("sensor_id", "late", "burst")
+
+
 def health_report(fleet: Fleet) -> DataFrame:
-    """One maintenance row per sensor. The detectors' findings are stacked and summed, so no join is needed."""
-    one = F.lit(1)
+    """One maintenance row per sensor, with the totals of all detectors.
+
+    The readings are sorted three times: by event time, by arrival and by clock offset. The few rows with findings are
+    stacked and summed, so no join is needed.
+    """
     findings = union_all(
         fleet.readings.where(F.isnotnull("sensor_id")).select("sensor_id", "arrival_time", "event_time"),
-        _irregular_pauses(fleet, REPORTING_INTERVAL, LONGEST_NORMAL_PAUSE).select("sensor_id", "missed", "repeats"),
-        find_frozen_runs(fleet).select("sensor_id", "run_length"),
-        find_late_arrivals(fleet).select("sensor_id", one.alias("late")),
-        find_bursts(fleet).select("sensor_id", one.alias("burst")),
-        estimate_skew(fleet).select("sensor_id", "skew_seconds"),
+        _findings_by_event_time(fleet),
+        _findings_by_arrival(fleet),
+        middle_offsets(fleet).select("sensor_id", "clock_offset"),
     )
     return findings.groupBy("sensor_id").agg(
         F.count("arrival_time").alias("message_count"),
         F.max("arrival_time").alias("last_seen"),
         (F.count("arrival_time") - F.count("event_time")).alias("untimed_count"),
-        F.count_if("repeats").alias("duplicate_count"),
+        F.count("duplicates").alias("duplicate_count"),
         F.zeroifnull(F.sum("missed")).alias("missed_count"),
-        F.zeroifnull(F.sum("run_length")).alias("stuck_count"),
-        F.count("late").alias("late_count"),
-        F.count("burst").alias("burst_count"),
-        F.max("skew_seconds").alias("skew_seconds"),
+        F.zeroifnull(F.sum("stuck")).alias("stuck_count"),
+        F.count_if("late").alias("late_count"),
+        F.count_if("burst").alias("burst_count"),
+        (twice_median() / (2 * micros(SECOND))).alias("skew_seconds"),
     )

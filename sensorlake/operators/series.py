@@ -89,28 +89,45 @@ class Series:
         repeats = all_of(F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order)
         return self._sliced(rows).withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
 
+    def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the ``value`` of the row before, but null just after a cut, for :meth:`with_neighbours` to fill in."""
+        return self._sliced(rows).withColumn(name, F.lag(value).over(self._slice_window()))
+
     def with_neighbours(
-        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]], keep: Column
+        self,
+        rows: DataFrame,
+        reach: int,
+        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        keep: Column,
+        among: Column | None = None,
     ) -> DataFrame:
         """Add new columns that look at most ``reach`` rows back or ahead, and return the rows that satisfy ``keep``.
 
         ``columns(window)`` builds the columns. Filtering here spares all other rows the shuffle of the repair step.
+        With ``among``, only the rows that satisfy it count towards the reach. Of the others, the repair step sees just
+        those that lie right at a cut.
         """
         in_slice = self._slice_window()
         if self.cuts is None:
             return self._sliced(rows).withColumns(dict(columns(in_slice))).where(keep)
 
         place, slice_size = F.row_number().over(in_slice), F.count("*").over(_whole(in_slice))
-        rows_to_cut = F.when(F.isnull(SLICE), 2 * reach).otherwise(F.least(place - 1, slice_size - place))
+        distance = F.least(place - 1, slice_size - place)
+        if among is not None:
+            rank = F.count_if(among).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+            counted = F.least(rank - 1, F.count_if(among).over(_whole(in_slice)) - rank)
+            distance = F.when(distance == 0, 0).when(among, counted).otherwise(2 * reach)
+        rows_to_cut = F.when(F.isnull(SLICE), 2 * reach).otherwise(distance)
         provisional = self._sliced(rows).withColumns({**columns(in_slice), "_rows_to_cut": rows_to_cut})
 
         # All neighbours of a row within reach of a cut lie within twice the reach of one. Only those rows meet.
         is_disturbed, is_needed = F.col("_rows_to_cut") < reach, F.col("_rows_to_cut") < 2 * reach
         repaired = {
             name: F.when(is_disturbed, column).otherwise(F.col(name))
-            for name, column in columns(self._window([*self._series_keys, self._own_group_unless(is_needed)])).items()
+            for name, column in columns(self._window([*self._series_keys, "_own_group"])).items()
         }
-        return provisional.where(keep | is_needed).withColumns(repaired).where(keep).drop("_rows_to_cut")
+        meeting = provisional.where(keep | is_needed).withColumn("_own_group", self._own_group_unless(is_needed))
+        return meeting.withColumns(repaired).where(keep).drop("_rows_to_cut", "_own_group")
 
     def with_totals(
         self,

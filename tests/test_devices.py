@@ -1,6 +1,7 @@
 """Fault detectors and per-sensor histories on rows whose results can be worked out by hand."""
 
 import math
+import random
 
 import pytest
 
@@ -93,6 +94,25 @@ def test_health_report_lists_sensors_without_any_time(spark):
     )
 
 
+def test_health_report_sums_up_the_single_detectors_wherever_a_sensor_is_cut(spark):
+    dice, readings, event, arrival, level = random.Random(0), [], 0, 0, 500
+    for _ in range(1500):
+        event, arrival = event + dice.choice([0, 0, 10, 10, 25]), arrival + dice.choice([0, 2, 3])
+        level += dice.random() < 0.2
+        humidity = dice.choice([50.0, 50.0, 50.0, None, NAN])
+        readings.append(sent(event, arrival + dice.choice([0] * 8 + [40, -10**6]), co2_ppm=level, humidity=humidity))
+    sensor = Fleet(fleet(spark, *readings))
+    expected = (
+        sensor.timed.count() - sensor.first_copies.count(),
+        faults.find_gaps(sensor).groupBy().sum("missed").first()[0],
+        faults.find_frozen_runs(sensor).groupBy().sum("run_length").first()[0],
+        clocks.find_late_arrivals(sensor).count(),
+        faults.find_bursts(sensor).count(),
+    )
+    counts = (f"{name}_count" for name in ("duplicate", "missed", "stuck", "late", "burst"))
+    assert_same_rows(faults.health_report(sensor).select(*counts), [expected])
+
+
 def test_trusted_gold_uses_corrected_hours(spark):
     ahead = [sent(3600 + n, n, sensor_id="b", co2_ppm=600 + 100 * n) for n in range(2)]
     readings = fleet_with(spark, *map(sent, (0, 10, 20, 25)), sent(30, humidity=None), *ahead)

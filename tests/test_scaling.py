@@ -66,6 +66,18 @@ def test_a_hot_sensor_is_shuffled_by_slice_without_a_second_read(spark, tiny_dat
     assert count_of("Scan parquet", plan) == 1
 
 
+def test_the_health_report_sorts_the_readings_three_times(spark, tiny_data, plan_of, request):
+    def steps():
+        plan = plan_of(devices.sensor_health_report(spark, tiny_data))
+        full_shuffles = len(re.findall(r"hashpartitioning\(_key_hash", plan))
+        return full_shuffles, *(count_of(operator, plan) for operator in ("Scan parquet", "Exchange", "Sort"))
+
+    assert steps() == (3, 4, 4, 3)
+    # With a hot key, the further steps handle a few rows per slice and the findings.
+    request.getfixturevalue("as_if_huge")
+    assert steps() == (3, 6, 10, 7)
+
+
 def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, plan_of):
     with session_settings(spark, {BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1}):
         small, large = (plan_of(spark.range(99).join(lookup_side(spark.range(size)), "id")) for size in (10, 11))
