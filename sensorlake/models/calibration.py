@@ -26,15 +26,17 @@ def sensor_offsets(
     """
     usable = with_position(fleet_readings.where(is_timed())).where(within("co2_ppm", rules.co2_range) & on_earth())
     slot = pack(*cell_axes(cells_per_degree)).alias("cell"), period_number("event_time", HOUR).alias("dated_hour")
-    means = materialize(usable.groupBy("sensor_id", *slot).agg(F.avg("co2_ppm").alias("mean_ppm")))
+    all_means = materialize(usable.groupBy("sensor_id", *slot).agg(F.avg("co2_ppm").alias("mean_ppm")))
+    shared_slots = all_means.groupBy(*_SLOT).count().where("count >= 2").drop("count")
+    means = materialize(all_means.join(lookup_side(shared_slots), _SLOT, "left_semi"))
     sensor_count, slot_count = means.agg(F.count_distinct("sensor_id"), F.count_distinct(*_SLOT)).first()
 
     level = F.avg(F.col("mean_ppm") - F.col("offset_ppm")).alias("level")
     offset = (F.sum(F.col("mean_ppm") - F.col("level")) / (F.count("*") + 1)).alias("offset_ppm")
-    is_shared, slots = (F.count("*") >= 2).alias("is_shared"), F.count("*").alias("slot_count")
+    slots = F.count("*").alias("slot_count")
 
     def refine(means_with_offset: DataFrame) -> DataFrame:
-        levels = means_with_offset.groupBy(*_SLOT).agg(level, is_shared).where("is_shared")
+        levels = means_with_offset.groupBy(*_SLOT).agg(level)
         return means.join(lookup_side(levels, at_most=slot_count), _SLOT).groupBy("sensor_id").agg(slots, offset)
 
     offsets = refine(means.withColumn("offset_ppm", F.lit(0.0)))

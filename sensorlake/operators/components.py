@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.cluster import fits_broadcast, materialize
+from sensorlake.cluster import lookup_side, materialize
 from sensorlake.functions.grid import AXIS_BITS, tile_of
 
 _TILE_BITS = 8
@@ -37,10 +37,8 @@ def label_components(links: DataFrame, tile_bits: int = _TILE_BITS) -> DataFrame
     if seam_count == 0:
         return pieces
 
-    few_enough_for_one_tile = fits_broadcast(links.sparkSession, seam_count)
-    larger = AXIS_BITS if few_enough_for_one_tile else min(AXIS_BITS, tile_bits + _GROWTH_BITS)
-    joined = label_components(seams, larger).toDF("component", "joined")
-    return pieces.join(F.broadcast(joined) if few_enough_for_one_tile else joined, "component", "left").select(
+    joined = label_components(seams, min(AXIS_BITS, tile_bits + _GROWTH_BITS)).toDF("component", "joined")
+    return pieces.join(lookup_side(joined, at_most=2 * seam_count), "component", "left").select(
         "cell", F.coalesce("joined", "component").alias("component")
     )
 
