@@ -16,5 +16,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.handler(get_session(delta=getattr(args, "format", None) == DELTA), args)
-    except UsageError as error:
+    except (UsageError, FileNotFoundError) as error:
         parser.error(str(error))

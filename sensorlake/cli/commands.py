@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from argparse import Namespace
 from contextlib import closing
+from dataclasses import replace
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +14,18 @@ from sensorlake import schemas
 from sensorlake.cli.values import UsageError, choice
 from sensorlake.jobs.dashboard import Dashboard
 from sensorlake.jobs.device_feed import DeviceFeed
-from sensorlake.jobs.exports import export
+from sensorlake.jobs.exports import RepeatedExport, export
 from sensorlake.jobs.inspection import Inspection
-from sensorlake.jobs.layers import DatedGold, backfill, dated_silver_table
+from sensorlake.jobs.layers import DatedGold
 from sensorlake.jobs.quarantine import Quarantine
+from sensorlake.jobs.revisions import Dates, Silver
 from sensorlake.operators.encode import encode_flat
-from sensorlake.operators.silver import to_silver
 from sensorlake.plans import catalogue
 from sensorlake.sources import messages
 from sensorlake.sources.lake import LAYERS, Lake, layer_table
-from sensorlake.sources.tables import Table
+from sensorlake.sources.tables import ALL_FILES, Table
 from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming import alerts, domains, monitor, stages, upserts, windows
+from sensorlake.streaming import alerts, devices, domains, monitor, stages, upserts, windows
 from sensorlake.streaming.runner import Run, finish
 
 # The jobs that follow a stream of fleet readings: how to open the table of each, and how to start it.
@@ -42,13 +44,14 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     if args.keep_source and not args.bronze:
         raise UsageError("--keep-source adds columns, so it needs a table of its own: give --bronze")
     bronze, keep = _table(spark, args, "bronze"), schemas.SOURCE_COLUMNS if args.keep_source else ()
-    finish(stages.start_ingest(_source(args), bronze, _prepare_stage(spark, args, "bronze"), keep))
+    finish(stages.start_ingest(_source(args), bronze, _prepare_stage(spark, args, "bronze"), keep, args.add_fields))
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Clean and label Bronze and append it to Silver."""
     bronze, silver = _table(spark, args, "bronze"), _table(spark, args, "silver")
-    finish(stages.start_enrichment(bronze, silver, _prepare_stage(spark, args, "silver"), args.rules))
+    stage = bronze, silver, _prepare_stage(spark, args, "silver"), args.rules
+    finish(stages.start_enrichment(*stage), *stages.start_withdrawals(*stage))
 
 
 def summarise(spark: SparkSession, args: Namespace) -> None:
@@ -72,13 +75,19 @@ def reset(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill_silver(spark: SparkSession, args: Namespace) -> None:
-    """Build a date-partitioned Silver table in batch, or rewrite a range of its dates."""
-    bronze, silver = _table(spark, args, "bronze").read(), dated_silver_table(spark, args.output)
-    silver.create()
-    if args.dates:
-        backfill(bronze, silver, *args.dates, args.rules)
-    else:
-        silver.replace(to_silver(bronze, args.rules))
+    """Fill Silver from Bronze in batch, or rewrite a range of its dates. The streams carry on from there."""
+    bronze, silver = _table(spark, args, "bronze"), _table(spark, args, "silver")
+    Silver(silver).backfill(bronze, args.dates and Dates(*args.dates), args.rules)
+
+
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw a faulty station's readings on some dates from Silver, now and on later arrival, and correct Gold."""
+    stages.retract(Lake(spark, args.root, args.format), *args.position, Dates(*args.dates), args.rules)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace Silver's old readings by hourly summaries in an archive, which Gold goes on counting."""
+    Silver(_table(spark, args, "silver")).expire(args.before, args.archive)
 
 
 def merge_gold(spark: SparkSession, args: Namespace) -> None:
@@ -89,15 +98,27 @@ def merge_gold(spark: SparkSession, args: Namespace) -> None:
 
 def device_feed(spark: SparkSession, args: Namespace) -> None:
     """Build Bronze, Silver and Gold from the devices' own nested messages, without redeliveries."""
-    DeviceFeed(spark, args.output, args.rules).build(Table(spark, args.messages, schemas.DEVICE_MESSAGES).read())
+    DeviceFeed(spark, args.output, args.rules).build(_device_messages(spark, args).read())
+
+
+def device_readings(spark: SparkSession, args: Namespace) -> None:
+    """Turn the devices' nested messages into the fleet readings that the watch command follows."""
+    table, run = Table(spark, args.readings, schemas.FLEET_READINGS), Run(args.checkpoint, args.interval)
+    finish(devices.start_fleet_readings(_device_messages(spark, args).stream(), table, run))
+
+
+def bridge(spark: SparkSession, args: Namespace) -> None:
+    """Forward the devices' nested messages to one topic, as keyed flat messages for the ingest command."""
+    run = Run(args.checkpoint, args.interval)
+    finish(devices.start_bridge(_device_messages(spark, args).stream(), _sink(args), run, args.topic))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a layer's small files into large ones."""
     table = _table(spark, args, args.layer)
-    before = len(table.data_files())
-    table.compact(args.target_bytes)
-    print(f"Files: {before} before, {len(table.data_files())} after")
+    before = table.data_files().count()
+    folder = table.compact(args.target_bytes)
+    print(f"Files: {before} before, {table.data_files().count()} after" + (f", all in {folder}" if folder else ""))
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
@@ -107,19 +128,19 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the dashboard's panels, or export them for a front end."""
-    with closing(Dashboard(_table(spark, args, "gold"), _table(spark, args, "silver"))) as served:
-        panels = served.snapshot().all_panels(args.zones)
-        if args.output:
-            export(panels, args.output)
-        else:
-            _show(panels)
+    """Show the dashboard's panels, or export them for a front end, once or at an interval."""
+    if not args.output:
+        deliver = _show
+    else:
+        deliver = partial(export, folder=args.output) if args.every is None else RepeatedExport(spark, args.output)
+    with closing(Dashboard(_table(spark, args, "gold"), _table(spark, args, "silver"), args.every or 0)) as served:
+        for snapshot in islice(served.renewals(), 1 if args.every is None else args.times):
+            deliver(snapshot.all_panels(args.zones))
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish Bronze again as flat messages."""
-    sink = messages.LogSink(args.log) if args.log else messages.KafkaSink(args.servers)
-    sink.publish(encode_flat(_table(spark, args, "bronze").read(), args.topic))
+    _sink(args).publish(encode_flat(_table(spark, args, "bronze").read(), args.topic))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +170,7 @@ def route(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run a live job on a folder to which fleet readings are appended in arrival order."""
     open_table, start = FLEET_JOBS[args.job]
-    readings = Table(spark, args.readings, schemas.FLEET_READINGS).stream()
+    readings = Table(spark, args.readings, schemas.FLEET_READINGS).stream(ALL_FILES)
     choices = {"rules": args.rules} if args.job.startswith("zone-") else {}
     query = start(readings, open_table(spark, f"{args.output}/table"), _output_run(args), **choices)
     if args.progress:
@@ -160,13 +181,14 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def combine(spark: SparkSession, args: Namespace) -> None:
     """Join an air and a noise topic, given in that order, by device and time."""
-    source, run = _source(args), _output_run(args)
+    source, run = replace(_source(args), keep_order=True), _output_run(args)
     if len(source.topic_names) != 2:
         raise UsageError("give --topics AIR,NOISE")
     both = source.stream(spark, run.checkpoint)
     air, noise = (both.where(both["topic"] == topic) for topic in source.topic_names)
     table = Table(spark, f"{args.output}/table", windows.COMBINED_READINGS)
-    finish(windows.start_air_noise_join(air, noise, table, run, rules=args.rules))
+    floods = {key.encode(): (int(air_parts), int(noise_parts)) for key, air_parts, noise_parts in args.flood}
+    finish(windows.start_air_noise_join(air, noise, table, run, rules=args.rules, floods=floods))
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
@@ -223,6 +245,14 @@ def _output_run(args: Namespace) -> Run:
     return Run(f"{args.output}/checkpoint", args.interval)
 
 
+def _device_messages(spark: SparkSession, args: Namespace) -> Table:
+    return Table(spark, args.messages, schemas.DEVICE_MESSAGES)
+
+
+def _sink(args: Namespace) -> messages.MessageSink:
+    return messages.LogSink(args.log) if args.log else messages.KafkaSink(args.topic, args.servers)
+
+
 def _source(args: Namespace) -> messages.MessageSource:
     names = ("topics", "starting", "messages_per_batch", "fail_on_data_loss")
     subscription = {name: getattr(args, name) for name in names}

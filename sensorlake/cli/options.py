@@ -5,9 +5,10 @@ from __future__ import annotations
 from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from sensorlake.cli import commands
-from sensorlake.cli.values import rules_file, starting_point
+from sensorlake.cli.values import instant, rules_file, starting_point
 from sensorlake.plans import catalogue
 from sensorlake.rules import DEFAULT_RULES
 from sensorlake.sources import messages
@@ -66,6 +67,22 @@ def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder that holds the job's tables")
 
 
+def _add_dates(parser: ArgumentParser, required: bool = False) -> None:
+    ends = ("FIRST", "LAST")
+    parser.add_argument("--dates", nargs=2, type=date.fromisoformat, required=required, metavar=ends, help="UTC dates")
+
+
+def _add_sink(parser: ArgumentParser) -> None:
+    _add_broker(parser)
+    parser.add_argument("--topic", default=messages.MAIN_TOPIC, help="topic to publish on (default %(default)s)")
+
+
+def _add_device_stream(parser: ArgumentParser) -> None:
+    parser.add_argument("--messages", required=True, help="folder of Parquet files with device messages")
+    parser.add_argument("--checkpoint", required=True, help="folder in which the job keeps its progress")
+    _add_trigger(parser)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="sensorlake", description="Run jobs on air and noise sensor telemetry.")
@@ -80,19 +97,27 @@ def build_parser() -> ArgumentParser:
 
     add = command("ingest", commands.ingest, _add_source, _add_paths, _add_checkpoint, _add_trigger)
     add("--keep-source", action="store_true", help="also store each message's topic, partition, offset and time")
+    add("--add-fields", metavar="FIELDS", help="payload fields to store from now on, like 'battery int, fw string'")
     command("enrich", commands.enrich, _add_paths, _add_checkpoint, _add_trigger, _add_rules)
     command("summarise", commands.summarise, _add_paths, _add_checkpoint, _add_trigger)
     command("run", commands.run_stages, _add_source, _add_lake, _add_trigger, _add_rules)
 
     add = command("reset", commands.reset, _add_lake)
     add("layers", nargs="+", choices=LAYERS)
-    add = command("backfill", commands.backfill_silver, _add_paths, _add_output, _add_rules)
-    add("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC dates, both included")
+    command("backfill", commands.backfill_silver, _add_paths, _add_dates, _add_rules)
+    add = command("retract", commands.retract, _add_lake, partial(_add_dates, required=True), _add_rules)
+    add("--position", nargs=2, type=float, required=True, metavar=("LAT", "LON"), help="the station's exact position")
+    add = command("expire", commands.expire, _add_paths)
+    add("--before", type=instant, required=True, help="cutoff time, in UTC unless it says otherwise")
+    add("--archive", required=True, help="path of the table of hourly summaries")
     add = command("merge-gold", commands.merge_gold, _add_topics, _add_output, _add_rules)
     add("name", help="name of the load, such as week-2025-03-10")
     add("--log", required=True, help="folder of Parquet files with the load's messages")
     add = command("device-feed", commands.device_feed, _add_output, _add_rules)
     add("--messages", required=True, help="Parquet table of device messages")
+    add = command("device-readings", commands.device_readings, _add_device_stream)
+    add("--readings", required=True, help="path of the table of fleet readings")
+    command("bridge", commands.bridge, _add_device_stream, _add_sink)
     add = command("compact", commands.compact, _add_paths)
     add("layer", choices=("bronze", "silver"))
     add("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size to aim for (default %(default)s)")
@@ -100,17 +125,20 @@ def build_parser() -> ArgumentParser:
     command("inspect", commands.inspect, _add_paths)
     add = command("dashboard", commands.dashboard, _add_paths)
     add("--zones", nargs="*", help="zones to select (default: all)")
-    add("--output", help="new folder to write the panels to, as Parquet")
+    add("--output", help="new folder to write the panels to, as Parquet; with --every, to numbered folders in it")
+    add("--every", type=float, metavar="SECONDS", help="load the layers afresh at this interval, until stopped")
+    add("--times", type=int, help="with --every, stop after so many times")
 
-    add = command("replay", commands.replay, _add_paths, _add_broker)
-    add("--topic", default=messages.MAIN_TOPIC, help="topic to publish on (default %(default)s)")
+    command("replay", commands.replay, _add_paths, _add_sink)
     command("quarantine", commands.quarantine, _add_source, _add_output, _add_trigger, _add_rules)
     command("repair", commands.repair, _add_output, _add_rules)
     add = command("route", commands.route, _add_source, _add_output, _add_trigger)
     add("--routes", required=True, help="Parquet table of topic and domain; it takes the place of --topics")
     add("--domains", nargs="+", help="run only these domains")
     add("--hourly", action="store_true", help="store hourly aggregates instead of the messages")
-    command("combine", commands.combine, _add_source, _add_output, _add_trigger, _add_rules)
+    add = command("combine", commands.combine, _add_source, _add_output, _add_trigger, _add_rules)
+    flood = ("KEY", "AIR_PARTS", "NOISE_PARTS")
+    add("--flood", nargs=3, action="append", default=[], metavar=flood, help="spread a key that floods a topic")
     command("alert", commands.alert, _add_source, _add_paths, _add_output, _add_trigger, _add_rules)
     command("merge-uploads", commands.merge_uploads, _add_source, _add_output, _add_trigger)
     add = command("watch", commands.watch, _add_output, _add_trigger, _add_rules)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentTypeError
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import get_args, get_type_hints
 
@@ -16,16 +16,25 @@ class UsageError(Exception):
     """Options that are valid one by one but do not go together."""
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+def instant(text: str) -> datetime:
+    """A time, which is UTC unless it says otherwise."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def duration(text: str) -> timedelta:
+    """A length of time like ``90s``, ``15m``, ``6h`` or ``7d``."""
+    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+    if text[-1:] not in units or int(text[:-1]) < 1:
+        raise ValueError("a duration is a positive whole number followed by s, m, h or d")
+    return timedelta(**{units[text[-1]]: int(text[:-1])})
 
 
 def starting_point(text: str) -> str | datetime:
     """Where a subscription starts: a keyword, offsets as JSON, or a time, which is UTC unless it says otherwise."""
     if text in (messages.EARLIEST, messages.LATEST) or text.startswith("{"):
         return messages.Subscription(starting=text).starting
-    return _instant(text)
+    return instant(text)
 
 
 def rules_file(path: str) -> Rules:
@@ -39,7 +48,8 @@ def rules_file(path: str) -> Rules:
 _CHOICE_READERS = {
     int: int,
     float: float,
-    datetime: _instant,
+    datetime: instant,
+    timedelta: duration,
     date: date.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
     str: str,

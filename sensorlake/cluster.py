@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Session settings of this library, with their defaults.
 BROADCAST_ROWS = "spark.sensorlake.broadcastRows"
 HOT_KEY_ROWS = "spark.sensorlake.hotKeyRows"
-BATCH_ROWS_PER_TASK = "spark.sensorlake.batchRowsPerTask"
-_DEFAULTS = {BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 50_000, BATCH_ROWS_PER_TASK: 400_000}
+BATCH_BYTES_PER_TASK = "spark.sensorlake.batchBytesPerTask"
+_DEFAULTS = {BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 50_000, BATCH_BYTES_PER_TASK: 512 * 1024 * 1024}
 
 _DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -60,9 +60,9 @@ def state_width(spark: SparkSession) -> int:
     return cores(spark) if is_single_machine(spark) else shuffle_width(spark)
 
 
-def backlog_batch_rows(spark: SparkSession) -> int:
-    """Rows per micro-batch when a stream works off stored history. It grows with the cluster, not with the data."""
-    return setting(spark, BATCH_ROWS_PER_TASK) * state_width(spark)
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """File bytes per micro-batch when a stream works off a backlog in any order, so that a failure repeats little."""
+    return setting(spark, BATCH_BYTES_PER_TASK) * state_width(spark)
 
 
 @contextmanager

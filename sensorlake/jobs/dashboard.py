@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -80,6 +80,12 @@ class Dashboard:
             return self.refresh()
         return self._snapshot
 
+    def renewals(self, sleep: Callable[[float], None] = time.sleep) -> Iterator[Snapshot]:
+        """A fresh snapshot now, and another whenever the last has reached the greatest age."""
+        while True:
+            yield self.refresh()
+            sleep(max(0.0, self._max_age_seconds - self.age_seconds()))
+
     def age_seconds(self) -> float:
         """How long ago the current snapshot was loaded."""
         return self._clock() - self._snapshot.loaded_at

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorlake.sources.files import NewFolder
 
 
 def export(results: Mapping[str, DataFrame], folder: str) -> None:
@@ -18,3 +21,22 @@ def export(results: Mapping[str, DataFrame], folder: str) -> None:
         ]
     for write in writes:
         write.result()
+
+
+class RepeatedExport:
+    """Exports into numbered folders under ``root``, of which a front end shows the last that has a ``_SUCCESS`` file.
+
+    Of the folders that this object wrote, it keeps the newest few.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
+        self._spark, self._root, self._keep = spark, root, keep
+        self._written: deque[NewFolder] = deque()
+
+    def __call__(self, results: Mapping[str, DataFrame]) -> None:
+        folder = NewFolder(self._spark, self._root, "panels")
+        export(results, folder.path)
+        folder.mark_finished()
+        self._written.append(folder)
+        if len(self._written) > self._keep:
+            self._written.popleft().remove()

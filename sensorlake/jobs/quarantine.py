@@ -39,6 +39,8 @@ class Quarantine:
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Admit a stream of messages, micro-batch by micro-batch."""
+        self.valid.begin()
+        self.rejected.begin()
         return each_load(messages, self.admit, [], run)
 
     def release_repairable(self) -> int:

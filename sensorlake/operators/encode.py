@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.cluster import materialize
 from sensorlake.functions.times import MINUTE, floor_time, iso_text, utc_text
+from sensorlake.operators.decode import decode_nested
 from sensorlake.operators.fleet import is_timed
 from sensorlake.operators.series import Series, total
 
@@ -22,6 +23,19 @@ def encode_flat(bronze: DataFrame, topic: str) -> DataFrame:
     return bronze.select(F.lit(topic).alias("topic"), F.to_json(F.struct(*schemas.BRONZE_COLUMNS)).alias("value"))
 
 
+def flatten_device_messages(device_messages: DataFrame, topic: str) -> DataFrame:
+    """One flat message, with its sensor as ``msg_key``, per nested device message.
+
+    A payload that is no JSON object is passed on byte for byte, so that it can be quarantined downstream.
+    """
+    flat = F.to_json(F.struct(*schemas.BRONZE_COLUMNS)).cast("binary")
+    return decode_nested(device_messages, ["payload", "is_object"]).select(
+        F.lit(topic).alias("topic"),
+        F.col("sensor_id").cast("binary").alias("msg_key"),
+        F.when(F.col("is_object"), flat).otherwise(F.col("payload")).alias("value"),
+    )
+
+
 def encode_nested(fleet_readings: DataFrame, topic_prefix: str = DEVICE_TOPIC_PREFIX) -> DataFrame:
     """One device message, on the sensor's own topic, per reading that names its sensor."""
     payload = F.struct(

@@ -42,3 +42,16 @@ def by_window(silver: DataFrame, length: timedelta = HOUR) -> DataFrame:
         "avg_noise",
         "record_count",
     )
+
+
+def totals(readings: DataFrame, *keys: Column | str) -> DataFrame:
+    """The sums behind Gold's measures. Unlike means, those of separate parts of the readings can be added up."""
+    sums = F.sum("co2_ppm").alias("co2_sum"), F.sum("noise_db").alias("noise_sum"), F.count("*").alias("record_count")
+    return readings.groupBy(*keys).agg(*sums)
+
+
+def measures_of_totals() -> list[Column]:
+    """Gold's measures over rows of :func:`totals`."""
+    count = F.sum("record_count")
+    means = (F.sum("co2_sum") / count).alias("avg_co2"), (F.sum("noise_sum") / count).alias("avg_noise")
+    return [*means, count.alias("record_count")]

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.cluster import scratch_folder
-from sensorlake.functions.times import utc_date
+from sensorlake.functions.times import DAY, utc_date
 from sensorlake.jobs.dashboard import Dashboard
 from sensorlake.jobs.exports import export
 from sensorlake.jobs.inspection import Inspection
@@ -31,6 +32,7 @@ from sensorlake.streaming.stages import Chain
 Zones = Sequence[str] | None
 NAMED_ZONES = tuple(box.name for box in DEFAULT_RULES.zone_boxes)
 
+_SECONDS_BETWEEN_ANSWERS = 0.1
 _ANSWERS = "load_no int, streams string, age_seconds int, total_records bigint, total_zones bigint, total_hours bigint"
 _IN_NAMED_ZONES = "zone IN ('residential', 'industrial', 'construction')"
 _HEADLINE = """
@@ -65,29 +67,31 @@ FROM gold WHERE {_IN_NAMED_ZONES}
 """
 
 
-def dashboard_live_reads(spark: SparkSession, data_dir: str, *, loads: int = 2) -> DataFrame:
+def dashboard_live_reads(spark: SparkSession, data_dir: str, *, span: timedelta = 14 * DAY) -> DataFrame:
     """Ask the dashboard for its headline figures while the three streams are running, and list its answers.
 
-    The main topic arrives in ``loads`` parts. After each, one answer is given at once, from a snapshot at most a
-    minute old, while the streams are still writing. Another follows on demand when they have caught up.
+    The main topic arrives a ``span`` at a time. While the streams work each load through, the dashboard loads Gold
+    afresh and answers, again and again. A last answer follows when they have caught up.
     """
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    inbox = Inbox(broker_log(spark, data_dir).read(spark), ["broker_time", *schemas.MESSAGE_KEY], loads)
+    inbox = Inbox(broker_log(spark, data_dir).read(spark), "broker_time", span)
     answers = VersionedTable(spark, f"{lake.root}/answers", _ANSWERS)
+    answers.begin()
     chain = Chain(LogSource(inbox.table.path, messages_per_batch=None), lake)
+    dashboard = Dashboard(lake.gold().table, lake.silver().table)
 
-    with chain.running() as stages, closing(Dashboard(lake.gold().table, lake.silver().table)) as dashboard:
-
-        def answer(load_no: int, streams: str) -> None:
-            figures = dashboard.snapshot().headline()
-            about = {"load_no": load_no, "streams": streams, "age_seconds": int(dashboard.age_seconds())}
-            answers.append(figures.withColumns({name: F.lit(value) for name, value in about.items()}))
+    def answer(load_no: int, streams: str) -> None:
+        figures = dashboard.refresh().headline()
+        about = {"load_no": load_no, "streams": streams, "age_seconds": int(dashboard.age_seconds())}
+        answers.append(figures.withColumns({name: F.lit(value) for name, value in about.items()}))
 
+    with ThreadPoolExecutor(1) as waiter, chain.running() as stages, closing(dashboard):
         for load_no, _ in enumerate(inbox.deliveries(), start=1):
-            answer(load_no, "writing")
-            for stage in stages:
-                stage.processAllAvailable()
-            dashboard.refresh()
+            catching_up = [waiter.submit(stage.processAllAvailable) for stage in stages]
+            while wait(catching_up, _SECONDS_BETWEEN_ANSWERS).not_done:
+                answer(load_no, "writing")
+            for stage in catching_up:
+                stage.result()
             answer(load_no, "caught up")
     return answers.read()
 

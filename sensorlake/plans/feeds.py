@@ -11,11 +11,15 @@ from sensorlake.functions.payloads import NON_FINITE_WORDS
 from sensorlake.jobs.device_feed import DeviceFeed
 from sensorlake.jobs.quarantine import Quarantine
 from sensorlake.operators import broker, decode, encode
+from sensorlake.operators.fleet import SENSED_VALUES, with_position
 from sensorlake.plans import sql
 from sensorlake.plans.inputs import broker_log
-from sensorlake.sources.captures import load
+from sensorlake.sources.captures import capture, load
 from sensorlake.sources.messages import MAIN_TOPIC, LogSink, LogSource, MessageSink
+from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
+from sensorlake.streaming.devices import start_bridge, start_fleet_readings
+from sensorlake.streaming.runner import Run, finish
 
 
 def _new_log(spark: SparkSession) -> LogSink:
@@ -74,6 +78,39 @@ SELECT * FROM gold
 """
 
 
+def stream_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the nested device messages into a table of fleet readings, and return it with flat positions."""
+    folder = scratch_folder(spark, "fleet-readings")
+    table, run = Table(spark, f"{folder}/table", schemas.FLEET_READINGS), Run(f"{folder}/checkpoint")
+    finish(start_fleet_readings(capture(spark, data_dir, "device_messages").stream(), table, run))
+    times = ("seq", "sensor_id", "event_time", "arrival_time")
+    return with_position(table.read()).select(*times, *SENSED_VALUES, "latitude", "longitude", "battery", "fw")
+
+
+STREAM_DEVICE_READINGS_SQL = f"""
+WITH {sql.DEVICE_BRONZE}
+SELECT message_id AS seq, sensor_id, {sql.parsed_time('"timestamp"')} AS event_time, received_at AS arrival_time,
+    temperature_c AS temperature, humidity,
+    CASE WHEN co2_ppm = floor(co2_ppm) THEN try_cast(co2_ppm AS INT) END AS co2_ppm,
+    noise_db AS noise_dba, latitude, longitude, battery, fw
+FROM device_bronze
+"""
+
+
+def bridge_device_feed(spark: SparkSession, data_dir: str, *, topic: str = MAIN_TOPIC) -> DataFrame:
+    """Forward the device messages to one topic as keyed flat messages, and decode what was published as ingest does."""
+    sink, run = _new_log(spark), Run(scratch_folder(spark, "bridge-checkpoint"))
+    finish(start_bridge(capture(spark, data_dir, "device_messages").stream(), sink, run, topic))
+    published = LogSource(sink.path, topics=None).read(spark).withColumn("sensor_id", F.col("msg_key").cast("string"))
+    return decode.decode_flat(published, ["topic", "sensor_id"])
+
+
+BRIDGE_DEVICE_FEED_SQL = f"""
+WITH {sql.DEVICE_BRONZE}
+SELECT 'sensor-data' AS topic, sensor_id, "timestamp", {", ".join(schemas.MEASURED_COLUMNS)} FROM device_bronze
+"""
+
+
 def replay_flat_messages(spark: SparkSession, data_dir: str, *, sink: LogSink | None = None) -> DataFrame:
     """Publish Bronze as flat JSON messages, read them back, and return each with the row that it decodes to."""
     sink = sink or _new_log(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.cluster import scratch_folder
 from sensorlake.functions.times import utc_date, utc_monday
-from sensorlake.jobs.layers import DatedGold, backfill, dated_silver_table
+from sensorlake.jobs.inspection import Inspection
+from sensorlake.jobs.layers import DatedGold
+from sensorlake.jobs.revisions import Dates, Silver
 from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.frames import union_all
 from sensorlake.operators.gold import summarise
@@ -19,12 +22,12 @@ from sensorlake.plans import sql
 from sensorlake.plans.inputs import broker_log, gold_of, silver_of
 from sensorlake.rules import DEFAULT_RULES, OpenRange, Rules
 from sensorlake.sources.captures import capture, load
-from sensorlake.sources.history import in_several_files, within_batch_limit
+from sensorlake.sources.history import in_several_files
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.messages import MESSAGES_PER_BATCH, LogSource
 from sensorlake.sources.tables import TARGET_FILE_BYTES, Table
 from sensorlake.streaming.runner import Run, finish
-from sensorlake.streaming.stages import Chain, start_enrichment, start_ingest, start_summary
+from sensorlake.streaming.stages import Chain, retract, start_enrichment, start_ingest, start_summary
 
 _BRONZE_COLUMNS = '"timestamp", co2_ppm, noise_db, temperature_c, latitude, longitude'
 
@@ -33,6 +36,23 @@ def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
+def _chain_on_new_log(spark: SparkSession) -> tuple[Chain, Table]:
+    """The three streams on a new lake, and the empty message log that they follow."""
+    lake = _new_lake(spark)
+    log = Table(spark, f"{lake.root}/log", schemas.MESSAGES)
+    return Chain(LogSource(log.path, messages_per_batch=None), lake), log
+
+
+def _side_by_side(gold: DataFrame, readings: DataFrame, count_name: str) -> DataFrame:
+    """Per zone and hour in either: Gold's measures, if any, and the number of ``readings``."""
+    groups = union_all(gold, readings.select("zone", "hour", F.lit(1).alias("reading"))).groupBy("zone", "hour")
+    return groups.agg(
+        *(F.max(name).alias(name) for name in ("avg_co2", "avg_noise")),
+        F.zeroifnull(F.max("record_count")).alias("record_count"),
+        F.count("reading").alias(count_name),
+    )
+
+
 def bronze_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows of the main topic's messages, decoded in one batch pass."""
     return decode_flat(broker_log(spark, data_dir).read(spark))
@@ -62,7 +82,7 @@ def messages_to_bronze(
 ) -> DataFrame:
     """Run the ingest stream over the main topic and return the Bronze table: one unvalidated row per message."""
     bronze = _new_lake(spark).bronze()
-    source = within_batch_limit(spark, broker_log(spark, data_dir, messages_per_batch=messages_per_batch))
+    source = broker_log(spark, data_dir, messages_per_batch=messages_per_batch)
     finish(start_ingest(source, bronze.table, Run(bronze.checkpoint)))
     return bronze.table.read()
 
@@ -132,7 +152,7 @@ SILVER_TO_GOLD_SQL = GOLD_ZONE_HOUR_SQL
 def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the main topic through the three chained streams and return the Gold table.
 
-    No stage keeps state that grows with its input, so the stored backlog is taken without a micro-batch limit.
+    No stage keeps state that grows with its input, so micro-batches are sized for the cluster and not by messages.
     """
     lake = _new_lake(spark)
     Chain(broker_log(spark, data_dir, messages_per_batch=None), lake).catch_up()
@@ -149,10 +169,8 @@ def resume_after_stop(
 
     The first run sees the messages before ``first_stop``, the second the rest, and the third nothing new.
     """
-    lake = _new_lake(spark)
-    log = Table(spark, f"{lake.root}/log", schemas.MESSAGES)
-    chain = Chain(LogSource(log.path, messages_per_batch=None), lake)
-    messages = broker_log(spark, data_dir).read(spark)
+    chain, log = _chain_on_new_log(spark)
+    lake, messages = chain.lake, broker_log(spark, data_dir).read(spark)
     is_early = F.col("broker_time") < first_stop
 
     reports, rows_before = [], 0
@@ -222,11 +240,9 @@ def silver_backfill(
     spark: SparkSession, data_dir: str, *, first: date = date(2025, 3, 17), last: date = date(2025, 3, 23)
 ) -> DataFrame:
     """Create Silver, fill it in batch, rewrite a range of dates, and summarise the stored table by date and zone."""
-    bronze = load(spark, data_dir, "bronze_readings")
-    silver = dated_silver_table(spark, scratch_folder(spark, "dated-silver"))
-    silver.create()
-    silver.replace(to_silver(bronze))
-    backfill(bronze, silver, first, last)
+    bronze, silver = capture(spark, data_dir, "bronze_readings"), _new_lake(spark).silver().table
+    Silver(silver).backfill(bronze)
+    Silver(silver).backfill(bronze, Dates(first, last))
     return summarise(silver.read(), utc_date("timestamp_parsed").alias("event_date"), "zone")
 
 
@@ -235,6 +251,124 @@ WITH {sql.LAYERS} SELECT timestamp_parsed::DATE AS event_date, zone, {sql.MEASUR
 """
 
 
+def backfill_then_stream(
+    spark: SparkSession, data_dir: str, *, go_live: datetime = datetime(2025, 3, 15, tzinfo=UTC)
+) -> DataFrame:
+    """Load history into Silver in batch, let the streams carry on in that table, and return Gold after each phase."""
+    chain, log = _chain_on_new_log(spark)
+    bronze, silver, gold = chain.lake.bronze(), chain.lake.silver(), chain.lake.gold()
+    messages, is_history = broker_log(spark, data_dir).read(spark), F.col("broker_time") < go_live
+
+    def report(phase: str) -> DataFrame:
+        stored = Inspection.of(bronze.table, silver.table, gold.table)
+        return _side_by_side(stored.gold, stored.silver, "silver_count").select(F.lit(phase).alias("phase"), "*")
+
+    log.append(messages.where(is_history))
+    bronze.table.create()
+    finish(start_ingest(chain.source, bronze.table, Run(bronze.checkpoint)))
+    Silver(silver.table).backfill(bronze.table)
+    finish(start_summary(silver.table, gold.table, Run(gold.checkpoint)))
+    backfilled = report("backfilled")
+
+    log.append(messages.where(~is_history))
+    chain.catch_up()
+    return union_all(backfilled, report("live"))
+
+
+BACKFILL_THEN_STREAM_SQL = f"""
+WITH {sql.DECODED}, {sql.layers_of("main_feed")}
+SELECT phase, zone, hour, {sql.MEASURES}, count(*) AS silver_count
+FROM silver JOIN (VALUES ('backfilled', TIMESTAMP '2025-03-15'), ('live', TIMESTAMP 'infinity')) phases(phase, until)
+    ON broker_time < until
+GROUP BY ALL
+"""
+
+
+def retract_readings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    latitude: float = 51.727143,
+    longitude: float = 5.363371,
+    first: date = date(2025, 3, 17),
+    last: date = date(2025, 3, 30),
+    noticed: datetime = datetime(2025, 3, 24, tzinfo=UTC),
+) -> DataFrame:
+    """Withdraw a faulty station's readings when the fault is ``noticed``, let the streams carry on, and return Gold."""
+    chain, log = _chain_on_new_log(spark)
+    messages, is_early = broker_log(spark, data_dir).read(spark), F.col("broker_time") < noticed
+    log.append(messages.where(is_early))
+    chain.catch_up()
+    retract(chain.lake, latitude, longitude, Dates(first, last))
+    log.append(messages.where(~is_early))
+    chain.catch_up()
+    withdrawn = Silver(chain.lake.silver().table).withdrawn.read()
+    return _side_by_side(chain.lake.gold().table.read(), withdrawn, "withdrawn_count")
+
+
+RETRACT_READINGS_SQL = f"""
+WITH {sql.DECODED}, {sql.layers_of("main_feed")}
+SELECT zone, hour, avg(co2_ppm) FILTER (NOT faulty) AS avg_co2, avg(noise_db) FILTER (NOT faulty) AS avg_noise,
+    count(*) FILTER (NOT faulty) AS record_count, count(*) FILTER (faulty) AS withdrawn_count
+FROM (
+    SELECT *, (latitude = 51.727143e0 AND longitude = 5.363371e0
+        AND timestamp_parsed::DATE BETWEEN '2025-03-17' AND '2025-03-30') IS TRUE AS faulty
+    FROM silver)
+GROUP BY ALL
+"""
+
+
+def silver_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[datetime] = (datetime(2025, 3, 17, tzinfo=UTC), datetime(2025, 3, 24, tzinfo=UTC)),
+) -> DataFrame:
+    """Expire old Silver readings into hourly summaries, cutoff by cutoff, and rebuild Gold from what is stored."""
+    lake = _new_lake(spark)
+    silver = Silver(lake.silver().table)
+    silver.backfill(capture(spark, data_dir, "bronze_readings"))
+    for cutoff in cutoffs:
+        silver.expire(cutoff, f"{lake.root}/archive")
+    return silver.gold()
+
+
+SILVER_RETENTION_SQL = f"""
+WITH {sql.LAYERS}
+SELECT zone, hour, {sql.MEASURES}, count(*) FILTER (NOT expired) AS live_count,
+    count(*) FILTER (expired) AS archived_count, count(DISTINCT timestamp_parsed::DATE) FILTER (expired) AS archive_rows
+FROM (SELECT *, (timestamp_parsed < '2025-03-24') IS TRUE AS expired FROM silver) GROUP BY ALL
+"""
+
+
+def evolve_bronze_schema(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: str = "battery int, fw string",
+    widened_at: datetime = datetime(2025, 3, 24, tzinfo=UTC),
+) -> DataFrame:
+    """Ingest all topics in two runs on one table and checkpoint, the second with more payload fields."""
+    folder = scratch_folder(spark, "widened-bronze")
+    log, run = Table(spark, f"{folder}/log", schemas.MESSAGES), Run(f"{folder}/checkpoint")
+    bronze = Table(spark, f"{folder}/table", f"topic string, partition_id int, msg_offset bigint, {schemas.BRONZE}")
+    source = LogSource(log.path, topics=None, messages_per_batch=None)
+    messages, is_early = load(spark, data_dir, "broker_messages"), F.col("broker_time") < widened_at
+    for arrivals, added in ((messages.where(is_early), None), (messages.where(~is_early), fields)):
+        log.append(arrivals)
+        finish(start_ingest(source, bronze, run, schemas.MESSAGE_KEY, added))
+    return bronze.read()
+
+
+EVOLVE_BRONZE_SCHEMA_SQL = f"""
+WITH {sql.DECODED}
+SELECT topic, partition_id, msg_offset, {_BRONZE_COLUMNS},
+    CASE WHEN json_type(wide, '$.battery') LIKE '%BIGINT' THEN try_cast(wide ->> '$.battery' AS INT) END AS battery,
+    wide ->> '$.fw' AS fw
+FROM (SELECT *, CASE WHEN broker_time >= '2025-03-24' THEN doc END AS wide FROM decoded)
+"""
+
+
 def silver_compaction(
     spark: SparkSession, data_dir: str, *, appends: int = 8, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -244,9 +378,9 @@ def silver_compaction(
     files_per_append = max(1, len(bronze.read().inputFiles()) // appends)
     finish(start_enrichment(bronze, silver, Run(checkpoint), files_per_batch=files_per_append))
 
-    before = F.lit(len(silver.data_files())).cast("bigint")
+    before = F.lit(silver.data_files().count()).cast("bigint")
     silver.compact(target_bytes)
-    after = F.lit(len(silver.data_files())).cast("bigint")
+    after = F.lit(silver.data_files().count()).cast("bigint")
     return summarise(silver.read(), "zone").withColumns({"files_before": before, "files_after": after})
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,21 @@ def _literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    """Hadoop's status of each path below ``folder`` that matches a glob pattern, sorted by path."""
+def _last_to_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, in falling order. Each is fetched only when it is asked for."""
     system, location = _locate(spark, f"{_literal(folder)}/{pattern}")
-    return system.globStatus(location) or ()
+    matches = system.globStatus(location) or ()
+    return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths, relative to ``folder``, that match a glob pattern."""
-    depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in _matches(spark, folder, pattern))
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern. A folder that does not exist has none."""
+    return sorted(_last_to_first(spark, folder, pattern))
+
+
+def any_of_pattern(folder: str, paths: Iterable[str]) -> str:
+    """A pattern that matches just these paths below a folder."""
+    return f"{_literal(folder)}/{{{','.join(map(_literal, paths))}}}"
 
 
 def as_stream_path(spark: SparkSession, path: str) -> str:
@@ -62,37 +67,53 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Create a small text file. It is an error if the file exists."""
-    system, location = _locate(spark, path)
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file. It appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{uuid.uuid4().hex}-{name}"
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write("\n".join(lines).encode())
+        stream.write(json.dumps(value).encode())
     finally:
         stream.close()
+    move(spark, draft, path)
 
 
-def read_lines(spark: SparkSession, path: str) -> list[str]:
-    """The lines of a small text file."""
+def read_json(spark: SparkSession, path: str, default: object = None):
+    """The value in a small JSON file, or ``default`` if there is no such file."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return default
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode().splitlines()
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
-def finished_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
-    """The sorted names of the folders in ``parent`` that :meth:`NewFolder.write` has filled completely."""
-    return [path.partition("/")[0] for path in find(spark, parent, f"{pattern}/{_SUCCESS}")]
+def pinned(spark: SparkSession, path: str, decide: Callable[[], object]):
+    """A choice that must outlast restarts: ``decide`` is asked the first time only, and its answer is kept as JSON."""
+    if not exists(spark, path):
+        write_json(spark, path, decide())
+    return read_json(spark, path)
+
+
+def newest_folders(spark: SparkSession, parent: str, label: str = "*") -> Iterator[str]:
+    """The names of the folders that :class:`NewFolder` has begun in ``parent``, newest first. None is opened."""
+    return _last_to_first(spark, parent, f"[0-9]*_*_{label}")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a :class:`NewFolder` was filled completely."""
+    return exists(spark, f"{folder}/{_SUCCESS}")
 
 
 class NewFolder:
     """A folder with a fresh name that sorts after its siblings, for one write by this process."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        siblings = _matches(spark, parent, "[0-9]*_*")
-        number = int(siblings[-1].getPath().getName().partition("_")[0]) + 1 if siblings else 1
+        number = int(next(newest_folders(spark, parent), "0").partition("_")[0]) + 1
         self._spark = spark
         self.name = f"{number:010d}_{uuid.uuid4().hex[:12]}_{label}"
         self.path = f"{parent}/{self.name}"
@@ -101,8 +122,12 @@ class NewFolder:
         """Fill the folder. Spark's success marker comes last, so an interrupted write never counts as finished."""
         writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self.path)
 
+    def mark_finished(self) -> None:
+        """Add the success marker to a folder that was filled in some other way."""
+        write_json(self._spark, f"{self.path}/{_SUCCESS}", None)
+
     def remove(self) -> None:
-        """Delete the folder again. This is the only deletion in the library, so nothing else is ever at risk."""
+        """Delete the folder again. Tables delete in no other way, so nothing else is ever at risk."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
 

@@ -76,6 +76,6 @@ class Lake:
         return affected
 
     def _folder(self, layer: str, ahead: int = 0) -> str:
-        existing = files.find(self.spark, f"{self.root}/{layer}", "generation-*")
+        existing = files.names_in(self.spark, f"{self.root}/{layer}", "generation-*")
         current = max((int(name.rpartition("-")[2]) for name in existing), default=1)
         return f"{self.root}/{layer}/generation-{current + ahead}"

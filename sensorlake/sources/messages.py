@@ -6,17 +6,20 @@ Both sources give the columns of :data:`sensorlake.schemas.MESSAGES`, so every j
 from __future__ import annotations
 
 import json
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake import schemas
-from sensorlake.cluster import lookup_side
+from sensorlake.cluster import lookup_side, session_settings
 from sensorlake.sources import files
-from sensorlake.sources.tables import Table
+from sensorlake.sources.tables import ALL_FILES, Table
 from sensorlake.sources.versioned import VersionedTable
 
 MAIN_TOPIC = "sensor-data"
@@ -33,6 +36,7 @@ _CONSUMER_OPTIONS = {
     "kafka.fetch.max.bytes": "52428800",
 }
 
+_ORIGIN = "log_file"
 _END_OF_PARTITION = -1
 _FIRST_OFFSETS = "topic string, partition_id int, first_offset bigint"
 
@@ -48,12 +52,14 @@ class Subscription:
             first run only; later runs follow their checkpoint.
         messages_per_batch: the most messages in one micro-batch; ``None`` for no limit.
         fail_on_data_loss: stop, instead of carrying on, when unread messages have expired.
+        keep_order: never let a message overtake earlier ones for the sake of the limit. Kafka never does.
     """
 
     topics: str | Sequence[str] | None = MAIN_TOPIC
     starting: str | datetime = EARLIEST
     messages_per_batch: int | None = MESSAGES_PER_BATCH
     fail_on_data_loss: bool = False
+    keep_order: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.starting, datetime) and self.starting.tzinfo is None:
@@ -121,26 +127,28 @@ class KafkaSource(Subscription):
 
 @dataclass(frozen=True)
 class LogSource(Subscription):
-    """A folder to which a broker's log is archived, in Parquet files of at most ``messages_per_file`` messages."""
+    """A folder to which a broker's log is archived in Parquet files.
+
+    Spark takes whole files into a micro-batch. So each start measures the unread files, and cuts copies of those that
+    are too long for the limit into segments; all others are read in place. A file that arrives while the stream runs
+    is taken whole and counted as ``messages_per_file``. With ``keep_order``, which watermarked jobs need, no file is
+    cut, and one that is too long makes a micro-batch of its own.
+    """
 
     path: str
     messages_per_file: int = MESSAGES_PER_FILE
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages of the subscribed topics that the log holds now."""
-        return self._subscribed(Table(spark, self.path, schemas.MESSAGES).read())
+        return self._subscribed(self._records(spark)).drop(_ORIGIN)
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The subscribed messages, for the query that keeps its progress in ``checkpoint``."""
-        limit = self.messages_per_batch
-        files_per_batch = None if limit is None else max(1, limit // self.messages_per_file)
-        log = Table(spark, self.path, schemas.MESSAGES)
-        messages = self._subscribed(log.stream(files_per_batch, skip_missing=not self.fail_on_data_loss))
+        messages = self._subscribed(self._within_limit(spark, checkpoint))
 
         start = VersionedTable(spark, f"{checkpoint}/first_offsets", _FIRST_OFFSETS)
-        if not start.versions():
-            has_run = bool(files.find(spark, checkpoint, "metadata"))
-            if has_run or self.starting == EARLIEST:
+        if not start.current():
+            if self.starting == EARLIEST or files.exists(spark, f"{checkpoint}/metadata"):
                 return messages
             start.replace(self._first_offsets(spark))
         first_offsets = start.read()
@@ -150,6 +158,34 @@ class LogSource(Subscription):
             .drop("first_offset")
         )
 
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return _with_origin(spark.read.schema(schemas.MESSAGES).parquet(self.path))
+
+    def _within_limit(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The log's files and the segments of those that were cut, each with half of the limit."""
+        log, skip_missing = Table(spark, self.path, schemas.MESSAGES), not self.fail_on_data_loss
+        limit = self.messages_per_batch
+        if self.keep_order:
+            longest = limit and _unread_files(self._records(spark), checkpoint).agg(F.max("count")).first()[0]
+            return log.stream(self._files_per_batch(limit, longest) if limit else ALL_FILES, skip_missing)
+
+        segments, whole_files, segment_files = _Segments(spark, f"{checkpoint}/segments"), None, None
+        if limit is not None:
+            segment_length = min(self.messages_per_file, limit - limit // 2)
+            segment_length = files.pinned(spark, f"{checkpoint}/segment_length.json", lambda: segment_length)
+            unread, fits = _unread_files(self._records(spark), checkpoint), F.col("count") <= limit // 2
+            findings = F.max(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.col(_ORIGIN)))
+            longest, too_long = unread.agg(*findings).first()
+            if uncut := set(too_long) - set(segments.origins()):
+                segments.add(self._subscribed(self._records(spark)).where(F.col(_ORIGIN).isin(uncut)), segment_length)
+            whole_files = self._files_per_batch(limit // 2, longest)
+            segment_files = max(1, (limit - limit // 2) // segment_length)
+        in_place = _with_origin(log.stream(whole_files, skip_missing)).where(~F.col(_ORIGIN).isin(segments.origins()))
+        return in_place.union(segments.table.stream(segment_files)).drop(_ORIGIN)
+
+    def _files_per_batch(self, limit: int, longest: int | None) -> int:
+        return max(1, limit // max(longest or 0, self.messages_per_file))
+
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         names = self.topic_names
         return messages if names is None else messages.where(F.col("topic").isin(names))
@@ -168,28 +204,98 @@ class LogSource(Subscription):
         return self.read(spark).groupBy("topic", "partition_id").agg(first.alias("first_offset"))
 
 
+def _plain_address(path: str) -> Column:
+    """Spark spells one file's address with one slash or with three after the scheme."""
+    return F.regexp_replace(path, ":/+", ":/")
+
+
+def _with_origin(records: DataFrame) -> DataFrame:
+    return records.withColumn(_ORIGIN, _plain_address("_metadata.file_path"))
+
+
+def _unread_files(records: DataFrame, checkpoint: str) -> DataFrame:
+    """The ``count`` of records in each file that the query has not taken yet, going by Spark's list of those it has."""
+    spark, lengths = records.sparkSession, records.groupBy(_ORIGIN).count()
+    if not files.exists(spark, f"{checkpoint}/sources"):
+        return lengths
+    taken = spark.read.json(f"{checkpoint}/sources", "path string", recursiveFileLookup=True)
+    return lengths.join(taken.select(_plain_address("path").alias(_ORIGIN)), _ORIGIN, "left_anti")
+
+
+class _Segments:
+    """Short files with the messages of log files that were too long. Each message names the file that it came from."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self.table = Table(spark, f"{folder}/ready/*", f"{schemas.MESSAGES}, {_ORIGIN} string")
+        files.make_folder(spark, f"{folder}/ready")
+
+    def origins(self) -> list[str]:
+        """The log files that were cut. Spark's file source holds the same names in memory."""
+        if not files.names_in(self.table.spark, f"{self._folder}/ready", "*"):
+            return []
+        return [origin for (origin,) in self.table.read().select(_ORIGIN).distinct().collect()]
+
+    def add(self, records: DataFrame, length: int) -> None:
+        """Store records in segments. They appear together, so a file is never cut in part."""
+        name = uuid.uuid4().hex
+        records.write.option("maxRecordsPerFile", length).parquet(f"{self._folder}/drafts/{name}")
+        files.move(self.table.spark, f"{self._folder}/drafts/{name}", f"{self._folder}/ready/{name}")
+
+
+def _key_of(messages: DataFrame, otherwise: Column) -> Column:
+    return (F.col("msg_key") if "msg_key" in messages.columns else otherwise).cast("binary")
+
+
 @dataclass(frozen=True)
 class KafkaSink:
-    """Publishes to a Kafka cluster. Needs Spark's Kafka connector."""
+    """Publishes to one topic of a Kafka cluster, each message at least once. Needs Spark's Kafka connector."""
 
+    topic: str
     servers: str = LOCAL_BROKER
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9._-]{1,249}", self.topic):
+            raise ValueError(f"Kafka allows no topic named {self.topic!r}")
+
+    def records(self, messages: DataFrame) -> DataFrame:
+        """The connector's rows. Without a ``msg_key``, a message of another topic, like a device's, has that as key."""
+        key = _key_of(messages, F.nullif(F.col("topic"), F.lit(self.topic)))
+        return messages.select(F.lit(self.topic).alias("topic"), key.alias("key"), F.col("value").cast("binary"))
+
     def publish(self, messages: DataFrame) -> None:
-        """Send each row's ``value`` to its ``topic``."""
-        messages.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        """Send each row's ``value``."""
+        self.records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer that sends a stream of such rows."""
+        return self.records(messages).writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
 
 
 @dataclass(frozen=True)
 class LogSink:
-    """Publishes to a folder that a :class:`LogSource` can read. No broker is involved, so offsets stay null."""
+    """Publishes to a folder that a :class:`LogSource` can read. No broker is involved, so offsets stay null.
+
+    A folder takes either batches or one stream.
+    """
 
     path: str
     messages_per_file: int = MESSAGES_PER_FILE
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        """Each row's ``topic``, ``value`` and, if it has one, ``msg_key``."""
+        return messages.select("topic", _key_of(messages, F.lit(None)).alias("msg_key"), F.col("value").cast("binary"))
+
     def publish(self, messages: DataFrame) -> None:
-        """Add each row's ``topic`` and ``value`` to the folder."""
-        records = messages.select("topic", F.col("value").cast("binary"))
-        records.write.mode("append").option("maxRecordsPerFile", self.messages_per_file).parquet(self.path)
+        """Add the rows to the folder."""
+        spark = messages.sparkSession
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": self.messages_per_file}):
+            Table(spark, self.path, schemas.MESSAGES).append(self.records(messages))
+
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer that adds a stream of such rows, each exactly once."""
+        writer = self.records(messages).writeStream.format("parquet")
+        return writer.options(path=self.path, maxRecordsPerFile=self.messages_per_file)
 
 
 MessageSource = KafkaSource | LogSource

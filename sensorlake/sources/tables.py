@@ -1,20 +1,54 @@
-"""Append-only tables such as Bronze and Silver, which one stream writes while others read."""
+"""Tables such as Bronze and Silver, which one stream appends to while others read.
+
+Such a table is a plain folder of Spark's file sink. Batch jobs cannot change that folder without breaking the streams
+around it. So compaction, backfills and removals write to the table's *history*, a versioned table beside it, and note
+which appended files the history stands in for. The table is then its history and the files appended since.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
-from posixpath import basename
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from sensorlake.cluster import session_settings
+from sensorlake.cluster import backlog_batch_bytes, session_settings
+from sensorlake.functions.times import utc_date
 from sensorlake.sources import files
+from sensorlake.sources.versioned import VersionedTable
 
 DELTA = "delta"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-_REPLACED = "_replaces"
+# As a number of files per micro-batch: all that have arrived, which keeps a load together.
+ALL_FILES = 2**31 - 1
+
 _STREAM_COMMITS = "_spark_metadata"
+_FILE_TIME, _FILE_NAME = "_file_time", "_file_name"
+
+
+class Mark(NamedTuple):
+    """The files appended so far: all older than ``time``, in microseconds, and of that very age the named ones."""
+
+    time: int
+    names: list[str]
+
+    def covers(self) -> Column:
+        """True for rows from those files. Spark does not open a file that a filter on this rules out."""
+        time = F.col(_FILE_TIME)
+        return (time < self.time) | ((time == self.time) & F.col(_FILE_NAME).isin(self.names))
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    time = F.unix_micros("_metadata.file_modification_time")
+    return rows.select("*", time.alias(_FILE_TIME), F.col("_metadata.file_name").alias(_FILE_NAME))
+
+
+def _from_files(rows: DataFrame, wanted: Column) -> DataFrame:
+    return _with_origin(rows).where(wanted).drop(_FILE_TIME, _FILE_NAME)
 
 
 @dataclass(frozen=True)
@@ -46,52 +80,193 @@ class Table:
             raise ValueError(f"{self.path} is filled by a stream, so its readers would never see rows added in batch")
         rows.write.format(self.format).mode("append").save(self.path)
 
+    def added_fields(self) -> dict[str, str]:
+        """The name and type of each column that :meth:`widen` has added."""
+        steps = files.names_in(self.spark, f"{self.path}/_added_fields", "[0-9]*.json")
+        return files.read_json(self.spark, f"{self.path}/_added_fields/{steps[-1]}") if steps else {}
+
+    def widened(self, schema: str) -> str:
+        """A schema followed by the added columns."""
+        return ", ".join([schema, *(f"`{name}` {kind}" for name, kind in self.added_fields().items())])
+
+    def widen(self, fields: str) -> None:
+        """Add columns, given like ``battery int, fw string``, to all later snapshots. Stored rows have null in them.
+
+        No file is rewritten, and streams go on reading the declared columns. Adding a column again changes nothing.
+        """
+        added = self.added_fields()
+        known = dict(files.no_rows(self.spark, self.schema).dtypes) | added
+        new = {name: kind for name, kind in files.no_rows(self.spark, fields).dtypes if known.get(name) != kind}
+        if clashing := {name.lower() for name in new} & {name.lower() for name in known}:
+            raise ValueError(f"{self.path} already has {sorted(clashing)}, with another type or spelling")
+        if new:
+            self.create()
+            files.write_json(self.spark, f"{self.path}/_added_fields/{len(added | new):06d}.json", added | new)
+
     def read(self) -> DataFrame:
         """A snapshot of the rows committed so far."""
-        return self._load(list(self.data_files()) if self._compactions() else self.path)
+        return self.spark.read.load(self.path, DELTA) if self.format == DELTA else self.history().table_rows()
 
-    def stream(self, files_per_batch: int | None = None, skip_missing: bool = False) -> DataFrame:
-        """The table's existing rows and then its appends, as a stream."""
-        reader = self.spark.readStream.format(self.format).option("ignoreMissingFiles", skip_missing)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.format == DELTA:
-            return reader.load(self.path)
-        return reader.schema(self.schema).load(files.as_stream_path(self.spark, self.path))
-
-    def data_files(self) -> dict[str, int]:
-        """Path and size of the files behind a snapshot. Compacted files stand in for those whose rows they hold."""
-        compactions = self._compactions()
-        replaced = {name for folder in compactions for name in files.read_lines(self.spark, f"{folder}/{_REPLACED}")}
-        listings = (self.spark.read.format("binaryFile").load(folder) for folder in (self.path, *compactions))
-        sizes = (row for listing in listings for row in listing.select("path", "length").collect())
-        return {path: size for path, size in sizes if basename(path) not in replaced}
-
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite the files smaller than ``target_bytes`` into files of about that size, without a shuffle.
-
-        Snapshots switch to the new files only once all are written. The small files stay where they are, so the
-        streams that write and read the table carry on undisturbed.
+    def history(self) -> History:
+        """The table's history as it is now."""
+        return History(self)
+
+    def stream(
+        self,
+        files_per_batch: int | None = None,
+        skip_missing: bool = False,
+        checkpoint: str | None = None,
+        skip: Column | None = None,
+    ) -> DataFrame:
+        """The table's existing rows and then its appends, as a stream.
+
+        A backlog is taken in micro-batches of a size that suits the cluster, unless ``files_per_batch`` is given. A
+        query that names its ``checkpoint`` starts from the history of its first run, and keeps to that. Any other reads
+        the appended files only. Rows for which ``skip`` holds are left out; it may use :meth:`Mark.covers`.
         """
+
+        def reader(table_format: str) -> DataStreamReader:
+            limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+            limit = limit or {"maxBytesPerTrigger": backlog_batch_bytes(self.spark)}
+            return self.spark.readStream.format(table_format).options(ignoreMissingFiles=skip_missing, **limit)
+
+        def choose_start() -> dict | None:
+            # A mark tells appended files apart, and not the rows of a history.
+            from_appends = skip is not None or files.exists(self.spark, f"{checkpoint}/offsets")
+            return None if from_appends else self.history().as_start()
+
         if self.format == DELTA:
-            raise ValueError("compact a Delta table with its own OPTIMIZE command")
-        sizes = self.data_files()
-        small = [path for path, size in sizes.items() if size < target_bytes]
-        wanted = max(1, math.ceil(sum(sizes[path] for path in small) / target_bytes))
-        if wanted >= len(small):
-            return
-        folder = files.NewFolder(self.spark, self._compacted_path, "compacted")
-        files.write_lines(self.spark, f"{folder.path}/{_REPLACED}", [basename(path) for path in small])
-        with session_settings(self.spark, {"spark.sql.files.maxPartitionBytes": target_bytes}):
-            folder.write(self._load(small).coalesce(wanted).write.format(self.format))
+            return reader(DELTA).load(self.path).select(self.columns)
+        rows = reader(self.format).schema(self.schema).load(files.as_stream_path(self.spark, self.path))
+        start = checkpoint and files.pinned(self.spark, f"{checkpoint}/start.json", choose_start)
+        if not start:
+            return rows if skip is None else _from_files(rows, ~skip)
+
+        earlier = reader("parquet").schema(self.schema).load(start["pattern"], recursiveFileLookup=True)
+        rows = _with_origin(rows).where(~Mark(*start["mark"]).covers())
+        rows = rows.unionByName(earlier.withColumns({_FILE_TIME: F.lit(-1), _FILE_NAME: F.lit("")}))
+        return (rows if skip is None else rows.where(~skip)).drop(_FILE_TIME, _FILE_NAME)
+
+    def data_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each file behind a snapshot."""
+        return self.history().table_files()
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> str | None:
+        """Rewrite the table into files of about ``target_bytes``, without a shuffle, if that makes them fewer.
+
+        Returns the new folder, which holds the whole table as plain Parquet. A history that is partitioned by date
+        only takes in the appended rows, and there is no such folder. Either way, snapshots switch once all is written,
+        and the streams that write and read the table carry on undisturbed.
+        """
+        history = self.history()
+        mark = history.mark_now()
+        sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        with session_settings(self.spark, dict.fromkeys(sizes, target_bytes)):
+            if history.dated_by:
+                revision = history.revise(history.dated_by, [])
+                return revision.commit(revision.rows)
+            count, size = history.table_files(mark).agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+            wanted = max(1, math.ceil(size / target_bytes))
+            return history.replace(history.table_rows(mark).coalesce(wanted), mark) if wanted < count else None
+
+
+class History:
+    """What batch jobs have made of a table, at one moment. ``notes`` holds what they recorded with it."""
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._schema = table.widened(table.schema)
+        self._versions = self._store(None).current()
+        self.notes = self._store(None).note(self._versions[-1]) if self._versions else {}
+        self.dated_by: str | None = self.notes.get("dated_by")
+        self._dates = self._store(None).partitions(self._versions) if self.dated_by else {}
+
+    @property
+    def dates(self) -> list[str]:
+        """The partitions, if it is partitioned by date."""
+        return list(self._dates)
+
+    def mark_now(self) -> Mark:
+        """A mark of all files that have been appended to the table."""
+        if self._table.format == DELTA:
+            raise ValueError("maintain a Delta table with Delta's own commands, such as OPTIMIZE and DELETE")
+        by_age = _with_origin(self._listing(self._table.path)).groupBy(_FILE_TIME).agg(F.collect_list(_FILE_NAME))
+        return Mark(*(by_age.orderBy(F.desc(_FILE_TIME)).first() or (0, [])))
+
+    def table_rows(self, up_to: Mark | None = None) -> DataFrame:
+        """Its rows and those appended since, optionally only ``up_to`` a mark."""
+        appended = self._appended_rows(up_to)
+        if not self._versions:
+            return appended
+        return self._store(self.dated_by).read(versions=self._versions).unionByName(appended)
+
+    def table_files(self, up_to: Mark | None = None) -> DataFrame:
+        """The ``path`` and ``length`` of the files behind :meth:`table_rows`."""
+        appended = self._since(self._listing(self._table.path), up_to)
+        own = [f"{self._path}/{folder}" for folder in self._folders()]
+        return (appended.union(self._listing(own)) if own else appended).select("path", "length")
+
+    def as_start(self) -> dict | None:
+        """How a stream starts from it: the ``pattern`` of its folders, and the ``mark`` of what they cover."""
+        if not self._versions:
+            return None
+        folders = self._folders() or [self._versions[-1].folder]
+        return {"pattern": files.any_of_pattern(self._path, folders), "mark": self.notes["covers"]}
+
+    def replace(self, rows: DataFrame, covers: Mark) -> str:
+        """Make ``rows`` the whole history, in one plain folder, whose path is returned."""
+        store = self._store(None)
+        store.replace(rows, note=self.notes | {"covers": covers, "dated_by": None})
+        return f"{self._path}/{store.current()[-1].folder}"
+
+    def revise(self, dated_by: str, dates: Iterable[str] | None) -> Revision:
+        """Begin to rewrite the rows on some UTC dates of the column ``dated_by``, or with ``None`` all rows.
+
+        The revision also takes in the appended rows and their dates, and everything if the history has no dates yet.
+        """
+        store, mark = self._store(dated_by), self.mark_now()
+        notes = self.notes | {"covers": mark, "dated_by": dated_by}
+        if dates is None or self.dated_by != dated_by:
+            return Revision(self.table_rows(mark), store, None, notes)
+        appended = self._appended_rows(mark)
+        touched = sorted({*dates, *store.partitions_of(appended)})
+        return Revision(store.read(touched, self._versions).unionByName(appended), store, touched, notes)
 
     @property
-    def _compacted_path(self) -> str:
-        return f"{self.path}/_compacted"
+    def _path(self) -> str:
+        return f"{self._table.path}/_history"
+
+    def _store(self, dated_by: str | None) -> VersionedTable:
+        return VersionedTable(self._table.spark, self._path, self._schema, utc_date(dated_by) if dated_by else None)
+
+    def _folders(self) -> list[str]:
+        return list(self._dates.values()) if self.dated_by else [version.folder for version in self._versions]
+
+    def _listing(self, paths: str | list[str]) -> DataFrame:
+        return self._table.spark.read.load(paths, "binaryFile")
+
+    def _appended_rows(self, up_to: Mark | None) -> DataFrame:
+        return self._since(self._table.spark.read.load(self._table.path, self._table.format, self._schema), up_to)
+
+    def _since(self, rows: DataFrame, up_to: Mark | None) -> DataFrame:
+        if not self._versions:
+            return rows if up_to is None else _from_files(rows, up_to.covers())
+        is_new = ~Mark(*self.notes["covers"]).covers()
+        return _from_files(rows, is_new if up_to is None else is_new & up_to.covers())
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The ``rows`` of a table that are about to be rewritten."""
 
-    def _compactions(self) -> list[str]:
-        return [f"{self._compacted_path}/{name}" for name in files.finished_folders(self.spark, self._compacted_path)]
+    rows: DataFrame
+    _store: VersionedTable
+    _dates: list[str] | None
+    _notes: dict
 
-    def _load(self, paths: str | list[str]) -> DataFrame:
-        reader = self.spark.read.format(self.format)
-        return (reader if self.format == DELTA else reader.schema(self.schema)).load(paths)
+    def commit(self, rows: DataFrame, **notes: object) -> None:
+        """Put other rows in their place and add notes to the history, all at once or not at all."""
+        if self._dates is None:
+            self._store.replace(rows, note=self._notes | notes)
+        else:
+            self._store.replace_partitions(rows, self._dates, note=self._notes | notes)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,16 @@ from sensorlake.sources import files
 _PART = "part"
 _NULL_PART = "none"
 _FULL, _PARTIAL = "full", "partial"
+_NOTE = "_note.json"
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Version(NamedTuple):
     """One finished write. ``load`` names the input behind it, if the writer gave one."""
 
     folder: str
+    number: int
     replaces_all: bool
     load: str
 
@@ -45,36 +49,66 @@ class VersionedTable:
         self._written: list[files.NewFolder] = []
         self._unused_since: dict[str, float] = {}
 
-    def versions(self, pattern: str = "*") -> list[Version]:
-        """The finished writes whose folder matches a glob pattern, oldest first."""
+    def versions(self) -> list[Version]:
+        """All finished writes that are still stored, oldest first."""
+        return sorted(self._newest_first())
+
+    def current(self) -> list[Version]:
+        """The writes that make up the table now, oldest first. Those that they replaced are not opened."""
         found = []
-        for folder in files.finished_folders(self.spark, self.path, pattern):
-            *_, kind, load = folder.split("_", 3)
-            found.append(Version(folder, kind == _FULL, load))
-        return found
+        for version in self._newest_first():
+            found.append(version)
+            if version.replaces_all:
+                break
+        return found[::-1]
 
     def has_load(self, load: str) -> bool:
         """Whether the named load has been written. The folders of other loads are not opened, however many they are."""
-        return any(version.load == load for version in self.versions(f"*_{load}"))
+        return any(self._newest_first(load))
+
+    def note(self, version: Version) -> dict:
+        """What the writer of a version stored beside its rows."""
+        return files.read_json(self.spark, f"{self.path}/{version.folder}/{_NOTE}", {})
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A snapshot of the newest version, optionally of some partitions only."""
-        folders = self._folders_in_use()
+    def read(self, partitions: Iterable[str] | None = None, versions: list[Version] | None = None) -> DataFrame:
+        """A snapshot of the table, or of an earlier answer of :meth:`current`, optionally of some partitions only.
+
+        A table that no job has begun is an error, so that a misspelt path does not pass for an empty table.
+        """
+        folders = self._folders(self.current() if versions is None else versions)
         if partitions is not None:
             wanted = {f"{_PART}={value}" for value in partitions}
             folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-        if not folders:
-            return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return files.no_rows(self.spark, self.schema)
+
+    def partitions(self, versions: list[Version]) -> dict[str, str]:
+        """The partitions of these versions, each with the folder below the table's path that holds it."""
+        return {
+            part.removeprefix(f"{_PART}="): f"{version.folder}/{part}"
+            for version in versions
+            for part in files.names_in(self.spark, f"{self.path}/{version.folder}", f"{_PART}=*")
+        }
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows fall into."""
+        return [value for (value,) in rows.select(self._partition()).distinct().collect()]
+
+    def begin(self) -> None:
+        """Make the table readable before anything is written to it."""
+        files.make_folder(self.spark, self.path)
 
     def create(self) -> None:
         """Give a table that was never written a first version, which holds its schema and no rows."""
-        if not self.versions():
+        if not self.current():
             self._new_folder(_FULL, "").write(files.no_rows(self.spark, self.schema).write.format("parquet"))
 
-    def replace(self, rows: DataFrame, load: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, self._new_folder(_FULL, load))
+    def replace(self, rows: DataFrame, load: str = "", note: dict | None = None) -> None:
+        """Make ``rows`` the whole table. A ``note`` takes effect together with them."""
+        self._write(rows, self._new_folder(_FULL, load), note)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
         """Add rows to a table without partitions. A named load is added only once."""
@@ -83,67 +117,123 @@ class VersionedTable:
         if not (load and self.has_load(load)):
             self._write(rows, self._new_folder(_PARTIAL, load))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], load: str = "") -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str], load: str = "", note: dict | None = None
+    ) -> None:
         """Replace the listed partitions with the ``rows`` that fall into them. One that gets none becomes empty."""
-        if self._part is None:
-            raise ValueError("the table has no partitions")
         partitions = list(partitions)
+        rows = rows.where(self._partition().isin(partitions))
         folder = self._new_folder(_PARTIAL, load)
         for value in partitions:
             files.make_folder(self.spark, f"{folder.path}/{_PART}={value}")
-        self._write(rows.where(self._part.isin(partitions)), folder)
+        self._write(rows, folder, note)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, load: str) -> None:
         """Upsert a load, once, rewriting only the partitions that it touches.
 
         ``combine`` reduces rows of the table's schema to one per key. It is applied to ``changes`` alone and then
         to those together with the stored rows, so the order of loads must not matter to it.
         """
-        if self._part is None:
-            raise ValueError("the table has no partitions")
+        self.begin()
         if self.has_load(load):
             return
         with cached(combine(changes)) as reduced:
-            touched = [row[0] for row in reduced.select(self._part).distinct().collect()]
-            if touched:
-                stored = self.read(touched)
-                merged = combine(reduced.unionByName(stored)) if stored.inputFiles() else reduced
-                self.replace_partitions(merged, touched, load)
+            if touched := self.partitions_of(reduced):
+                self.replace_partitions(combine(reduced.unionByName(self.read(touched))), touched, load)
 
     def expire(self, unused_seconds: float) -> None:
         """Delete versions that this object wrote and that new snapshots have not used for some time.
 
         The names of their loads are forgotten too, which suits a stream: it only ever repeats its last micro-batch.
         """
-        in_use = {folder.partition("/")[0] for folder in self._folders_in_use()}
+        if not (older := self._written[:-1]):
+            return
+        in_use = {folder.partition("/")[0] for folder in self._folders(self.current())}
         now = time.monotonic()
-        for folder in self._written[:-1]:
+        for folder in older:
             if folder.name not in in_use and now - self._unused_since.setdefault(folder.name, now) >= unused_seconds:
                 folder.remove()
                 self._written.remove(folder)
                 del self._unused_since[folder.name]
 
-    def _folders_in_use(self) -> list[str]:
-        live: set[str] = set()
-        for version in self.versions():
-            if version.replaces_all:
-                live.clear()
-            live.add(version.folder)
+    def _newest_first(self, only_load: str | None = None) -> Iterator[Version]:
+        for folder in files.newest_folders(self.spark, self.path, only_load or "*"):
+            number, _, kind, load = folder.split("_", 3)
+            if only_load in (None, load) and files.is_finished(self.spark, f"{self.path}/{folder}"):
+                yield Version(folder, int(number), kind == _FULL, load)
+
+    def _folders(self, versions: list[Version]) -> list[str]:
         if self._part is None:
-            return sorted(live)
-        parts = (path.split("/") for path in files.find(self.spark, self.path, f"*/{_PART}=*"))
-        newest = {part: folder for folder, part in parts if folder in live}
-        return [f"{folder}/{part}" for part, folder in newest.items()]
+            return [version.folder for version in versions]
+        return list(self.partitions(versions).values())
+
+    def _partition(self) -> Column:
+        if self._part is None:
+            raise ValueError("the table has no partitions")
+        return self._part
 
     def _new_folder(self, kind: str, load: str) -> files.NewFolder:
         if not re.fullmatch(r"[A-Za-z0-9._-]*", load):
             raise ValueError(f"load name {load!r} may hold only letters, digits, '.', '_' and '-'")
         return files.NewFolder(self.spark, self.path, f"{kind}_{load}")
 
-    def _write(self, rows: DataFrame, folder: files.NewFolder) -> None:
+    def _write(self, rows: DataFrame, folder: files.NewFolder, note: dict | None = None) -> None:
+        if note is not None:
+            files.write_json(self.spark, f"{folder.path}/{_NOTE}", note)
         writer = rows.write
         if self._part is not None:
             # Rebalancing gives small partitions one file each and still spreads a large one over many tasks.
             writer = rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART)
         folder.write(writer.format("parquet"))
         self._written.append(folder)
+
+
+class UpsertTable:
+    """A table whose rows per key change often, so that a write should cost only what it changes.
+
+    Each load is reduced by ``combine`` and appended, and readers combine the loads with the merged rows. After
+    ``merge_after`` loads, they are merged into the partitions that they touch. See :meth:`VersionedTable.merge`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Combine, partition: Column, merge_after: int = 32
+    ):
+        self.spark = spark
+        self._merged = VersionedTable(spark, path, schema, partition)
+        self._changes = VersionedTable(spark, f"{path}/changes", schema)
+        self._combine, self._merge_after = combine, merge_after
+
+    def begin(self) -> None:
+        """Make the table readable before anything is written to it."""
+        self._changes.begin()
+
+    def has_load(self, load: str) -> bool:
+        """Whether the named load has been written."""
+        return self._changes.has_load(load)
+
+    def read(self) -> DataFrame:
+        """A snapshot of the current rows."""
+        merged, waiting = self._current()
+        rows = self._merged.read(versions=merged)
+        if not waiting:
+            return rows
+        return self._combine(rows.unionByName(self._changes.read(versions=waiting))).select(rows.columns)
+
+    def upsert(self, changes: DataFrame, load: str) -> None:
+        """Add a load, once."""
+        self._changes.append(self._combine(changes), load)
+        _, waiting = self._current()
+        if len(waiting) >= self._merge_after:
+            self._merged.merge(self._changes.read(versions=waiting), self._combine, f"up-to-{waiting[-1].number}")
+            self._changes.replace(files.no_rows(self.spark, self._changes.schema))
+
+    def expire(self, unused_seconds: float) -> None:
+        """See :meth:`VersionedTable.expire`."""
+        self._merged.expire(unused_seconds)
+        self._changes.expire(unused_seconds)
+
+    def _current(self) -> tuple[list[Version], list[Version]]:
+        """The merged versions, and the loads that they lack. Loads are listed first, so no merge can hide one."""
+        changes, merged = self._changes.current(), self._merged.current()
+        included = re.fullmatch(r"up-to-(\d+)", merged[-1].load) if merged else None
+        return merged, [load for load in changes if load.load and load.number > (int(included[1]) if included else 0)]

@@ -2,8 +2,8 @@
 
 The last two follow each sensor in arrival order. Spark's per-key state functions would send all of a chatty sensor's
 rows through one task, so these jobs keep what they must remember in a small table of their own, and treat each
-micro-batch together with it as an ordinary DataFrame. Output is written before memory, and each table takes a load
-only once, so a crash at any point neither loses nor repeats an alert.
+micro-batch together with it as an ordinary DataFrame. Only what changed is written back. Output is written before
+memory, and each table takes a load only once, so a crash at any point neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from sensorlake.operators.series import Series
 from sensorlake.operators.silver import dated, to_silver
 from sensorlake.rules import DEFAULT_RULES, Rules
 from sensorlake.sources.tables import Table
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.versioned import UpsertTable, VersionedTable
 from sensorlake.streaming.runner import Run, append_to, each_load
+from sensorlake.streaming.upserts import sensor_bucket
 
 BASELINE_ALERTS = (
     "partition_id int, msg_offset bigint, timestamp_parsed timestamp, zone string, co2_ppm double, noise_db double, "
@@ -80,7 +81,12 @@ def start_frozen_alerts(
     fleet_readings: DataFrame, alerts: VersionedTable, run: Run, repeats: int = 6
 ) -> StreamingQuery:
     """Append an alert as soon as a sensor has sent the same four values ``repeats`` times in a row, once per run."""
-    memory = VersionedTable(alerts.spark, f"{run.checkpoint}/last_readings", _LAST_READINGS)
+
+    def most_recent(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy("sensor_id").orderBy(*map(F.desc, ARRIVAL_ORDER))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= repeats).drop("age")
+
+    memory = UpsertTable(alerts.spark, f"{run.checkpoint}/last_readings", _LAST_READINGS, most_recent, sensor_bucket())
 
     def look_around(window: WindowSpec) -> dict[str, Column]:
         same = [F.lag("sensed", back).over(window).eqNullSafe(F.col("sensed")) for back in range(1, repeats + 1)]
@@ -91,13 +97,17 @@ def start_frozen_alerts(
         }
 
     def apply(arrived: DataFrame, load: str) -> None:
-        if memory.has_load(load):
-            return
-        rows = arrived.withColumn("is_new", F.lit(True)).unionByName(memory.read().withColumn("is_new", F.lit(False)))
+        if not memory.has_load(load):
+            with cached(arrived):
+                follow(arrived, load)
+
+    def follow(arrived: DataFrame, load: str) -> None:
+        earlier = memory.read().join(arrived.select("sensor_id").distinct(), "sensor_id", "left_semi")
+        rows = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         sensors = Series.of(rows, keys=["sensor_id"], order=ARRIVAL_ORDER)
-        matters = F.col("completes_run") | F.col("is_recent")
+        matters = F.col("is_new") & (F.col("completes_run") | F.col("is_recent"))
         with cached(sensors.with_neighbours(rows, repeats, look_around, keep=matters)) as found:
-            raised = found.where("completes_run and is_new").select(
+            raised = found.where("completes_run").select(
                 F.col("seq").alias("alert_seq"),
                 "sensor_id",
                 "run_start",
@@ -107,29 +117,36 @@ def start_frozen_alerts(
             )
             if not raised.isEmpty():
                 alerts.append(raised, load)
-            memory.replace(found.where("is_recent").select(*arrived.columns), load)
+            memory.upsert(found.where("is_recent").select(*arrived.columns), load)
 
     usable = fleet_readings.where(is_timed() & has_all_values())
     sensed = usable.select("sensor_id", *ARRIVAL_ORDER, F.struct(*SENSED_VALUES).alias("sensed"))
+    alerts.begin()
     return each_load(sensed, apply, [memory], run)
 
 
-def outages_table(spark: SparkSession, path: str) -> VersionedTable:
+def _closed_if_resumed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sensor_id", "last_seen").agg(F.max("resumed_at").alias("resumed_at"))
+
+
+def _last_sign(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_seen", "reported")).alias("last")
+    return rows.groupBy("sensor_id").agg(last).select("sensor_id", "last.*")
+
+
+def outages_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of :func:`start_outage_tracking`, partitioned by the date on which the silence began."""
-    return VersionedTable(spark, path, _OUTAGES, partition=utc_date("last_seen"))
+    return UpsertTable(spark, path, _OUTAGES, _closed_if_resumed, partition=utc_date("last_seen"))
 
 
 def start_outage_tracking(
-    fleet_readings: DataFrame, outages: VersionedTable, run: Run, silence: timedelta = 5 * MINUTE
+    fleet_readings: DataFrame, outages: UpsertTable, run: Run, silence: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
     """Open an outage when a sensor has been quiet for longer than ``silence``, and close it when the sensor returns.
 
     Time is the newest arrival from any sensor, never the wall clock, so a replay finds the same outages.
     """
-    memory = VersionedTable(outages.spark, f"{run.checkpoint}/last_signs", _LAST_SIGNS)
-
-    def closed_if_resumed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sensor_id", "last_seen").agg(F.max("resumed_at").alias("resumed_at"))
+    memory = UpsertTable(outages.spark, f"{run.checkpoint}/last_signs", _LAST_SIGNS, _last_sign, sensor_bucket())
 
     def apply(arrived: DataFrame, load: str) -> None:
         if memory.has_load(load):
@@ -139,17 +156,17 @@ def start_outage_tracking(
         spells = (
             arrived.groupBy("sensor_id", period_number("arrival_time", silence).alias("period"))
             .agg(F.min("arrival_time").alias("first_seen"), F.max("arrival_time").alias("last_seen"))
-            .select("sensor_id", "first_seen", "last_seen", F.lit(False).alias("reported"))
-            .unionByName(memory.read().withColumn("first_seen", F.col("last_seen")))
+            .select("sensor_id", "first_seen", "last_seen", F.lit(False).alias("reported"), F.lit(True).alias("is_new"))
+            .unionByName(memory.read().withColumns({"first_seen": F.col("last_seen"), "is_new": F.lit(False)}))
         )
         in_order = Window.partitionBy("sensor_id").orderBy("first_seen", "last_seen")
         with cached(spells.withColumn("resumed_at", F.lead("first_seen").over(in_order))) as pauses:
             now = pauses.agg(F.max("last_seen")).scalar()
             is_outage = micros_between("last_seen", F.coalesce("resumed_at", now)) > micros(silence)
             news = pauses.where(is_outage & (F.isnotnull("resumed_at") | ~F.col("reported")))
-            outages.merge(news.select("sensor_id", "last_seen", "resumed_at"), closed_if_resumed, load)
-            still_quiet = pauses.where(F.isnull("resumed_at"))
-            memory.replace(still_quiet.select("sensor_id", "last_seen", is_outage.alias("reported")), load)
+            outages.upsert(news.select("sensor_id", "last_seen", "resumed_at"), load)
+            changed = pauses.where(F.isnull("resumed_at") & (F.col("is_new") | (is_outage & ~F.col("reported"))))
+            memory.upsert(changed.select("sensor_id", "last_seen", is_outage.alias("reported")), load)
 
     signs = fleet_readings.where(F.isnotnull("sensor_id")).select("sensor_id", "arrival_time")
     return each_load(signs, apply, [outages, memory], run)

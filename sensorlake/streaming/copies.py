@@ -8,10 +8,12 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorlake.streaming.timeliness import duration_text
 
 _READING_KEY = ["sensor_id", "event_time"]
+_SALTS = 4096
 
 
 def drop_copies(readings: DataFrame, delay: timedelta) -> DataFrame:
@@ -19,6 +21,16 @@ def drop_copies(readings: DataFrame, delay: timedelta) -> DataFrame:
     return thinned(readings).withWatermark("event_time", duration_text(delay)).dropDuplicates(_READING_KEY)
 
 
+def drop_copies_counting_late(readings: DataFrame, delay: timedelta) -> DataFrame:
+    """Like :func:`drop_copies`, but every row reaches the watermark, so Spark's count of late rows is exact.
+
+    A flood of copies is spread over all tasks by a first pass with a salt, at the price of twice the state.
+    """
+    salt = F.pmod(F.xxhash64("seq"), _SALTS)
+    salted = readings.withWatermark("event_time", duration_text(delay)).withColumn("salt", salt)
+    return salted.dropDuplicates([*_READING_KEY, "salt"]).drop("salt").dropDuplicates(_READING_KEY)
+
+
 def thinned(readings: DataFrame) -> DataFrame:
     """Merge the copies within each Arrow batch, without a shuffle.
 

@@ -25,7 +25,6 @@ from sensorlake.streaming.timeliness import DEFAULT_TIMELINESS, Timeliness, dura
 
 UNROUTED = "unrouted"
 DOMAIN_WINDOWS = "window_start timestamp, message_count bigint, avg_co2 double, avg_noise double"
-_MOST_ROUTES = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +36,8 @@ class Routes:
     @classmethod
     def from_table(cls, topic_routes: DataFrame) -> Routes:
         """Read a routing table, which has one row per topic."""
-        routes = topic_routes.take(_MOST_ROUTES + 1)
-        if len(routes) > _MOST_ROUTES:
-            raise ValueError(f"a routing table names the queries to run and may not exceed {_MOST_ROUTES} rows")
         topics = defaultdict(list)
-        for route in routes:
+        for route in topic_routes.collect():
             topics[route["domain"]].append(route["topic"])
         return cls(dict(sorted(topics.items())))
 
@@ -109,7 +105,7 @@ def start_domain_windows(
 ) -> StreamingQuery:
     """Append one domain's message count and in-range means per window, when its own watermark closes the window."""
     run = Run(tables.checkpoint(domain), interval)
-    messages = routes.routed_to(domain, source).stream(tables.spark, run.checkpoint)
+    messages = routes.routed_to(domain, replace(source, keep_order=True)).stream(tables.spark, run.checkpoint)
     windows = (
         timeliness.watermarked(timed_readings(messages), "broker_time")
         .groupBy(F.window("event_time", duration_text(length)))

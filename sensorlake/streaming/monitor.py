@@ -14,7 +14,7 @@ from sensorlake.functions.times import MINUTE, micros, micros_between
 from sensorlake.operators.fleet import is_timed
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.copies import drop_copies
+from sensorlake.streaming.copies import drop_copies_counting_late
 from sensorlake.streaming.runner import Run, append_to
 
 _PROGRESS = (
@@ -35,11 +35,11 @@ def start_watched_deduplication(
     """Deduplicate with a plain watermark, which drops whatever trails the newest reading by more than ``delay``.
 
     Readings dated ``early`` or more after their arrival are skipped, since one of them would make all others late.
-    Copies of a late reading that arrive side by side count as one dropped row.
+    Every late row counts as dropped, copies included.
     """
     observed = fleet_readings.observe(_INPUT, F.count("*").alias("rows"))
     usable = observed.where(is_timed() & (micros_between("arrival_time", "event_time") < micros(early)))
-    return append_to(table, drop_copies(usable, delay), run, large_state=True)
+    return append_to(table, drop_copies_counting_late(usable, delay), run, large_state=True)
 
 
 class ProgressLog:
@@ -47,6 +47,7 @@ class ProgressLog:
 
     def __init__(self, table: VersionedTable):
         self._table = table
+        table.begin()
         last_batch, rows_read = table.read().agg(F.max("batch_id"), F.sum("input_rows")).first()
         self._last_batch = -1 if last_batch is None else last_batch
         self._rows_read = rows_read or 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorlake.cluster import is_single_machine, session_settings, state_width
+from sensorlake.sources.messages import MessageSink
 from sensorlake.sources.tables import Table
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.versioned import UpsertTable, VersionedTable
 
 CONTINUOUSLY = "0 seconds"
+Written = Sequence[VersionedTable | UpsertTable]
 
 # How long readers may go on using a table version after a running stream has replaced it.
 _KEEP_VERSION_SECONDS = 600
@@ -46,30 +48,39 @@ class Run:
 
 def append_to(table: Table, rows: DataFrame, run: Run, large_state: bool = False) -> StreamingQuery:
     """Append a stream to a table. ``large_state`` marks a query whose state grows with the traffic."""
-    writer = rows.writeStream.outputMode("append").format(table.format).option("path", table.path)
+    writer = rows.writeStream.outputMode("append").format(table.format).options(path=table.path, mergeSchema=True)
     return _start(table.spark, writer, run, _state_settings(table.spark, large_state))
 
 
-def keep_current(table: Table | VersionedTable, totals: DataFrame, run: Run) -> StreamingQuery:
-    """Replace a table with the whole of a running aggregate after each micro-batch. A plain table must be Delta."""
+def keep_current(
+    table: Table | VersionedTable,
+    totals: DataFrame,
+    run: Run,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Replace a table with the whole of a running aggregate after each micro-batch. A plain table must be Delta.
+
+    For a versioned table, ``complete`` may turn the aggregate into the table's rows first.
+    """
     writer = totals.writeStream.outputMode("complete")
     if isinstance(table, Table):
         writer = writer.format(table.format).option("path", table.path)
     else:
-        writer = writer.foreachBatch(_with_load_name(table.replace, [table]))
+        writer = writer.foreachBatch(_with_load_name(lambda rows, load: table.replace(complete(rows), load), [table]))
     return _start(table.spark, writer, run, _state_settings(table.spark, large_state=False))
 
 
-def merge_into(
-    table: VersionedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], run: Run
-) -> StreamingQuery:
-    """Upsert each micro-batch with :meth:`VersionedTable.merge`. The table itself is the job's state."""
-    return each_load(changes, lambda rows, load: table.merge(rows, combine, load), [table], run)
+def merge_into(table: UpsertTable, changes: DataFrame, run: Run) -> StreamingQuery:
+    """Upsert each micro-batch. The table itself is the job's state."""
+    return each_load(changes, table.upsert, [table], run)
 
 
-def each_load(
-    rows: DataFrame, apply: Callable[[DataFrame, str], None], tables: list[VersionedTable], run: Run
-) -> StreamingQuery:
+def publish_to(sink: MessageSink, messages: DataFrame, run: Run) -> StreamingQuery:
+    """Publish a stream of messages."""
+    return _start(messages.sparkSession, sink.stream_writer(messages), run, {})
+
+
+def each_load(rows: DataFrame, apply: Callable[[DataFrame, str], None], tables: Written, run: Run) -> StreamingQuery:
     """Call ``apply(rows, load)`` per micro-batch. A micro-batch repeated after a crash has the same load name."""
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(_with_load_name(apply, tables)), run, {})
 
@@ -85,9 +96,10 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _with_load_name(
-    apply: Callable[[DataFrame, str], None], tables: list[VersionedTable]
-) -> Callable[[DataFrame, int], None]:
+def _with_load_name(apply: Callable[[DataFrame, str], None], tables: Written) -> Callable[[DataFrame, int], None]:
+    for table in tables:
+        table.begin()
+
     def handle(rows: DataFrame, batch_id: int) -> None:
         # The query id is stored in the checkpoint, so it is the same after a restart and new after a reset.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -4,41 +4,101 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorlake import schemas
+from sensorlake.jobs.revisions import Dates, Silver
 from sensorlake.operators.decode import decode_flat
-from sensorlake.operators.gold import to_gold
+from sensorlake.operators.frames import union_all
+from sensorlake.operators.gold import measures_of_totals, to_gold, totals
 from sensorlake.operators.silver import to_silver
 from sensorlake.rules import DEFAULT_RULES, Rules
+from sensorlake.sources import files
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.messages import MessageSource
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.runner import CONTINUOUSLY, Run, append_to, finish, keep_current
+from sensorlake.streaming.runner import CONTINUOUSLY, Run, append_to, each_load, finish, keep_current
 
 
-def start_ingest(source: MessageSource, bronze: Table, run: Run, keep: Sequence[str] = ()) -> StreamingQuery:
-    """Decode each message into one unvalidated Bronze row. ``keep`` names message columns to store with it."""
-    return append_to(bronze, decode_flat(source.stream(bronze.spark, run.checkpoint), keep), run)
+def start_ingest(
+    source: MessageSource, bronze: Table, run: Run, keep: Sequence[str] = (), add_fields: str | None = None
+) -> StreamingQuery:
+    """Decode each message into one unvalidated Bronze row. ``keep`` names message columns to store with it.
+
+    ``add_fields``, like ``battery int, fw string``, widens the table by payload fields for this and all later runs.
+    """
+    if add_fields:
+        bronze.widen(add_fields)
+    messages = source.stream(bronze.spark, run.checkpoint)
+    return append_to(bronze, decode_flat(messages, keep, bronze.widened(schemas.FLAT_PAYLOAD)), run)
 
 
 def start_enrichment(
     bronze: Table, silver: Table, run: Run, rules: Rules = DEFAULT_RULES, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Clean and label Bronze's existing rows and then its appends, and append them to Silver."""
-    return append_to(silver, to_silver(bronze.stream(files_per_batch), rules), run)
+    """Clean and label Bronze's existing rows and then its appends, and append them to Silver.
+
+    Rows that a backfill has covered are skipped, and so are those that a retraction concerns.
+    """
+    revised = Silver(silver)
+    rows = bronze.stream(files_per_batch, checkpoint=run.checkpoint, skip=revised.backfilled())
+    return append_to(silver, revised.without_retracted(to_silver(rows, rules)), run)
+
+
+def start_withdrawals(bronze: Table, silver: Table, run: Run, rules: Rules = DEFAULT_RULES) -> list[StreamingQuery]:
+    """Beside the enrichment ``run``, store the readings that retractions keep out of Silver. Without any, no query."""
+    revised = Silver(silver)
+    if (is_retracted := revised.retracted_on_arrival()) is None:
+        return []
+
+    def withdraw(readings: DataFrame, load: str) -> None:
+        if not readings.isEmpty():
+            revised.withdrawn.append(readings, load)
+
+    readings = to_silver(bronze.stream(skip=~is_retracted), rules)
+    return [each_load(readings, withdraw, [], replace(run, checkpoint=f"{run.checkpoint}/withdrawals"))]
 
 
 def start_summary(
     silver: Table, gold: Table | VersionedTable, run: Run, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep Gold equal to the summary of all of Silver.
+    """Keep Gold equal to the summary of all of Silver, including the readings that have expired into its archive.
+
+    There is no watermark, so a row counts however late it is. The state is at most 25 rows per zone. After a batch job
+    has changed Silver's rows, the totals start afresh from the stored Silver.
+    """
+    revised = Silver(silver)
+    if revised.revision:
+        run = replace(run, checkpoint=f"{run.checkpoint}/revision-{revised.revision}")
+        # Without files there will be no micro-batch to replace the old totals.
+        if not files.exists(silver.spark, run.checkpoint) and silver.data_files().isEmpty():
+            gold.replace(revised.gold().drop("live_count", "archived_count", "archive_rows"))
+    rows = silver.stream(files_per_batch, checkpoint=run.checkpoint)
+    if (archived := revised.archived()) is None:
+        return keep_current(gold, to_gold(rows), run)
+
+    def with_archive(live: DataFrame) -> DataFrame:
+        return union_all(live, archived).groupBy("zone", "hour").agg(*measures_of_totals())
+
+    return keep_current(gold, totals(rows, "zone", "hour"), run, with_archive)
+
+
+def retract(lake: Lake, latitude: float, longitude: float, dates: Dates, rules: Rules = DEFAULT_RULES) -> None:
+    """Withdraw a faulty station's readings from Silver, now and on later arrival, and correct Gold.
 
-    There is no watermark, so a row counts however late it is. The state is at most 25 rows per zone.
+    Stop the streams first. Bronze is neither changed nor replayed.
     """
-    return keep_current(gold, to_gold(silver.stream(files_per_batch)), run)
+    bronze, silver, gold = lake.bronze().table, lake.silver(), lake.gold()
+    enriched = bronze.history().mark_now()
+    finish(start_enrichment(bronze, silver.table, Run(silver.checkpoint), rules))
+    if bronze.history().mark_now().time != enriched.time:
+        raise RuntimeError("Bronze is still growing: stop the ingest job before a retraction")
+    Silver(silver.table).retract(latitude, longitude, dates, enriched)
+    finish(start_summary(silver.table, gold.table, Run(gold.checkpoint)))
 
 
 @dataclass(frozen=True)
@@ -76,4 +136,5 @@ class Chain:
         bronze, silver, gold = self.lake.bronze(), self.lake.silver(), self.lake.gold()
         yield start_ingest(self.source, bronze.table, Run(bronze.checkpoint, interval))
         yield start_enrichment(bronze.table, silver.table, Run(silver.checkpoint, interval), self.rules)
+        yield from start_withdrawals(bronze.table, silver.table, Run(silver.checkpoint, interval), self.rules)
         yield start_summary(silver.table, gold.table, Run(gold.checkpoint, interval))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from sensorlake.functions.times import utc_date
 from sensorlake.operators.decode import decode_batch, with_event_time
 from sensorlake.operators.fleet import has_working_clock, is_timed, with_position
 from sensorlake.operators.slicing import key_hash
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.versioned import UpsertTable
 from sensorlake.streaming.runner import Run, merge_into
 
 _SENT_AT = ("broker_time", *schemas.MESSAGE_KEY, "position")
@@ -28,44 +28,49 @@ _SENSOR_STATES = (
 )
 
 
-def uploads_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of :func:`start_upload_merge`. It is partitioned by date, so an upload rewrites only its own days."""
-    return VersionedTable(spark, path, _CURRENT_UPLOADS, partition=utc_date("event_time"))
+def _last_sent(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("event_time", "sensor_id")
+        .agg(F.max(F.struct(*_SENT_AT, *_UPLOADED)).alias("last"), F.sum("times_sent").alias("times_sent"))
+        .select("sensor_id", "event_time", "last.*", "times_sent")
+    )
 
 
-def start_upload_merge(batch_messages: DataFrame, table: VersionedTable, run: Run) -> StreamingQuery:
+def uploads_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table of :func:`start_upload_merge`. It is partitioned by date, so merging rewrites only recent days."""
+    return UpsertTable(spark, path, _CURRENT_UPLOADS, _last_sent, partition=utc_date("event_time"))
+
+
+def start_upload_merge(batch_messages: DataFrame, table: UpsertTable, run: Run) -> StreamingQuery:
     """Keep the last sent values per sensor and event time of overlapping gateway uploads, and count the sends.
 
     Each row remembers where its values stood in the log, so that an older message read later cannot displace them.
     """
-
-    def last_sent(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("event_time", "sensor_id")
-            .agg(F.max(F.struct(*_SENT_AT, *_UPLOADED)).alias("last"), F.sum("times_sent").alias("times_sent"))
-            .select("sensor_id", "event_time", "last.*", "times_sent")
-        )
-
     elements = with_event_time(decode_batch(batch_messages, schemas.SOURCE_COLUMNS)).where(is_timed())
     changes = elements.select("sensor_id", "event_time", *_SENT_AT, *_UPLOADED, F.lit(1).alias("times_sent"))
-    return merge_into(table, changes, last_sent, run)
+    return merge_into(table, changes, run)
 
 
-def sensor_states_table(spark: SparkSession, path: str, buckets: int = 8) -> VersionedTable:
-    """The table of :func:`start_state_merge`, in buckets by sensor. Keep their number for the life of the table."""
-    return VersionedTable(spark, path, _SENSOR_STATES, partition=F.pmod(F.xxhash64("sensor_id"), buckets))
+def _newest(rows: DataFrame) -> DataFrame:
+    rank = F.struct("event_time", F.bitwise_not(F.unix_micros("arrival_time")), F.bitwise_not("seq"))
+    return (
+        rows.groupBy(key_hash(["sensor_id"]), "sensor_id")
+        .agg(F.max_by(F.struct(*_STATE), rank).alias("newest"), F.sum("message_count").alias("message_count"))
+        .select("sensor_id", "newest.*", "message_count")
+    )
 
 
-def start_state_merge(fleet_readings: DataFrame, table: VersionedTable, run: Run) -> StreamingQuery:
-    """Keep the first copy of each sensor's newest reading, and count its messages. Broken clocks are skipped."""
+def sensor_bucket() -> Column:
+    """The partition of a table with a few rows per sensor."""
+    return F.pmod(F.xxhash64("sensor_id"), 8)
+
 
-    def newest(rows: DataFrame) -> DataFrame:
-        rank = F.struct("event_time", F.bitwise_not(F.unix_micros("arrival_time")), F.bitwise_not("seq"))
-        return (
-            rows.groupBy(key_hash(["sensor_id"]), "sensor_id")
-            .agg(F.max_by(F.struct(*_STATE), rank).alias("newest"), F.sum("message_count").alias("message_count"))
-            .select("sensor_id", "newest.*", "message_count")
-        )
+def sensor_states_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table of :func:`start_state_merge`."""
+    return UpsertTable(spark, path, _SENSOR_STATES, _newest, sensor_bucket())
 
+
+def start_state_merge(fleet_readings: DataFrame, table: UpsertTable, run: Run) -> StreamingQuery:
+    """Keep the first copy of each sensor's newest reading, and count its messages. Broken clocks are skipped."""
     usable = with_position(fleet_readings.where(is_timed() & has_working_clock()))
-    return merge_into(table, usable.select("sensor_id", *_STATE, F.lit(1).alias("message_count")), newest, run)
+    return merge_into(table, usable.select("sensor_id", *_STATE, F.lit(1).alias("message_count")), run)

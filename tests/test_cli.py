@@ -1,18 +1,20 @@
 """The commands, end to end on folders. All messages, damaged ones included, are made up for the tests."""
 
+import json
+
 import pytest
 
 from sensorlake import schemas
 from sensorlake.cli import main
 from sensorlake.jobs.device_feed import DeviceFeed
-from sensorlake.jobs.layers import DatedGold, dated_silver_table
+from sensorlake.jobs.layers import DatedGold
 from sensorlake.plans.feeds import DEVICE_MESSAGES_TO_GOLD_SQL
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.alerts import outages_table
 from sensorlake.streaming.monitor import progress_table
 from sensorlake.streaming.upserts import uploads_table
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import at, fleet, frame, message, messages, payload, sent
 
 
@@ -52,8 +54,48 @@ def test_stages_run_on_paths_of_their_own_and_bronze_can_be_replayed_and_backfil
     run("enrich --bronze ~/bronze --silver ~/silver --checkpoint ~/c2 --once")
     run("summarise --silver ~/silver --gold ~/gold --checkpoint ~/c3 --once")
     assert_same_rows(VersionedTable(spark, str(tmp_path / "gold"), schemas.GOLD).read().select("record_count"), [(2,)])
-    run("backfill --bronze ~/bronze --output ~/dated --dates 2025-04-03 2025-04-04")
-    assert dated_silver_table(spark, str(tmp_path / "dated")).read().count() == 2
+
+    run("backfill --bronze ~/bronze --silver ~/dated --dates 2025-04-03 2025-04-04")
+    run("summarise --silver ~/dated --gold ~/dated-gold --checkpoint ~/c4 --once")
+    run("dashboard --silver ~/dated --gold ~/dated-gold --output ~/panels")
+    assert spark.read.parquet(str(tmp_path / "panels/map_points")).count() == 2
+    shown = run("inspect --bronze ~/bronze --silver ~/dated --gold ~/dated-gold")
+    assert "|residential|8|2|2|2|4|" in shown.replace(" ", "")
+
+
+def test_ingest_keeps_its_limit_on_a_file_that_is_too_long(spark, tmp_path, run):
+    messages(spark, *[payload()] * 250).coalesce(1).write.parquet(str(tmp_path / "long"))
+    run("ingest --log ~/long --bronze ~/bronze --checkpoint ~/c --messages-per-batch 100 --once")
+    commits = [path.read_text().splitlines()[1:] for path in tmp_path.glob("bronze/_spark_metadata/[0-9]")]
+    sizes = [spark.read.parquet(*(json.loads(line)["path"] for line in lines)).count() for lines in commits]
+    assert max(sizes) <= 100 and sum(sizes) == 250
+
+
+def test_readings_are_retracted_and_expired_under_a_dashboard_that_stays_fresh(spark, tmp_path, run):
+    messages(spark, payload(latitude=51.727)).write.mode("append").parquet(str(tmp_path / "log"))
+    run("run --log ~/log --root ~/lake --once")
+    run("retract --root ~/lake --position 51.727 5.362 --dates 2025-04-03 2025-04-03")
+    run("expire --root ~/lake --before 2025-05-01 --archive ~/archive")
+    run("run --log ~/log --root ~/lake --once")
+    run("dashboard --root ~/lake --output ~/panels --every 0 --times 4")
+    kept = sorted(path.parent for path in tmp_path.glob("panels/*/_SUCCESS"))
+    assert [int(folder.name[:10]) for folder in kept] == [2, 3, 4]
+    assert_same_rows(spark.read.parquet(str(kept[-1] / "headline")), [(2, 1, 1)])
+    assert spark.read.parquet(str(kept[-1] / "map_points")).isEmpty()
+
+
+def test_the_device_feed_reaches_the_monitors_and_ingest_across_restarts(spark, tmp_path, run):
+    for number, (second, value) in enumerate([(0, payload(sensor_id="a", co2_ppm=400.5)), (301, b"{made-up junk")]):
+        row = {"message_id": number, "topic": "town/sensors/air/a", "received_at": at(second), "payload": value}
+        frame(spark, schemas.DEVICE_MESSAGES, [row]).write.mode("append").parquet(str(tmp_path / "devices"))
+        run("device-readings --messages ~/devices --readings ~/readings --checkpoint ~/c1 --once")
+        run("watch outages --readings ~/readings --output ~/outages --once")
+        run("bridge --messages ~/devices --log ~/bridged --checkpoint ~/c2 --once")
+        run("ingest --log ~/bridged --root ~/lake --once")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "readings")).select("seq", "co2_ppm"), [(0, None), (1, None)])
+    assert_same_rows(outages_table(spark, str(tmp_path / "outages/table")).read(), [("a", at(0), at(301))])
+    assert ("sensor-data", b"a", b"{made-up junk") in tuples(spark.read.parquet(str(tmp_path / "bridged")))
+    assert_same_rows(Lake(spark, str(tmp_path / "lake")).bronze().table.read().select("co2_ppm"), [(400.5,), (None,)])
 
 
 def test_quarantined_messages_are_released_once(run):
@@ -106,6 +148,8 @@ def test_a_ready_made_query_is_shown_with_the_given_choices(run, tiny_data):
     "line",
     [
         "enrich --once",
+        "dashboard --gold ~/misspelt --silver ~/log",
+        "query stream_late_drops --data ~ --set span=soon",
         "query gold_kpis --data ~ --set zones=park",
         "query map_sample --data ~ --set size=many",
         "enrich --root ~/lake --rules ~/none.json",

@@ -1,5 +1,9 @@
+import threading
 from contextlib import closing
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from sensorlake import schemas
@@ -11,6 +15,7 @@ from sensorlake.operators.silver import to_silver
 from sensorlake.plans import dashboard as queries
 from sensorlake.plans.inputs import silver_of
 from sensorlake.plans.layers import bronze_decode
+from sensorlake.sources.files import NewFolder
 from sensorlake.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.samples import bronze
@@ -63,11 +68,37 @@ def test_a_snapshot_is_renewed_after_a_minute_or_on_demand(spark, layers):
         assert total_at(61) == 0
 
 
-def test_live_answers_come_from_complete_versions_and_end_at_the_full_count(spark, tiny_data):
+def test_live_answers_come_from_complete_versions_even_while_gold_is_half_written(spark, tiny_data, monkeypatch):
+    write, refresh, refreshed, interruptions = NewFolder.write, Dashboard.refresh, threading.Semaphore(0), []
+
+    def write_in_two_steps(folder, writer):
+        if "/gold/" in folder.path and not folder.name.endswith("_"):
+            # Made-up rows that no complete version holds lie in the folder until two more reads have been made.
+            stray = Path(folder.path.removeprefix("file:"), "part-stray.parquet")
+            stray.parent.mkdir()
+            pq.write_table(pa.table({"record_count": [10**6]}), stray)
+            while refreshed.acquire(blocking=False):
+                pass
+            interruptions.append(refreshed.acquire(timeout=60) and refreshed.acquire(timeout=60))
+            stray.unlink()
+        write(folder, writer)
+
+    monkeypatch.setattr(NewFolder, "write", write_in_two_steps)
+    monkeypatch.setattr(Dashboard, "refresh", lambda dashboard: (refresh(dashboard), refreshed.release())[0])
     answers = records(queries.dashboard_live_reads(spark, tiny_data).orderBy("load_no"))
     complete = [0, *(row["total_records"] for row in answers if row["streams"] == "caught up")]
+    assert interruptions == [True] * (len(complete) - 1)
     assert complete == sorted(set(complete)) and complete[-1] == to_silver(bronze_decode(spark, tiny_data)).count()
-    assert all(row["total_records"] in complete and row["age_seconds"] < 60 for row in answers)
+    for row in answers:
+        assert row["total_records"] in complete[row["load_no"] - 1 : row["load_no"] + 1] and row["age_seconds"] < 60
+
+
+def test_renewals_wait_out_the_rest_of_the_interval(layers):
+    now, naps = [0.0], []
+    with closing(Dashboard(*layers, clock=lambda: now[0])) as dashboard:
+        for busy_seconds, _ in zip((10, 70, 0), dashboard.renewals(naps.append)):
+            now[0] += busy_seconds
+    assert naps == [50, 0]
 
 
 def test_inspection_shows_where_gold_lags(spark):

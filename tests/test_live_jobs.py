@@ -1,12 +1,17 @@
 """Stateful streaming jobs, restarted from their checkpoints between deliveries."""
 
+from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.cluster import BATCH_ROWS_PER_TASK, session_settings
-from sensorlake.functions.times import MINUTE
+from sensorlake.cli.commands import FLEET_JOBS
+from sensorlake.cluster import HOT_KEY_ROWS, session_settings
+from sensorlake.functions.times import HOUR, MINUTE, SECOND
 from sensorlake.plans import live, sql_for
 from sensorlake.sources.captures import load
 from sensorlake.sources.history import Inbox
@@ -49,23 +54,94 @@ def state_rows(query):
     return sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        *(live.stream_zone_windows, live.stream_sliding_alerts, live.stream_domain_windows, live.stream_air_noise_join),
-        *(live.stream_latest_state, live.batch_upsert, live.stream_stuck_alerts, live.stream_silent_sensors),
-        live.route_domains,
-    ],
-)
+FLEET_QUERIES = live.stream_zone_windows, live.stream_sliding_alerts, live.stream_latest_state
+FLEET_QUERIES += live.stream_stuck_alerts, live.stream_silent_sensors
+LOG_QUERIES = live.stream_domain_windows, live.stream_air_noise_join, live.batch_upsert, live.route_domains
+
+
+@pytest.mark.parametrize("query", FLEET_QUERIES + LOG_QUERIES)
 def test_results_do_not_depend_on_how_the_stream_is_cut(spark, data, query):
-    assert_matches_sql(query(spark, data, loads=3), data, sql_for(query))
+    span = 31 * HOUR if query in FLEET_QUERIES else 299 * HOUR
+    assert_matches_sql(query(spark, data, span=span), data, sql_for(query))
+
+
+def test_an_inbox_delivers_every_row_once_and_a_span_at_a_time(spark):
+    rows = spark.range(-1100, 250).repartition(5).selectExpr("id", "timestamp_seconds(id) AS arrived")
+    so_far = [arrived.read().count() for arrived in Inbox(rows, "arrived", 100 * SECOND).deliveries()]
+    assert so_far == [*range(100, 1400, 100), 1350]
+
+
+def test_an_alert_needs_ten_readings_of_which_over_half_are_high(spark, feed):
+    def readings(start, high, others):
+        return [sent(start, co2_ppm=800)] * high + [sent(start + 300 - MICRO, co2_ppm=799, noise_dba=69.9)] * others
+
+    table = Table(spark, feed.output, windows.ZONE_ALERTS)
+    just_half, too_few = readings(0, 5, 5), readings(1800, 9, 0)
+    enough, still_open = readings(3600, 6, 4), readings(7200, 10, 0)
+    feed.deliver(windows.start_zone_alerts, table, *just_half, *too_few, *enough, *still_open, sent(4200 + 3600))
+    assert_same_rows(table.read(), [("residential", at(start), at(start + 900), 10, 6) for start in (3000, 3300)])
+
+
+def test_each_domain_closes_its_windows_by_its_own_clock(spark, tmp_path):
+    def sends(topic, event, arrival, **values):
+        return message(payload(timestamp=str(at(event)), **values), 0, topic=topic, broker_time=at(arrival))
+
+    counted = sends("a", 0, 0, co2_ppm=100, noise_db=10), sends("a", 3599, 6898, co2_ppm=10000, noise_db=None)
+    untimely = sends("a", 3599, 6899), sends("b", 7200, 6900)
+    log = Table(spark, str(tmp_path / "log"), schemas.MESSAGES)
+    log.append(messages(spark, *counted, *untimely, sends("a", 7200, 7200), sends("b", 0, 0), sends("b", 7199, 7199)))
+    routes = domains.Routes({"air": ["a"], "noise": ["b"]})
+    tables = domains.DomainTables(spark, str(tmp_path / "domains"), domains.DOMAIN_WINDOWS)
+    finish(*(domains.start_domain_windows(LogSource(log.path), routes, domain, tables) for domain in routes.topics))
+    assert_same_rows(tables.read(list(routes.topics)), [("air", at(0), 2, 100.0, None)])
+
+
+def test_an_older_upload_that_is_read_later_never_overwrites_a_newer_one(spark, tmp_path, feed):
+    log, table = Table(spark, str(tmp_path / "log"), schemas.MESSAGES), upserts.uploads_table(spark, feed.output)
+    for second, offset, temperature in [(60, 5, None), (0, 9, 1.0), (60, 4, 2.0)]:
+        upload = b"[" + payload(sensor_id="s", temperature=temperature) + b"]"
+        log.append(messages(spark, message(upload, offset, broker_time=at(second))))
+        finish(upserts.start_upload_merge(log.stream(), table, feed.run))
+    assert_same_rows(table.read().select("temperature_c", "msg_offset", "times_sent"), [(None, 5, 3)])
+
+
+@pytest.mark.parametrize("job", ["latest-state", "frozen-alerts", "outages"])
+def test_a_small_micro_batch_writes_few_rows_however_many_sensors_are_known(spark, tmp_path, feed, job):
+    def rows_written():
+        paths = [*tmp_path.glob("output/**/*.parquet"), *tmp_path.glob("checkpoint/**/*.parquet")]
+        return sum(pq.read_metadata(path).num_rows for path in paths)
 
+    open_table, start = FLEET_JOBS[job]
+    feed.deliver(start, open_table(spark, feed.output), *(sent(0, sensor_id=f"s{n}") for n in range(2000)))
+    before = rows_written()
+    feed.deliver(start, open_table(spark, feed.output), *(sent(10, sensor_id=f"s{n}") for n in range(40)))
+    assert (before, rows_written()) == (2000, 2040)
 
-def test_an_inbox_delivers_every_row_once_and_in_order(spark):
-    inbox = Inbox(spark.range(1000).repartition(5), ["id"], loads=4)
-    so_far = [sorted(tuples(arrived.read())) for arrived in inbox.deliveries()]
-    assert len(so_far) == 4 and len(so_far[-1]) == 1000
-    assert all(rows == [(number,) for number in range(len(rows))] for rows in so_far)
+
+def test_a_flood_of_one_message_is_spread_over_the_state_and_paired_once(spark, tmp_path, feed):
+    def sends(topic, keys, first_offset=0):
+        return [message(payload(), offset, topic=topic, msg_key=key) for offset, key in enumerate(keys, first_offset)]
+
+    def sides(rows):
+        return [rows.where(f"topic = '{topic}'") for topic in ("air", "noise")]
+
+    log = Table(spark, str(tmp_path / "log"), schemas.MESSAGES)
+    table = Table(spark, feed.output, windows.COMBINED_READINGS)
+    air_keys = [b"hot"] * 2000 + [b"s%d" % number for number in range(4000)]
+    log.append(messages(spark, *sends("air", air_keys), *sends("noise", [b"hot", b"s7"])))
+    with session_settings(spark, {HOT_KEY_ROWS: 100}):
+        floods = windows.find_floods(*sides(log.read()))
+    assert list(floods) == [b"hot"] and floods[b"hot"][1] == 1
+    finish(windows.start_air_noise_join(*sides(log.stream()), table, feed.run, floods=floods))
+    # The restart is told nothing about floods.
+    log.append(messages(spark, *sends("noise", [b"hot"], first_offset=2)))
+    finish(windows.start_air_noise_join(*sides(log.stream()), table, feed.run))
+
+    pairs = [(air, noise) for air in range(2000) for noise in (0, 2)]
+    assert_same_rows(table.read().select("air_offset", "noise_offset"), [*pairs, (2007, 1)])
+    state = spark.read.format("statestore").option("joinSide", "left").load(feed.run.checkpoint)
+    flood = state.where("value.air_key = X'686F74'").groupBy("value.air_slot", "partition_id").count()
+    assert max(row["count"] for row in flood.collect()) < 1000
 
 
 def test_a_window_is_written_once_when_it_closes_and_its_state_is_released(spark, feed):
@@ -102,8 +178,7 @@ def test_deduplication_keeps_one_whole_timely_copy_of_every_key(spark, data):
     for row in records(load(spark, data, "fleet_readings").dropna(subset=["sensor_id", "event_time"])):
         if -55 * MINUTE < row["event_time"] - row["arrival_time"] < 5 * MINUTE:
             timely[row["seq"]] = tuple(row[name] for name in ("sensor_id", "event_time", "seq", "co2_ppm", "noise_dba"))
-    with session_settings(spark, {BATCH_ROWS_PER_TASK: 8000 // spark.sparkContext.defaultParallelism}):
-        kept = tuples(live.stream_deduplicate(spark, data))
+    kept = tuples(live.stream_deduplicate(spark, data))
     assert sorted(row[:2] for row in kept) == sorted({row[:2] for row in timely.values()})
     assert_same_rows(kept, [timely[row[2]] for row in kept])
 
@@ -168,16 +243,31 @@ def test_the_monitor_counts_input_backlog_and_late_rows(spark, tmp_path, feed):
         monitor.ProgressLog(progress).record(query, rows_sent=4)
     busy = progress.read().where("input_rows > 0").orderBy("batch_id")
     counts = busy.select("input_rows", "backlog_rows", "late_rows_dropped", "state_rows")
-    assert tuples(counts) == [(2, 2, 0, 1), (2, 0, 1, 2)]
+    assert tuples(counts) == [(2, 2, 0, 2), (2, 0, 1, 4)]
     assert records(busy)[1]["watermark"] == at(400)
 
 
-def test_the_monitor_accounts_for_every_captured_row(spark, data):
-    batches = records(live.stream_late_drops(spark, data).orderBy("batch_id"))
-    assert sum(row["input_rows"] for row in batches) == load(spark, data, "fleet_readings").count()
-    assert [row["batch_id"] for row in batches] == list(range(len(batches)))
-    assert [row["watermark"] for row in batches] == sorted(row["watermark"] for row in batches)
-    assert batches[-1]["backlog_rows"] == 0 and any(row["late_rows_dropped"] for row in batches)
+def test_the_monitor_drops_what_a_plain_loop_drops_late_copies_included(spark, data, tmp_path):
+    captured = load(spark, data, "fleet_readings")
+    last_arrival = records(captured.agg(F.max("arrival_time").alias("last")))[0]["last"]
+    late_copies = fleet(spark, *[sent(0, arrival_time=last_arrival)] * 100, first_seq=-100)
+    captured.union(late_copies).repartition(3).write.parquet(str(tmp_path / "fleet_readings.parquet"))
+
+    days = defaultdict(list)
+    for row in records(load(spark, str(tmp_path), "fleet_readings")):
+        days[row["arrival_time"].date()].append(row)
+    expected, watermark = [], datetime(1970, 1, 1)
+    for _, rows in sorted(days.items()):
+        timed = (row for row in rows if row["sensor_id"] is not None and row["event_time"] is not None)
+        times = [row["event_time"] for row in timed if row["event_time"] - row["arrival_time"] < 5 * MINUTE]
+        expected.append((len(rows), watermark, sum(time <= watermark for time in times)))
+        newest = max(times, default=watermark)
+        watermark = max(watermark, newest.replace(microsecond=newest.microsecond // 1000 * 1000) - 10 * MINUTE)
+
+    batches = live.stream_late_drops(spark, str(tmp_path)).orderBy("batch_id")
+    assert tuples(batches.where("input_rows > 0").select("input_rows", "watermark", "late_rows_dropped")) == expected
+    assert expected[-1][2] >= 100 and records(batches)[-1]["backlog_rows"] == 0
+    assert [row["batch_id"] for row in records(batches)] == list(range(batches.count()))
 
 
 def test_kafka_backlog_is_the_distance_to_the_newest_offsets():

@@ -6,16 +6,17 @@ from pathlib import Path
 import pytest
 
 from sensorlake import schemas
+from sensorlake.cluster import BATCH_BYTES_PER_TASK, session_settings
+from sensorlake.operators.encode import encode_flat, encode_nested
 from sensorlake.plans import layers
-from sensorlake.sources.history import within_batch_limit
 from sensorlake.sources.lake import LAYERS, Lake
-from sensorlake.sources.messages import KafkaSource, LogSource, from_kafka_records
+from sensorlake.sources.messages import KafkaSink, KafkaSource, LogSource, from_kafka_records
 from sensorlake.sources.tables import Table
 from sensorlake.streaming.runner import Run, finish
 from sensorlake.streaming.stages import Chain, start_enrichment, start_ingest
 from tests.compare import assert_matches_sql, assert_same_rows, records
 from tests.crashes import crash_before_commit
-from tests.samples import at, bronze, frame, instant, message, messages, payload
+from tests.samples import at, bronze, fleet, frame, instant, message, messages, payload, sent
 
 
 @pytest.fixture
@@ -94,12 +95,35 @@ def test_reset_replays_bronze_into_the_layers_downstream_and_deletes_nothing(log
     assert lake.bronze() == old_bronze and old_silver.table.read().count() == 1
 
 
-def test_no_micro_batch_exceeds_the_limit_whatever_the_file_sizes(spark, log, lake):
-    send(log, *[payload()] * 10)
-    source = within_batch_limit(spark, LogSource(log.path, messages_per_batch=4))
-    query = start_ingest(source, lake.bronze().table, Run(lake.bronze().checkpoint))
-    finish(query)
-    assert sorted(progress["numInputRows"] for progress in query.recentProgress) == [2, 4, 4]
+@pytest.mark.parametrize(("limit", "lengths"), [(4, [7, 2, 1]), (1, [2, 1])])
+def test_no_micro_batch_exceeds_the_limit_whatever_the_file_sizes(spark, log, lake, limit, lengths):
+    table, checkpoint = lake.bronze()
+    for runs in (1, 2):
+        for length in lengths:
+            send(log, *[payload()] * length)
+        query = start_ingest(LogSource(log.path, messages_per_batch=limit), table, Run(checkpoint))
+        finish(query)
+        assert max(progress["numInputRows"] for progress in query.recentProgress) <= limit
+        assert table.read().count() == runs * sum(lengths)
+    copied = spark.read.parquet(f"{checkpoint}/segments/ready", recursiveFileLookup=True).count()
+    assert copied == 2 * sum(length for length in lengths if length > limit // 2)
+
+
+def test_a_lower_limit_does_not_bring_back_files_that_were_read(log, lake):
+    table, checkpoint = lake.bronze()
+    send(log, *[payload()] * 5)
+    for limit in (None, 2):
+        finish(start_ingest(LogSource(log.path, messages_per_batch=limit), table, Run(checkpoint)))
+    assert table.read().count() == 5
+
+
+def test_a_backlog_without_a_message_limit_is_still_committed_in_parts(spark, log, lake):
+    for _ in range(3):
+        send(log, payload())
+    with session_settings(spark, {BATCH_BYTES_PER_TASK: 1}):
+        Chain(LogSource(log.path, messages_per_batch=None), lake).catch_up()
+    assert [len(list(Path(lake.layer(name).checkpoint).glob("commits/[0-9]"))) for name in LAYERS] == [3, 3, 3]
+    assert row_counts(lake) == [3, 3, 1]
 
 
 def test_bronze_does_not_depend_on_the_limit(spark, tiny_data):
@@ -145,6 +169,16 @@ def test_kafka_options_follow_the_subscription():
     assert not {"startingOffsets", "maxOffsetsPerTrigger"} & set(options)
 
 
+def test_a_kafka_sink_has_one_legal_topic_and_keeps_a_devices_own_in_the_key(spark):
+    sink = KafkaSink("devices")
+    published = encode_nested(fleet(spark, sent(0))), encode_flat(bronze(spark, {}), "devices")
+    published += (messages(spark, message(b"{}", 0, msg_key=b"own")),)
+    keys = [tuples(sink.records(rows).select("topic", "key")) for rows in published]
+    assert keys == [[("devices", key)] for key in (b"town/sensors/air/a", None, b"own")]
+    with pytest.raises(ValueError, match="allows no topic"):
+        KafkaSink("town/sensors/air")
+
+
 def test_kafka_records_get_the_columns_of_the_log(spark):
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     assert from_kafka_records(frame(spark, connector, [])).dtypes == messages(spark).dtypes

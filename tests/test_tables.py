@@ -1,23 +1,23 @@
-"""Replacing, merging, backfilling and compacting stored tables, also when a write is interrupted."""
+"""Replacing, merging and compacting stored tables, also when a write is interrupted."""
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.jobs.layers import DatedGold, backfill, dated_silver_table
+from sensorlake.jobs.layers import DatedGold
 from sensorlake.operators.gold import summarise
-from sensorlake.operators.silver import to_silver
 from sensorlake.plans import layers
 from sensorlake.plans.inputs import silver_of
-from sensorlake.rules import OpenRange, Rules
+from sensorlake.sources import files
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.tables import Table
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.versioned import UpsertTable, VersionedTable
 from sensorlake.streaming.runner import Run, finish
 from sensorlake.streaming.stages import start_enrichment, start_summary
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, records, tuples
 from tests.crashes import crash_while_writing
 from tests.samples import bronze, messages, payload
 
@@ -62,19 +62,45 @@ def test_expiry_removes_only_unused_versions_of_the_same_writer(spark, numbers):
     assert [version.load for version in numbers.versions()] == ["earlier-run", "new"]
 
 
-def test_backfill_replaces_only_its_dates_and_may_empty_one(spark, tmp_path):
-    readings = [("2025-03-16", 900), ("2025-03-17", 900), ("2025-03-19T00:30+01:00", 900), ("2025-03-18", 400)]
-    readings += [("2025-03-19", 900), (None, 900)]
-    rows = bronze(spark, *({"timestamp": time, "co2_ppm": float(co2)} for time, co2 in readings))
-    silver = dated_silver_table(spark, str(tmp_path))
-    silver.create()
-    assert silver.read().isEmpty() and silver.read().dtypes == to_silver(rows).dtypes
-    silver.replace(to_silver(rows))
-    first_files = set(silver.read().inputFiles())
-    for _ in range(2):
-        backfill(rows, silver, date(2025, 3, 17), date(2025, 3, 18), Rules(co2_range=OpenRange(0, 500)))
-    assert_same_rows(silver.read().select("timestamp"), [("2025-03-16",), ("2025-03-18",), ("2025-03-19",), (None,)])
-    assert len(first_files & set(silver.read().inputFiles())) == 3
+def test_a_table_that_nobody_began_is_not_mistaken_for_an_empty_one(numbers):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        numbers.read()
+    numbers.begin()
+    assert numbers.read().isEmpty()
+
+
+def test_a_read_opens_no_version_that_was_replaced(spark, numbers, monkeypatch):
+    for count in range(4):
+        numbers.replace(spark.range(count, numPartitions=1), f"load-{count}")
+    opened, is_finished = [], files.is_finished
+    monkeypatch.setattr(files, "is_finished", lambda *folder: opened.append(folder) or is_finished(*folder))
+    assert numbers.read().count() == 3 and numbers.has_load("load-1") and not numbers.has_load("load-9")
+    assert len(opened) == 2
+
+
+def test_upserts_write_only_their_changes_and_survive_a_crash_while_merging(spark, tmp_path):
+    def added_up(rows):
+        return rows.groupBy("id").agg(F.sum("sends").alias("sends"))
+
+    def upsert(load, ids):
+        table = UpsertTable(spark, str(tmp_path), "id bigint, sends bigint", added_up, F.col("id") % 4, merge_after=3)
+        table.upsert(spark.range(ids).withColumn("sends", F.lit(1)), load)
+        return table
+
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    upsert("first", 5000)
+    upsert("second", 40)
+    assert rows_on_disk() == 5040
+    for step in ("up-to-3", "_full_"):
+        with crash_while_writing(step):
+            upsert("third", 2)
+    upsert("third", 2)
+    before = rows_on_disk()
+    table = upsert("fourth", 1)
+    assert rows_on_disk() == before + 1
+    assert_same_rows(table.read().groupBy("sends").count(), [(4, 1), (3, 1), (2, 38), (1, 4960)])
 
 
 def test_late_loads_correct_earlier_days_and_count_once(spark, tmp_path):
@@ -101,17 +127,24 @@ def test_compaction_disturbs_neither_the_rows_nor_the_streams_around_the_table(s
         finish(start_summary(silver.table, gold.table, Run(gold.checkpoint)))
 
     stream(100.0, 200.0, 300.0)
-    small_files = silver.table.data_files()
-    silver.table.compact(target_bytes=10)
-    with crash_while_writing("compacted"):
+    small_files = sorted(tuples(silver.table.data_files()))
+    assert silver.table.compact(target_bytes=10) is None
+    with crash_while_writing("_history"):
         silver.table.compact()
-    assert silver.table.data_files() == small_files and len(small_files) == 3
+    assert sorted(tuples(silver.table.data_files())) == small_files and len(small_files) == 3
 
     silver.table.compact()
-    assert len(silver.table.data_files()) == 1
+    assert silver.table.data_files().count() == 1
     stream(400.0)
-    silver.table.compact()
-    assert len(silver.table.data_files()) == 1
+    replayed = VersionedTable(spark, str(tmp_path / "replayed"), schemas.GOLD)
+    replay = start_summary(silver.table, replayed, Run(str(tmp_path / "replay")))
+    finish(replay)
+    assert [source["numInputRows"] for source in replay.lastProgress["sources"]] == [1, 3]
+    assert_same_rows(replayed.read(), gold.table.read())
+
+    plain = spark.read.parquet(silver.table.compact())
+    assert len(plain.inputFiles()) == silver.table.data_files().count() == 1
+    assert_same_rows(plain, silver.table.read())
     assert_same_rows(silver.table.read().select("co2_ppm"), [(100.0,), (200.0,), (300.0,), (400.0,)])
     assert_same_rows(gold.table.read().select("avg_co2", "record_count"), [(250.0, 4)])
 

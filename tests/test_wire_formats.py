@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sensorlake.operators.decode import decode_batch, decode_flat, decode_nested
 from sensorlake.operators.encode import encode_batch, encode_flat, encode_nested
 from sensorlake.plans import feeds
 from sensorlake.sources.captures import load
+from sensorlake.sources.messages import LogSink, LogSource
 from tests.compare import assert_same_rows, records, tuples
 from tests.samples import INF, NAN, READING, at, bronze, fleet, frame, message, messages, payload, sent
 
@@ -70,7 +72,8 @@ def test_device_messages_keep_the_spelling_of_numbers_and_take_no_string_for_one
     broken = [*SEVERAL_VALUES, b'{"fw": "1", "co2_ppm": +INF}', b'{"fw": 01.5}', b'{"fw": 1.2.3}', b'{"fw": 1.}']
     decoded = decode_nested(device_messages(spark, *expected, *broken))
     nothing = [("from_topic", None, None, None, None)] * len(broken)
-    assert_same_rows(decoded.select("sensor_id", "timestamp", "fw", "co2_ppm", "latitude"), [*expected.values(), *nothing])
+    columns = "sensor_id", "timestamp", "fw", "co2_ppm", "latitude"
+    assert_same_rows(decoded.select(*columns), [*expected.values(), *nothing])
 
 
 def test_uploads_keep_the_spelling_of_numbers_and_take_no_string_for_one(spark):
@@ -215,6 +218,17 @@ def test_device_messages_hold_the_readings_exactly(spark, data):
     assert_nested_messages(encode_nested(odd), odd)
 
 
+@pytest.mark.parametrize(
+    ("query", "topic", "value"),
+    [(feeds.replay_device_messages, "topic", "payload"), (feeds.replay_batch_messages, "'sensor-batches'", "value")],
+)
+def test_a_replay_leaves_in_its_sink_exactly_what_it_returns(spark, tiny_data, tmp_path, query, topic, value):
+    returned = query(spark, tiny_data, sink=LogSink(str(tmp_path))).selectExpr(topic, value)
+    published = LogSource(str(tmp_path), topics=None).read(spark).selectExpr("topic", "string(value)")
+    assert not returned.isEmpty()
+    assert_same_rows(published, returned)
+
+
 def assert_batch_messages(published, readings, size):
     ticks = defaultdict(dict)
     timed = (row for row in records(readings) if row["sensor_id"] is not None and row["event_time"] is not None)
