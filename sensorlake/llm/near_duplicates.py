@@ -24,10 +24,15 @@ from sensorlake.llm.components import connected_components, merge_labels, with_c
 from sensorlake.llm.frames import ids_and_texts, stored, whole_text
 from sensorlake.llm.minhash import SIGNATURE_TYPE, MinHash
 
+_TEXT_KEY = ["doc_id", "text_hash"]
 # In a tile, the rows on the left are compared with those on the right.
 _LEFT, _BOTH, _RIGHT = -1, 0, 1
 # The low bits of a bucket's key hold its band.
 _BAND_BITS = 8
+# In the size of a tile, a long document counts as one row per so many shingles.
+_SHINGLES_PER_ROW = 2048
+# Tiles of anchors can be this many times smaller, since only the few anchors are repeated in each.
+_ANCHOR_TILE_DIVISOR = 8
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), tile_rows: int = 512) -> DataFrame:
@@ -46,8 +51,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_rows
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
     kept = rows.join(stored(groups.select("doc_id")), "doc_id", "left_anti")
     if not (repeated := groups.where("kept")).isEmpty():
-        keys = ["doc_id", "text_hash"]
-        kept = kept.union(rows.join(repeated, keys, "left_semi").dropDuplicates(keys))
+        kept = kept.union(rows.join(repeated, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY))
     return kept.select("row.*")
 
 
@@ -60,8 +64,9 @@ def _groups(docs: DataFrame, method: MinHash, tile_rows: int) -> DataFrame:
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
     classes = stored(documents.where("n_shingles > 0").groupBy("set_digest").agg(first).select("set_digest", "first.*"))
 
-    signed = sketches.select("doc_id", "text_hash", "signature").join(classes, ["doc_id", "text_hash"], "left_semi")
-    components = _link(stored(signed.dropDuplicates(["doc_id", "text_hash"])), texts, method, tile_rows)
+    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW), F.lit(tile_rows)).alias("weight")
+    signed = sketches.select(*_TEXT_KEY, "signature", weight).join(classes, _TEXT_KEY, "left_semi")
+    components = _link(stored(signed.dropDuplicates(_TEXT_KEY)), texts, method, tile_rows)
 
     labels = with_component(classes, "doc_id", components).select("set_digest", "component")
     component = F.coalesce("component", "doc_id")
@@ -90,29 +95,29 @@ def _link(representatives: DataFrame, texts: DataFrame, method: MinHash, tile_ro
     """The connected components of the representatives."""
     members = stored(_bucket_members(representatives, method))
     candidates = stored(representatives.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    keys = ["doc_id", "text_hash"]
-    candidate_texts = stored(texts.join(stored(candidates.select(keys)), keys, "left_semi").dropDuplicates(keys))
+    wanted = stored(candidates.select(_TEXT_KEY))
+    candidate_texts = stored(texts.join(wanted, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        pairs = _compare_signatures(tiles.join(candidates.drop("text_hash"), "doc_id"), method)
+        pairs = _compare_signatures(tiles.join(candidates.select("doc_id", "signature"), "doc_id"), method)
         return _compare_sets(pairs.join(candidate_texts.drop("text_hash"), "doc_id"), method)
 
     components = connected_components(links_in(_anchor_tiles(members, tile_rows)))
-    rest = stored(with_component(members.where("doc_id != anchor AND size > 2"), "doc_id", components))
-    further = stored(links_in(_mixed_bucket_tiles(rest.select("bucket", "doc_id", "component"), tile_rows)))
+    rest = members.where("doc_id != anchor AND size > 2").select("bucket", "doc_id", "weight")
+    further = stored(links_in(_mixed_bucket_tiles(stored(with_component(rest, "doc_id", components)), tile_rows)))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
 def _bucket_members(representatives: DataFrame, method: MinHash) -> DataFrame:
-    """The members of all buckets that have several, each with its bucket's ``anchor`` and ``size``."""
+    """The members of all buckets that have several, each with its bucket's ``anchor`` and total weight, or ``size``."""
     width = method.band_size * SIGNATURE_TYPE.itemsize
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(method.bands - 1)),
         lambda band: F.shiftleft(F.xxhash64(F.substring("signature", band * width + 1, width)), _BAND_BITS) + band,
     )
-    rows = representatives.select("doc_id", F.explode(keys).alias("bucket"))
-    buckets = rows.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
-    return rows.join(stored(buckets.where("size > 1")), "bucket")
+    rows = representatives.select("doc_id", "weight", F.explode(keys).alias("bucket"))
+    summary = F.min("doc_id").alias("anchor"), F.sum("weight").alias("size"), F.count("*").alias("count")
+    return rows.join(stored(rows.groupBy("bucket").agg(*summary).where("count > 1").drop("count")), "bucket")
 
 
 def _slice(slices: Column) -> Column:
@@ -123,7 +128,7 @@ def _anchor_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Tiles in which each member meets all of its anchors. Members with the same least anchor share tiles."""
     followers = members.where("doc_id != anchor").groupBy("doc_id")
     followers = followers.agg(F.collect_set("anchor").alias("anchors"), F.max("size").alias("size"))
-    tile = F.xxhash64(F.array_min("anchors"), _slice(F.ceil(F.col("size") / tile_rows)))
+    tile = F.xxhash64(F.array_min("anchors"), _slice(F.ceil(_ANCHOR_TILE_DIVISOR * F.col("size") / tile_rows)))
     ids = F.posexplode(F.array_prepend("anchors", F.col("doc_id"))).alias("place", "doc_id")
     side = F.when(F.col("place") == 0, _RIGHT).otherwise(_LEFT)
     rows = followers.select(tile.alias("tile"), ids).select("tile", "doc_id", side.alias("side")).distinct()
@@ -136,10 +141,10 @@ def _mixed_bucket_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     A bucket is cut into slices, and each two slices make a tile. A component that fills more than a slice gets slices
     of its own, which need not meet each other.
     """
-    shares = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = shares.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-    main_size = F.when(F.col("largest.count") > tile_rows, F.col("largest.count")).otherwise(0)
-    mixed = buckets.where("size > largest.count").select(
+    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight")).groupBy("bucket")
+    buckets = shares.agg(F.sum("weight").alias("size"), F.max(F.struct("weight", "component")).alias("largest"))
+    main_size = F.when(F.col("largest.weight") > tile_rows, F.col("largest.weight")).otherwise(0)
+    mixed = buckets.where("size > largest.weight").select(
         "bucket",
         F.when(main_size > 0, F.col("largest.component")).alias("main"),
         F.ceil(main_size / tile_rows).alias("main_slices"),
@@ -162,7 +167,7 @@ def _mixed_bucket_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _compare_signatures(tiles: DataFrame, method: MinHash) -> DataFrame:
-    """The rows of each tile that are in a pair with similar signatures, each pair in the ``partners`` of one of them."""
+    """The rows of each tile that are in a pair with similar signatures. One of the two has the other as partner."""
     min_agreement = method.min_agreement()
 
     def compare(tile: pa.Table) -> pa.Table:
