@@ -148,7 +148,7 @@ def _plant_trees(blocks: DataFrame) -> DataFrame:
 
 
 def _traverse(trees: DataFrame, block_pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """The findings of all pairs of blocks: for a vector, how many rows are close to it there, and one it is joined to."""
+    """Per pair of blocks and vector with a link there: how many are close to it, and one that it is joined to."""
 
     def compare(party: pa.Table) -> pa.Table:
         def blocks(at_home: bool) -> Iterator[_Block]:

@@ -28,7 +28,8 @@ def piece_lengths(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
     powers = max_length >> np.arange(max_length.bit_length())
     counts = totals[:, None] // powers
     counts[:, 1:] %= 2
-    return np.repeat(np.arange(len(totals)), counts.sum(axis=1)), np.repeat(np.tile(powers, len(totals)), counts.ravel())
+    owners = np.repeat(np.arange(len(totals)), counts.sum(axis=1))
+    return owners, np.repeat(np.tile(powers, len(totals)), counts.ravel())
 
 
 def cut_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -61,7 +62,9 @@ def cut_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_le
     return ids_and_texts(docs).mapInArrow(cut, PIECE)
 
 
-def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, path: str, end_id: int, max_length: int = 4096) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: TokenizerFile, path: str, end_id: int, max_length: int = 4096
+) -> DataFrame:
     """Write the pieces of ``cut_documents`` to a new table with a ``length=<n>`` folder per bucket.
 
     Returns the table's index: the pieces with ``ids_crc32`` in place of their ids. Each piece is a whole sequence, so

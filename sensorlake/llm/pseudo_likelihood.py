@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import document_chunks, hash_strings, offsets_from, run_sums, split_words
+from sensorlake.llm.arrays import document_chunks, hash_strings, offsets_from, split_words
 from sensorlake.llm.frames import ids_and_texts, stored
 from sensorlake.llm.window_network import CLASSES, Adam, Prediction, initial_weights, stretches, to_stream
 
@@ -98,7 +98,7 @@ def _score_in_tasks(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarra
 
             n_words, is_rare = np.diff(words.offsets), (counts == 0)[words.codes]
             totals = np.bincount(np.repeat(np.arange(len(chunk)), n_words), log_chances, len(chunk))
-            rare = pa.ListArray.from_arrays(offsets_from(run_sums(is_rare, words.offsets)), hashes[words.codes[is_rare]])
+            rare = pa.ListArray.from_arrays(offsets_from(is_rare)[words.offsets], hashes[words.codes[is_rare]])
             rows = rows.append_column("n_words", pa.array(n_words, pa.int64()))
             yield rows.append_column("log_likelihood", pa.array(totals, pa.float64())).append_column("rare_words", rare)
 
@@ -141,8 +141,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in document_chunks(batches):
             distinct, codes, _ = split_words(chunk)
-            hashes = hash_strings(distinct).view(np.int64)
-            yield pa.record_batch({"word": hashes, "shape_class": _shape_classes(distinct), "count": np.bincount(codes)})
+            hashes, classes = hash_strings(distinct).view(np.int64), _shape_classes(distinct)
+            yield pa.record_batch({"word": hashes, "shape_class": classes, "count": np.bincount(codes)})
 
     counts = texts.mapInArrow(count, "word long, shape_class long, count long").groupBy("word")
     return counts.agg(F.min("shape_class").alias("shape_class"), F.sum("count").alias("count"))
@@ -150,10 +150,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _vocabulary(word_counts: DataFrame, frequent_words: int) -> Vocabulary:
     class_counts, words_so_far, least_count = np.zeros(CLASSES, np.int64), 0, 0
-    # Few distinct counts exist: at most the square root of twice the number of words.
-    for count, n_words in sorted(word_counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+    for bits, n_words in sorted(word_counts.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
         if words_so_far < frequent_words:
-            words_so_far, least_count = words_so_far + n_words, count
+            words_so_far, least_count = words_so_far + n_words, 1 << (bits - 1)
     for shape_class, count in word_counts.groupBy("shape_class").sum("count").collect():
         class_counts[shape_class] = count
 

@@ -47,7 +47,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(
     spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's bytes and tokens, and whether it exceeds the context. The cache at ``path`` is used and filled."""
+    """Each document's bytes and tokens, and whether it exceeds the context, through the cache at ``path``."""
     cache = TokenCountCache(spark, path or scratch_folder(spark, "counts"), tokenizer(PIECE_TOKENIZER, tokenizer_dir))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     counts = cache.count(table(spark, data_dir, "documents"))
@@ -127,7 +127,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and its language's risk-controlled cutoffs."""
-    measured = stored(with_statistics(table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("text"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    measured = stored(with_statistics(docs).drop("text"))
     verdicts = apply_cutoffs(measured, fit_cutoffs(measured, table(spark, data_dir, "labels")))
     base = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     return verdicts.select(*base, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))

@@ -66,7 +66,9 @@ def _header(body: bytes) -> bytes:
     return MAGIC + zlib.crc32(body).to_bytes(4, "little")
 
 
-def write_shards(docs: DataFrame, tokenizer: TokenizerFile, path: str, end_id: int, shard_tokens: int = 1 << 20) -> None:
+def write_shards(
+    docs: DataFrame, tokenizer: TokenizerFile, path: str, end_id: int, shard_tokens: int = 1 << 20
+) -> None:
     """Encode each whole text, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
     A shard holds at most ``shard_tokens`` ids, or one longer document, which bounds a task's memory. A null or empty

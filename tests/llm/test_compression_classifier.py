@@ -58,7 +58,8 @@ def test_the_fit_ignores_layout_repeats_and_unusable_labels(spark, training, cla
     docs, marks = training
     more_docs = documents(spark, [(400, junk(1, 90)), (401, junk(2, 90)), (402, junk(3, 90)), (None, junk(4, 90))])
     unusable = labels(spark, [(400, None), (401, 7), (402, 0), (402, 1), (None, 1), (999, 1)])
-    assert fit_classifier(docs.union(docs).union(more_docs), marks.union(marks).union(unusable), max_examples=80) == classifier
+    again = fit_classifier(docs.union(docs).union(more_docs), marks.union(marks).union(unusable), max_examples=80)
+    assert again == classifier
 
 
 def test_odd_rows_all_get_a_score(odd_docs, no_docs, classifier):

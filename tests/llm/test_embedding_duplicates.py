@@ -90,7 +90,8 @@ def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [3.0, None], [3.0, math.nan], [math.inf, 4.0], [math.inf, 4.0]]
     rows = [(1, [3.0, 4.0]), (2, [4.0, 3.0]), (2, [4.0, 3.0]), (2, None), (3, [4.0, 2.99]), (None, [3.0, 4.0])]
     rows += [(4, [3.0, 4.0, 0.0]), (5, [3e300, 4e300, 0.0]), (6, [3e-300, 4e-300, -0.0]), *enumerate(unusable, 10)]
-    expected = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False)]
+    expected = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False)]
+    expected += [(4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False)]
     expected += [(vec_id, 0, vec_id, True) for vec_id in range(10, 18)]
     assert_same_rows(embedding_groups(embeddings(spark, rows), min_cosine=0.96), expected)
 

@@ -55,7 +55,8 @@ def test_stretches_predict_every_word_once_whatever_their_size(weights):
     whole = Prediction(weights, stream).log_chances()
     assert len(whole) == 50
     for size in (1, 7):
-        assert np.concatenate([Prediction(weights, part).log_chances() for part in stretches(stream, size)]) == pytest.approx(whole)
+        parts = [Prediction(weights, part).log_chances() for part in stretches(stream, size)]
+        assert np.concatenate(parts) == pytest.approx(whole)
 
 
 def test_scores_equal_a_plain_loop_with_exact_counts_of_all_words(spark, model):

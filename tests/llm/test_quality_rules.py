@@ -17,6 +17,8 @@ from sensorlake.llm.text_statistics import COUNTS, count_statistics, with_statis
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import ODD_ROWS, documents, frame, junk, labels, plain_words, prose, run_on_documents
 
+TEXTS = st.lists(st.sampled_from(["a ", "a ", "b ", "a\n", *"é|\n\r\t\x1c\xa0"]), max_size=25).map("".join)
+
 
 def plain_counts(text):
     text, words = text or "", plain_words(text)
@@ -39,7 +41,7 @@ def holdout(spark, groups):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b ", "a\n", *"é|\n\r\t\x1c "]), max_size=25).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_counts_equal_plain_loops(texts):
     counted = count_statistics(pa.array(["skipped", *texts])[1:]).to_pylist()
     assert [tuple(row.values()) for row in counted] == list(map(plain_counts, texts))

@@ -22,7 +22,7 @@ def sizes(pieces):
     return lambda text: (len((text or "").encode()), len(processor.encode(text or "")))
 
 
-def test_odd_rows_are_counted_and_each_distinct_text_is_stored_once(spark, odd_docs, pieces, sizes, tmp_path, at_any_size):
+def test_odd_rows_are_counted_and_each_text_is_stored_once(spark, odd_docs, pieces, sizes, tmp_path, at_any_size):
     cache = TokenCountCache(spark, str(tmp_path), pieces)
     assert_same_rows(cache.count(odd_docs), [(doc_id, *sizes(text), False) for doc_id, text in ODD_ROWS])
     assert cache.entries().count() == len({text or "" for _, text in ODD_ROWS})

@@ -20,10 +20,8 @@ from sensorlake.llm.trie_bpe import Codec, Merges, TrieBpe, encode_words
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, plan_of
 
-TRICKY = st.lists(
-    st.sampled_from([*" \t\n.,!?'sSaAJΣİé1²̌ \x1c", "'re", "<|endoftext|>", "<|", "The"]) | st.characters(codec="utf-8"),
-    max_size=30,
-).map("".join)
+TRICKY_PARTS = [*" \t\n.,!?'sSaAJΣİé1²\N{COMBINING CARON}\xa0\x1c", "'re", "<|endoftext|>", "<|", "The"]
+TRICKY = st.lists(st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +98,8 @@ def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, odd_docs, w
 
 
 def test_decoding_skips_null_and_unknown_ids(spark, words, library):
-    rows = spark.createDataFrame([(1, None), (2, [320, None, 10**6, -4, 49407]), (3, [])], "doc_id long, ids array<int>")
+    lists = [(1, None), (2, [320, None, 10**6, -4, 49407]), (3, [])]
+    rows = spark.createDataFrame(lists, "doc_id long, ids array<int>")
     decoded = TrieBpe(spark, words).decode(rows.coalesce(1)).select("doc_id", "decoded")
     assert tuples(decoded) == [(1, ""), (2, library.decode([320, 49407], skip_special_tokens=False)), (3, "")]
 

@@ -13,7 +13,7 @@ import pytest
 from sensorlake.llm import queries
 from sensorlake.llm.inputs import table
 from sensorlake.llm.task_files import Draft
-from sensorlake.llm.warc import INDEX_SUFFIX, list_archives, normalise_archives, read_index, read_records, write_archives
+from sensorlake.llm.warc import list_archives, normalise_archives, read_index, read_records, write_archives
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import frame, prose
 
@@ -45,8 +45,8 @@ def plain_records(rows):
 
 
 def foreign_record(number, body):
-    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\ncontent-length: {len(body)}"
-    return header.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\n"
+    return f"{header}content-length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
 
 
 def test_odd_pages_come_back_with_their_revisits(spark, tmp_path, at_any_size):
@@ -65,7 +65,7 @@ def test_each_record_becomes_one_member_at_its_indexed_place(spark, tmp_path):
     normalise_archives(list_archives(spark, str(tmp_path / "in")), str(tmp_path / "out"))
 
     (archive,) = tmp_path.glob("out/*.warc.gz")
-    entries = list(map(json.loads, Path(f"{archive}{INDEX_SUFFIX}").read_text().splitlines()))
+    entries = list(map(json.loads, Path(f"{archive}.idx.jsonl").read_text().splitlines()))
     members = [archive.read_bytes()[entry["offset"] :][: entry["length"]] for entry in entries]
     assert list(map(gzip.decompress, members)) == records and b"".join(members) == archive.read_bytes()
 
