@@ -64,7 +64,7 @@ def test_device_messages_keep_the_spelling_of_numbers_and_take_no_string_for_one
     expected = {
         b'{"sensor_id": 1e3, "timestamp": 1743620328.25, "fw": 1.10}': ("1e3", "1743620328.25", "1.10", None, None),
         b'{"sensor_id":7.10,"fw"\n: -0 ,"co2_ppm":NaN}': ("7.10", None, "-0", NAN, None),
-        rb'{"sensor_id": 7.1, "fw": 2.50, "co2_ppm": "NaN"}': ("7.1", None, "2.50", None, None),
+        rb'{"sensor_id":7.1,"f\u0077":2.50,"co2_ppm":"\u004EaN"}': ("7.1", None, "2.50", None, None),
         b'{"sensor_id": "NaN", "co2_ppm": "NaN", "location": {"lat": "Infinity"}}': ("NaN", None, None, None, None),
         b'{"sensor_id": "+INF", "co2_ppm": "+INF", "location": {"lat": -Infinity}}': ("+INF", None, None, None, -INF),
         rb'{"sensor_id": "\"fw\": 1.10,", "co2_ppm": 1.10}': ('"fw": 1.10,', None, None, 1.1, None),
