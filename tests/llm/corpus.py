@@ -54,7 +54,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "two  WORDS\n",
-    "It's 12,5 €: ΟΔΟΣ İstanbul straße J̌ é ́x 日本語。 😀‍😀 a b c\x1cd\x85e\x00f...",
+    "It's 12,5 €: ΟΔΟΣ İstanbul straße 日本語。 😀\N{ZERO WIDTH JOINER}😀 a\xa0b\N{LINE SEPARATOR}c\x1cd\x85e\x00f... "
+    "J\N{COMBINING CARON} e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>. ▁ <s> </s> <unk>",
     "same line\nsame line\n\n \nother\nsame line\r\n",
     "a" * 3000,

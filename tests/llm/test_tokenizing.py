@@ -108,7 +108,7 @@ def test_broken_utf8_is_mended_and_an_empty_table_stays_empty(spark, no_docs, wo
     codec = TrieBpe(spark, words)
     # The broken bytes are made up for the test.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"ab\xffcd").cast("string").alias("text"))
-    assert tuples(codec.encode(broken)) == [(0, library_ids("ab�cd"))]
+    assert tuples(codec.encode(broken)) == [(0, library_ids("ab\N{REPLACEMENT CHARACTER}cd"))]
     assert codec.decode(codec.encode(no_docs)).count() == 0
 
 
