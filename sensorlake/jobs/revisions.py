@@ -10,7 +10,7 @@ over afterwards, once, by this run or the next. So a crash between the two table
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -75,8 +75,12 @@ class Silver:
         """Create the table if need be, and replace its rows, or those of some dates, by the valid rows of Bronze.
 
         Other dates and undated rows keep their files. A date whose rows no longer pass the rules becomes empty. The
-        enrichment stream then takes exactly the Bronze rows that this did not cover.
+        enrichment stream then takes exactly the Bronze rows that this did not cover. Expired dates are refused, since
+        their readings would then count twice.
         """
+        if cutoff := self._history.notes.get("expired_before"):
+            if not dates or datetime.combine(dates.first, time(), UTC) < datetime.fromisoformat(cutoff):
+                raise ValueError(f"the readings before {cutoff} are archived: choose dates from then on")
         self.table.create()
         source = bronze.history()
         covered = {"dates": dates and dates.as_note(), "bronze": source.mark_now()}
@@ -130,7 +134,9 @@ class Silver:
         is_old = (F.col(_TIME) < cutoff).eqNullSafe(True)
         if not (expired := revision.rows.where(is_old)).isEmpty():
             leaving = self._set_aside(totals(expired, "zone", floor_time(_TIME, HOUR).alias("hour_start")))
-            self._commit(revision, revision.rows.where(~is_old), archive=archive_path, to_archive=leaving)
+            latest = max(cutoff.astimezone(UTC).isoformat(), self._history.notes.get("expired_before", ""))
+            notes = {"archive": archive_path, "to_archive": leaving, "expired_before": latest}
+            self._commit(revision, revision.rows.where(~is_old), **notes)
         self._hand_over()
 
     def archived(self) -> DataFrame | None:

@@ -375,7 +375,7 @@ def silver_compaction(
     """Compact the Silver table that at least ``appends`` micro-batches leave, and summarise it by zone."""
     bronze = in_several_files(capture(spark, data_dir, "bronze_readings"), appends)
     silver, checkpoint = _new_lake(spark).silver()
-    files_per_append = max(1, len(bronze.read().inputFiles()) // appends)
+    files_per_append = max(1, bronze.data_files().count() // appends)
     finish(start_enrichment(bronze, silver, Run(checkpoint), files_per_batch=files_per_append))
 
     before = F.lit(silver.data_files().count()).cast("bigint")

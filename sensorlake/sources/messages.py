@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -166,23 +166,26 @@ class LogSource(Subscription):
         log, skip_missing = Table(spark, self.path, schemas.MESSAGES), not self.fail_on_data_loss
         limit = self.messages_per_batch
         if self.keep_order:
-            longest = limit and _unread_files(self._records(spark), checkpoint).agg(F.max("count")).first()[0]
+            longest = limit and _longest(_unread_files(self._records(spark), checkpoint))
             return log.stream(self._files_per_batch(limit, longest) if limit else ALL_FILES, skip_missing)
 
-        segments, whole_files, segment_files = _Segments(spark, f"{checkpoint}/segments"), None, None
-        if limit is not None:
-            segment_length = min(self.messages_per_file, limit - limit // 2)
-            segment_length = files.pinned(spark, f"{checkpoint}/segment_length.json", lambda: segment_length)
-            unread, fits = _unread_files(self._records(spark), checkpoint), F.col("count") <= limit // 2
-            findings = F.max(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.col(_ORIGIN)))
-            longest, too_long = unread.agg(*findings).first()
-            if uncut := set(too_long) - set(segments.origins()):
-                segments.add(self._subscribed(self._records(spark)).where(F.col(_ORIGIN).isin(uncut)), segment_length)
-            whole_files = self._files_per_batch(limit // 2, longest)
-            segment_files = max(1, (limit - limit // 2) // segment_length)
-        in_place = _with_origin(log.stream(whole_files, skip_missing)).where(~F.col(_ORIGIN).isin(segments.origins()))
+        segments = _Segments(spark, f"{checkpoint}/segments")
+        whole_files, segment_files = self._cut_long_files(segments, checkpoint) if limit else (None, None)
+        in_place = _with_origin(log.stream(whole_files, skip_missing)).where(~F.col(_ORIGIN).isin(segments.origins))
         return in_place.union(segments.table.stream(segment_files)).drop(_ORIGIN)
 
+    def _cut_long_files(self, segments: _Segments, checkpoint: str) -> tuple[int, int]:
+        """Cut the unread files that are too long, and return how many whole files and segments fit a micro-batch."""
+        records = self._records(segments.table.spark)
+        for_files = self.messages_per_batch // 2
+        for_segments = self.messages_per_batch - for_files
+        fits = F.col("count") <= for_files
+        findings = F.max(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.col(_ORIGIN)))
+        longest, too_long = _unread_files(records, checkpoint).agg(*findings).first()
+        segments.add(self._subscribed(records), too_long, min(self.messages_per_file, for_segments))
+        longest_segment = _longest(_unread_files(segments.records(), checkpoint)) if segments.origins else None
+        return self._files_per_batch(for_files, longest), self._files_per_batch(for_segments, longest_segment)
+
     def _files_per_batch(self, limit: int, longest: int | None) -> int:
         return max(1, limit // max(longest or 0, self.messages_per_file))
 
@@ -222,25 +225,36 @@ def _unread_files(records: DataFrame, checkpoint: str) -> DataFrame:
     return lengths.join(taken.select(_plain_address("path").alias(_ORIGIN)), _ORIGIN, "left_anti")
 
 
+def _longest(file_lengths: DataFrame) -> int | None:
+    return file_lengths.agg(F.max("count")).first()[0]
+
+
 class _Segments:
-    """Short files with the messages of log files that were too long. Each message names the file that it came from."""
+    """Short files with the messages of log files that were too long. Each message names the file that it came from.
+
+    ``origins`` has the names of those log files, which Spark's file source holds in memory as well.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         self.table = Table(spark, f"{folder}/ready/*", f"{schemas.MESSAGES}, {_ORIGIN} string")
+        self.origins: set[str] = set()
         files.make_folder(spark, f"{folder}/ready")
-
-    def origins(self) -> list[str]:
-        """The log files that were cut. Spark's file source holds the same names in memory."""
-        if not files.names_in(self.table.spark, f"{self._folder}/ready", "*"):
-            return []
-        return [origin for (origin,) in self.table.read().select(_ORIGIN).distinct().collect()]
-
-    def add(self, records: DataFrame, length: int) -> None:
-        """Store records in segments. They appear together, so a file is never cut in part."""
-        name = uuid.uuid4().hex
-        records.write.option("maxRecordsPerFile", length).parquet(f"{self._folder}/drafts/{name}")
-        files.move(self.table.spark, f"{self._folder}/drafts/{name}", f"{self._folder}/ready/{name}")
+        if files.names_in(spark, f"{folder}/ready", "*"):
+            self.origins = {origin for (origin,) in self.table.read().select(_ORIGIN).distinct().collect()}
+
+    def records(self) -> DataFrame:
+        """The messages, each with its segment in place of the log file."""
+        return _with_origin(self.table.read())
+
+    def add(self, records: DataFrame, log_files: Iterable[str], length: int) -> None:
+        """Cut those of the log files that are not cut yet. Their segments appear together or not at all."""
+        if uncut := set(log_files) - self.origins:
+            name = uuid.uuid4().hex
+            writer = records.where(F.col(_ORIGIN).isin(uncut)).write.option("maxRecordsPerFile", length)
+            writer.parquet(f"{self._folder}/drafts/{name}")
+            files.move(self._spark, f"{self._folder}/drafts/{name}", f"{self._folder}/ready/{name}")
+            self.origins |= uncut
 
 
 def _key_of(messages: DataFrame, otherwise: Column) -> Column:

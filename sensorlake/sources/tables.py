@@ -2,7 +2,8 @@
 
 Such a table is a plain folder of Spark's file sink. Batch jobs cannot change that folder without breaking the streams
 around it. So compaction, backfills and removals write to the table's *history*, a versioned table beside it, and note
-which appended files the history stands in for. The table is then its history and the files appended since.
+which appended files the history stands in for. The table is then its history and the files appended since, going by the
+time at which they were written. Files that are moved in with an earlier time would be missed.
 """
 
 from __future__ import annotations

@@ -48,6 +48,7 @@ class Run:
 
 def append_to(table: Table, rows: DataFrame, run: Run, large_state: bool = False) -> StreamingQuery:
     """Append a stream to a table. ``large_state`` marks a query whose state grows with the traffic."""
+    # Delta must be told that a restarted query may bring more columns.
     writer = rows.writeStream.outputMode("append").format(table.format).options(path=table.path, mergeSchema=True)
     return _start(table.spark, writer, run, _state_settings(table.spark, large_state))
 

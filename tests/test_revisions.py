@@ -125,6 +125,9 @@ def test_retention_counts_every_reading_once_through_crashes_and_late_arrivals(t
     assert_same_rows(town.gold().drop("zone", "avg_noise"), [(8, 250.0, 4), (None, 900.0, 1)])
     with pytest.raises(ValueError, match="archive is"):
         town.silver().expire(cutoff, f"{town.archive}-misspelt")
+    for dates in (None, TWO_DAYS):
+        with pytest.raises(ValueError, match="are archived"):
+            town.silver().backfill(town.lake.bronze().table, dates)
 
 
 def test_gold_is_built_from_the_archive_when_nothing_else_is_left(town):
