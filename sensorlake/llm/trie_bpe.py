@@ -89,10 +89,10 @@ class Merges:
             verdict = self._verdicts[left, right] = self._stay_apart(left, right, math.inf)
         return verdict
 
-    def extend(self, last: list[int], text: str) -> None:
-        """Given the last tokens of the first prefixes of ``text``, from length 1 on, append those of all others."""
+    def extend(self, last: list[int], text: str, length: int) -> None:
+        """Given the last tokens of the shortest prefixes of ``text``, append those of the others up to ``length``."""
         endings = self._endings
-        for stop in range(len(last) + 1, len(text) + 1):
+        for stop in range(len(last) + 1, length + 1):
             candidates = []
             for start in range(stop - 1, -1, -1):
                 token = endings.get(text[start:stop])
@@ -111,18 +111,19 @@ def _mark_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
 
 
-def _build_trie(words: list[str]) -> dict:
-    """Nested dictionaries by character. Where only one word goes on, that word stands in for the rest of its path."""
+def _build_trie(words: set[str]) -> dict:
+    """Per next character: the first word that goes that way, and the trie below, or ``None`` while it is alone."""
     root: dict = {}
     for word in words:
         node = root
         for depth, character in enumerate(word):
-            child = node.setdefault(character, word)
-            if child == word:
+            first, below = node.setdefault(character, (word, None))
+            if first is word:
                 break
-            if isinstance(child, str):
-                child = node[character] = {child[depth + 1]: child}
-            node = child
+            if below is None:
+                below = {first[depth + 1]: (first, None)}
+                node[character] = first, below
+            node = below
     return root
 
 
@@ -131,20 +132,20 @@ def encode_words(merges: Merges, words: list[str]) -> list[list[int]]:
     marked = [_mark_end(word) for word in words]
     encodings: dict[str, list[int]] = {}
     last: list[int] = []
-    pending = list(_build_trie(marked).items())
+    pending = [(0, *child) for child in _build_trie(set(marked)).values()]
     while pending:
-        prefix, node = pending.pop()
-        del last[len(prefix) - 1 :]
-        if isinstance(node, dict):
-            merges.extend(last, prefix)
-            pending += [(prefix + character, child) for character, child in node.items()]
+        depth, word, below = pending.pop()
+        del last[depth:]
+        if below:
+            merges.extend(last, word, depth + 1)
+            pending += [(depth + 1, *child) for child in below.values()]
         else:
-            merges.extend(last, node)
-            tokens, stop = [], len(node)
+            merges.extend(last, word, len(word))
+            tokens, stop = [], len(word)
             while stop:
                 tokens.append(last[stop - 1])
                 stop -= merges.lengths[tokens[-1]]
-            encodings[node] = tokens[::-1]
+            encodings[word] = tokens[::-1]
     return [encodings[word] for word in marked]
 
 

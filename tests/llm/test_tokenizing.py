@@ -77,13 +77,18 @@ def test_the_trie_walk_equals_merging_on_every_short_word_of_a_random_vocabulary
     assert encode_words(Merges(vocab, merges, "</w>"), words) == expected
 
 
+def test_very_long_words_with_a_shared_prefix(encoders, library_ids):
+    texts = ["ab" * 100_000, "ab" * 100_000 + "c"]
+    assert list(map(unpack_ids, encoders[1](pa.array(texts)).to_pylist())) == list(map(library_ids, texts))
+
+
 def test_a_shared_prefix_is_worked_out_once():
     class Counting(Merges):
         steps = 0
 
-        def extend(self, last, text):
-            self.steps += len(text) - len(last)
-            super().extend(last, text)
+        def extend(self, last, text, length):
+            self.steps += length - len(last)
+            super().extend(last, text, length)
 
     merges = Counting({"a": 0, "b": 1, "a</w>": 2, "b</w>": 3}, [], "</w>")
     assert encode_words(merges, ["aaaab", "aaaaa", "aaaaba"]) == [[0, 0, 0, 0, 3], [0, 0, 0, 0, 2], [0, 0, 0, 0, 1, 2]]
