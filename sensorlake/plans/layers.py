@@ -17,7 +17,7 @@ from sensorlake.jobs.revisions import Dates, Silver
 from sensorlake.operators.decode import decode_flat
 from sensorlake.operators.frames import union_all
 from sensorlake.operators.gold import summarise
-from sensorlake.operators.silver import cleaning_outcomes, to_silver
+from sensorlake.operators.silver import cleaning_outcomes
 from sensorlake.plans import sql
 from sensorlake.plans.inputs import broker_log, gold_of, silver_of
 from sensorlake.rules import DEFAULT_RULES, OpenRange, Rules
