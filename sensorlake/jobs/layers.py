@@ -44,6 +44,7 @@ class DatedGold:
         For a backlog of several loads, ``load`` is an expression that names each message's. All are then summarised
         in one pass over the messages, and merged in the order of their names.
         """
+        self.table.begin()
         named = messages.withColumn("load", F.lit(load))
         totals = materialize(
             to_silver(decode_flat(named, ["load"]), self._rules)
