@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.cluster import lookup_side
 from sensorlake.llm.arrays import document_chunks
 from sensorlake.llm.components import connected_components, merge_labels, with_component
 from sensorlake.llm.frames import ids_and_texts, stored, whole_text
@@ -49,7 +50,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_rows
     """One row of ``docs``, with all its columns, per group of near duplicates. Rows without an id all stay."""
     groups = stored(_groups(docs, method, tile_rows).where("NOT kept OR n_rows > 1"))
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
-    kept = rows.join(stored(groups.select("doc_id")), "doc_id", "left_anti")
+    kept = rows.join(lookup_side(groups.select("doc_id")), "doc_id", "left_anti")
     if not (repeated := groups.where("kept")).isEmpty():
         kept = kept.union(rows.join(repeated, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY))
     return kept.select("row.*")
@@ -95,7 +96,8 @@ def _link(representatives: DataFrame, texts: DataFrame, method: MinHash, tile_ro
     """The connected components of the representatives."""
     members = stored(_bucket_members(representatives, method))
     candidates = stored(representatives.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    wanted = stored(candidates.select(_TEXT_KEY))
+    # While the candidates are few enough to broadcast, the texts of all other documents stay where they are.
+    wanted = lookup_side(candidates.select(_TEXT_KEY))
     candidate_texts = stored(texts.join(wanted, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY))
 
     def links_in(tiles: DataFrame) -> DataFrame:
