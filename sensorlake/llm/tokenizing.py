@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Sequence
 from importlib import metadata
@@ -173,19 +174,33 @@ def by_words(encode_words: Encoder) -> Encoder:
     return encode
 
 
+def single_piece(tokenizer: tokenizers.Tokenizer) -> Callable[[str], str | None]:
+    """For a tokenizer that works word by word: what its model is given for a word of Latin-1 letters, else ``None``.
+
+    Such letters never combine and never split a word, so the library's costly steps need to see each letter only once.
+    """
+    letters = "".join(filter(str.isalpha, map(chr, range(256))))
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spellings = {ord(letter): split(normalize(letter))[0][0] for letter in letters}
+    is_plain = re.compile(f"[{letters}]+").fullmatch
+    return lambda word: is_plain(word) and word.translate(spellings)
+
+
 def json_encoder(content: bytes) -> Encoder:
     """The encoder for a file of the tokenizers library."""
     tokenizer = load_json_tokenizer(content)
 
-    def encode_each(strings: list[str]) -> Iterable[bytes]:
-        # The library's result objects are large, so few are alive at a time.
-        for start in range(0, len(strings), 256):
-            for encoding in tokenizer.encode_batch_fast(strings[start : start + 256], add_special_tokens=False):
-                yield pack_ids(encoding.ids)
+    def encode_text(text: str) -> bytes:
+        return pack_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    if not works_word_by_word(json.loads(content)):
+        return lambda texts: pa.array(map(encode_text, to_list(texts)), pa.binary())
+    piece_of, merge = single_piece(tokenizer), tokenizer.model.tokenize
+
+    def encode_word(word: str) -> bytes:
+        return pack_ids([token.id for token in merge(piece)]) if (piece := piece_of(word)) else encode_text(word)
 
-    if works_word_by_word(json.loads(content)):
-        return by_words(Memo(encode_each))
-    return lambda texts: pa.array(encode_each(to_list(texts)), pa.binary())
+    return by_words(Memo(lambda words: map(encode_word, words)))
 
 
 def model_encoder(content: bytes) -> Encoder:

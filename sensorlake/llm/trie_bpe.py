@@ -30,6 +30,7 @@ from sensorlake.llm.tokenizing import (
     flat_ids,
     load_json_tokenizer,
     pack_ids,
+    single_piece,
     works_word_by_word,
 )
 
@@ -156,6 +157,7 @@ class Codec:
         spec, tokenizer = json.loads(content), load_json_tokenizer(content)
         self._normalize = tokenizer.normalizer.normalize_str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._single_piece = single_piece(tokenizer)
         self._merges = Merges(spec["model"]["vocab"], _merge_pairs(spec), spec["model"]["end_of_word_suffix"])
         self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
@@ -172,7 +174,7 @@ class Codec:
                 yield from (piece for piece, _ in self._pre_tokenize(self._normalize(part)))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        split = [list(self._pieces(word)) for word in words]
+        split = [[piece] if (piece := self._single_piece(word)) else list(self._pieces(word)) for word in words]
         ordinary = [piece for pieces in split for piece in pieces if isinstance(piece, str)]
         ids = dict(zip(ordinary, encode_words(self._merges, ordinary), strict=True))
         return [pack_ids([token for piece in pieces for token in ids.get(piece) or [piece]]) for pieces in split]

@@ -44,6 +44,13 @@ def test_a_closing_mark_is_split_off_after_no_letter_that_the_library_would_join
     assert [text for text, ids, encoding in zip(texts, actual, expected) if ids != encoding.ids] == []
 
 
+def test_every_pair_of_latin_1_characters_is_encoded_as_by_the_library(encoders, library):
+    texts = ["".join(pair) for pair in itertools.product(map(chr, range(256)), repeat=2)]
+    expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+    for encode in encoders:
+        assert list(map(unpack_ids, encode(pa.array(texts)).to_pylist())) == expected
+
+
 def test_a_tokenizer_that_keeps_spaces_is_given_whole_texts():
     content = tokenizer("byte_bpe_50k.json").content
     texts = [text or "" for text in ODD_TEXTS]
