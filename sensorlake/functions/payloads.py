@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.functions.labels import any_of
+from sensorlake.functions.labels import all_of, any_of
 
 # The words that Spark's reader takes for numbers, bare or in quotes.
 NON_FINITE_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity")
@@ -24,9 +24,10 @@ _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "'"
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _BARE_SHORT_INFINITY = r'(?s)\A(?:[^"I]++|I(?!NF)|"(?:[^"\\]++|\\.)*+")*+INF'
-# An object or array whose first closing bracket ends the text, so that nothing can stand behind it.
-_CLOSES_AT_ITS_END = r"\A(?:\{[^}]*+\}|\[[^\]]*+\])\s*+\z"
 # A quote after a letter can only close a string, so with a colon behind it, it marks the end of a key.
+_OBJECT_UNDER_KEY = r'(?<=\w":|\w": )\{[^{}]*+\}'
+# An object or array that cannot close before the end of the text, so that nothing stands behind it.
+_CLOSES_AT_ITS_END = r"\A(?:\{(?:[^{}]++|" + _OBJECT_UNDER_KEY + r")*+\}|\[[^\]]*+\])\s*+\z"
 _PLAIN_MEMBER_VALUE = r'":(?<=\w":) ?(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|(?<quote>")[\w :.+-]*+")(?=[,}])'
 
 
@@ -84,11 +85,10 @@ def json_body(read: Column, text: Column) -> Column:
 def is_json(text: Column) -> Column:
     """True if the text is exactly one well-formed JSON value.
 
-    It must be the only thing before a marker in an array. The marker is the text's own digest, which it cannot hold.
+    An object could take it for several members and an array for several elements, but only one value fits both.
     """
-    marker = F.sha2(text, 256)
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(marker))
+    bodies = text, F.concat(F.lit("["), text, F.lit("]"))
+    return all_of(_in_envelope(body, "end_of_payload boolean")["end_of_payload"].isNotNull() for body in bodies)
 
 
 def blank_values(text: Column) -> Column:

@@ -24,6 +24,7 @@ NOTHING = (None,) * 6
 SEVERAL_VALUES = [
     *(payload() + b',"x":1', b'1,"body":' + payload(), payload() + b',"end_of_payload":true} junk', b'12,"x":1'),
     *(payload() + b',"body":' + payload(), payload() + b"," + payload(), payload() + b',"x"] junk'),
+    *(payload(note=":{") + b',"end_of_payload":true}', payload() + b'],"end_of_payload":true}'),
 ]
 NOT_OBJECTS = [
     *SEVERAL_VALUES,
