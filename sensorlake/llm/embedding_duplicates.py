@@ -4,6 +4,7 @@
 2. Each goes to the cell of its nearest pivot. A cover tree over the cells, traversed against itself, tells which
    cells can hold a close pair. In that tree's order, the cells are packed into blocks of even size.
 3. Each block gets a cover tree of its own, and each two blocks with close cells are traversed in some task.
+   Neighbouring blocks travel there as a party, so that one copy of a block serves many comparisons.
 
 A traversal returns counts and a spanning forest, never its pairs. The pivots decide only how the work is cut: nothing
 is approximated. How much is pruned depends on the data. Clustered vectors meet few others, but vectors spread evenly
@@ -29,12 +30,15 @@ from sensorlake.llm.frames import stored
 from sensorlake.sources.files import no_rows
 
 _FINDING = "first_id long, n_close long, linked_id long"
-# A task holds one block and at most this many that it is compared with.
-_VISITORS = 4
+_MEETING = ("home_party", "visitor_party")
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = 0.95, block_rows: int = 4096, max_pivots: int = 512
+    embeddings: DataFrame,
+    min_cosine: float = 0.95,
+    block_rows: int = 4096,
+    max_pivots: int = 512,
+    party_values: int = 1 << 21,
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, the least id that links reach as ``component_id``, and ``kept``.
 
@@ -42,6 +46,8 @@ def embedding_groups(
     precision. Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     vectors of different lengths never link. Rows that share an id are one vector, the least usable one. Rows without
     an id cannot be named and are left out, and other columns are ignored.
+
+    A task holds two parties of blocks. Each has about ``party_values`` vector components, and at least one block.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"min_cosine must lie between -1 and 1, not {min_cosine}")
@@ -52,7 +58,8 @@ def embedding_groups(
     findings = no_rows(embeddings.sparkSession, _FINDING)
     for (length,) in distinct.select(F.size("vector")).distinct().collect():
         blocks, block_pairs = _lay_out(distinct.where(F.size("vector") == length), min_cosine, block_rows, max_pivots)
-        findings = findings.union(_traverse(stored(_plant_trees(blocks)), block_pairs, min_cosine))
+        party_blocks = max(1, party_values // (block_rows * length))
+        findings = findings.union(_traverse(stored(_plant_trees(blocks)), block_pairs, min_cosine, party_blocks))
     findings = stored(findings)
 
     components = connected_components(findings.select("first_id", "linked_id"))
@@ -147,22 +154,36 @@ def _plant_trees(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(plant, "block long, content binary")
 
 
-def _traverse(trees: DataFrame, block_pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """Per pair of blocks and vector with a link there: how many are close to it, and one that it is joined to."""
-
-    def compare(party: pa.Table) -> pa.Table:
-        def blocks(at_home: bool) -> Iterator[_Block]:
-            chosen = party["content"].filter(party["at_home"].to_numpy() == at_home)
-            return (_Block.from_bytes(content.as_py()) for content in chosen)
-
-        found = [_compare_blocks(home, visitor, min_cosine) for home in blocks(True) for visitor in blocks(False)]
-        columns = np.hstack([np.zeros((3, 0), np.int64), *found])
-        return pa.table(list(columns), ["first_id", "n_close", "linked_id"])
-
-    visits = block_pairs.withColumn("party", F.floor(F.col("visitor") / _VISITORS))
-    visitors = visits.select("home", "party", F.col("visitor").alias("block"), F.lit(False).alias("at_home"))
-    hosts = visits.select("home", "party").distinct().select("home", "party", "home", F.lit(True))
-    return visitors.union(hosts).join(trees, "block").groupBy("home", "party").applyInArrow(compare, _FINDING)
+def _traverse(trees: DataFrame, block_pairs: DataFrame, min_cosine: float, party_blocks: int) -> DataFrame:
+    """Per meeting of two parties and vector with a link there: how many are close to it, and one it is joined to."""
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        numbers = meeting["block"].to_pylist()
+        blocks = {number: _Block.from_bytes(content.as_py()) for number, content in zip(numbers, meeting["content"])}
+        # Vectors are dealt by hash, so a block can stay empty and then has no tree.
+        found = [
+            _compare_blocks(blocks[home], blocks[visitor], min_cosine)
+            for home, visitors in zip(numbers, meeting["visitors"].to_pylist())
+            for visitor in visitors
+            if visitor in blocks
+        ]
+        return _one_finding_each(*np.hstack([np.zeros((3, 0), np.int64), *found]))
+
+    parties = {f"{role}_party": F.floor(F.col(role) / party_blocks) for role in ("home", "visitor")}
+    visits = block_pairs.withColumns(parties)
+    hosts = visits.select(*_MEETING, F.col("home").alias("block"), "visitor")
+    present = hosts.union(visits.select(*_MEETING, "visitor", F.lit(None)))
+    seats = present.groupBy(*_MEETING, "block").agg(F.collect_list("visitor").alias("visitors"))
+    return seats.join(trees.select("block", "content"), "block").groupBy(*_MEETING).applyInArrow(compare, _FINDING)
+
+
+def _one_finding_each(ids: np.ndarray, n_close: np.ndarray, linked_ids: np.ndarray) -> pa.Table:
+    """Fold the findings of several pairs of blocks into one per vector."""
+    distinct, places = np.unique(ids, return_inverse=True)
+    counts = np.zeros(len(distinct), np.int64)
+    np.add.at(counts, places, n_close)
+    labels = merge_labels(np.arange(len(distinct)), places, np.searchsorted(distinct, linked_ids))
+    return pa.table({"first_id": distinct, "n_close": counts, "linked_id": distinct[labels]})
 
 
 def _compare_blocks(left: _Block, right: _Block, min_cosine: float) -> np.ndarray:

@@ -69,11 +69,12 @@ def test_the_traversal_covers_each_close_pair_once_and_no_other(dimensions, min_
     assert len(nodes) < len(found)
 
 
-@pytest.mark.parametrize("dimensions", [4, 64])
-def test_groups_across_many_blocks_equal_those_of_all_cosines(spark, dimensions):
-    vectors = clustered(2, dimensions)
+@pytest.mark.parametrize(("dimensions", "block_rows", "party_blocks"), [(4, 48, 1), (64, 48, 5), (4, 2, 100)])
+def test_groups_across_many_blocks_equal_those_of_all_cosines(spark, dimensions, block_rows, party_blocks):
+    vectors = clustered(2, dimensions)[: 100 * block_rows]
     ids = [7 * place - 100 for place in range(len(vectors))]
-    groups = embedding_groups(embeddings(spark, zip(ids, vectors.tolist())), block_rows=48, max_pivots=40)
+    sizes = {"block_rows": block_rows, "max_pivots": 40, "party_values": party_blocks * block_rows * dimensions}
+    groups = embedding_groups(embeddings(spark, zip(ids, vectors.tolist())), **sizes)
     assert_same_rows(groups, plain_groups(ids, vectors))
 
 
