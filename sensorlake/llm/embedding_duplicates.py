@@ -3,8 +3,10 @@
 1. Equal vectors become one, weighted by their number.
 2. Each goes to the cell of its nearest pivot. A cover tree over the cells, traversed against itself, tells which
    cells can hold a close pair. In that tree's order, the cells are packed into blocks of even size.
-3. Each block gets a cover tree of its own, and each two blocks with close cells are traversed in some task.
-   Neighbouring blocks travel there as a party, so that one copy of a block serves many comparisons.
+3. Each block gets a cover tree of its own. Two blocks whose covering balls are wholly within reach of each other are
+   linked by their totals, so a large group of near copies is settled without moving its vectors.
+4. The pairs of blocks that are still open are traversed in tasks. Neighbouring blocks travel there as a party, so that
+   one copy of a block serves many comparisons.
 
 A traversal returns counts and a spanning forest, never its pairs. The pivots decide only how the work is cut: nothing
 is approximated. How much is pruned depends on the data. Clustered vectors meet few others, but vectors spread evenly
@@ -14,6 +16,7 @@ over many dimensions all lie about equally far apart, and then the work grows wi
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +33,10 @@ from sensorlake.llm.frames import stored
 from sensorlake.sources.files import no_rows
 
 _FINDING = "first_id long, n_close long, linked_id long"
+_TREE = "block long, content binary, ids array<long>, root long, copies long, centre array<double>, radius double"
 _MEETING = ("home_party", "visitor_party")
+# Balls decide a pair of blocks only by this distance, so that rounding never does.
+_MARGIN = 1e-6
 
 
 def embedding_groups(
@@ -58,8 +64,10 @@ def embedding_groups(
     findings = no_rows(embeddings.sparkSession, _FINDING)
     for (length,) in distinct.select(F.size("vector")).distinct().collect():
         blocks, block_pairs = _lay_out(distinct.where(F.size("vector") == length), min_cosine, block_rows, max_pivots)
-        party_blocks = max(1, party_values // (block_rows * length))
-        findings = findings.union(_traverse(stored(_plant_trees(blocks)), block_pairs, min_cosine, party_blocks))
+        trees, party_blocks = stored(_plant_trees(blocks)), max(1, party_values // (block_rows * length))
+        block_pairs = stored(_compare_balls(trees, block_pairs, min_cosine))
+        findings = findings.union(_link_whole_blocks(trees, block_pairs.where("certain")))
+        findings = findings.union(_traverse(trees, block_pairs.where("NOT certain"), min_cosine, party_blocks))
     findings = stored(findings)
 
     components = connected_components(findings.select("first_id", "linked_id"))
@@ -145,13 +153,47 @@ class _Block:
 
 
 def _plant_trees(blocks: DataFrame) -> DataFrame:
+    """Per block that has vectors: its stored form, its ids, the least as ``root``, its weight and a ball around it."""
+
     def plant(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("first_id")
-        vectors = _matrix(rows["vector"])
-        block = _Block(rows["first_id"].to_numpy(), rows["copies"].to_numpy(), vectors, build_tree(_unit(vectors)))
-        return pa.table({"block": rows["block"][:1], "content": [block.to_bytes()]})
-
-    return blocks.groupBy("block").applyInArrow(plant, "block long, content binary")
+        ids, copies, vectors = rows["first_id"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["vector"])
+        points = _unit(vectors)
+        centre = points.mean(axis=0)
+        return pa.table(
+            {
+                "block": rows["block"][:1],
+                "content": [_Block(ids, copies, vectors, build_tree(points)).to_bytes()],
+                "ids": [ids],
+                "root": ids[:1],
+                "copies": [copies.sum()],
+                "centre": [centre],
+                "radius": [np.linalg.norm(points - centre, axis=1).max()],
+            }
+        )
+
+    return blocks.groupBy("block").applyInArrow(plant, _TREE)
+
+
+def _compare_balls(trees: DataFrame, block_pairs: DataFrame, min_cosine: float) -> DataFrame:
+    """The pairs of blocks whose balls can hold a close pair. They are ``certain`` if all their pairs are close."""
+    for role in ("home", "visitor"):
+        ball = (F.col(name).alias(f"{role}_{name}") for name in ("root", "copies", "centre", "radius"))
+        block_pairs = block_pairs.join(trees.select(F.col("block").alias(role), *ball), role)
+    squares = F.zip_with("home_centre", "visitor_centre", lambda left, right: (left - right) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    spread, reach = F.col("home_radius") + F.col("visitor_radius") + _MARGIN, math.sqrt(2 - 2 * min_cosine)
+    near = block_pairs.where(distance - spread <= reach).withColumn("certain", distance + spread <= reach)
+    return near.drop("home_centre", "visitor_centre", "home_radius", "visitor_radius")
+
+
+def _link_whole_blocks(trees: DataFrame, certain: DataFrame) -> DataFrame:
+    """The findings of certain pairs: each vector counts all of its block's partners, and joins them by its root."""
+    forth = certain.select(F.col("home").alias("block"), F.col("visitor_copies").alias("n_close"))
+    back = certain.where("home != visitor").select("visitor", "home_copies")
+    totals = forth.union(back).groupBy("block").agg(F.sum("n_close").alias("n_close"))
+    members = trees.join(totals, "block").select(F.explode("ids"), "n_close", "root")
+    return members.union(certain.select("home_root", F.lit(0), "visitor_root"))
 
 
 def _traverse(trees: DataFrame, block_pairs: DataFrame, min_cosine: float, party_blocks: int) -> DataFrame:
@@ -160,12 +202,10 @@ def _traverse(trees: DataFrame, block_pairs: DataFrame, min_cosine: float, party
     def compare(meeting: pa.Table) -> pa.Table:
         numbers = meeting["block"].to_pylist()
         blocks = {number: _Block.from_bytes(content.as_py()) for number, content in zip(numbers, meeting["content"])}
-        # Vectors are dealt by hash, so a block can stay empty and then has no tree.
         found = [
             _compare_blocks(blocks[home], blocks[visitor], min_cosine)
             for home, visitors in zip(numbers, meeting["visitors"].to_pylist())
             for visitor in visitors
-            if visitor in blocks
         ]
         return _one_finding_each(*np.hstack([np.zeros((3, 0), np.int64), *found]))
 

@@ -87,6 +87,23 @@ def test_blocks_of_distant_clusters_are_never_paired(spark):
     assert pairs.count() == 20
 
 
+def test_blocks_of_near_copies_are_linked_without_a_traversal(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    near_copies = np.ones(16) + 0.02 * random.normal(size=(600, 16))
+    vectors = random.permutation(np.vstack([near_copies, near_copies[:40], random.normal(size=(60, 16))]))
+    traverse, traversed = embedding_duplicates._traverse, []
+
+    def counted(trees, block_pairs, *options):
+        traversed.append(block_pairs.count())
+        return traverse(trees, block_pairs, *options)
+
+    monkeypatch.setattr(embedding_duplicates, "_traverse", counted)
+    groups = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), block_rows=30, max_pivots=660)
+    assert_same_rows(groups, plain_groups(range(len(vectors)), vectors))
+    # Of 22 blocks, at least 19 hold nothing but near copies.
+    assert sum(traversed) <= math.comb(23, 2) - math.comb(20, 2)
+
+
 def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [3.0, None], [3.0, math.nan], [math.inf, 4.0], [math.inf, 4.0]]
     rows = [(1, [3.0, 4.0]), (2, [4.0, 3.0]), (2, [4.0, 3.0]), (2, None), (3, [4.0, 2.99]), (None, [3.0, 4.0])]
