@@ -73,8 +73,9 @@ def embedding_groups(
     components = connected_components(findings.select("first_id", "linked_id"))
     # Every vector was found close to itself.
     counts = findings.groupBy("first_id").agg((F.sum("n_close") - 1).alias("n_links"))
-    labels = distinct.join(with_component(counts, "first_id", components), "first_id")
-    linked = usable.join(labels, "vector").select("vec_id", "n_links", F.col("component").alias("component_id"))
+    labels = stored(with_component(counts, "first_id", components))
+    linked = _first_ids(usable, distinct).join(labels, "first_id")
+    linked = linked.select("vec_id", "n_links", F.col("component").alias("component_id"))
     alone = vectors.where("vector IS NULL").select("vec_id", F.lit(0), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -86,6 +87,12 @@ def _one_vector_per_id(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _first_ids(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each ``vec_id`` with the ``first_id`` of its vector. Only vectors that have copies need to be looked up."""
+    copied = usable.join(stored(distinct.where("copies > 1")), "vector").select("vec_id", "first_id")
+    return copied.union(distinct.where("copies = 1").select("first_id", "first_id"))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
     values = np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
