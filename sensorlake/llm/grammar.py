@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from sensorlake.llm.arrays import group_keys, mix, offsets_from, ranges
+from sensorlake.llm.arrays import mix, offsets_from, ranges
 
 # A rule takes the room of about four symbols, so rarer pairs are not worth one.
 MIN_PAIR_COUNT = 6
 # One pass replaces the most frequent pair and all that are at most this many times rarer.
 _PASS_SPREAD = 16
-_TOO_RARE, _WAITING, _CHOSEN = 0, 1, 2
+_TOO_RARE = 0
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def build_grammar(ids: np.ndarray, offsets: np.ndarray) -> Grammar:
 
     ``offsets`` cuts the ids into documents, and no rule reaches across a cut. Many pairs are replaced per pass; where
     two overlap, the more frequent wins. A place whose pair is too rare can never hold a frequent one, so each pass
-    looks at fewer places than the one before.
+    looks at fewer places than the one before, and only the pairs beside a replacement are numbered anew.
     """
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present)
@@ -75,10 +76,11 @@ def build_grammar(ids: np.ndarray, offsets: np.ndarray) -> Grammar:
     continues[offsets] = False
     second = np.flatnonzero(continues)
     first = second - 1
+    pairs = _number_pairs(symbols[first], symbols[second])
     while len(first):
-        ranks = _rank_pairs(symbols[first] * np.int64(len(lengths)) + symbols[second])
+        ranks, least_chosen = _rank_pairs(pairs)
         overlaps_next = np.append(second[:-1] == first[1:], False)
-        winners, rules = _choose_places(ranks, overlaps_next)
+        winners, rules = _choose_places(ranks, least_chosen, overlaps_next)
 
         examples = np.zeros(rules.max(initial=-1) + 1, np.int64)
         examples[rules] = winners
@@ -91,28 +93,40 @@ def build_grammar(ids: np.ndarray, offsets: np.ndarray) -> Grammar:
         followed = winners[overlaps_next[winners]]
         first[followed + 1] = first[followed]
         ranks[winners] = _TOO_RARE
-        still_open = np.flatnonzero(ranks != _TOO_RARE)
-        first, second = first[still_open], second[still_open]
+        # These pairs now hold a new symbol, so none of them equals a pair that keeps its rank as its number.
+        changed = np.zeros(len(ranks), bool)
+        changed[followed + 1] = changed[winners[overlaps_next[winners - 1]] - 1] = True
+        is_open = ranks != _TOO_RARE
+        fresh, still_open = np.flatnonzero(changed & is_open), np.flatnonzero(is_open)
+        ranks[fresh] = ranks.max() + 1 + _number_pairs(symbols[first[fresh]], symbols[second[fresh]])
+        first, second, pairs = first[still_open], second[still_open], ranks[still_open]
     return Grammar(alphabet, left, right, lengths[len(alphabet) :], symbols[np.flatnonzero(remains)])
 
 
-def _rank_pairs(pairs: np.ndarray) -> np.ndarray:
-    """Per place: too rare, waiting for a later pass, or from ``_CHOSEN`` up its pair's rank by rising frequency."""
-    order, offsets = group_keys(pairs)
-    counts = np.diff(offsets)
-    chosen = np.flatnonzero(counts >= max(MIN_PAIR_COUNT, counts.max() // _PASS_SPREAD))
-    # Ties fall by a hash. In the order of their ids, a repeated passage could shrink by only one pair per pass.
+def _number_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number pairs of symbols from 0, so that equal pairs share a number."""
+    return pa.array(left.astype(np.int64) << 32 | right).dictionary_encode().indices.to_numpy()
+
+
+def _rank_pairs(pairs: np.ndarray) -> tuple[np.ndarray, int]:
+    """Per place its pair's rank, and the least rank of the pairs chosen for this pass, which rise with frequency.
+
+    Pairs that wait for a later pass each have a rank below that, and those that are too rare share ``_TOO_RARE``.
+    """
+    counts = np.bincount(pairs)
+    frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
+    is_chosen = counts[frequent] >= counts.max() // _PASS_SPREAD
+    waiting, chosen = frequent[~is_chosen], frequent[is_chosen]
+    # Ties fall by a hash. In the order of their numbers, a repeated passage could shrink by only one pair per pass.
     chosen = chosen[np.lexsort((mix(chosen.astype(np.uint64)), counts[chosen]))]
-    pair_ranks = np.where(counts >= MIN_PAIR_COUNT, np.int32(_WAITING), np.int32(_TOO_RARE))
-    pair_ranks[chosen] = _CHOSEN + np.arange(len(chosen))
-    ranks = np.empty(len(pairs), np.int32)
-    ranks[order] = np.repeat(pair_ranks, counts)
-    return ranks
+    pair_ranks = np.full(len(counts), _TOO_RARE, np.int32)
+    pair_ranks[np.concatenate([waiting, chosen])] = _TOO_RARE + 1 + np.arange(len(frequent))
+    return pair_ranks[pairs], _TOO_RARE + 1 + len(waiting)
 
 
-def _choose_places(ranks: np.ndarray, overlaps_next: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _choose_places(ranks: np.ndarray, least_chosen: int, overlaps_next: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places to replace in this pass, no two of which overlap, and for each the number of its new rule."""
-    overlaps, wins = overlaps_next[:-1], ranks >= _CHOSEN
+    overlaps, wins = overlaps_next[:-1], ranks >= least_chosen
     # In a run of one symbol, every second pair gives way.
     repeats = np.flatnonzero(overlaps & wins[1:] & (ranks[1:] == ranks[:-1])) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
