@@ -39,9 +39,10 @@ class TokenCountCache:
     def count(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens``, and ``was_cached`` if it was known before.
 
-        Each distinct unknown text is encoded whole, once, and appended to the cache before this returns. Null and
-        empty texts have no tokens. Rows with a null or repeated id are counted like any other; other columns are
-        ignored. Copies meet only as digests, in joins whose hot partitions adaptive execution splits.
+        Each distinct unknown text is encoded whole, under the least id that has it, and appended to the cache once
+        before this returns. Null and empty texts have no tokens. Rows with a null or repeated id are counted like any
+        other, though rows equal in both id and text may each be encoded. Other columns are ignored. Copies meet only
+        as digests, in joins whose hot partitions adaptive execution splits.
         """
         texts = ids_and_texts(docs).withColumn("content_digest", _digest("text"))
         keys = stored(texts.select("doc_id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes")))

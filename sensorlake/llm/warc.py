@@ -63,6 +63,8 @@ def write_archives(
     payloads, the one with the largest id is a response and the others revisit it. Null html is an empty payload, and a
     null address is ``about:blank``. Repeated rows are written again. A page without an id is a response only if no page
     with an id has its payload. Other columns are ignored, and an empty table gives no archive.
+
+    Go by the returned paths: a task that was lost and repeated may have left further archives in the folder.
     """
     folder = new_folder(pages.sparkSession, path)
 
