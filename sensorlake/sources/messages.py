@@ -183,7 +183,7 @@ class LogSource(Subscription):
         findings = F.max(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.col(_ORIGIN)))
         longest, too_long = _unread_files(records, checkpoint).agg(*findings).first()
         segments.add(self._subscribed(records), too_long, min(self.messages_per_file, for_segments))
-        longest_segment = _longest(_unread_files(segments.records(), checkpoint)) if segments.origins else None
+        longest_segment = _longest(_unread_files(segments.table.read(), checkpoint)) if segments.origins else None
         return self._files_per_batch(for_files, longest), self._files_per_batch(for_segments, longest_segment)
 
     def _files_per_batch(self, limit: int, longest: int | None) -> int:
@@ -218,7 +218,8 @@ def _with_origin(records: DataFrame) -> DataFrame:
 
 def _unread_files(records: DataFrame, checkpoint: str) -> DataFrame:
     """The ``count`` of records in each file that the query has not taken yet, going by Spark's list of those it has."""
-    spark, lengths = records.sparkSession, records.groupBy(_ORIGIN).count()
+    spark, per_file = records.sparkSession, records.select("_metadata.file_path").groupBy("file_path").count()
+    lengths = per_file.select(_plain_address("file_path").alias(_ORIGIN), "count")
     if not files.exists(spark, f"{checkpoint}/sources"):
         return lengths
     taken = spark.read.json(f"{checkpoint}/sources", "path string", recursiveFileLookup=True)
@@ -243,10 +244,6 @@ class _Segments:
         if files.names_in(spark, f"{folder}/ready", "*"):
             self.origins = {origin for (origin,) in self.table.read().select(_ORIGIN).distinct().collect()}
 
-    def records(self) -> DataFrame:
-        """The messages, each with its segment in place of the log file."""
-        return _with_origin(self.table.read())
-
     def add(self, records: DataFrame, log_files: Iterable[str], length: int) -> None:
         """Cut those of the log files that are not cut yet. Their segments appear together or not at all."""
         if uncut := set(log_files) - self.origins:
