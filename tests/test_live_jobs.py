@@ -18,8 +18,8 @@ from sensorlake.sources.history import Inbox
 from sensorlake.sources.messages import LogSource
 from sensorlake.sources.tables import Table
 from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming import alerts, copies, domains, monitor, upserts, windows
-from sensorlake.streaming.runner import STATE_ON_DISK, Run, finish
+from sensorlake.streaming import alerts, copies, domains, monitor, runner, upserts, windows
+from sensorlake.streaming.runner import CONTINUOUSLY, STATE_ON_DISK, Run, finish
 from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
 from tests.crashes import crash_before_commit, crash_while_writing
 from tests.samples import NAN, at, fleet, message, messages, payload, sent
@@ -50,10 +50,20 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+@pytest.fixture
+def as_if_on_a_cluster(monkeypatch):
+    """Make streams choose the state store that they take on a cluster."""
+    monkeypatch.setattr(runner, "is_single_machine", lambda spark: False)
+
+
 def state_rows(query):
     return sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"])
 
 
+def state_reports(*queries):
+    return [state for query in queries for progress in query.recentProgress for state in progress["stateOperators"]]
+
+
 FLEET_QUERIES = live.stream_zone_windows, live.stream_sliding_alerts, live.stream_latest_state
 FLEET_QUERIES += live.stream_stuck_alerts, live.stream_silent_sensors
 LOG_QUERIES = live.stream_domain_windows, live.stream_air_noise_join, live.batch_upsert, live.route_domains
@@ -167,6 +177,52 @@ def test_copies_are_dropped_across_runs_and_old_keys_are_forgotten(spark, feed,
     assert state_rows(queries[-1]) == 1
 
 
+def test_state_on_disk_is_asked_once_per_reading_and_never_replayed(spark, tmp_path, monkeypatch, as_if_on_a_cluster):
+    def finish_and_keep(query):
+        finish(query)
+        queries.append(query)
+
+    queries = []
+    monkeypatch.setattr(live, "finish", finish_and_keep)
+    midnight, day = 16 * 3600, 24 * 3600
+    readings = sent(0), sent(midnight - 1), sent(midnight - 1, midnight), sent(day), sent(2 * day)
+    fleet(spark, *readings).write.parquet(str(tmp_path / "fleet_readings.parquet"))
+
+    assert_same_rows(live.stream_deduplicate(spark, str(tmp_path)).select("seq"), [(0,), (1,), (3,), (4,)])
+    states = state_reports(*queries)
+    assert len(queries) == 3 and sum(state["numRowsRemoved"] for state in states) == 3
+    assert sum(state["customMetrics"]["rocksdbNumReplayChangelogFiles"] for state in states) == 0
+    assert sum(state["customMetrics"]["rocksdbGetCount"] for state in states) == len(readings)
+
+
+def test_a_running_stream_logs_its_state_changes_and_short_runs_carry_on_from_them(spark, feed, as_if_on_a_cluster):
+    def keep_running(readings, table, run):
+        query = windows.start_deduplication(readings, table, Run(run.checkpoint, CONTINUOUSLY))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
+
+    def change_logs():
+        return set(Path(feed.run.checkpoint).glob("state/**/*.changelog"))
+
+    table = Table(spark, feed.output, schemas.FLEET_READINGS)
+    feed.deliver(windows.start_deduplication, table, sent(0))
+    assert not change_logs()
+    feed.deliver(keep_running, table, sent(0, 10), sent(10))
+    assert change_logs()
+    last = feed.deliver(windows.start_deduplication, table, sent(0, 20), sent(10, 20), sent(20))
+    assert_same_rows(table.read().select("seq"), [(0,), (2,), (5,)])
+    assert state_rows(last) == 3
+
+
+def test_the_monitor_reports_the_size_of_state_on_disk(spark, tmp_path, as_if_on_a_cluster):
+    fleet(spark, sent(0), sent(10), sent(1000)).write.parquet(str(tmp_path / "fleet_readings.parquet"))
+    batches = live.stream_late_drops(spark, str(tmp_path)).orderBy("batch_id")
+    assert tuples(batches.select("state_rows")) == [(6,), (2,)]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     others = sent(MICRO), sent(0, sensor_id="", humidity=NAN, location=None)
     readings = fleet(spark, *[sent(0)] * 500, *others).coalesce(1)
