Make wide cover tree levels cheaper in embedding_duplicates

Symptom: embedding_duplicates spent over half its CPU in Python, in the part that grows with the square of the number of vectors.
Evidence: Tree levels with thousands of nodes were multiplied whole in double precision, and each loose ball around two or three vectors then took a step of its own. The traversal stage used 9 task seconds on 51,282 vectors.
Fix: A wide level now opens such balls first, drops hopeless rows and columns in single precision with a margin for rounding, and decides the rest in double precision as before. Building a level skips points that are covered or cover nothing. Trees and groups stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 250 -> 209 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 38 MB; at 6 GB of input CPU 5491 -> 677 s, shuffle 7.58 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.54 GB, longest task 129 -> 9 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 190 -> 166 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 67 -> 36 MB.

@@ -18,7 +18,9 @@ from sensorlake.llm.arrays import group_keys, ranges
 _SLACK = 1e-11
 # Vectors this close are not told apart by further levels.
 _MIN_SCALE = 1e-6
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
+# So many more rows in a wide product cost less than one further step of the traversal.
+_FEW_POINTS = 16
 
 
 class CoverTree(NamedTuple):
@@ -43,6 +45,12 @@ class CoverTree(NamedTuple):
         """All children of these nodes."""
         return ranges(self.first_child[nodes], self.child_count[nodes])
 
+    def opened(self, nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """These nodes, with the inner ones that the mask ``chosen`` marks replaced by their children, at any depth."""
+        while (opens := chosen[nodes] & (self.size[nodes] > 1)).any():
+            nodes = np.concatenate([nodes[~opens], self.children(nodes[opens])])
+        return nodes
+
     def node_sums(self, values: np.ndarray) -> np.ndarray:
         """From a value per point, the sum over each node's points."""
         totals = np.append(0, np.cumsum(values[self.order]))
@@ -92,11 +100,16 @@ def _cover(points: np.ndarray, scale: float) -> np.ndarray:
     centres = np.arange(len(points))
     uncovered = np.ones(len(points), bool)
     while len(candidates := np.flatnonzero(uncovered)[:_ROWS_AT_ONCE]):
-        for candidate, near in zip(candidates, points[candidates] @ points.T >= 1 - scale**2 / 2, strict=True):
-            if uncovered[candidate]:
-                near &= uncovered
-                centres[near] = candidate
-                uncovered[near] = uncovered[candidate] = False
+        # All earlier points are covered, and a candidate that is near no other point stays its own centre.
+        start = candidates[0]
+        near = points[candidates] @ points[start:].T >= 1 - scale**2 / 2
+        near[np.arange(len(candidates)), candidates - start] = False
+        for row in np.flatnonzero(near.any(axis=1)):
+            if uncovered[candidate := candidates[row]]:
+                covered = start + np.flatnonzero(near[row] & uncovered[start:])
+                centres[covered] = candidate
+                uncovered[covered] = uncovered[candidate] = False
+        uncovered[candidates] = False
     return centres
 
 
@@ -110,24 +123,35 @@ def close_nodes(
     The uncertain pairs are leaves that the bounds cannot decide.
     """
     reach = math.sqrt(2 - 2 * min_cosine)
+    # Balls can hold a close pair if cosine + (s + t)^2 / 2 >= 1, where s and t are each a radius and half the reach.
+    # With three more components, that is one matrix product.
+    left_spans, right_spans = left.radius + reach / 2, right.radius + reach / 2
+
+    def left_balls(nodes: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+        s = left_spans[nodes, None]
+        return np.hstack([left_points[left.centres(nodes)], s, s**2 / 2, np.ones_like(s)], dtype=dtype)
+
+    def right_balls(nodes: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+        t = right_spans[nodes, None]
+        return np.hstack([right_points[right.centres(nodes)], t, np.ones_like(t), t**2 / 2], dtype=dtype)
+
+    # A large ball around a few points rules out little and then needs a step of its own, so wide steps open it first.
+    left_loose, right_loose = ((tree.size <= _FEW_POINTS) & (tree.radius > reach) for tree in (left, right))
     root = np.zeros(1, np.int64)
     pending = [(root, root)]
     while pending:
         rows, columns = pending.pop()
         if len(rows) > _ROWS_AT_ONCE:
-            pending.append((rows[_ROWS_AT_ONCE:], columns))
-            rows = rows[:_ROWS_AT_ONCE]
-        # Balls can hold a close pair if cosine + (s + t)^2 / 2 >= 1, where s and t are each a radius and half the
-        # reach. With three more components, that is one matrix product.
-        s, t = left.radius[rows] + reach / 2, right.radius[columns] + reach / 2
-        scores = (
-            np.column_stack([left_points[left.centres(rows)], s, s**2 / 2, np.ones(len(s))])
-            @ np.column_stack([right_points[right.centres(columns)], t, np.ones(len(t)), t**2 / 2]).T
-        )
+            rows, columns = left.opened(rows, left_loose), right.opened(columns, right_loose)
+            parts = _sift(left_balls(rows, np.float32), right_balls(columns, np.float32))
+            pending += [(rows[some], columns[others]) for some, others in parts]
+            continue
+        scores = left_balls(rows) @ right_balls(columns).T
         row, column = np.divmod(np.flatnonzero(scores >= 1 - _SLACK), len(columns))
         if not len(row):
             continue
-        a, b, spread = rows[row], columns[column], s[row] + t[column]
+        a, b = rows[row], columns[column]
+        spread = left_spans[a] + right_spans[b]
         room = 2 * reach - spread
         certain = (room > 0) & (scores[row, column] - spread**2 / 2 >= 1 - room**2 / 2 + _SLACK)
         settled = certain | ((left.size[a] == 1) & (right.size[b] == 1))
@@ -142,6 +166,19 @@ def close_nodes(
             pending.append((others, right.children(node)))
 
 
+def _sift(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a wide product of balls into parts, each with only the rows and columns in which a score can reach 1.
+
+    Single precision is enough for that, at half the cost. The terms of a score near 1 have magnitudes that sum to less
+    than 4, which bounds its rounding error, and the limit gives way by that bound.
+    """
+    limit = 1 - 2 * (left.shape[1] + 2) * np.finfo(left.dtype).eps
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        hopeful = left[start : start + _ROWS_AT_ONCE] @ right.T >= limit
+        if len(rows := np.flatnonzero(hopeful.any(axis=1))):
+            yield start + rows, np.flatnonzero(hopeful[rows].any(axis=0))
+
+
 def _by_node(nodes: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     order, offsets = group_keys(nodes)
     for start, stop in zip(offsets[:-1], offsets[1:], strict=True):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from sensorlake.llm import embedding_duplicates, queries
-from sensorlake.llm.cover_tree import build_tree, close_nodes
+from sensorlake.llm.cover_tree import CoverTree, build_tree, close_nodes
 from sensorlake.llm.embedding_duplicates import embedding_groups
 from sensorlake.llm.inputs import table
 from tests.compare import assert_same_rows
@@ -69,6 +69,28 @@ def test_the_traversal_covers_each_close_pair_once_and_no_other(dimensions, min_
     assert len(nodes) < len(found)
 
 
+def test_scattered_vectors_are_traversed_in_a_few_steps(monkeypatch):
+    left_points, right_points = np.split(unit(np.random.default_rng(0).normal(size=(6000, 64))), 2)
+    left, right = build_tree(left_points), build_tree(right_points)
+    children, descents = CoverTree.children, []
+    monkeypatch.setattr(CoverTree, "children", lambda tree, nodes: descents.append(nodes) or children(tree, nodes))
+    assert not list(close_nodes(left, left_points, right, right_points, 0.95))
+    assert len(descents) < 10 < (left.size > 1).sum()
+
+
+@pytest.mark.parametrize("dimensions", [32, 768])
+@pytest.mark.parametrize("min_cosine", [0.6, 0.95, 0.999999])
+def test_wide_steps_tell_apart_cosines_that_single_precision_cannot(dimensions, min_cosine):
+    left_points, aside = np.split(unit(np.random.default_rng(0).normal(size=(1600, dimensions))), 2)
+    aside = unit(aside - left_points * (aside * left_points).sum(axis=1, keepdims=True))
+    cosines = min_cosine + np.resize([1e-9, -1e-9], (len(aside), 1))
+    right_points = cosines * left_points + np.sqrt(1 - cosines**2) * aside
+    left, right = build_tree(left_points), build_tree(right_points)
+    nodes = [pair for a, b, _ in close_nodes(left, left_points, right, right_points, min_cosine) for pair in zip(a, b)]
+    found = Counter((x, y) for a, b in nodes for x in members(left, a) for y in members(right, b))
+    assert found == Counter(map(tuple, np.argwhere(left_points @ right_points.T >= min_cosine)))
+
+
 @pytest.mark.parametrize(("dimensions", "block_rows", "party_blocks"), [(4, 48, 1), (64, 48, 5), (4, 2, 100)])
 def test_groups_across_many_blocks_equal_those_of_all_cosines(spark, dimensions, block_rows, party_blocks):
     vectors = clustered(2, dimensions)[: 100 * block_rows]
@@ -114,6 +136,14 @@ def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark):
     assert_same_rows(embedding_groups(embeddings(spark, rows), min_cosine=0.96), expected)
 
 
+def test_repeated_ids_and_odd_rows_do_not_disturb_wide_blocks(spark):
+    vectors = np.vstack([clustered(3, 32), np.random.default_rng(0).normal(size=(1400, 32))])
+    rows = list(enumerate(vectors.tolist()))
+    odd = [(None, rows[0][1]), (0, None), (-1, None), (-2, []), (-3, [math.nan] * 32)]
+    expected = plain_groups(range(len(vectors)), vectors) + [(vec_id, 0, vec_id, True) for vec_id in (-1, -2, -3)]
+    assert_same_rows(embedding_groups(embeddings(spark, rows + rows[:50] + odd), block_rows=1000), expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(embeddings(spark, [])).count() == 0
 
