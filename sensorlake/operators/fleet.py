@@ -49,12 +49,14 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     Each task reduces its own copies before the shuffle, so a reading that was resent endlessly costs nothing extra.
     The time leads the key, because Spark sorts by a number much faster than by ids with a common prefix.
     """
-    values = F.struct("seq", "arrival_time", *SENSED_VALUES, "latitude", "longitude", "battery", "fw")
+    values = (*SENSED_VALUES, "latitude", "longitude", "battery", "fw")
+    # Led by its arrival, a copy is its own sort key. With ``min_by``, the arrival would be shuffled a second time.
+    first = F.min(F.struct(*ARRIVAL_ORDER, *values))
     return (
         with_position(readings.where(is_timed()))
         .groupBy("event_time", "sensor_id")
-        .agg(F.min_by(values, F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("copies"))
-        .select("sensor_id", "event_time", "first.*", "copies")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("sensor_id", "event_time", *(f"first.{name}" for name in ("seq", "arrival_time", *values)), "copies")
     )
 
 

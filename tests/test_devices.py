@@ -29,6 +29,20 @@ def test_the_first_copy_received_stays_unchanged(spark):
     )
 
 
+def test_only_the_arrival_decides_between_copies_however_odd_their_values(spark):
+    odd = {"temperature": NAN, "co2_ppm": 9000, "location": None, "fw": None}
+    copies = sent(0, 2, temperature=None), sent(0, 1, seq=7, **odd), sent(0, 1, seq=7, **odd), sent(0, 1, seq=8)
+    never_arrived = sent(9, seq=10), sent(9, seq=11, arrival_time=None)
+    assert_same_rows(
+        deduplicate(fleet(spark, *copies, *never_arrived, *IGNORED)),
+        [
+            ("a", at(0), 7, at(1), NAN, 50.0, 9000, 55.0, None, None, 80, None, 4),
+            ("a", at(9), 11, None, 20.0, 50.0, 500, 55.0, 51.729, 5.362, 80, "1.0", 2),
+        ],
+    )
+    assert deduplicate(fleet(spark, *IGNORED)).isEmpty()
+
+
 def test_frozen_runs_skip_incomplete_readings_and_redeliveries(spark):
     frozen = sent(0), sent(10), sent(20, humidity=NAN), sent(9000), sent(10, 99, co2_ppm=1)
     too_short = sent(9010, noise_dba=56.0), sent(9020, noise_dba=56.0), sent(9020, 9030, noise_dba=56.0)

@@ -40,6 +40,12 @@ def test_input_is_read_once_and_shuffled_no_more_than_needed(spark, tiny_data, p
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_deduplication_shuffles_only_the_key_one_copy_and_a_count(spark, tiny_data, plan_of):
+    plan = plan_of(devices.deduplicate_readings(spark, tiny_data))
+    shuffled = re.search(r"\) Exchange\nInput \[\d+\]: (.*)", plan)[1]
+    assert re.findall(r"(\w+)#", shuffled) == ["event_time", "sensor_id", "min", "count"]
+
+
 def test_range_checks_and_column_choice_reach_the_scan(spark, tiny_data, plan_of):
     plan = plan_of(dashboard.count_by_zone(spark, tiny_data))
     assert re.search(r"PushedFilters: .*GreaterThan\(co2_ppm,0.0\).*LessThan\(noise_db,150.0\)", plan)
