@@ -54,7 +54,7 @@ def lowest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Series:
-    """The rows of each key in one order. Its methods take the sampled rows or any part of them.
+    """The rows of each key in one order. Its methods take any rows; the sample only decides where to cut them.
 
     The order columns must be non-null and, except for :meth:`first_at_each_place`, unique within a key. Results may
     carry helper columns that start with an underscore; keeping them lets the next call reuse the shuffle and sort.

@@ -104,7 +104,8 @@ def start_frozen_alerts(
     def follow(arrived: DataFrame, load: str) -> None:
         earlier = memory.read().join(arrived.select("sensor_id").distinct(), "sensor_id", "left_semi")
         rows = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        sensors = Series.of(rows, keys=["sensor_id"], order=ARRIVAL_ORDER)
+        # A few remembered rows make no sensor hot, and sampling them too would repeat their lookup twice more.
+        sensors = Series.of(arrived, keys=["sensor_id"], order=ARRIVAL_ORDER)
         matters = F.col("is_new") & (F.col("completes_run") | F.col("is_recent"))
         with cached(sensors.with_neighbours(rows, repeats, look_around, keep=matters)) as found:
             raised = found.where("completes_run").select(

@@ -17,7 +17,7 @@ from sensorlake.sources.captures import load
 from sensorlake.sources.history import Inbox
 from sensorlake.sources.messages import LogSource
 from sensorlake.sources.tables import Table
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.versioned import UpsertTable, VersionedTable
 from sensorlake.streaming import alerts, copies, domains, monitor, runner, upserts, windows
 from sensorlake.streaming.runner import CONTINUOUSLY, STATE_ON_DISK, Run, finish
 from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
@@ -257,6 +257,26 @@ def test_a_frozen_run_carries_over_restarts_and_alerts_once_despite_a_crash(spar
     assert_same_rows(table.read(), [(7, "a", at(1), at(9000), 500, 55.0)])
 
 
+def test_remembered_readings_are_looked_up_once_per_micro_batch(spark, feed, at_any_size, monkeypatch):
+    table = VersionedTable(spark, feed.output, alerts.FROZEN_ALERTS)
+    feed.deliver(alerts.start_frozen_alerts, table, *map(sent, range(3)))
+    read, rows_read = UpsertTable.read, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(UpsertTable, "read", lambda memory: read(memory).where(counted()))
+    feed.deliver(alerts.start_frozen_alerts, table, *map(sent, range(3, 30)))
+    assert rows_read.value == 3
+    assert_same_rows(table.read(), [(5, "a", at(0), at(5), 500, 55.0)])
+
+
+def test_a_frozen_run_counts_repeated_rows_and_outlasts_a_load_of_unusable_ones(spark, feed):
+    table = VersionedTable(spark, feed.output, alerts.FROZEN_ALERTS)
+    feed.deliver(alerts.start_frozen_alerts, table, sent(0), sent(1, seq=1), sent(1, seq=1))
+    unusable = [sent(2, sensor_id=None)] * 6 + [sent(None, 3), sent(4, co2_ppm=None)]
+    feed.deliver(alerts.start_frozen_alerts, table, *unusable)
+    feed.deliver(alerts.start_frozen_alerts, table, *map(sent, range(5, 9)))
+    assert_same_rows(table.read(), [(13, "a", at(0), at(7), 500, 55.0)])
+
+
 def test_an_outage_opens_on_other_sensors_time_and_closes_on_return(spark, feed):
     table = alerts.outages_table(spark, feed.output)
     feed.deliver(alerts.start_outage_tracking, table, sent(0), sent(300, sensor_id="b"), sent(999, sensor_id=None))
