Send blocks in single precision in embedding_duplicates

Symptom: Half of the shuffle of embedding_duplicates was copies of blocks, the part of the JVM's work that grows with the square of the number of vectors.
Evidence: Float embeddings were widened to doubles before their block was stored and copied to each comparison. That exchange carried 41 of 84 MB on 51,282 vectors.
Fix: Store a block's vectors as floats when they convert back to exactly the same doubles. Cosines are still decided in double precision.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 250 -> 209 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 38 MB; at 6 GB of input CPU 5491 -> 677 s, shuffle 7.58 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.54 GB, longest task 129 -> 9 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 190 -> 166 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 67 -> 36 MB.

@@ -149,14 +149,17 @@ class _Block:
     tree: CoverTree
 
     def to_bytes(self) -> bytes:
+        # A block is copied to each of its meetings, so it travels in single precision if that loses nothing.
+        single = self.vectors.astype(np.float32)
+        vectors = single if np.array_equal(single, self.vectors) else self.vectors
         content = io.BytesIO()
-        np.savez(content, self.ids, self.copies, self.vectors, *self.tree)
+        np.savez(content, self.ids, self.copies, vectors, *self.tree)
         return content.getvalue()
 
     @staticmethod
     def from_bytes(content: bytes) -> _Block:
         ids, copies, vectors, *tree = np.load(io.BytesIO(content)).values()
-        return _Block(ids, copies, vectors, CoverTree(*tree))
+        return _Block(ids, copies, np.asarray(vectors, np.float64), CoverTree(*tree))
 
 
 def _plant_trees(blocks: DataFrame) -> DataFrame:

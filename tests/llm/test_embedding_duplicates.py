@@ -100,6 +100,19 @@ def test_groups_across_many_blocks_equal_those_of_all_cosines(spark, dimensions,
     assert_same_rows(groups, plain_groups(ids, vectors))
 
 
+def test_a_block_travels_in_single_precision_only_if_that_loses_nothing():
+    double = unit(np.random.default_rng(0).normal(size=(200, 64)))
+    single = double.astype(np.float32).astype(np.float64)
+    one_tiny = np.append(single.ravel()[:-1], 1e-300).reshape(single.shape)
+    sizes = []
+    for vectors in (single, double, one_tiny):
+        block = embedding_duplicates._Block(np.arange(200), np.ones(200, np.int64), vectors, build_tree(unit(vectors)))
+        restored = block.from_bytes(block.to_bytes()).vectors
+        assert restored.dtype == np.float64 and np.array_equal(restored, vectors)
+        sizes.append(len(block.to_bytes()))
+    assert sizes[0] < 0.6 * sizes[1]
+
+
 def test_blocks_of_distant_clusters_are_never_paired(spark):
     random = np.random.default_rng(0)
     vectors = np.repeat(np.eye(20), 50, axis=0) + 0.01 * random.normal(size=(1000, 20))
